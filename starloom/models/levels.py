@@ -1,0 +1,39 @@
+"""Free-text attributes as the levels of a linear model: indicators for fitting, lookups for scoring."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.sql import literal
+from starloom.operators.frames import aggregate, project
+
+# The most coefficients that a model gets. Rarer values, like unseen ones, are predicted without one.
+MAX_LEVELS = 2000
+
+# Coefficients keep this many places, which hides the noise of sums taken in parallel.
+DIGITS = 6
+
+
+def levels_of(attributes: Mapping[str, str]) -> str:
+    """An array with one text like 'category=Food' for each named expression."""
+    levels = [f"concat({literal(name + '=')}, string({sql}))" for name, sql in attributes.items()]
+    return f"array({', '.join(levels)})"
+
+
+def with_indicators(cells: DataFrame, weight: str, output: str) -> tuple[DataFrame, list[str]]:
+    """Add the vector `output` that marks each cell's `levels`; also return its levels, heaviest first."""
+    totals = aggregate(project(cells, weight, level="explode(levels)"), ["level"], total=f"sum({weight})")
+    levels = [row["level"] for row in totals.orderBy(F.desc("total"), "level").limit(MAX_LEVELS).collect()]
+    return CountVectorizerModel.from_vocabulary(levels, "levels", output).transform(cells), levels
+
+
+def sum_of_effects(attributes: Mapping[str, str], effects: Mapping[str, float]) -> str:
+    """The summed coefficients of a row's levels, as an expression of built-in functions."""
+    terms = []
+    for name, sql in attributes.items():
+        own = {level.partition("=")[2]: effect for level, effect in effects.items() if level.startswith(f"{name}=")}
+        if pairs := ", ".join(f"{literal(value)}, {literal(effect)}" for value, effect in own.items()):
+            terms.append(f"coalesce(try_element_at(map({pairs}), string({sql})), 0D)")
+    return " + ".join(terms) or "0D"
