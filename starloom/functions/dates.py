@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from starloom.functions.sql import case, literal, matches
+from starloom.functions.text import PADDING
 
 # A first and a last day, both included.
 Period = tuple[date, date]
@@ -26,44 +27,56 @@ _HOUR = r"(?:[01]\d|2[0-3])"
 _FIELDS = {
     "year": r"((?!0000)\d{4})",
     "month": r"(1[0-2]|0?[1-9])",
-    "month_name": r"([A-Za-z]{3})",
+    "month_name": r"[A-Za-z]{3}",
     "day": r"(\d\d?)",
     "time": rf"{_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_HOUR}(?::?[0-5]\d)?)?",
 }
-_PADDING = r"\p{IsWhite_Space}*+"
+_PLAIN_ISO = r"[1-9]\d{3}-\d\d-\d\d"
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = ",".join(month[:3].lower() for month in _MONTHS)
 
 
-def _pattern(form: int) -> str:
-    return literal(rf"^{_PADDING}{DATE_FORMS[form].format(**_FIELDS)}{_PADDING}\z")
+def _pattern(forms: Sequence[int]) -> str:
+    return f"{PADDING}(?:{'|'.join(DATE_FORMS[form].format(**_FIELDS) for form in forms)}){PADDING}"
 
 
-def _year_first(text: str, form: int) -> str:
-    """A text of the given form, rewritten as year-month-day."""
-    group = {field: number for number, field in enumerate(re.findall(r"{([a-z_]+)}", DATE_FORMS[form]), 1)}
-    if "month" in group:
-        month = f"'${group['month']}'"
-    else:
-        name = f"lower(regexp_extract({text}, '[A-Za-z]+', 0))"
-        month = f"string(find_in_set({name}, '{_SHORT_MONTHS}'))"
-    return f"regexp_replace({text}, {_pattern(form)}, concat('${group['year']}-', {month}, '-${group['day']}'))"
+def _year_first(text: str, forms: Sequence[int], month: str | None = None) -> str:
+    """A text in one of the forms, rewritten as year-month-day. Any other text loses its year and day.
+
+    Each form has its own groups in one pattern. Those of the forms that didn't match are empty, so
+    all groups of a field can simply be written one after another.
+    """
+    fields = [field for form in forms for field in re.findall(r"{(year|month|day)}", DATE_FORMS[form])]
+
+    def groups(wanted: str) -> str:
+        return literal("".join(f"${number}" for number, field in enumerate(fields, 1) if field == wanted))
+
+    pattern = literal(rf"^(?:{_pattern(forms)}\z|(?s:.*))")
+    parts = (groups("year"), month or groups("month"), groups("day"))
+    return f"regexp_replace({text}, {pattern}, concat_ws('-', {', '.join(parts)}))"
 
 
 def parse_date(text: str, forms: Sequence[int] = ALL_FORMS) -> str:
     """The date of the first of `forms` that the trimmed text fits; null unless it names a real day.
 
-    The form is picked by its shape and only that one is parsed, since every failed parse costs
-    Spark an exception.
+    The text is rewritten by its shape and then cast. Trying `to_date` with each format in turn would
+    cost an exception per miss.
     """
-    already_iso = {matches(text, r"[1-9]\d{3}-\d\d-\d\d"): text} if 1 in forms else {}
-    rewritten = {f"{text} RLIKE {_pattern(form)}": _year_first(text, form) for form in forms}
-    return f"try_cast({case(already_iso | rewritten)} AS DATE)"
+    named = [form for form in forms if "month_name" in DATE_FORMS[form]]
+    numeric = [form for form in forms if form not in named]
+    readings = []
+    if numeric:
+        rewritten = _year_first(text, numeric)
+        readings.append(f"IF({matches(text, _PLAIN_ISO)}, {text}, {rewritten})" if 1 in forms else rewritten)
+    if named:
+        month = f"string(find_in_set(lower(regexp_extract({text}, '[A-Za-z]+', 0)), '{_SHORT_MONTHS}'))"
+        readings.append(_year_first(text, named, month))
+    return f"coalesce({', '.join(f'try_cast({reading} AS DATE)' for reading in readings)})"
 
 
 def date_form(text: str, forms: Sequence[int] = ALL_FORMS) -> str:
     """The number of the first form whose shape the text has, whether or not the day exists."""
-    return case({f"{text} RLIKE {_pattern(form)}": str(form) for form in forms})
+    return case({matches(text, _pattern([form])): str(form) for form in forms})
 
 
 def date_key(day: str) -> str:

@@ -1,11 +1,11 @@
 """Lenient reading of numbers, and exact decimal arithmetic for money."""
 
 from starloom.functions.sql import case, matches
+from starloom.functions.text import PADDING
 
 MONEY = "DECIMAL(18,2)"
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def parse_number(text: str) -> str:
@@ -19,8 +19,8 @@ def parse_number(text: str) -> str:
     digits = case(
         {
             matches(text, plain): text,
-            matches(text, f"{_PADDING}(?:{zero}){_PADDING}"): "'0'",
-            matches(text, f"{_PADDING}{general}{_PADDING}"): f"regexp_extract({text}, '[-+.0-9eE]+', 0)",
+            matches(text, f"{PADDING}(?:{zero}){PADDING}"): "'0'",
+            matches(text, f"{PADDING}{general}{PADDING}"): f"regexp_extract({text}, '[-+.0-9eE]+', 0)",
         }
     )
     return f"try_cast({digits} AS DECIMAL(12,4))"

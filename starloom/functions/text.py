@@ -1,8 +1,8 @@
 """Trimming, defaults and spelling-insensitive matching of free text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from starloom.functions.sql import literal, one_of
+from starloom.functions.sql import literal
 
 # A standard term and the spellings that mean it.
 Vocabulary = Mapping[str, Sequence[str]]
@@ -14,6 +14,9 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+# A pattern for any run of it.
+PADDING = r"\p{IsWhite_Space}*+"
+
 # What spreadsheets and export tools write in a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
@@ -35,7 +38,8 @@ def empty_to_null(text: str) -> str:
 
 def marker_to_null(text: str) -> str:
     """Null for a cell that is exactly one of `MISSING_MARKERS`."""
-    return f"IF({one_of(text, MISSING_MARKERS)}, NULL, {text})"
+    is_short = f"octet_length({text}) <= {max(map(len, MISSING_MARKERS))}"
+    return f"IF({is_short} AND array_contains(array({', '.join(map(literal, MISSING_MARKERS))}), {text}), NULL, {text})"
 
 
 def trimmed_or(text: str, default: str = literal(UNKNOWN)) -> str:
@@ -59,9 +63,12 @@ def match_key(text: str) -> str:
     return f"replace(replace({plain}, '_', ' '), '-', ' ')"
 
 
-def standard_term(key: str, vocabulary: Vocabulary, default: str) -> str:
-    """The term that has `key` among its spellings, else the expression `default`."""
+def standard_term(text: str, vocabulary: Vocabulary, default: str, key: Callable[[str], str] = match_key) -> str:
+    """The term that has the text's `key` among its spellings, else the expression `default`.
+
+    Spellings are given as keys. Most texts are one already, so the key is computed only for the rest.
+    """
     pairs = ", ".join(
         f"{literal(spelling)}, {literal(term)}" for term, spellings in vocabulary.items() for spelling in spellings
     )
-    return f"coalesce(try_element_at(map({pairs}), {key}), {default})"
+    return f"coalesce(map({pairs})[{text}], map({pairs})[{key(text)}], {default})"

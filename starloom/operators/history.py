@@ -80,7 +80,7 @@ class VersionedTable:
 
     def _daily_states(self, updates: DataFrame) -> DataFrame:
         return project(
-            last_per_key(updates.where(f"{self.key} IS NOT NULL"), [self.key, "landed_on"], "sequence"),
+            last_per_key(updates.where(f"{self.key} IS NOT NULL"), [self.key, "landed_on"], ["sequence"]),
             self.key,
             *self.overwritten,
             *self.tracked,

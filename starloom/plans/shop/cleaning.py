@@ -13,7 +13,7 @@ from starloom.functions.dates import parse_date
 from starloom.functions.numbers import money
 from starloom.functions.people import age_band, completed_years
 from starloom.functions.sql import literal
-from starloom.functions.text import empty_to_null, fold, match_key, standard_term, trimmed_or
+from starloom.functions.text import empty_to_null, fold, standard_term, trimmed_or
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.joins import distinct_keys, lookup, mark_known
@@ -77,7 +77,7 @@ def customer_profiles(raw: DataFrame, as_of: date = AS_OF) -> DataFrame:
         email=fold("email"),
         phone=trimmed_or("phone"),
         registration_date=parse_date("registration_date"),
-        gender=standard_term(match_key("gender"), rules.GENDERS, "'Unknown'"),
+        gender=standard_term("gender", rules.GENDERS, "'Unknown'"),
         birth_date=parse_date("birth_date"),
     )
     return derive(typed, age_group=age_band(completed_years("birth_date", as_of), rules.AGE_GROUPS))
@@ -122,7 +122,7 @@ def screen_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
         raw,
         "* EXCEPT (order_date, order_status, total_amount)",
         order_date=parse_date("order_date"),
-        order_status=standard_term(match_key("order_status"), rules.ORDER_STATUSES, "'unknown'"),
+        order_status=standard_term("order_status", rules.ORDER_STATUSES, "'unknown'"),
         source_total_amount="coalesce(total_amount, 0BD)",
     )
     return mark_known(typed, customers.select("customer_id"), "customer_id", "known_customer")
@@ -152,14 +152,14 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 def payment_status(text: str) -> str:
     """The standard status of a payment, 'unknown' if the text isn't understood."""
-    return standard_term(match_key(text), rules.PAYMENT_STATUSES, "'unknown'")
+    return standard_term(text, rules.PAYMENT_STATUSES, "'unknown'")
 
 
 def first_payments(raw: DataFrame) -> DataFrame:
     """The first payment under each order id, corrected, whether or not there is such an order."""
     payments = derive(
         first_per_key(raw.drop("landed_at").where("order_id IS NOT NULL"), ["order_id"]),
-        payment_method=standard_term(match_key("payment_method"), rules.PAYMENT_METHODS, trimmed_or("payment_method")),
+        payment_method=standard_term("payment_method", rules.PAYMENT_METHODS, trimmed_or("payment_method")),
         payment_status=payment_status("payment_status"),
         payment_date=parse_date("payment_date"),
         amount_paid="coalesce(amount_paid, 0BD)",
@@ -179,7 +179,7 @@ def first_deliveries(raw: DataFrame, city_list: DataFrame | None) -> DataFrame:
         deliveries = standardize_places(deliveries, city_list, "delivery_city", "delivery_region")
     return derive(
         deliveries,
-        delivery_status=standard_term(match_key("delivery_status"), rules.DELIVERY_STATUSES, "'unknown'"),
+        delivery_status=standard_term("delivery_status", rules.DELIVERY_STATUSES, "'unknown'"),
         shipping_company=trimmed_or("shipping_company"),
         shipped_date=parse_date("shipped_date"),
         delivered_date=parse_date("delivered_date"),

@@ -185,6 +185,12 @@ def shop_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None
     return quality.quality_checks(load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir)))
 
 
+def shop_quality_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the fact, customers and issues, and give the four indicators of the data quality page."""
+    warehouse = load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir), ["dim_customer", ISSUES, FACT])
+    return quality.quality_summary(warehouse)
+
+
 def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the raw feed breaks each constraint of the source schema."""
     return quality.audit_feed(Feed.from_parquet(spark, data_dir))

@@ -9,14 +9,14 @@ from starloom.functions.dates import parse_date
 from starloom.functions.numbers import parse_number
 from starloom.functions.people import age_band, is_well_formed_email, years_of_365_days
 from starloom.functions.sql import literal, one_of
-from starloom.functions.text import Vocabulary, fold, marker_to_null, standard_term, trim, trimmed_or
+from starloom.functions.text import Vocabulary, fold, marker_to_null, standard_term, trimmed_or
 from starloom.operators.dedup import last_per_key
 from starloom.operators.frames import derive, project
 from starloom.operators.joins import lookup
 from starloom.operators.places import city_spellings
 from starloom.operators.ranking import exact_median
 from starloom.plans.policy import AS_OF
-from starloom.sources.feed import CLIENT_CELLS, ORDER_CELLS
+from starloom.sources.feed import CLIENT_CELLS
 
 # Standard terms, each with the trimmed lower-case spellings that mean it. A status written as
 # 'en_cours' is not among the spellings; pass a vocabulary that has it to keep those orders.
@@ -52,7 +52,7 @@ HAS_PRICE = "coalesce(prix_unitaire > 0, false)"
 IS_VALID_ORDER = f"({HAS_DATE} AND {HAS_QUANTITY} AND {HAS_PRICE})"
 
 # Sign-ups in the order they happened. One with an unreadable date counts as the latest.
-SIGN_UP_ORDER = "struct(date_inscription IS NULL, date_inscription, row_no)"
+SIGN_UP_ORDER = ("date_inscription", "row_no")
 
 CLIENT_COLUMNS = (
     *("row_no", "id_client", "nom", "prenom", "email_norm", "email", "sexe", "date_naissance", "age", "tranche_age"),
@@ -64,27 +64,29 @@ PRODUCT_COLUMNS = (
 )
 
 
-def read_cells(raw: DataFrame, cells: Sequence[str], *kept: str) -> DataFrame:
-    """`row_no` and the text cells, with missing-value markers turned into null, then the `kept` columns."""
-    return project(raw, "row_no", **{name: marker_to_null(name) for name in cells}, **{name: name for name in kept})
+def read_cells(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """`row_no` and the text cells, with missing-value markers turned into null."""
+    return project(raw, "row_no", **{name: marker_to_null(name) for name in cells})
 
 
-def type_orders(cells: DataFrame, statuses: Vocabulary = STATUSES) -> DataFrame:
-    """Order cells with their dates, numbers and status read. No row is dropped."""
-    return derive(
-        cells,
+def type_orders(raw: DataFrame, statuses: Vocabulary = STATUSES) -> DataFrame:
+    """Rows of the order file with their dates, numbers and status read. No row is dropped."""
+    return project(
+        raw,
+        "row_no",
+        **{name: marker_to_null(name) for name in ("id_commande", "id_client", "id_produit")},
         date_commande=parse_date("date_commande"),
         quantite=parse_number("quantite"),
         prix_unitaire=parse_number("prix_unitaire"),
-        statut=standard_term(fold("statut"), statuses, literal(UNKNOWN_STATUS)),
-        id_livreur=f"nullif({trim('id_livreur')}, '')",
+        statut=standard_term("statut", statuses, literal(UNKNOWN_STATUS), fold),
+        **{name: marker_to_null(name) for name in ("ville_livraison", "mode_paiement", "id_livreur")},
         date_livraison=parse_date("date_livraison"),
     )
 
 
 def latest_orders(raw: DataFrame, statuses: Vocabulary = STATUSES) -> DataFrame:
     """The last row of each order, typed but possibly invalid. All rows without an id count as one order."""
-    return last_per_key(type_orders(read_cells(raw, ORDER_CELLS), statuses), ["id_commande"])
+    return last_per_key(type_orders(raw, statuses), ["id_commande"])
 
 
 def valid_orders(latest: DataFrame, city_list: DataFrame | None) -> DataFrame:
@@ -94,7 +96,7 @@ def valid_orders(latest: DataFrame, city_list: DataFrame | None) -> DataFrame:
         keyed = derive(orders, city_spelling=fold("ville_livraison"))
         matched = lookup(keyed, city_spellings(city_list, fold), "city_spelling")
         orders = derive(matched, ville_livraison=f"coalesce(listed_city, {literal(UNLISTED_CITY)})")
-    return orders.select(*dict.fromkeys(["row_no", *latest.columns]))
+    return orders.select(*latest.columns)
 
 
 def clean_orders(raw: DataFrame, city_list: DataFrame | None, statuses: Vocabulary = STATUSES) -> DataFrame:
@@ -112,11 +114,11 @@ def clean_clients(raw: DataFrame, as_of: date = AS_OF, merge_blank_emails: bool
         email_norm=f"coalesce({fold('email')}, '')",
         date_inscription=parse_date("date_inscription"),
     )
-    sign_ups = derive(sign_ups, stands_alone="0" if merge_blank_emails else "IF(email_norm = '', row_no, NULL)")
+    person = ["email_norm"] if merge_blank_emails else ["email_norm", "IF(email_norm = '', row_no, NULL)"]
     clients = derive(
-        last_per_key(sign_ups, ["email_norm", "stands_alone"], SIGN_UP_ORDER),
+        last_per_key(sign_ups, person, SIGN_UP_ORDER),
         email=f"IF({is_well_formed_email('email')}, email, NULL)",
-        sexe=standard_term(fold("sexe"), SEXES, "'inconnu'"),
+        sexe=standard_term("sexe", SEXES, "'inconnu'", fold),
         date_naissance=parse_date("date_naissance"),
     )
     age = years_of_365_days("date_naissance", as_of)
@@ -129,7 +131,7 @@ def describe_products(entries: DataFrame) -> DataFrame:
     """Catalog entries with a standard category, a creation date and `est_actif`. No entry is dropped."""
     described = derive(
         entries,
-        categorie=standard_term(fold("categorie"), CATEGORIES, "'Inconnue'"),
+        categorie=standard_term("categorie", CATEGORIES, "'Inconnue'", fold),
         date_creation=f"coalesce({parse_date('date_creation')}, {literal(FALLBACK_CREATION_DATE)})",
         est_actif=f"coalesce(NOT {one_of(fold('actif'), INACTIVE_WORDS)}, true)",
     )

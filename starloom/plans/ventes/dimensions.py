@@ -90,7 +90,7 @@ def clients(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, a
 def products(clean_products: DataFrame) -> DataFrame:
     """The last catalog entry of each product. Inactive ones stay, so that past orders find them."""
     return project(
-        last_per_key(clean_products.where("id_produit IS NOT NULL"), ["id_produit"], "struct(row_no, entry_no)"),
+        last_per_key(clean_products.where("id_produit IS NOT NULL"), ["id_produit"], ["row_no", "entry_no"]),
         id_produit_nk="id_produit",
         nom_produit="nom",
         **{name: name for name in ("categorie", "sous_categorie", "marque", "fournisseur")},

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.concurrency import run_for_each
 from starloom.operators.frames import counted, derive
 from starloom.sources.csv_files import read_csv, write_csv
-from starloom.sources.feed import SCHEMAS, Feed, ddl
+from starloom.sources.feed import CLIENT_CELLS, ORDER_CELLS, SCHEMAS, Feed, ddl
+from starloom.sources.plain_files import read_documents, read_text_table
 
 CATALOG = "raw_produits"
 FILE_TABLES = ("raw_commandes", "raw_clients", "ref_regions", CATALOG)
@@ -36,7 +37,37 @@ def read_file(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if table == CATALOG:
         return spark.read.json(f"{folder}/{table}", schema=ddl(schema), mode="FAILFAST")
     cells = read_csv(spark, f"{folder}/{table}", schema | dict.fromkeys(lists, "string"))
-    return derive(cells, **{name: f"from_json({name}, '{schema[name]}')" for name in lists})
+    return _with_lists(cells, table)
+
+
+def plain_feed(spark: SparkSession, folder: str) -> Feed:
+    """The feed as other tools write it, without row numbers; several files of a kind count in name order.
+
+    The folder holds `commandes*.csv`, `clients*.csv`, `regions*.csv`, `livreurs*.csv` and one
+    `produits*.json` per catalog export. The regions may lack their two alias columns.
+    """
+
+    def open_table(table: str) -> DataFrame:
+        match table:
+            case "raw_commandes":
+                return read_text_table(spark, f"{folder}/commandes*.csv", ORDER_CELLS)
+            case "raw_clients":
+                return read_text_table(spark, f"{folder}/clients*.csv", CLIENT_CELLS)
+            case "raw_produits":
+                return read_documents(spark, f"{folder}/produits*.json")
+            case "ref_livreurs":
+                return read_csv(spark, f"{folder}/livreurs*.csv", SCHEMAS[table], lineSep=None)
+            case "ref_regions":
+                header = spark.read.csv(f"{folder}/regions*.csv", header=True).columns
+                cities = read_text_table(spark, f"{folder}/regions*.csv", header)
+                return _with_lists(derive(cities, **{name: "'[]'" for name in _lists(table) if name not in header}), table)
+        raise KeyError(table)
+
+    return Feed(spark, open_table, origin=folder)
+
+
+def _with_lists(cells: DataFrame, table: str) -> DataFrame:
+    return derive(cells, **{name: f"from_json({name}, '{SCHEMAS[table][name]}')" for name in _lists(table)})
 
 
 def _columns(table: str) -> dict[str, str]:

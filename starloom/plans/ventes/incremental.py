@@ -13,7 +13,7 @@ from starloom.plans.ventes import cleaning, marts
 from starloom.plans.ventes.fact import IN_CALENDAR
 from starloom.plans.ventes.orders import FeedOrders
 from starloom.sources.changelog import UpsertTable, signed_rows
-from starloom.sources.feed import ORDER_CELLS, Feed
+from starloom.sources.feed import Feed
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ class StoredOrders:
 
     def merge(self, batch: int, raw: DataFrame, **notes: object) -> DataFrame:
         """Apply raw order rows as batch number `batch`, unless that is done already; return its changes."""
-        typed = derive(cleaning.type_orders(cleaning.read_cells(raw, ORDER_CELLS)), is_valid=cleaning.IS_VALID_ORDER)
+        typed = derive(cleaning.type_orders(raw), is_valid=cleaning.IS_VALID_ORDER)
         return self.latest.merge(batch, typed, notes, _EFFECTS)
 
     def read(self, city_list: DataFrame) -> DataFrame:

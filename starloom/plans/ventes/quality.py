@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import literal
+from starloom.functions.text import trimmed_or
 from starloom.operators.constraints import allowed_values, in_range, list_violations, max_length, not_null, orphan_keys
 from starloom.operators.frames import aggregate, figures_as_rows, project, union_all
 from starloom.plans.ventes import cleaning
@@ -65,7 +66,7 @@ def rule_metrics(feed: Feed, latest_orders: DataFrame, clean_clients: DataFrame,
         "unknown_statuses": f"{HAS_DATE} AND statut = {literal(cleaning.UNKNOWN_STATUS)}",
         "invalid_quantities": f"{HAS_DATE} AND NOT {HAS_QUANTITY}",
         "invalid_prices": f"{HAS_DATE} AND {HAS_QUANTITY} AND NOT {HAS_PRICE}",
-        "missing_couriers": f"{IS_VALID_ORDER} AND id_livreur IS NULL",
+        "missing_couriers": f"{IS_VALID_ORDER} AND {trimmed_or('id_livreur', 'NULL')} IS NULL",
         "rows_out": IS_VALID_ORDER,
     }
     clients = {"invalid_emails": "email IS NULL", "rows_out": "true"}

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never compiles a longer method, and wide cleaning stages would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
