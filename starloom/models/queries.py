@@ -34,7 +34,7 @@ def _backtest(
     """Fit on the earlier rows, store the scores of the later ones and log how good they are."""
     spark = rows.sparkSession
     work_dir = work_dir or scratch_path(spark, name)
-    log, rows = RunLog(spark, f"{work_dir}/logs", name), stage(rows, name)
+    log = RunLog(spark, f"{work_dir}/logs", name)
     model = kind.fit(rows.where(f"order_date < {literal(scored_from)}"))
     scores = model.score(rows.where(f"order_date >= {literal(scored_from)}"))
     stored = Warehouse.under(spark, work_dir).replace(name, scores)
@@ -75,7 +75,7 @@ def delivery_delay_model(
 ) -> DataFrame:
     """The predicted delivery delay of each later order, beside the true one."""
     deliveries = CleanShop(Feed.from_parquet(spark, data_dir))["shop_deliveries"].where("delivery_delay_days IS NOT NULL")
-    deliveries = deliveries.select("order_id", "delivery_delay_days", *delivery_delay.INPUT_COLUMNS)
+    deliveries = stage(deliveries.select("order_id", "delivery_delay_days", *delivery_delay.INPUT_COLUMNS), "delays")
     scores = _backtest(delivery_delay.DeliveryDelay, deliveries, scored_from, "delivery_delay", work_dir)
     return scores.select("order_id", "delivery_delay_days", "predicted_days")
 

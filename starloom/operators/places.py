@@ -52,4 +52,5 @@ def _names(name: str, aliases: str) -> str:
 
 def _by_spelling(names: DataFrame, spelling: str, key: Callable[[str], str]) -> DataFrame:
     keyed = project(names.where(f"{trim('name')} != ''"), "* EXCEPT (name)", **{spelling: key("name")})
-    return first_per_key(keyed, [spelling]).drop("row_no")
+    # The city list is curated by hand, and in one partition it needs no shuffle.
+    return first_per_key(keyed.coalesce(1), [spelling]).drop("row_no")

@@ -224,6 +224,7 @@ class CleanShop(LazyTables):
     ) -> None:
         super().__init__(feed.spark, lambda table: settle(self._clean(table), table) if settle else self._clean(table))
         self.feed = feed
+        self._is_staged = settle is not None
         self._as_of = as_of
 
     def screen(self, table: str, raw: DataFrame) -> DataFrame:
@@ -254,12 +255,19 @@ class CleanShop(LazyTables):
             case "shop_deliveries":
                 return clean_deliveries(raw, self["shop_orders"], self.feed["ref_regions"])
             case "shop_returns":
-                return accepted_returns(raw, self._order_ids(), self._product_ids())
+                return accepted_returns(raw, self._order_ids_among(raw), self._product_ids())
         raise KeyError(table)
 
     def _order_ids(self) -> DataFrame:
         return self["shop_orders"].select("order_id")
 
+    def _order_ids_among(self, few: DataFrame) -> DataFrame:
+        """The clean order ids, as far as a small table needs them; only those orders are cleaned for it."""
+        if self._is_staged:
+            return self._order_ids()
+        named = lookup(self.feed["shop_orders"], distinct_keys(few, "order_id"), "order_id", "left_semi")
+        return clean_orders(named, self._customer_ids()).select("order_id")
+
     def _customer_ids(self) -> DataFrame:
         # Every non-null customer and product id is kept, so their ids needn't wait for the cleaning.
         return distinct_keys(self.feed["shop_customers"], "customer_id")

@@ -8,6 +8,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
+from starloom.concurrency import run_together
 from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.joins import distinct_keys, lookup
 from starloom.operators.measures import FactView
@@ -102,9 +103,13 @@ class FeedSales(Sales):
     def _compare_lines(self, lines: DataFrame, wanted: set[str]) -> DataFrame:
         """Add the wanted columns that depend on other lines of the same order or customer."""
         needed = wanted | {"order_item_id", "order_id", "product_id", *ORDER_ATTRIBUTES, "total_amount", "order_paid"}
-        lines = all_lines = stage(lines.select(*(name for name in lines.columns if name in needed)), "lines")
+        inputs = {"lines": lambda: stage(lines.drop(*set(lines.columns) - needed), "lines")}
         if wanted & _RETURN:
-            lines = attach_returns(lines, all_lines, cleaning.latest_returns(self._clean["shop_returns"]))
+            inputs["returns"] = lambda: stage(cleaning.latest_returns(self._clean["shop_returns"]), "returns")
+        staged = run_together(self._feed.spark, inputs)
+        lines = all_lines = staged["lines"]
+        if wanted & _RETURN:
+            lines = attach_returns(lines, all_lines, staged["returns"])
         if "segment_client" in wanted:
             lines = with_segment(lines, all_lines)
         if "amount_paid" in wanted:

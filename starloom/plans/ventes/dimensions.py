@@ -104,7 +104,7 @@ def products(clean_products: DataFrame) -> DataFrame:
 
 def cities(city_list: DataFrame) -> DataFrame:
     """The first listing of each city name."""
-    listings = city_list.withColumnRenamed("nom_ville_standard", "ville")
+    listings = city_list.withColumnRenamed("nom_ville_standard", "ville").coalesce(1)
     return project(first_per_key(listings, ["ville"]), "ville", "province", "region_admin", "zone_geo", pays=literal(COUNTRY))
 
 

@@ -6,16 +6,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.operators.frames import aggregate, derive, observed, project
+from starloom.operators.dedup import first_per_key, last_per_key
+from starloom.operators.frames import observed, project
 from starloom.operators.joins import distinct_keys
 from starloom.sources.files import Folder
 from starloom.sources.warehouse import COMMIT_FILE, MissingTableError
 
+# A table that is spread over this many folders is folded into one snapshot before the next batch.
+MAX_SEGMENTS = 64
+
 
 class UpsertTable:
     """Keeps, per non-null `key`, the row with the highest or lowest `precedence` among all batches.
 
-    Batch n writes only the rows that it makes win, to `<path>/batch=n`, each with the row that it
+    Batch n writes only the rows that it makes win, to `<path>/batch-n`, each with the row that it
     displaces in the struct column `replaced`. The table is all those rows minus the displaced ones.
     A batch counts once its commit record is there: a stopped batch is invisible and can be run
     again, and a committed one is never applied twice. Batch numbers must ascend.
@@ -27,13 +31,13 @@ class UpsertTable:
         self.spark = spark
         self.key = key
         self._precedence = precedence
-        self._pick = "max_by" if highest_wins else "min_by"
+        self._winners, self._beats = (last_per_key, ">") if highest_wins else (first_per_key, "<")
         self._folder = Folder(spark, path)
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch, or None while there is none."""
-        started = [int(name.removeprefix("batch=")) for name in self._folder.names() if name.startswith("batch=")]
-        return next((batch for batch in sorted(started, reverse=True) if self.notes(batch) is not None), None)
+        started = [int(name.removeprefix("batch-")) for name in self._folder.names() if name.startswith("batch-")]
+        return next((batch for batch in sorted(started, reverse=True) if self._commit(batch)), None)
 
     def notes(self, batch: int) -> dict[str, Any] | None:
         """What was recorded with a batch, or None unless it is committed."""
@@ -49,57 +53,61 @@ class UpsertTable:
     ) -> DataFrame:
         """Apply the rows as batch number `batch`, unless that is done already, and return its changes.
 
-        `notes` are recorded with the batch, along with the aggregates `figures` over its changes.
+        The changes are the rows that won, with `replaced`, which is null for a new key. `notes` are
+        recorded with the batch, along with the aggregates `figures` over its changes.
         """
-        if self._commit(batch) is None:
-            last = self.last_batch()
-            if last is not None and batch < last:
-                raise ValueError(f"Batch {batch} comes after batch {last} of {self._folder.path}")
-            changes, measured = observed(self._changes_by(rows, last), changed_keys="count(*)", **figures or {})
-            path = f"{self._folder.path}/batch={batch:d}"
-            changes.write.parquet(path, "overwrite")
-            commit = {"schema": changes.schema.jsonValue(), "notes": {**(notes or {}), **measured.get}}
-            Folder(self.spark, path).publish_json(COMMIT_FILE, commit)
-        return self.changes(batch)
-
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that a batch made win, with `replaced`, which is null for a new key."""
-        return self.spark.read.schema(self._schema(batch)).parquet(f"{self._folder.path}/batch={batch:d}")
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on them reach the files, and only displaced keys are looked up."""
-        log = self._log(self.last_batch())
-        version = [self.key, self._precedence]
-        displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
-        return log.join(displaced, version, "left_anti").select(*log.columns[:-1])
-
-    def _changes_by(self, rows: DataFrame, last: int | None) -> DataFrame:
-        contenders = derive(rows.where(f"{self.key} IS NOT NULL"), is_stored="false")
-        if last is not None:
-            holders = self._log(last).join(distinct_keys(rows, self.key), self.key, "left_semi")
-            contenders = contenders.unionByName(project(holders, *rows.columns, is_stored="true"))
-        whole_row = f"struct({', '.join(rows.columns)})"
-        contests = aggregate(
-            contenders,
-            [self.key],
-            winner=f"{self._pick}({whole_row}, {self._precedence})",
-            replaced=f"{self._pick}({whole_row}, {self._precedence}) FILTER (WHERE is_stored)",
-        )
-        changed = contests.where(f"NOT (winner.{self._precedence} <=> replaced.{self._precedence})")
-        return changed.select("winner.*", "replaced")
-
-    def _log(self, last: int | None) -> DataFrame:
-        batches = self.spark.read.schema(self._schema(last).add("batch", "long")).parquet(self._folder.path)
-        return batches.where(f"batch <= {last}").drop("batch")
-
-    def _schema(self, batch: int | None) -> StructType:
+        segment = f"batch-{batch:d}"
         commit = self._commit(batch)
+        if commit is None:
+            previous = self._commit(batch - 1) or self._commit(self.last_batch())
+            if previous and previous["batch"] > batch:
+                raise ValueError(f"Batch {batch} comes after batch {previous['batch']} of {self._folder.path}")
+            segments = self._compacted(previous) if previous else []
+            changes = self._changes_by(rows, self._read(previous, segments) if previous else rows.limit(0))
+            changes, measured = observed(changes, changed_keys="count(*)", **figures or {})
+            changes.write.parquet(f"{self._folder.path}/{segment}", "overwrite")
+            commit = {
+                "batch": batch,
+                "segments": [*segments, segment],
+                "schema": changes.schema.jsonValue(),
+                "notes": {**(notes or {}), **measured.get},
+            }
+            self._folder.publish_json(f"{segment}/{COMMIT_FILE}", commit)
+        return self._read(commit, [segment])
+
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """The current rows; filters on them reach the files. Naming the latest batch saves a listing."""
+        commit = self._commit(self.last_batch() if last_batch is None else last_batch)
         if commit is None:
             raise MissingTableError(f"{self._folder.path} has no such committed batch")
-        return StructType.fromJson(commit["schema"])
+        log = self._read(commit, commit["segments"])
+        displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
+        return log.join(displaced, displaced.columns, "left_anti").selectExpr(*log.columns[:-1])
+
+    def _changes_by(self, rows: DataFrame, log: DataFrame) -> DataFrame:
+        touched = log.drop("replaced").join(distinct_keys(rows, self.key), self.key, "left_semi")
+        holders = project(self._best(touched), self.key, replaced=f"struct({', '.join(rows.columns)})")
+        contests = self._best(rows.where(f"{self.key} IS NOT NULL")).join(holders, self.key, "left")
+        wins = f"replaced IS NULL OR {self._precedence} {self._beats} replaced.{self._precedence}"
+        return contests.where(wins).selectExpr(*rows.columns, "replaced")
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return self._winners(rows, [self.key], [self._precedence])
+
+    def _compacted(self, commit: Mapping[str, Any]) -> list[str]:
+        """The commit's folders, or one snapshot of them if they are many. Two snapshots take turns."""
+        if len(commit["segments"]) < MAX_SEGMENTS:
+            return commit["segments"]
+        snapshot = "snapshot-green" if "snapshot-blue" in commit["segments"] else "snapshot-blue"
+        self.read(commit["batch"]).write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
+        return [snapshot]
+
+    def _read(self, commit: Mapping[str, Any], segments: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*(f"{self._folder.path}/{segment}" for segment in segments))
 
     def _commit(self, batch: int | None) -> dict[str, Any] | None:
-        return self._folder.read_json(f"batch={batch}/{COMMIT_FILE}")
+        return None if batch is None else self._folder.read_json(f"batch-{batch}/{COMMIT_FILE}")
 
 
 def signed_rows(changes: DataFrame) -> DataFrame:
@@ -107,6 +115,5 @@ def signed_rows(changes: DataFrame) -> DataFrame:
 
     Summing `sign` times a measure gives the change in that measure's total.
     """
-    incoming = f"struct({', '.join(name for name in changes.columns if name != 'replaced')})"
-    sides = changes.selectExpr(f"stack(2, {incoming}, 1, replaced, -1) AS (image, sign)")
-    return sides.where("image IS NOT NULL").select("image.*", "sign")
+    withdrawn = changes.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign")
+    return changes.selectExpr("* EXCEPT (replaced)", "1 AS sign").unionByName(withdrawn)

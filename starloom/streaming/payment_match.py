@@ -9,8 +9,6 @@ from starloom.plans.shop.cleaning import payment_status
 from starloom.sources.changelog import UpsertTable
 from starloom.sources.warehouse import Warehouse
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
-
 
 def interleave(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Both feeds as one stream, so that one checkpoint covers them and a batch sees both."""
@@ -49,19 +47,17 @@ class PaymentMatch:
         }
         changes = run_together(events.sparkSession, merges).values()
         touched = union_all(changed.select("order_id") for changed in changes).distinct()
-        self._matches.merge(batch, derive(self._match(touched), matched_in=f"{batch:d}L"))
+        self._matches.merge(batch, derive(self._match(touched, batch), matched_in=f"{batch:d}L"))
 
     def matches(self) -> DataFrame:
         """Every order seen so far, with its payment and the seconds that it took, if it has one."""
         return self._matches.read().drop("matched_in")
 
-    def _match(self, order_ids: DataFrame) -> DataFrame:
-        orders = self._orders.read().join(order_ids, "order_id", "left_semi").withColumnRenamed("landed_at", "ordered_at")
-        timed = derive(
-            lookup(self._payments.read(), orders, "order_id", "inner"),
-            wait="timestampdiff(MICROSECOND, ordered_at, landed_at)",
-        )
-        in_time = timed.where(f"abs(wait) <= {self._hours * _MICROSECONDS_PER_HOUR}")
+    def _match(self, order_ids: DataFrame, batch: int) -> DataFrame:
+        arrivals = project(self._orders.read(batch), "order_id", ordered_at="landed_at")
+        orders = arrivals.join(order_ids, "order_id", "left_semi")
+        timed = derive(lookup(self._payments.read(batch), orders, "order_id", "inner"), wait="landed_at - ordered_at")
+        in_time = timed.where(f"abs(wait) <= INTERVAL '{self._hours:d}' HOUR")
         earliest = aggregate(in_time, ["order_id"], payment="min(struct(wait, row_no, amount_paid))")
         return project(
             orders.join(earliest, "order_id", "left"),
@@ -70,5 +66,5 @@ class PaymentMatch:
             is_paid="payment IS NOT NULL",
             payment_row_no="payment.row_no",
             amount_paid="payment.amount_paid",
-            wait_seconds="payment.wait DIV 1000000",
+            wait_seconds="payment.wait DIV INTERVAL '1' SECOND",
         )
