@@ -95,10 +95,16 @@ def _run_ventes_step(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _ask(spark: SparkSession, arguments: Arguments) -> DataFrame:
     view = WarehouseSales if arguments.star == "shop" else WarehouseOrders
-    answer = view(Warehouse.under(spark, arguments.work_dir)).summarize(arguments.measures, arguments.by, arguments.where)
+    facts = view(Warehouse.under(spark, arguments.work_dir))
+    answer = facts.summarize(arguments.measures, arguments.by, arguments.where)
     return answer.orderBy(*arguments.by) if arguments.by else answer
 
 
+def _run_sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    Warehouse.under(spark, arguments.work_dir).create_views()
+    return spark.sql(arguments.statement)
+
+
 def _feed(spark: SparkSession, arguments: Arguments) -> Feed:
     if not arguments.data:
         raise ValueError(f"The step {arguments.step} needs --data")
@@ -137,4 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("measures", nargs="+")
     ask.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     ask.add_argument("--where", default="true", help="SQL condition on dimensions and columns")
+
+    sql = command("sql", _run_sql, "run Spark SQL on the tables of a loaded warehouse")
+    sql.add_argument("statement")
     return parser

@@ -2,6 +2,8 @@
 
 from starloom.functions.sql import case, label
 
+SEGMENTS = ("Gold", "Silver", "Bronze")
+
 # Revenue from which a customer is Gold or Silver.
 GOLD_REVENUE = 15000
 SILVER_REVENUE = 5000

@@ -67,8 +67,11 @@ def _standardized(profiles: DataFrame) -> DataFrame:
     """Add each figure's ln(1 + value), scaled to mean 0 and variance 1, or 0 if it is constant."""
     logs = derive(profiles, **{axis: f"log1p({figure})" for axis, figure in _AXES.items()})
     moments = {axis: f"struct(round(avg({axis}), {_DIGITS}), round(stddev_pop({axis}), {_DIGITS}))" for axis in _AXES}
-    scales = zip(_AXES, aggregate(logs, **moments).first())
-    return derive(logs, **{axis: f"({axis} - {literal(mean)}) / {literal(sd)}" if sd else "0D" for axis, (mean, sd) in scales})
+    scaled = {
+        axis: f"({axis} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
+        for axis, (mean, spread) in zip(_AXES, aggregate(logs, **moments).first())
+    }
+    return derive(logs, **scaled)
 
 
 def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
@@ -83,8 +86,8 @@ def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 
 def _summarize(assigned: DataFrame) -> list[Row]:
     centre = f"array({', '.join(f'round(avg({axis}), {_DIGITS})' for axis in _AXES)})"
-    clusters = aggregate(assigned, ["cluster"], centre=centre, size="count(*)", cost="sum(distance)", revenue="sum(revenue)")
-    return sorted(clusters.collect())
+    figures = {"centre": centre, "size": "count(*)", "cost": "sum(distance)", "revenue": "sum(revenue)"}
+    return sorted(aggregate(assigned, ["cluster"], **figures).collect())
 
 
 def _further_centre(assigned: DataFrame, clusters: Sequence[Row]) -> list[Point]:

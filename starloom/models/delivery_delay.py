@@ -44,7 +44,9 @@ class DeliveryDelay:
         if shortest == cap:
             return cls(median, median)
         training, levels = with_indicators(cells, "orders", "features")
-        regression = LinearRegression(weightCol="orders", regParam=RIDGE / count, standardization=False, solver="normal")
+        regression = LinearRegression(
+            weightCol="orders", regParam=RIDGE / count, standardization=False, solver="normal"
+        )
         fitted = regression.fit(derive(training, label=f"least(delivery_delay_days, {literal(cap)})"))
         effects = {level: round(float(effect), DIGITS) for level, effect in zip(levels, fitted.coefficients)}
         residual = f"round(delivery_delay_days - ({sum_of_effects(_CELL_ATTRIBUTES, effects)}), 2)"

@@ -1,70 +1,60 @@
 """The Ramadan lift in each category's daily demand, told apart from growth and weekends."""
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate, derive, project
+from starloom.operators.frames import aggregate, derive, literal_table, project
 from starloom.plans.ventes.dimensions import day_attributes
 from starloom.plans.ventes.orders import Orders
 
-# Each coefficient with its regressor: days since the first day, weekend and Ramadan.
-_SLOPES = {"daily_trend": "t", "weekend_lift": "w", "ramadan_lift": "r"}
+# Each coefficient with what it multiplies.
+REGRESSORS = {
+    "base_level": "1",
+    "daily_trend": "days_elapsed",
+    "weekend_lift": f"int({day_attributes('day')['est_weekend']})",
+    "ramadan_lift": f"int({day_attributes('day')['periode_ramadan']})",
+}
+
+_FIT_SCHEMA = {"categorie": "string", "day_count": "bigint", **dict.fromkeys([*REGRESSORS, "rmse"], "double")}
 
 
 def daily_demand(orders: Orders) -> DataFrame:
-    """Each category's `quantity` on every `day` from the first order to the last, 0 without orders.
+    """Each category's `quantity` on every `day` from the first order to the last, with `days_elapsed`.
 
     After the first aggregation there are at most four categories times the calendar's days.
     """
     sales = orders.summarize({"quantity": "volume_vendu"}, {"categorie": "categorie", "day": "date_complete"})
-    categories = aggregate(
-        sales, ["categorie"], first="min(day)", last="max(day)", sold="map_from_entries(collect_list(struct(day, quantity)))"
-    )
-    spans = project(categories, "categorie", "sold", days="sequence(min(first) OVER (), max(last) OVER ())")
-    filled = "transform(days, day -> named_struct('day', day, 'quantity', coalesce(try_element_at(sold, day), 0)))"
-    return spans.selectExpr("categorie", f"inline({filled})")
+    by_day = "map_from_entries(collect_list(struct(day, quantity)))"
+    categories = aggregate(sales, ["categorie"], first_day="min(day)", last_day="max(day)", sold=by_day)
+    spans = derive(categories, days="sequence(min(first_day) OVER (), max(last_day) OVER ())")
+    days = spans.selectExpr("categorie", "sold", "posexplode(days) AS (days_elapsed, day)")
+    return project(days, "categorie", "day", "days_elapsed", quantity="coalesce(sold[day], 0)")
 
 
 def fit_demand(demand: DataFrame) -> DataFrame:
-    """Per category, the least squares fit of quantity = base + trend * t + weekend * w + ramadan * r.
+    """Per category, the least squares coefficients of `REGRESSORS` and the root mean squared residual.
 
-    The centred normal equations have whole-number entries, so they are solved by Cramer's rule and
-    a fit that isn't unique is recognized exactly. Its coefficients are null.
+    Spark sums the products of all regressors and the quantity, 25 whole numbers per category. They
+    are solved in exact fractions, so a fit that isn't unique is known for sure; its figures are null.
     """
-    calendar, in_category = day_attributes("day"), "OVER (PARTITION BY categorie)"
-    regressors = list(_SLOPES.values())
-    days = project(
-        demand,
-        "categorie",
-        y="CAST(quantity AS DECIMAL(19,0))",
-        t=f"datediff(day, min(day) {in_category})",
-        w=f"int({calendar['est_weekend']})",
-        r=f"int({calendar['periode_ramadan']})",
-    )
-
-    def moment(a: str, b: str) -> str:
-        return "moment_" + "".join(sorted(a + b))
-
-    def centred(a: str, b: str) -> str:
-        products = f"count(*) {in_category} * sum({a} * {b}) {in_category}"
-        return f"CAST({products} - sum({a}) {in_category} * sum({b}) {in_category} AS DECIMAL(38,0))"
-
-    pairs = [*combinations_with_replacement(regressors, 2), *((a, "y") for a in regressors)]
-    days = derive(days, **{moment(a, b): centred(a, b) for a, b in pairs})
-    days = derive(days, determinant=_determinant([[moment(a, b) for b in regressors] for a in regressors]))
-
-    def slope(solved: str) -> str:
-        matrix = [[f"double({moment(a, 'y' if b == solved else b)})" for b in regressors] for a in regressors]
-        return f"try_divide({_determinant(matrix)}, double(determinant))"
-
-    days = derive(days, **{name: slope(regressor) for name, regressor in _SLOPES.items()})
-    level = f"y - {' - '.join(f'{name} * {regressor}' for name, regressor in _SLOPES.items())}"
-    slopes = {name: f"max({name})" for name in _SLOPES}
-    return aggregate(days, ["categorie"], day_count="count(*)", base_level=f"avg({level})", **slopes, rmse=f"stddev_pop({level})")
-
-
-def _determinant(matrix: Sequence[Sequence[str]]) -> str:
-    (a, b, c), (d, e, f), (g, h, i) = matrix
-    return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
+    terms = [f"CAST({term} AS DECIMAL(19,0))" for term in (*REGRESSORS.values(), "quantity")]
+    matrix = ", ".join(f"array({', '.join(f'sum({a} * {b})' for b in terms)})" for a in terms)
+    sums = aggregate(demand, ["categorie"], day_count="count(*)", products=f"array({matrix})").collect()
+    fits = [(category, days, *_least_squares(products, days)) for category, days, products in sums]
+    return literal_table(demand.sparkSession, _FIT_SCHEMA, fits)
+
+
+def _least_squares(products: Sequence[Sequence], observations: int) -> list[float | None]:
+    """Gauss-Jordan elimination of the regressors leaves the coefficients and the residual sum of squares."""
+    rows = [[Fraction(value) for value in row] for row in products]
+    for step in range(len(REGRESSORS)):
+        if rows[step][step] == 0:
+            return [None] * len(rows)
+        pivot = [value / rows[step][step] for value in rows[step]]
+        rows = [[value - row[step] * lead for value, lead in zip(row, pivot)] for row in rows]
+        rows[step] = pivot
+    *coefficients, squares = (row[-1] for row in rows)
+    return [*map(float, coefficients), math.sqrt(squares / observations)]

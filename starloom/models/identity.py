@@ -18,7 +18,8 @@ def identity_groups(raw_clients: DataFrame) -> DataFrame:
     contact = f"explode(array(IF({is_well_formed_email('email')}, email, NULL), {phone_digits('telephone')}))"
     contacts = stage(project(clients, "id_client", contact=contact), "contacts")
     links = connected_components(link_by_shared_value(contacts, "id_client", "contact"))
-    members = distinct_keys(contacts, "id_client").join(project(links, "parent", id_client="child"), "id_client", "left")
-    members = project(members, "id_client", master_id="coalesce(parent, id_client)")
-    sizes = aggregate(project(links, master_id="parent"), ["master_id"], others="count(*)")
+    links = project(links, id_client="child", master_id="parent")
+    members = distinct_keys(contacts, "id_client").join(links, "id_client", "left")
+    members = derive(members, master_id="coalesce(master_id, id_client)")
+    sizes = aggregate(links, ["master_id"], others="count(*)")
     return project(lookup(members, sizes, "master_id"), "id_client", "master_id", group_size="1 + coalesce(others, 0)")

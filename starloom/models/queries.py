@@ -74,9 +74,10 @@ def delivery_delay_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """The predicted delivery delay of each later order, beside the true one."""
-    deliveries = CleanShop(Feed.from_parquet(spark, data_dir))["shop_deliveries"].where("delivery_delay_days IS NOT NULL")
-    deliveries = stage(deliveries.select("order_id", "delivery_delay_days", *delivery_delay.INPUT_COLUMNS), "delays")
-    scores = _backtest(delivery_delay.DeliveryDelay, deliveries, scored_from, "delivery_delay", work_dir)
+    deliveries = CleanShop(Feed.from_parquet(spark, data_dir))["shop_deliveries"]
+    delays = deliveries.select("order_id", "delivery_delay_days", *delivery_delay.INPUT_COLUMNS)
+    known = stage(delays.where("delivery_delay_days IS NOT NULL"), "delays")
+    scores = _backtest(delivery_delay.DeliveryDelay, known, scored_from, "delivery_delay", work_dir)
     return scores.select("order_id", "delivery_delay_days", "predicted_days")
 
 

@@ -61,20 +61,23 @@ class ReturnRisk:
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        fitted = regression.fit(VectorAssembler(inputCols=["indicators", "discount"], outputCol="features").transform(cells))
+        features = VectorAssembler(inputCols=["indicators", "discount"], outputCol="features")
+        fitted = regression.fit(features.transform(cells))
         intercept, *effects, slope = (round(float(value), DIGITS) for value in (fitted.intercept, *fitted.coefficients))
         return cls(returned / count, intercept, slope, dict(zip(levels, effects)))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """The lines with their `return_probability`, strictly between 0 and 1."""
-        log_odds = [literal(self.intercept), f"{literal(self.discount_slope)} * {_DISCOUNT}", sum_of_effects(ATTRIBUTES, self.effects)]
-        risk, margin = f"1 / (1 + exp(-({' + '.join(log_odds)})))", 10**-SCORE_DIGITS
+        by_discount = f"{literal(self.discount_slope)} * {_DISCOUNT}"
+        log_odds = f"{literal(self.intercept)} + {by_discount} + {sum_of_effects(ATTRIBUTES, self.effects)}"
+        risk, margin = f"1 / (1 + exp(-({log_odds})))", 10**-SCORE_DIGITS
         bounded = f"greatest({literal(margin)}, least({risk}, {literal(1 - margin)}))"
         return derive(lines, return_probability=f"round({bounded}, {SCORE_DIGITS})")
 
     def evaluate(self, scored: DataFrame) -> dict[str, float | None]:
         """The area under the ROC curve and the log loss of scored lines, and the base rate's log loss."""
-        steps = aggregate(scored, ["return_probability"], returned="double(sum(is_returned))", kept="double(sum(1 - is_returned))")
+        outcomes = {"returned": "double(sum(is_returned))", "kept": "double(sum(1 - is_returned))"}
+        steps = aggregate(scored, ["return_probability"], **outcomes)
         steps = derive(steps, kept_up_to="sum(kept) OVER (ORDER BY return_probability)")
 
         def log_loss(risk: str) -> str:

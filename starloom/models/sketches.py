@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.dates import month_label, quarter_label
 from starloom.functions.numbers import money
-from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, fan_out
 from starloom.plans.shop.lines import SOLD
 from starloom.plans.shop.sales import Sales
@@ -35,13 +34,12 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
     Unlike counts, sketches merge: a customer seen in several months still counts once.
     """
-    cuts = {
-        "month_region": (month_label("month_start"), "region"),
-        "quarter_region": (quarter_label("month_start"), "region"),
-        "year": ("date_format(month_start, 'yyyy')", "''"),
-        "total": ("''", "''"),
-    }
-    groups = [{"cut_name": literal(name), "period_label": when, "region": where} for name, (when, where) in cuts.items()]
+    groups = [
+        {"cut_name": "'month_region'", "period_label": month_label("month_start"), "region": "region"},
+        {"cut_name": "'quarter_region'", "period_label": quarter_label("month_start"), "region": "region"},
+        {"cut_name": "'year'", "period_label": "date_format(month_start, 'yyyy')", "region": "''"},
+        {"cut_name": "'total'", "period_label": "''", "region": "''"},
+    ]
     return aggregate(
         fan_out(sketches, groups, ["line_count", "buyers"]),
         ["cut_name", "period_label", "region"],

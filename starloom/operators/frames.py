@@ -41,10 +41,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, schema: Mapping[str, str], rows: Iterable[Sequence[Value]]) -> DataFrame:
-    """A few known rows (at least one) as a table that is part of the plan and needs no Python worker."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    """A few known rows as a table that is part of the plan and needs no Python worker."""
+    values = [f"({', '.join(map(literal, row))})" for row in rows]
+    placeholder = f"({', '.join('NULL' for _ in schema)}) LIMIT 0"
     columns = ", ".join(f"CAST(col{no} AS {kind}) AS `{name}`" for no, (name, kind) in enumerate(schema.items(), 1))
-    return spark.sql(f"SELECT {columns} FROM VALUES {values}")
+    return spark.sql(f"SELECT {columns} FROM VALUES {', '.join(values) or placeholder}")
 
 
 def observed(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Observation]:

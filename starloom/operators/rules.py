@@ -51,6 +51,11 @@ class RuleSet:
         """The issue of the first removal that hits a row, or null."""
         return label({rule.issue: rule.when for rule in self.removals})
 
+    @property
+    def flags(self) -> list[str]:
+        """The columns that `correct` adds, named after the issues of the corrections."""
+        return [rule.issue for rule in self.corrections]
+
     @property
     def explanations(self) -> dict[str, str]:
         """The details of each issue."""
@@ -62,7 +67,7 @@ class RuleSet:
         return first_per_key(rows.where(self.is_valid), [self.key])
 
     def correct(self, rows: DataFrame) -> DataFrame:
-        """Apply the corrections in order. Each adds a flag column named after its issue."""
+        """Apply the corrections in order. Each adds a flag that is true where it applied."""
         for rule in self.corrections:
             rows = derive(rows, **{rule.issue: rule.when}, **{name: rule.repaired(name) for name in rule.repair})
         return rows

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import run_for_each
-from starloom.functions.sql import literal, record
+from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, fan_out, literal_table, project, union_all
-from starloom.operators.joins import lookup
-from starloom.plans.shop.cleaning import CleanShop, row_content
+from starloom.plans.shop.cleaning import ORDER_ATTRIBUTES, CleanShop, row_content
 from starloom.plans.shop.rules import RULES
 from starloom.sources.feed import SHOP_SCHEMAS, own_id
 from starloom.sources.scratch import stage
@@ -32,6 +31,14 @@ def issue_log(clean: CleanShop) -> DataFrame:
     return union_all(logs.values())
 
 
+def stage_for_log(rows: DataFrame, table: str) -> DataFrame:
+    """Stage just what the log needs of a cleaned table, for jobs that build nothing else from it."""
+    needed = {"row_no", own_id(table), RULES[table].key, *RULES[table].flags}
+    if table == "shop_orders":
+        needed.update(ORDER_ATTRIBUTES)
+    return stage(rows.drop(*set(rows.columns) - needed), table)
+
+
 def issue_summary(issues: DataFrame) -> DataFrame:
     """Issues by table and type, with 'all' subtotals of both; the per-type subtotals are ranked."""
     pairs = aggregate(
@@ -41,7 +48,9 @@ def issue_summary(issues: DataFrame) -> DataFrame:
         removed="count_if(action = 'removed')",
     )
     levels = [
-        {"table_name": table, "issue_type": issue} for table in ("table_name", "'all'") for issue in ("issue_type", "'all'")
+        {"table_name": table, "issue_type": issue}
+        for table in ("table_name", "'all'")
+        for issue in ("issue_type", "'all'")
     ]
     spread = fan_out(pairs, levels, ["corrected", "removed"])
     no_issues = literal_table(issues.sparkSession, dict(spread.dtypes), [("all", "all", 0, 0)])
@@ -53,25 +62,30 @@ def issue_summary(issues: DataFrame) -> DataFrame:
         issues="sum(corrected + removed)",
     )
     is_ranked = "(table_name = 'all' AND issue_type != 'all')"
-    return derive(totals, type_rank=f"IF({is_ranked}, rank() OVER (PARTITION BY {is_ranked} ORDER BY issues DESC), NULL)")
+    rank = f"rank() OVER (PARTITION BY {is_ranked} ORDER BY issues DESC)"
+    return derive(totals, type_rank=f"IF({is_ranked}, {rank}, NULL)")
 
 
 def _removals(clean: CleanShop, table: str) -> DataFrame:
-    """Only the few rows that weren't kept are parsed and looked up again to tell why."""
-    raw, kept = derive(clean.feed[table], content=record(row_content(table))), clean[table]
-    resent = aggregate(raw, ["content"], original_row_no="min(row_no)", times_sent="count(*)").where("times_sent > 1")
-    removed = lookup(raw.join(kept, "row_no", "left_anti"), resent, "content")
+    """The rows that weren't kept, and why.
+
+    Copies collapse into their original in an aggregation, and only the few originals that weren't
+    kept are parsed and looked up again. A removed row that isn't one of those is a copy.
+    """
+    raw, kept, content = clean.feed[table], clean[table], row_content(table)
+    originals = aggregate(project(raw, "row_no", **content), list(content), row_no="min(row_no)")
+    judged = RULES[table].judge(clean.screen(table, originals.join(kept, "row_no", "left_anti")), kept)
     return project(
-        RULES[table].judge(clean.screen(table, removed), kept),
+        raw.join(kept, "row_no", "left_anti").join(judged.select("row_no", "removal"), "row_no", "left"),
         "row_no",
-        issue_type=f"IF(row_no > original_row_no, {literal(COPY)}, removal)",
+        issue_type=f"coalesce(removal, {literal(COPY)})",
         record_id=own_id(table),
         action="'removed'",
     )
 
 
 def _corrections(clean: CleanShop, table: str) -> DataFrame:
-    flags = [rule.issue for rule in RULES[table].corrections]
+    flags = RULES[table].flags
     raised = ", ".join(f"IF({flag}, {literal(flag)}, NULL)" for flag in flags)
     corrected = clean[table].where(" OR ".join(flags))
     issues = project(

@@ -23,7 +23,6 @@ from starloom.plans.shop.schema import DIMENSIONS, FACT, ISSUES
 from starloom.plans.shop.source_load import load_source_tables
 from starloom.plans.shop.star import ShopStar, load_star, number_by_own_id, store_table
 from starloom.sources.feed import Feed
-from starloom.sources.scratch import stage
 from starloom.sources.warehouse import Warehouse
 
 
@@ -40,7 +39,7 @@ def _sales(spark: SparkSession, data_dir: str) -> FeedSales:
 
 
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return issues.issue_log(CleanShop(Feed.from_parquet(spark, data_dir), stage))
+    return issues.issue_log(CleanShop(Feed.from_parquet(spark, data_dir), issues.stage_for_log))
 
 
 def shop_etl_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -196,6 +195,12 @@ def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_feed(Feed.from_parquet(spark, data_dir))
 
 
+def shop_warehouse_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the star and count how often it breaks each constraint of the warehouse schema."""
+    warehouse = load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir), [*DIMENSIONS, FACT])
+    return quality.audit_warehouse(warehouse)
+
+
 def shop_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose header total, lines and payment don't agree."""
     return quality.reconcile_orders(Feed.from_parquet(spark, data_dir))
@@ -247,6 +252,11 @@ def shop_top_customers(spark: SparkSession, data_dir: str, city: str = HOME_CITY
     return reports.top_customers(_sales(spark, data_dir), city)
 
 
+def shop_revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight delivery regions, ten delivery cities and ten customer names with the most revenue."""
+    return reports.revenue_leaders(_sales(spark, data_dir))
+
+
 def shop_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most sold and the ten most returned products."""
     return reports.top_products(_sales(spark, data_dir))

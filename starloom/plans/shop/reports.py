@@ -3,11 +3,13 @@
 Windows here run over finished aggregates with one row per month, region, category or period.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_label, quarter_label
-from starloom.functions.labels import alert_level
+from starloom.functions.labels import SEGMENTS, alert_level
 from starloom.functions.numbers import growth_percent, money, percent, ratio
 from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, fan_out, project
@@ -31,6 +33,9 @@ KPIS = (
     "failure_pct",
 )
 
+# The attributes that the printed report ranks by revenue, each with the length of its list.
+LEADER_PLACES = {"region": 8, "city": 10, "full_name": 10}
+
 # The standard cuts, each with the one or two attributes that it groups by.
 CUTS = {
     "region": ("region",),
@@ -50,7 +55,15 @@ CUT_MEASURES = (
     *("line_count", "order_count", "revenue", "quantity_sold", "paid", "refunds", "basket"),
     *("returned_lines", "return_pct", "failed_lines", "failure_pct", "avg_delay_days"),
 )
-_SHARED_BY_ORDER = ("order_date", "order_status", "city", "region", "payment_method", "shipping_company", "delivery_status")
+_SHARED_BY_ORDER = (
+    "order_date",
+    "order_status",
+    "city",
+    "region",
+    "payment_method",
+    "shipping_company",
+    "delivery_status",
+)
 _VARYING_IN_ORDER = ("category", "return_reason")
 _CUT_TOTALS = (
     *("line_count", "revenue", "quantity_sold", "paid", "refunds"),
@@ -97,9 +110,8 @@ def top_customers_latest_quarter(sales: Sales, city: str = HOME_CITY, k: int = 1
     """The best customers living in the city, in the quarter of the latest order."""
     quarter_start = project(sales.last_order_day(), start="trunc(last_day, 'QUARTER')").scalar()
     lines = sales.rows("customer_id", "order_id", "order_date", "total_amount")
-    spending = sales.catalog.summarize(
-        lines.where(F.col("order_date") >= quarter_start), ["order_count", "revenue"], ["customer_id", "year", "quarter"]
-    )
+    recent = lines.where(F.col("order_date") >= quarter_start)
+    spending = sales.catalog.summarize(recent, ["order_count", "revenue"], ["customer_id", "year", "quarter"])
     residents = sales.customers("full_name", "city").where(f"city = {literal(city)}")
     best = top_k(spending.join(residents, "customer_id"), [], "revenue DESC, customer_id", k, "place_no")
     return best.select("place_no", "customer_id", "full_name", "year", "quarter", "order_count", "revenue")
@@ -123,6 +135,15 @@ def top_customers(sales: Sales, city: str = HOME_CITY, k: int = 10) -> DataFrame
     return best.select("list_name", "place_no", *names.columns)
 
 
+def revenue_leaders(sales: Sales, places: Mapping[str, int] = LEADER_PLACES) -> DataFrame:
+    """For each attribute, its values with the most revenue over all lines, from one pass over them."""
+    lists = [{"list_name": literal(name), "member": name, "places": f"{k:d}"} for name, k in places.items()]
+    lines = fan_out(sales.rows(*places, "total_amount"), lists, ["total_amount"])
+    members = aggregate(lines, ["list_name", "member", "places"], revenue=sales.catalog.measure("revenue"))
+    best = top_k(members, ["list_name"], "revenue DESC, member", max(places.values()), "place_no")
+    return best.where("place_no <= places").select("list_name", "place_no", "member", "revenue")
+
+
 def top_products(sales: Sales, k: int = 10, merge_namesakes: bool = False) -> DataFrame:
     """The most sold and the most returned products, told apart by id or else by name and category."""
     identity = ["product_name", "category"] if merge_namesakes else ["product_id", "product_name", "category"]
@@ -138,9 +159,8 @@ def top_products(sales: Sales, k: int = 10, merge_namesakes: bool = False) -> Da
 
 def top_products_per_quarter(sales: Sales, city: str = HOME_CITY, k: int = 10) -> DataFrame:
     """The best products of each quarter among the sold lines delivered to the city."""
-    products = sales.summarize(
-        ["quantity_sold", "revenue"], ["year", "quarter", "product_name", "category"], f"{SOLD} AND city = {literal(city)}"
-    )
+    by = ["year", "quarter", "product_name", "category"]
+    products = sales.summarize(["quantity_sold", "revenue"], by, f"{SOLD} AND city = {literal(city)}")
     order = "revenue DESC, quantity_sold DESC, product_name, category"
     best = top_k(products, ["year", "quarter"], order, k, "place_no")
     return best.select("year", "quarter", "place_no", "product_name", "category", "quantity_sold", "revenue")
@@ -210,5 +230,5 @@ def ramadan_index(sales: Sales, category: str = "Food") -> DataFrame:
 
 def customer_base(sales: Sales) -> DataFrame:
     """All customers counted by home region and segment."""
-    segments = {name.lower(): f"count_if(segment_client = '{name}')" for name in ("Gold", "Silver", "Bronze")}
+    segments = {name.lower(): f"count_if(segment_client = '{name}')" for name in SEGMENTS}
     return aggregate(sales.customers("region", "segment_client"), ["region"], customer_count="count(*)", **segments)

@@ -24,7 +24,7 @@ from starloom.plans.shop.lines import (
     with_segment,
 )
 from starloom.plans.shop.measures import SHOP_CATALOG
-from starloom.plans.shop.schema import FACT
+from starloom.plans.shop.schema import FACT, FACT_PARTITION
 from starloom.sources.feed import Feed
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import Warehouse
@@ -122,7 +122,6 @@ class WarehouseSales(Sales):
 
     # Each dimension's key, and the line columns that it gives with their names there.
     _DIMENSIONS = {
-        "dim_date": ("date_key", {"order_date": "full_date", **_same("is_ramadan")}),
         "dim_region": ("region_key", _same("city", "region")),
         "dim_payment": ("payment_key", _same("payment_method", "payment_status")),
         "dim_delivery": ("delivery_key", _same("delivery_status", "shipping_company")),
@@ -131,10 +130,14 @@ class WarehouseSales(Sales):
     }
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = {table: warehouse[table] for table in (FACT, *self._DIMENSIONS)}
+        self._tables = {table: warehouse[table] for table in (FACT, "dim_date", *self._DIMENSIONS)}
 
     def rows(self, *columns: str) -> DataFrame:
         lines = self._tables[FACT]
+        if "order_date" in columns or "is_ramadan" in columns:
+            # Joining on the year as well lets a filter on the calendar skip the fact's other years.
+            days = self._tables["dim_date"].withColumnsRenamed({"full_date": "order_date", "year": FACT_PARTITION})
+            lines = lookup(lines, days, [FACT_PARTITION, "date_key"])
         for table, (key, offered) in self._DIMENSIONS.items():
             if taken := {name: source for name, source in offered.items() if name in columns}:
                 lines = lookup(lines, project(self._tables[table], key, **taken), key)

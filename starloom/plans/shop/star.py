@@ -23,17 +23,17 @@ from starloom.plans.shop.lines import (
     with_delivery,
     with_payment,
 )
-from starloom.plans.shop.schema import FACT, STAR_SCHEMAS
+from starloom.plans.shop.schema import FACT, FACT_PARTITION, STAR_SCHEMAS
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
 from starloom.sources.scratch import stage
 from starloom.sources.warehouse import Warehouse
 
-# The stored fact has one folder per order year, and is sorted by day inside each file.
-FACT_PARTITION = "order_year"
-
 _SURROGATE_KEYS = {"shop_customers": "customer_key", "shop_products": "product_key", "shop_order_items": "sales_key"}
 _ORDER_DIMENSIONS = ("dim_region", "dim_payment", "dim_delivery")
 
+# Cleaned columns that no star table takes. Leaving them out of the staged tables saves computing them.
+_NOT_IN_STAR = ("email", "phone", "birth_date", "price", "created_at", "payment_date", "return_date")
+
 
 def number_by_own_id(rows: DataFrame, table: str) -> DataFrame:
     """Give clean customers, products or order lines their surrogate key."""
@@ -93,8 +93,9 @@ def store_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Replace one star table and return it as stored."""
     if table != FACT:
         return warehouse.replace(table, rows)
-    by_year = derive(rows, **{FACT_PARTITION: "int(date_key DIV 10000)"}).sortWithinPartitions(FACT_PARTITION, "date_key")
-    return warehouse.replace(FACT, by_year, partition_by=FACT_PARTITION).drop(FACT_PARTITION)
+    dated = derive(rows, **{FACT_PARTITION: "int(date_key DIV 10000)"})
+    in_order = dated.sortWithinPartitions(FACT_PARTITION, "date_key")
+    return warehouse.replace(FACT, in_order, FACT_PARTITION).drop(FACT_PARTITION)
 
 
 def load_star(tables: LazyTables, warehouse: Warehouse, names: Iterable[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
@@ -108,4 +109,5 @@ def load_star(tables: LazyTables, warehouse: Warehouse, names: Iterable[str] = t
 
 
 def _settle(rows: DataFrame, table: str) -> DataFrame:
+    rows = rows.drop(*_NOT_IN_STAR)
     return number_by_own_id(rows, table) if table in _SURROGATE_KEYS else stage(rows, table)

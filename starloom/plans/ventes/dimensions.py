@@ -65,7 +65,8 @@ def calendar_coverage(days: DataFrame, orders: DataFrame) -> DataFrame:
 def with_segment(clients: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `segment_client` by `id_client`, from the value before tax of clean orders of any status."""
     spending = aggregate(orders, ["id_client"], spending="sum(quantite * prix_unitaire)")
-    return derive(clients.join(spending, "id_client", "left"), segment_client=revenue_segment("spending")).drop("spending")
+    rated = derive(clients.join(spending, "id_client", "left"), segment_client=revenue_segment("spending"))
+    return rated.drop("spending")
 
 
 def clients(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -104,8 +105,8 @@ def products(clean_products: DataFrame) -> DataFrame:
 
 def cities(city_list: DataFrame) -> DataFrame:
     """The first listing of each city name."""
-    listings = city_list.withColumnRenamed("nom_ville_standard", "ville").coalesce(1)
-    return project(first_per_key(listings, ["ville"]), "ville", "province", "region_admin", "zone_geo", pays=literal(COUNTRY))
+    listings = first_per_key(city_list.withColumnRenamed("nom_ville_standard", "ville").coalesce(1), ["ville"])
+    return project(listings, "ville", "province", "region_admin", "zone_geo", pays=literal(COUNTRY))
 
 
 def courier_ids(orders: DataFrame) -> DataFrame:
@@ -116,8 +117,9 @@ def courier_ids(orders: DataFrame) -> DataFrame:
 
 def describe_couriers(rows: DataFrame, courier_list: DataFrame) -> DataFrame:
     """Add the name, vehicle and zone of each row's `id_livreur_nk`, with stand-ins for unlisted ones."""
-    listed = courier_list.withColumnRenamed("id_livreur", "id_livreur_nk").where(f"id_livreur_nk != {literal(NO_COURIER)}")
-    stand_in = f"IF(id_livreur_nk = {literal(NO_COURIER)}, {literal(UNKNOWN_COURIER)}, concat('Livreur ', id_livreur_nk))"
+    is_nobody = f"id_livreur_nk = {literal(NO_COURIER)}"
+    listed = courier_list.withColumnRenamed("id_livreur", "id_livreur_nk").where(f"NOT {is_nobody}")
+    stand_in = f"IF({is_nobody}, {literal(UNKNOWN_COURIER)}, concat('Livreur ', id_livreur_nk))"
     return project(
         lookup(rows, listed, "id_livreur_nk"),
         *rows.columns,

@@ -60,7 +60,8 @@ def plain_feed(spark: SparkSession, folder: str) -> Feed:
             case "ref_regions":
                 header = spark.read.csv(f"{folder}/regions*.csv", header=True).columns
                 cities = read_text_table(spark, f"{folder}/regions*.csv", header)
-                return _with_lists(derive(cities, **{name: "'[]'" for name in _lists(table) if name not in header}), table)
+                no_aliases = {name: "'[]'" for name in _lists(table) if name not in header}
+                return _with_lists(derive(cities, **no_aliases), table)
         raise KeyError(table)
 
     return Feed(spark, open_table, origin=folder)

@@ -40,7 +40,7 @@ class StoredOrders:
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "orders") -> None:
-        self.latest = UpsertTable(warehouse.spark, f"{warehouse.root}/{table}", "id_commande")
+        self.latest = UpsertTable(warehouse, table, "id_commande")
 
     def merge(self, batch: int, raw: DataFrame, **notes: object) -> DataFrame:
         """Apply raw order rows as batch number `batch`, unless that is done already; return its changes."""

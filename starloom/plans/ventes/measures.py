@@ -45,7 +45,7 @@ ORDER_CATALOG = MeasureCatalog(
         "nb_delais": Total("count(delai_livraison_jours)"),
         "jours_attente": Total("sum(delai_livraison_jours)"),
         "nb_clients": Total("count(DISTINCT id_client_nk)", additive=False),
-        "delai_moyen_brut": Total("try_divide(sum(delai_livraison_jours), count(delai_livraison_jours))", "DOUBLE", False),
+        "delai_moyen_brut": Total("avg(delai_livraison_jours)", "DOUBLE", additive=False),
         "panier_moyen": Quotient("ca_ttc", "nb_commandes"),
         "delai_moyen": Quotient("jours_attente", "nb_delais"),
         "taux_retour_pct": Quotient("nb_retours", "nb_commandes", 100),

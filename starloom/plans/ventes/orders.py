@@ -10,7 +10,7 @@ from starloom.operators.frames import derive, project
 from starloom.operators.joins import distinct_keys, lookup
 from starloom.operators.measures import FactView
 from starloom.plans.ventes import cleaning, dimensions, measures
-from starloom.plans.ventes.fact import IS_FIT, measure_orders
+from starloom.plans.ventes.fact import FACT_PARTITION, IS_FIT, measure_orders
 from starloom.plans.ventes.star import FACT
 from starloom.sources.catalog import catalog_entries
 from starloom.sources.feed import Feed
@@ -62,7 +62,6 @@ class WarehouseOrders(Orders):
 
     # Each dimension with the fact's key column, its own, and the attributes that it gives.
     _DIMENSIONS = {
-        "dim_temps": ("id_date", "id_date", measures.DAY_ATTRIBUTES),
         "dim_region": ("id_region", "id_region", measures.REGION_ATTRIBUTES),
         "dim_livreur": ("id_livreur", "id_livreur", measures.COURIER_ATTRIBUTES),
         "dim_produit": ("id_produit", "id_produit_sk", measures.PRODUCT_ATTRIBUTES),
@@ -70,10 +69,14 @@ class WarehouseOrders(Orders):
     }
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = {table: warehouse[table] for table in (FACT, *self._DIMENSIONS)}
+        self._tables = {table: warehouse[table] for table in (FACT, "dim_temps", *self._DIMENSIONS)}
 
     def rows(self, *columns: str) -> DataFrame:
         facts = self._tables[FACT]
+        if set(columns).intersection(measures.DAY_ATTRIBUTES):
+            # Joining on the year as well lets a filter on the calendar skip the fact's other years.
+            days = derive(self._tables["dim_temps"], **{FACT_PARTITION: "annee"})
+            facts = lookup(facts, days, [FACT_PARTITION, "id_date"])
         for table, (key, own_key, offered) in self._DIMENSIONS.items():
             if taken := [name for name in offered if name in columns]:
                 facts = lookup(facts, project(self._tables[table], *taken, **{key: own_key}), key)

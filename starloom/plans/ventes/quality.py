@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.labels import SEGMENTS
 from starloom.functions.sql import literal
 from starloom.functions.text import trimmed_or
 from starloom.operators.constraints import allowed_values, in_range, list_violations, max_length, not_null, orphan_keys
@@ -32,7 +33,7 @@ CONSTRAINTS = {
     "dim_client": (
         "id_client_nk",
         (
-            allowed_values("segment_client", ("Gold", "Silver", "Bronze")),
+            allowed_values("segment_client", SEGMENTS),
             max_length("id_client_nk", 20),
             max_length("nom_complet", 200),
             max_length("ville", 100),
@@ -70,7 +71,12 @@ def rule_metrics(feed: Feed, latest_orders: DataFrame, clean_clients: DataFrame,
         "rows_out": IS_VALID_ORDER,
     }
     clients = {"invalid_emails": "email IS NULL", "rows_out": "true"}
-    products = {"rows_in": "true", "missing_prices": "prix_catalogue IS NULL", "inactive": "NOT est_actif", "rows_out": "true"}
+    products = {
+        "rows_in": "true",
+        "missing_prices": "prix_catalogue IS NULL",
+        "inactive": "NOT est_actif",
+        "rows_out": "true",
+    }
 
     def counts(name: str, rows: DataFrame, rules: dict[str, str], **others: str) -> DataFrame:
         figures = {rule: f"count_if({condition})" for rule, condition in rules.items()} | others

@@ -48,9 +48,10 @@ def ventes_etl_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def ventes_read_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order feed put down as CSV and read back as text, with missing-value markers as null."""
     folder = f"{work_dir or scratch_path(spark, 'ventes')}/raw"
-    records = files.write_files(Feed.from_parquet(spark, data_dir), folder, ["raw_commandes"])
-    logger.info("Reading %d order rows from %s", records["raw_commandes"], folder)
-    return cleaning.read_cells(files.read_file(spark, folder, "raw_commandes"), ORDER_CELLS)
+    files.write_files(Feed.from_parquet(spark, data_dir), folder, ["raw_commandes"])
+    records = files.read_file(spark, folder, "raw_commandes")
+    logger.info("Read %d order rows from %s", records.count(), folder)
+    return cleaning.read_cells(records, ORDER_CELLS)
 
 
 def ventes_read_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

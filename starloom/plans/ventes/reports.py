@@ -44,7 +44,8 @@ def mart_rollups(monthly_mart: DataFrame) -> DataFrame:
     }
     everything = dict.fromkeys(("periode", "region_admin", "categorie"), "'all'")
     totals = ["ca_ttc", "volume_vendu", "nb_commandes"]
-    spread = fan_out(monthly_mart, [{"view_name": literal(name), **everything, **by} for name, by in views.items()], totals)
+    groups = [{"view_name": literal(name), **everything, **by} for name, by in views.items()]
+    spread = fan_out(monthly_mart, groups, totals)
     return ORDER_CATALOG.roll_up(spread, ["view_name", *everything], [*totals, "panier_moyen"])
 
 
@@ -81,17 +82,21 @@ def ramadan_index(orders: Orders, category: str = FOOD) -> DataFrame:
     cells = fan_out(orders.summarize(totals, by, f"categorie = {literal(category)}"), bases, [*month, *totals])
     rows = ORDER_CATALOG.roll_up(cells.where("counts"), ["basis", *month, "region_admin", "zone_geo"], totals)
     periods = aggregate(
-        rows, ["basis", "periode_ramadan"], nb_lignes="count(*)", volume_total="sum(volume_vendu)", ca=money("sum(ca_ttc)")
+        rows,
+        ["basis", "periode_ramadan"],
+        nb_lignes="count(*)",
+        volume_total="sum(volume_vendu)",
+        ca=money("sum(ca_ttc)"),
     )
-    outside = {f"{name}_hors": f"max(IF(periode_ramadan, NULL, {name})) OVER (PARTITION BY basis)" for name in ("ca", "nb_lignes")}
+    outside = "max(IF(periode_ramadan, NULL, struct(ca, nb_lignes))) OVER (PARTITION BY basis)"
     return project(
-        derive(periods, **outside),
+        derive(periods, outside=outside),
         "basis",
         "periode_ramadan",
         "nb_lignes",
         "volume_total",
         ca_moyen=ratio("ca", "nb_lignes"),
-        indice=percent("ca * nb_lignes_hors", "ca_hors * nb_lignes"),
+        indice=percent("ca * outside.nb_lignes", "outside.ca * nb_lignes"),
     )
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Stages with the same code, such as those of successive batches, share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # HotSpot never compiles a longer method, and wide cleaning stages would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -19,6 +23,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -73,10 +73,16 @@ def read_catalog(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = documents.sparkSession
     path = path or scratch_path(spark, "catalog")
-    rows, counts = observed(flatten_documents(documents), entries="count(entry_no)", bad="count_if(NOT is_readable)")
+    rows, counts = observed(
+        flatten_documents(documents),
+        entries="count(entry_no)",
+        unreadable="count_if(NOT is_readable)",
+        first_unreadable="min(IF(is_readable, NULL, row_no))",
+    )
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "is_readable")
     logger.info("Read %d catalog entries", counts.get["entries"])
-    if counts.get["bad"]:
-        logger.warning("%d catalog documents are unreadable; see %s/is_readable=false", counts.get["bad"], path)
+    if unreadable := counts.get["unreadable"]:
+        message = "%d catalog documents are unreadable, the first at row_no %d; all are listed in %s/is_readable=false"
+        logger.warning(message, unreadable, counts.get["first_unreadable"], path)
     entry_schema = rows.drop("is_readable").schema
     return spark.read.schema(entry_schema).parquet(path).where("entry_no IS NOT NULL").select(*entry_schema.names)

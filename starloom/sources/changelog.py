@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import observed, project
 from starloom.operators.joins import distinct_keys
 from starloom.sources.files import Folder
-from starloom.sources.warehouse import COMMIT_FILE, MissingTableError
+from starloom.sources.warehouse import COMMIT_FILE, MissingTableError, Warehouse
 
 # A table that is spread over this many folders is folded into one snapshot before the next batch.
 MAX_SEGMENTS = 64
@@ -19,20 +19,20 @@ MAX_SEGMENTS = 64
 class UpsertTable:
     """Keeps, per non-null `key`, the row with the highest or lowest `precedence` among all batches.
 
-    Batch n writes only the rows that it makes win, to `<path>/batch-n`, each with the row that it
+    Batch n writes only the rows that it makes win, to `<table>/batch-n`, each with the row that it
     displaces in the struct column `replaced`. The table is all those rows minus the displaced ones.
     A batch counts once its commit record is there: a stopped batch is invisible and can be run
     again, and a committed one is never applied twice. Batch numbers must ascend.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, precedence: str = "row_no", highest_wins: bool = True
+        self, warehouse: Warehouse, table: str, key: str, precedence: str = "row_no", highest_wins: bool = True
     ) -> None:
-        self.spark = spark
+        self.spark = warehouse.spark
         self.key = key
         self._precedence = precedence
         self._winners, self._beats = (last_per_key, ">") if highest_wins else (first_per_key, "<")
-        self._folder = Folder(spark, path)
+        self._folder = Folder(warehouse.spark, warehouse.folder_of(table))
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch, or None while there is none."""

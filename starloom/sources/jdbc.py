@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.sql import literal
-from starloom.operators.frames import project
+from starloom.operators.frames import derive, project
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
 from starloom.sources.warehouse import Warehouse
 
@@ -30,7 +30,8 @@ class Database:
         """A whole table, fetched in parallel by ranges of its whole-number `key`."""
 
         def load(**options: object) -> DataFrame:
-            return spark.read.load(format="jdbc", url=self.url, **{"fetchsize": ROWS_PER_TRIP, **self.options, **options})
+            options = {"fetchsize": ROWS_PER_TRIP, **self.options, **options}
+            return spark.read.load(format="jdbc", url=self.url, **options)
 
         lowest, highest = load(query=f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}").first()
         if lowest is None:
@@ -49,9 +50,8 @@ class Database:
             if table == "ref_regions":
                 return city_list
             rows = self.read(spark, (names or {}).get(table, table.removeprefix("shop_")), own_id(table))
-            stand_ins = {"row_no": own_id(table), "landed_at": now}
-            columns = {name: f"CAST({stand_ins.get(name, name)} AS {kind})" for name, kind in SHOP_SCHEMAS[table].items()}
-            return project(rows, **columns)
+            rows = derive(rows, row_no=own_id(table), landed_at=now)
+            return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in SHOP_SCHEMAS[table].items()})
 
         return Feed(spark, open_table, origin=self.name)
 

@@ -47,6 +47,12 @@ class Warehouse:
         commit = self._required_commit(table)
         return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(self._path(table, commit))
 
+    def folder_of(self, table: str) -> str:
+        """The folder that belongs to the table. Only plain names are taken, so it lies inside the root."""
+        if not table.isidentifier():
+            raise ValueError(f"Not a table name: {table!r}")
+        return f"{self.root}/{table}"
+
     def location(self, table: str) -> str:
         """The folder that holds the table's current Parquet files, for other tools to read."""
         return self._path(table, self._required_commit(table))
@@ -56,10 +62,11 @@ class Warehouse:
         commit = self._latest_commit(table)
         return commit["notes"] if commit else {}
 
-    def require(self, tables: Iterable[str]) -> None:
-        """Raise `MissingTableError` unless all the tables are loaded."""
-        for table in tables:
-            self._required_commit(table)
+    def create_views(self) -> None:
+        """Make every table, as it is now, a temporary view of its name for `spark.sql`."""
+        for table in self._folder.names():
+            if table.isidentifier() and table in self:
+                self[table].createOrReplaceTempView(table)
 
     def row_counts(self, tables: Iterable[str]) -> dict[str, int]:
         """Count the rows found in each of the stored tables."""
@@ -99,11 +106,9 @@ class Warehouse:
             rows.drop(column).limit(0).write.parquet(f"{path}/{column}={emptied:d}", "overwrite")
 
     def _path(self, table: str, commit: Mapping[str, Any]) -> str:
-        return f"{self.root}/{table}/{_SLOTS[commit['version'] % len(_SLOTS)]}"
+        return f"{self.folder_of(table)}/{_SLOTS[commit['version'] % len(_SLOTS)]}"
 
     def _latest_commit(self, table: str) -> dict[str, Any] | None:
-        if not table.isidentifier():
-            raise ValueError(f"Not a table name: {table!r}")
         commits = (self._folder.read_json(f"{table}/{slot}/{COMMIT_FILE}") for slot in _SLOTS)
         return max(filter(None, commits), key=lambda commit: commit["version"], default=None)
 

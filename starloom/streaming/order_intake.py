@@ -24,8 +24,8 @@ class OrderIntake:
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame) -> None:
         self._customers = customers
-        self._accepted = UpsertTable(warehouse.spark, f"{warehouse.root}/accepted_orders", "order_id", highest_wins=False)
-        self._quarantine = UpsertTable(warehouse.spark, f"{warehouse.root}/quarantined_orders", "row_no", "judged_in")
+        self._accepted = UpsertTable(warehouse, "accepted_orders", "order_id", highest_wins=False)
+        self._quarantine = UpsertTable(warehouse, "quarantined_orders", "row_no", "judged_in")
 
     def apply_batch(self, raw_orders: DataFrame, batch: int) -> None:
         """Judge a batch of order rows, numbered from 0, and judge again the stored rows that it affects."""

@@ -29,11 +29,10 @@ class PaymentMatch:
     """
 
     def __init__(self, warehouse: Warehouse, hours: int = 168) -> None:
-        spark, root = warehouse.spark, warehouse.root
         self._hours = hours
-        self._orders = UpsertTable(spark, f"{root}/order_arrivals", "order_id", "landed_at", highest_wins=False)
-        self._payments = UpsertTable(spark, f"{root}/successful_payments", "row_no", "landed_at")
-        self._matches = UpsertTable(spark, f"{root}/payment_matches", "order_id", "matched_in")
+        self._orders = UpsertTable(warehouse, "order_arrivals", "order_id", "landed_at", highest_wins=False)
+        self._payments = UpsertTable(warehouse, "successful_payments", "row_no", "landed_at")
+        self._matches = UpsertTable(warehouse, "payment_matches", "order_id", "matched_in")
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:
         """Store a batch of `interleave`d rows and the new matches of the orders that it touches."""

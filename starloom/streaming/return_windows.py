@@ -20,7 +20,7 @@ class ReturnWindows:
         self._warehouse = warehouse
         self._categories = products.select("product_id", "category")
         self._days = days
-        self._returns = UpsertTable(warehouse.spark, f"{warehouse.root}/counted_returns", "return_id", highest_wins=False)
+        self._returns = UpsertTable(warehouse, "counted_returns", "return_id", highest_wins=False)
 
     def apply_batch(self, raw_returns: DataFrame, batch: int) -> None:
         """Merge a batch of returns and move the windows by the difference that it makes.

@@ -154,7 +154,8 @@ def test_thresholds_of_segments_and_alerts(spark):
     segments = {"15000": "Gold", "14999.99": "Silver", "5000": "Silver", "4999.99": "Bronze"}
     badges = {"5.01": "Rouge - 5.0%", "5.00": "Orange - 5.0%", "3.00": "Orange - 3.0%", "2.95": "Vert - 3.0%"}
     amounts = {"12345000": "12.35 M", "1000000": "1.00 M", "999999.99": "1000.0 K", "4450": "4.5 K", "999.5": "1000"}
-    for function, cases in ((labels.revenue_segment, segments), (labels.alert_badge, badges), (labels.compact_amount, amounts)):
+    functions = {labels.revenue_segment: segments, labels.alert_badge: badges, labels.compact_amount: amounts}
+    for function, cases in functions.items():
         assert_maps(spark, function("x"), {Decimal(value): shown for value, shown in cases.items()})
 
 

@@ -49,7 +49,8 @@ def test_estimated_thresholds_are_within_one_percent_in_rank(spark, data_dir):
     estimates = queries.approx_segment_thresholds(spark, data_dir).collect()
     assert len(estimates) == 2 * (orders.annee.nunique() + 1)
     for period, percentile, clients, threshold in estimates:
-        revenues = orders[(orders.annee.astype(str) == period) | (period == "all")].groupby("id_client").montant_ttc.sum()
+        in_period = orders if period == "all" else orders[orders.annee == int(period)]
+        revenues = in_period.groupby("id_client").montant_ttc.sum()
         assert clients == len(revenues)
         assert (revenues < threshold).sum() <= (percentile + 1) / 100 * clients + 1
         assert (revenues <= threshold).sum() >= (percentile - 1) / 100 * clients - 1
@@ -88,7 +89,7 @@ def test_return_risk_beats_the_base_rate_on_later_lines_and_is_repeatable(spark,
 
 
 def test_return_risk_is_a_proper_constant_without_any_returns(spark):
-    schema = {**texts("category", "sub_category", "payment_method"), "discount_rate": "decimal(5,4)", "is_returned": "int"}
+    schema = texts("category", "sub_category", "payment_method") | dict(discount_rate="decimal(5,4)", is_returned="int")
     lines = literal_table(spark, schema, [("Food", "Tea", "Wallet", 0, 0), ("Home", "Rugs", "Wallet", 0, 0)])
     assert bag(ReturnRisk.fit(lines).score(lines), "return_probability") == {(0.25,): 2}
 
@@ -126,12 +127,14 @@ def test_demand_coefficients_agree_with_numpy(spark, data_dir):
     for category, day_count, *figures in fits:
         sold = orders[orders.categorie == category].groupby("date_complete").quantite_vendue.sum()
         coefficients, (squares,), *_ = np.linalg.lstsq(design, sold.reindex(days.index, fill_value=0))
-        assert [day_count, *figures] == pytest.approx([len(days), *coefficients, np.sqrt(squares / len(days))], rel=1e-9)
+        assert day_count == len(days)
+        assert figures == pytest.approx([*coefficients, np.sqrt(squares / len(days))], rel=1e-9)
 
 
 def test_demand_has_no_coefficients_without_a_ramadan_day(spark):
-    days = [("Mode", date(2025, 6, 1) + timedelta(no), no % 5) for no in range(40)]
-    fit = fit_demand(literal_table(spark, {"categorie": "string", "day": "date", "quantity": "bigint"}, days))
+    days = [("Mode", date(2025, 6, 1) + timedelta(no), no, no % 5) for no in range(40)]
+    schema = {"categorie": "string", "day": "date", "days_elapsed": "int", "quantity": "bigint"}
+    fit = fit_demand(literal_table(spark, schema, days))
     assert fit.collect() == [("Mode", 40, None, None, None, None, None)]
 
 

@@ -22,7 +22,8 @@ from tests.support import bag, executed_plan, keyed, make_feed
 @pytest.fixture
 def skewed(spark):
     """300,000 rows, a third of them under key 0."""
-    return project(spark.range(300_000, numPartitions=8), row_no="id", key="IF(id % 3 = 0, 0, id % 1000)", note="sha(string(id))")
+    numbers = spark.range(300_000, numPartitions=8)
+    return project(numbers, row_no="id", key="IF(id % 3 = 0, 0, id % 1000)", note="sha(string(id))")
 
 
 @pytest.fixture
@@ -107,7 +108,8 @@ def test_places_are_matched_by_name_or_alias(spark, tmp_path):
         ("", "ne"): ("Unknown", "Nord-Est"),
         (None, " Elsewhere "): ("Unknown", "Elsewhere"),
     }
-    written = literal_table(spark, {"no": "int", **texts("city", "region")}, [(no, *case) for no, case in enumerate(cases)])
+    rows = [(no, *case) for no, case in enumerate(cases)]
+    written = literal_table(spark, {"no": "int", **texts("city", "region")}, rows)
     standard = standardize_places(written, make_feed(spark, tmp_path, ref_regions=listed)["ref_regions"])
     assert keyed(standard, "no", "city", "region") == dict(enumerate(cases.values()))
 
@@ -129,7 +131,8 @@ def test_components_agree_with_a_search(spark, like_a_cluster):
             smallest |= dict.fromkeys(frontier, start)
             frontier = set().union(*(neighbours[each] for each in frontier)) - smallest.keys()
 
-    table = literal_table(spark, {"node": "int", "value": "string"}, [*holdings, (0, None), (399, None), (None, "counter")])
+    nulls = [(0, None), (399, None), (None, "counter")]
+    table = literal_table(spark, {"node": "int", "value": "string"}, holdings + nulls)
     expected = {node: smallest[node] for node, _ in holdings if smallest[node] != node}
     assert keyed(connected_components(link_by_shared_value(table, "node", "value")), "child", "parent") == expected
 
@@ -169,7 +172,8 @@ def test_merging_batches_twice_or_cut_within_a_day_gives_the_history_of_all_upda
 
 
 def test_a_null_breaks_only_the_not_null_constraint(spark):
-    table = literal_table(spark, {"id": "int", "size": "int", "code": "string"}, [(1, 5, "😀😀"), (2, None, None), (3, 11, "abc")])
+    rows = [(1, 5, "😀😀"), (2, None, None), (3, 11, "abc")]
+    table = literal_table(spark, {"id": "int", "size": "int", "code": "string"}, rows)
     declared = [
         constraints.not_null("size"),
         constraints.in_range("size", 1, 10),
@@ -185,5 +189,6 @@ def test_repeated_and_orphan_keys_are_counted(spark):
     parent = literal_table(spark, {"id": "int"}, [[1], [1], [1], [2], [None], [None]])
     child = literal_table(spark, {"id": "int"}, [[1], [3], [3], [4], [None]])
     counts = constraints.count_key_violations("parent", parent, "id", {"child": child})
-    assert keyed(counts, "rule_name", "table_name", "violations") == {"unique": ("parent", 2), "foreign_key": ("child", 3)}
+    assert bag(counts) == Counter([("parent", "id", "unique", 2), ("child", "id", "foreign_key", 3)])
+    assert bag(constraints.count_repeats("child", child, ["id"]), "violations") == {(1,): 1}
     assert keyed(constraints.orphan_keys(child, "id", parent, "id"), "id", "facts") == {3: 2, 4: 1, None: 1}

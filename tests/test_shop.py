@@ -65,7 +65,8 @@ def test_only_a_kept_customer_claims_an_email(shop):
 
 
 def test_age_groups_change_on_the_birthday(shop):
-    groups = {"2008-05-27": "Under 18", "2008-05-26": "18-24", "1971-05-26": "55+", "2035-01-01": "Under 18", "?": "Unknown"}
+    groups = {"2008-05-27": "Under 18", "2008-05-26": "18-24", "1971-05-26": "55+"}
+    groups |= {"2035-01-01": "Under 18", "?": "Unknown"}
     customers = [dict(customer_id=no, birth_date=born) for no, born in enumerate(groups)]
     clean = CleanShop(shop(customers=customers))["shop_customers"]
     assert keyed(clean, "customer_id", "age_group") == dict(enumerate(groups.values()))
@@ -124,7 +125,8 @@ def test_an_order_worth_nothing_is_allocated_nothing(shop):
 
 
 def test_an_order_without_payment_or_delivery_takes_the_unknown_members(shop):
-    line = FeedSales(shop(payments=[], deliveries=[])).rows("payment_status", "amount_paid", "city", "delivery_delay_days")
+    sales = FeedSales(shop(payments=[], deliveries=[]))
+    line = sales.rows("payment_status", "amount_paid", "city", "delivery_delay_days")
     assert bag(line) == {("unknown", 0, "Unknown", None): 1}
 
 

@@ -7,13 +7,13 @@ from starloom.cli import main
 from starloom.plans.shop import reports
 from starloom.plans.shop.etl import ShopEtl
 from starloom.plans.shop.measures import LINE_COLUMNS
-from starloom.plans.shop.quality import quality_checks
+from starloom.plans.shop.quality import audit_warehouse, quality_checks
 from starloom.plans.shop.sales import WarehouseSales
 from starloom.plans.shop.schema import DIMENSIONS, FACT, STAR_SCHEMAS
 from starloom.plans.shop.source_load import load_source_tables
 from starloom.sources.feed import Feed
 from starloom.sources.warehouse import MissingTableError, Warehouse
-from tests.support import assert_as_specified, bag, keyed, make_feed
+from tests.support import assert_as_specified, bag, executed_plan, keyed, make_feed
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,15 @@ def test_stages_run_again_alone_and_add_nothing(job, small_data, work_dir, capsy
 
 def test_the_warehouse_answers_questions_from_the_command_line(job, work_dir, spark, tmp_path):
     main(["ask", "shop", "line_count", "--by", "year", "--work-dir", work_dir, "--output", f"{tmp_path}/answer"])
-    assert sum(keyed(spark.read.parquet(f"{tmp_path}/answer"), "year", "line_count").values()) == job.warehouse[FACT].count()
+    statement = "SELECT year, count(*) AS lines FROM fact_sales JOIN dim_date USING (date_key) GROUP BY year"
+    main(["sql", statement, "--work-dir", work_dir, "--output", f"{tmp_path}/by_sql"])
+    answer = bag(spark.read.parquet(f"{tmp_path}/answer"))
+    assert answer and answer == bag(spark.read.parquet(f"{tmp_path}/by_sql"))
+
+
+def test_a_question_about_one_year_skips_the_other_years_of_the_fact(job):
+    plan = executed_plan(WarehouseSales(job.warehouse).summarize(["revenue"], where="year = 2025"))
+    assert "SubqueryBroadcast dynamicpruning" in plan
 
 
 def test_a_stage_without_its_input_says_what_to_run(spark, tmp_path):
@@ -76,6 +84,8 @@ def test_checks_notice_a_damaged_warehouse(job, spark, tmp_path):
     figures = keyed(quality_checks(damaged), "check_name", "figure")
     assert figures["facts_without_product"] == job.warehouse[FACT].where("product_key = 1").count() > 0
     assert figures["facts_without_customer"] == 0
+    orphans = audit_warehouse(damaged).where("rule_name = 'foreign_key' AND violations > 0")
+    assert keyed(orphans, "column_name", "violations") == {"product_key": figures["facts_without_product"]}
 
 
 def test_the_source_load_ignores_children_of_ignored_rows_and_can_be_repeated(spark, tmp_path):

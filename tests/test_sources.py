@@ -81,7 +81,8 @@ def test_damaged_catalog_documents_give_no_entries_and_are_listed(spark, tmp_pat
     sound = '{"produits": [{"id_produit": "P1"}]}'
     # Documents damaged on purpose for the test.
     damaged = [None, "", sound[:-1], sound[:-2] + ', {"id', sound + " x", sound + "}", sound * 2, f"[{sound}]"]
-    damaged += [sound.replace('"', "'"), sound[:-2] + ", 5]}", sound[:-2] + ", null]}", '{"produits": {}}', "{}", "null"]
+    damaged += [sound.replace('"', "'"), sound[:-2] + ", 5]}", sound[:-2] + ", null]}"]
+    damaged += ['{"produits": {}}', "{}", "null"]
     documents = [dict(body=body) for body in [*damaged, '{"produits": []}', sound]]
     entries = read_catalog(make_feed(spark, tmp_path, raw_produits=documents)["raw_produits"], f"{tmp_path}/catalog")
     assert bag(entries, "row_no") == {(len(documents),): 1}
@@ -126,10 +127,11 @@ def test_only_the_listed_partitions_are_replaced(spark, tmp_path):
 
 
 @pytest.mark.parametrize("highest_wins", [True, False])
-def test_upserts_keep_the_winner_of_each_key_and_tell_the_difference(spark, tmp_path, highest_wins):
+def test_upserts_keep_the_winner_of_each_key_and_tell_the_difference(spark, tmp_path, monkeypatch, highest_wins):
+    monkeypatch.setattr("starloom.sources.changelog.MAX_SEGMENTS", 2 if highest_wins else 9)
     chance = random.Random(8)
     rows = [(no, chance.choice([None, *range(20)]), chance.randrange(100)) for no in chance.sample(range(90), 90)]
-    table, seen, total = UpsertTable(spark, str(tmp_path), "key", highest_wins=highest_wins), [], 0
+    table, seen, total = UpsertTable(Warehouse(spark, tmp_path), "amounts", "key", highest_wins=highest_wins), [], 0
     for batch, part in enumerate((rows[:30], rows[30:60], rows[:30], rows[60:])):
         changes = table.merge(batch, literal_table(spark, dict.fromkeys(("row_no", "key", "amount"), "int"), part))
         total += sum(row["sign"] * row["amount"] for row in signed_rows(changes).collect())
@@ -137,10 +139,12 @@ def test_upserts_keep_the_winner_of_each_key_and_tell_the_difference(spark, tmp_
         winners = {key: amount for _, key, amount in sorted(set(seen), reverse=not highest_wins) if key is not None}
         assert keyed(table.read(), "key", "amount") == winners
         assert total == sum(winners.values())
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert len(folders) == (2 if highest_wins else 4)
 
 
 def test_a_stopped_batch_is_invisible_and_a_committed_one_is_not_repeated(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id")
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
     table.merge(0, derive(spark.range(2), row_no="1"))
     with pytest.raises(SPARK_ERRORS):
         table.merge(2, derive(failing(spark.range(5)), row_no="2"))
@@ -155,7 +159,7 @@ def test_a_stopped_batch_is_invisible_and_a_committed_one_is_not_repeated(spark,
 def test_database_tables_are_fetched_by_key_range_and_shaped_like_the_feed(spark, monkeypatch):
     # The database and its password are made up; Spark's JDBC reader is replaced by a recorder.
     database, requests = Database("jdbc:test://shop", {"password": "made-up"}, connections=4), []
-    columns = {"order_id": "int", "customer_id": "int", "order_date": "date", "order_status": "string", "total_amount": "int"}
+    columns = dict(order_id="int", customer_id="int", order_date="date", order_status="string", total_amount="int")
 
     def load(_, **options):
         requests.append(options)

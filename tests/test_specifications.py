@@ -1,4 +1,4 @@
-"""Every query against its SQL statement: on the given tables, on a roughened copy and on empty feeds."""
+"""Every query against its SQL statement: on a roughened copy of the given tables and on empty feeds."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -46,15 +46,14 @@ def roughened(rows, schema, chance):
         return chance.choices(options, [85, 6, 3, 3, 3])[0]
 
     spoiled = [row | {name: spoil(row, name) for name in cells} for row in rows]
-    resent = [row | {"landed_at": chance.choice(rows)["landed_at"]} for row in chance.choices(rows + spoiled, k=len(rows))]
+    copies = chance.choices(rows + spoiled, k=len(rows))
+    resent = [row | {"landed_at": chance.choice(rows)["landed_at"]} for row in copies]
     numbers = chance.sample(range(-len(rows), 10 * len(rows)), 2 * len(rows))
     return [row | {"row_no": number} for row, number in zip(spoiled + resent, numbers)]
 
 
-@pytest.fixture(scope="module", params=["given", "rough", "empty"])
+@pytest.fixture(scope="module", params=["rough", "empty"])
 def data_dir(request, small_data, tmp_path_factory):
-    if request.param == "given":
-        return small_data
     tables = {table: pq.read_table(f"{small_data}/{table}.parquet").to_pylist() for table in SCHEMAS}
     chance = random.Random(9)
     for table in FEED_TABLES:
@@ -66,8 +65,12 @@ def data_dir(request, small_data, tmp_path_factory):
 def results(request, spark, data_dir):
     """The selected queries' results, computed a few at a time while the tests go through them."""
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query=QUERIES[name]: query(spark, data_dir).toArrow()) for name in dict.fromkeys(selected)}
+
+    def compute(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compute, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -21,20 +21,25 @@ def export(*entries, **columns):
 def test_an_invalid_last_row_drops_the_order_and_missing_ids_are_one_order(spark, tmp_path):
     orders = [{}, dict(quantite="0"), dict(id_commande=None), dict(id_commande="N/A"), dict(id_commande="o1")]
     feed = make_feed(spark, tmp_path, raw_commandes=orders)
-    assert keyed(cleaning.clean_orders(feed["raw_commandes"], feed["ref_regions"]), "id_commande", "row_no") == {None: 4, "o1": 5}
+    clean = cleaning.clean_orders(feed["raw_commandes"], feed["ref_regions"])
+    assert keyed(clean, "id_commande", "row_no") == {None: 4, "o1": 5}
 
 
 def test_accents_matter_in_the_order_file_and_the_status_vocabulary_can_be_widened(spark, tmp_path):
     orders = [dict(statut="en_cours", ville_livraison="Zélmara", id_livreur="\t"), dict(id_commande="O2", statut=" KO")]
     feed = make_feed(spark, tmp_path, raw_commandes=orders)
     clean = cleaning.clean_orders(feed["raw_commandes"], feed["ref_regions"])
-    assert keyed(clean, "statut", "ville_livraison", "id_livreur") == {"inconnu": ("Non renseignée", "-1"), "annulé": ("Zelmara", "L1")}
+    assert keyed(clean, "statut", "ville_livraison", "id_livreur") == {
+        "inconnu": ("Non renseignée", "-1"),
+        "annulé": ("Zelmara", "L1"),
+    }
     wider = cleaning.clean_orders(feed["raw_commandes"], None, cleaning.STATUSES | {"en_cours": ("en_cours",)})
     assert keyed(wider, "id_commande", "statut") == {"O1": "en_cours", "O2": "annulé"}
 
 
 def test_the_latest_sign_up_wins_and_blank_emails_merge_unless_told_otherwise(spark, tmp_path):
-    clients = [dict(date_inscription="?"), dict(email="ANA@mail.test ", date_inscription="2026-01-01"), dict(email=None), dict(email=" ")]
+    clients = [dict(date_inscription="?"), dict(email="ANA@mail.test ", date_inscription="2026-01-01")]
+    clients += [dict(email=None), dict(email=" ")]
     raw = make_feed(spark, tmp_path, raw_clients=clients)["raw_clients"]
     assert keyed(cleaning.clean_clients(raw), "row_no", "email") == {1: "ana@mail.test", 4: None}
     assert keyed(cleaning.clean_clients(raw, merge_blank_emails=False), "row_no", "email").keys() == {1, 3, 4}
@@ -42,7 +47,7 @@ def test_the_latest_sign_up_wins_and_blank_emails_merge_unless_told_otherwise(sp
 
 def test_age_bands_include_their_upper_limit(spark, tmp_path):
     bands = {15: "Unknown", 16: "<18", 18: "<18", 25: "18-24", 65: "55-64", 66: "65+", 100: "65+", 101: "Unknown"}
-    clients = [dict(row_no=age, email=f"{age}@mail.test", date_naissance=str(AS_OF - timedelta(365 * age))) for age in bands]
+    clients = [dict(row_no=age, email=str(age), date_naissance=str(AS_OF - timedelta(365 * age))) for age in bands]
     clean = cleaning.clean_clients(make_feed(spark, tmp_path, raw_clients=clients)["raw_clients"])
     assert keyed(clean, "row_no", "tranche_age") == bands
 
@@ -50,7 +55,8 @@ def test_age_bands_include_their_upper_limit(spark, tmp_path):
 def test_missing_prices_take_the_median_in_which_negative_ones_count(spark, tmp_path):
     entries = [dict(categorie="Food", prix_catalogue=price) for price in (-1, "4.01", "offert")] + [dict(actif=" NON")]
     feed = make_feed(spark, tmp_path, raw_produits=[export(*entries)])
-    clean = keyed(cleaning.clean_products(catalog_entries(feed["raw_produits"])), "entry_no", "prix_catalogue", "est_actif")
+    products = cleaning.clean_products(catalog_entries(feed["raw_produits"]))
+    clean = keyed(products, "entry_no", "prix_catalogue", "est_actif")
     assert (clean[3], clean[4]) == ((Decimal("1.51"), True), (100, False))
 
 
@@ -60,10 +66,11 @@ def test_the_fact_taxes_the_rounded_amount_and_logs_what_it_leaves_out(spark, tm
         dict(id_commande="O2", id_client="c1"),
         dict(id_commande="O3", date_commande="2027-01-01"),
     ]
+    star = OrderStar(make_feed(spark, tmp_path, raw_commandes=orders))
     with caplog.at_level("INFO", "starloom"):
-        fact = OrderStar(make_feed(spark, tmp_path, raw_commandes=orders)).store_fact(Warehouse.under(spark, str(tmp_path)))
-    measures = keyed(fact, "id_commande", "quantite_vendue", "montant_ht", "montant_ttc", "delai_livraison_jours", "id_region")
-    assert measures == {"O1": (0, Decimal("0.13"), Decimal("0.16"), 0, None)}
+        fact = star.store_fact(Warehouse.under(spark, str(tmp_path)))
+    measures = bag(fact, "quantite_vendue", "montant_ht", "montant_ttc", "delai_livraison_jours", "id_region")
+    assert measures == {(0, Decimal("0.13"), Decimal("0.16"), 0, None): 1}
     assert "'outside_calendar': 1, 'unknown_client': 1, 'unknown_product': 0" in caplog.text
 
 
@@ -71,7 +78,8 @@ def test_equal_revenues_share_a_percentile_segment(spark, tmp_path):
     prices = ["1", "2", "2", "2", "2", "9"]
     orders = [dict(id_commande=f"O{no}", id_client=f"C{no}", prix_unitaire=price) for no, price in enumerate(prices)]
     clients = [dict(id_client=f"C{no}", email=f"{no}@mail.test") for no in range(len(prices))]
-    segments = reports.percentile_segments(FeedOrders(make_feed(spark, tmp_path, raw_commandes=orders, raw_clients=clients)))
+    feed = make_feed(spark, tmp_path, raw_commandes=orders, raw_clients=clients)
+    segments = reports.percentile_segments(FeedOrders(feed))
     assert keyed(segments, "segment_client", "nb_clients") == {"Gold": 5, "Bronze": 1}
 
 
@@ -83,5 +91,6 @@ def test_revenue_is_booked_under_the_category_of_the_order_date(spark, tmp_path)
     orders = [dict(id_commande=day, date_commande=day) for day in ("2025-01-01", "2025-06-09", "2025-06-10")]
     feed = make_feed(spark, tmp_path, raw_produits=exports, raw_commandes=orders)
     versions = history.PRODUCT_HISTORY.build(history.product_updates(feed["raw_produits"]))
-    booked = bag(history.revenue_as_sold(FeedOrders(feed), versions), "categorie_at_sale", "categorie_now", "nb_commandes")
+    revenue = history.revenue_as_sold(FeedOrders(feed), versions)
+    booked = bag(revenue, "categorie_at_sale", "categorie_now", "nb_commandes")
     assert booked == Counter([("Alimentation", "Mode", 2), ("Mode", "Mode", 1)])

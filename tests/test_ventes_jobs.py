@@ -25,7 +25,8 @@ def work_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def warehouse(spark, small_data, work_dir):
     """The warehouse after the file job has run twice."""
-    assert bag(queries.ventes_etl_run(spark, small_data, work_dir)) == bag(queries.ventes_etl_run(spark, small_data, work_dir))
+    first, second = (bag(queries.ventes_etl_run(spark, small_data, work_dir)) for _ in range(2))
+    assert first == second
     return Warehouse.under(spark, work_dir)
 
 
@@ -41,8 +42,8 @@ def test_facts_are_stored_once_with_one_load_time(warehouse, small_data, work_di
 
 
 def test_the_warehouse_and_the_feed_give_the_same_orders(spark, warehouse, small_data):
-    columns = FeedOrders.catalog.columns
-    assert bag(WarehouseOrders(warehouse).rows(*columns)) == bag(FeedOrders(Feed.from_parquet(spark, small_data)).rows(*columns))
+    stored, direct = WarehouseOrders(warehouse), FeedOrders(Feed.from_parquet(spark, small_data))
+    assert bag(stored.rows(*stored.catalog.columns)) == bag(direct.rows(*stored.catalog.columns))
 
 
 def test_checks_notice_a_damaged_warehouse(spark, warehouse, tmp_path):
@@ -54,7 +55,10 @@ def test_checks_notice_a_damaged_warehouse(spark, warehouse, tmp_path):
 
 
 def test_a_failed_export_is_reported_and_the_others_are_written_in_order(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setitem(EXPORTS, "kpis", (lambda orders: orders.rows("ville").selectExpr("string(raise_error(ville))"), {}))
+    def broken_report(orders):
+        return orders.rows("ville").selectExpr("string(raise_error(ville))")
+
+    monkeypatch.setitem(EXPORTS, "kpis", (broken_report, {}))
     outcomes = keyed(export_dashboard(warehouse, str(tmp_path)), "export_name", "row_count", "succeeded")
     assert outcomes.pop("kpis") == (0, False)
     assert all(succeeded for _, succeeded in outcomes.values())
@@ -83,7 +87,8 @@ def test_plain_files_are_loaded_from_the_command_line(spark, tmp_path):
     (tmp_path / "produits.json").write_text(SOUND_ROWS["raw_produits"]["body"], "utf-8")
     main(["ventes", "load", "--files", str(tmp_path), "--work-dir", f"{tmp_path}/work"])
     orders = WarehouseOrders(Warehouse.under(spark, f"{tmp_path}/work"))
-    assert bag(orders.rows("nom_produit", "region_admin", "nom_livreur", "montant_ttc")) == {("Thé", "Nord-Est", "Omar Vel", 360): 1}
+    loaded = orders.rows("nom_produit", "region_admin", "nom_livreur", "montant_ttc")
+    assert bag(loaded) == {("Thé", "Nord-Est", "Omar Vel", 360): 1}
 
 
 def test_upserts_go_on_after_a_stop_and_a_late_older_row_does_not_revive_an_order(spark, tmp_path):
