@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from threading import Lock
 from typing import TypeVar
@@ -37,10 +38,13 @@ class LazyTables:
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent actions at once, so that small ones don't leave the cluster idle.
 
-    Every action ends before the first failure, if any, is raised.
+    Each runs in the caller's job group and context. All end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
+        pending = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in pending.items()}
 
 

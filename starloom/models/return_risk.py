@@ -3,8 +3,8 @@
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import literal
@@ -17,7 +17,9 @@ INPUT_COLUMNS = (*ATTRIBUTES, "discount_rate")
 
 # The precision of a normal prior on each coefficient, which holds rare values near the overall rate.
 PRIOR_PRECISION = 2.0
-MAX_ITERATIONS = 30
+
+# Newton steps end once no coefficient moves by more than this.
+TOLERANCE = 0.01
 
 # Scores have this many decimals, which bounds the number of steps in the ROC curve.
 SCORE_DIGITS = 5
@@ -43,24 +45,16 @@ class ReturnRisk:
         over weighted cells.
         """
         described = derive(lines, levels=levels_of(ATTRIBUTES), discount=_DISCOUNT)
-        cells = aggregate(described, ["levels", "discount", "is_returned"], lines="count(*)")
-        cells, totals = observed(
-            cells.sortWithinPartitions(*cells.columns),
-            total="coalesce(sum(lines), 0)",
-            returned="coalesce(sum(lines * is_returned), 0)",
-        )
-        cells = stage(cells, "return_cells")
-        count, returned = totals.get["total"], totals.get["returned"]
+        cells = aggregate(described, ["levels", "discount"], lines="count(*)", returned="sum(is_returned)")
+        cells, totals = observed(cells, lines="coalesce(sum(lines), 0)", returned="coalesce(sum(returned), 0)")
+        cells = derive(stage(cells, "return_cells"), label="returned / lines")
+        count, returned = totals.get["lines"], totals.get["returned"]
         if returned in (0, count):
             return cls((returned + 1) / (count + 2), math.log((returned + 1) / (count - returned + 1)))
         cells, levels = with_indicators(cells, "lines", "indicators")
-        regression = LogisticRegression(
-            labelCol="is_returned",
-            weightCol="lines",
-            regParam=PRIOR_PRECISION / count,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        )
+        # Spark weighs the penalty against the summed variance of the outcomes.
+        penalty = PRIOR_PRECISION / (returned * (1 - returned / count))
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="lines", regParam=penalty, tol=TOLERANCE)
         features = VectorAssembler(inputCols=["indicators", "discount"], outputCol="features")
         fitted = regression.fit(features.transform(cells))
         intercept, *effects, slope = (round(float(value), DIGITS) for value in (fitted.intercept, *fitted.coefficients))

@@ -9,6 +9,7 @@ from starloom.concurrency import run_for_each
 from starloom.functions.numbers import money
 from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, union_all
+from starloom.sources.scratch import staging_area
 from starloom.sources.warehouse import Warehouse
 
 
@@ -29,4 +30,5 @@ def refresh(warehouse: Warehouse, marts: Mapping[str, Mart]) -> DataFrame:
         total = f"coalesce(sum({mart.control_column}), 0)" if mart.control_column else "NULL"
         return aggregate(stored, table_name=literal(table), row_count="count(*)", control_total=money(total))
 
-    return union_all(run_for_each(warehouse.spark, marts, rebuild).values())
+    with staging_area(warehouse.spark):
+        return union_all(run_for_each(warehouse.spark, marts, rebuild).values())

@@ -10,7 +10,7 @@ from starloom.operators.frames import aggregate, derive, literal_table, project
 from starloom.operators.history import OPEN_END
 from starloom.operators.numbering import number_in_order
 from starloom.plans.policy import COUNTRY, RAMADAN
-from starloom.plans.shop.lines import NO_DELIVERY, NO_PAYMENT, with_segment
+from starloom.plans.shop.lines import NO_DELIVERY, NO_PAYMENT
 from starloom.plans.shop.schema import STAR_SCHEMAS
 from starloom.sources.feed import texts
 
@@ -31,9 +31,9 @@ def ramadan_flag(day: str) -> str:
     return f"int({in_periods(day, FLAGGED_PERIODS)})"
 
 
-def dim_customer(numbered_customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Clean customers that have their `customer_key`, with the segment that their lines earn them."""
-    return derive(with_segment(numbered_customers, lines), **OPEN_VERSION).select(*STAR_SCHEMAS["dim_customer"])
+def dim_customer(numbered_customers: DataFrame) -> DataFrame:
+    """Clean customers that have their `customer_key` and their `segment_client`, buyers or not."""
+    return derive(numbered_customers, **OPEN_VERSION).select(*STAR_SCHEMAS["dim_customer"])
 
 
 def dim_product(numbered_products: DataFrame) -> DataFrame:

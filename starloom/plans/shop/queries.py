@@ -13,16 +13,17 @@ from starloom.functions.sql import literal
 from starloom.operators import places
 from starloom.operators.frames import derive, project
 from starloom.plans.policy import HISTORY_CUTOVER, HOME_CITY
-from starloom.plans.shop import cleaning, dimensions, history, issues, marts, quality, reports
+from starloom.plans.shop import cleaning, cuts, dimensions, history, issues, marts, quality, reports
 from starloom.plans.shop.cleaning import CleanShop
 from starloom.plans.shop.etl import ShopEtl
-from starloom.plans.shop.lines import SOLD
+from starloom.plans.shop.lines import SOLD, with_segment
 from starloom.plans.shop.measures import LINE_COLUMNS
 from starloom.plans.shop.sales import FeedSales
-from starloom.plans.shop.schema import DIMENSIONS, FACT, ISSUES
+from starloom.plans.shop.schema import DIMENSIONS, FACT, ISSUES, STAR_SCHEMAS
 from starloom.plans.shop.source_load import load_source_tables
-from starloom.plans.shop.star import ShopStar, load_star, number_by_own_id, store_table
+from starloom.plans.shop.star import load_star, number_by_own_id
 from starloom.sources.feed import Feed
+from starloom.sources.scratch import staging_area
 from starloom.sources.warehouse import Warehouse
 
 
@@ -30,8 +31,8 @@ def _clean(spark: SparkSession, data_dir: str) -> CleanShop:
     return CleanShop(Feed.from_parquet(spark, data_dir))
 
 
-def _star(spark: SparkSession, data_dir: str) -> ShopStar:
-    return ShopStar(Feed.from_parquet(spark, data_dir))
+def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None, tables: Sequence[str]) -> Warehouse:
+    return load_star(Feed.from_parquet(spark, data_dir), Warehouse.under(spark, work_dir), tables)
 
 
 def _sales(spark: SparkSession, data_dir: str) -> FeedSales:
@@ -68,8 +69,7 @@ def shop_warehouse_load(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def shop_marts_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the star and rebuild the reporting tables from it; returns their sizes and totals."""
-    warehouse = load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir), [*DIMENSIONS, FACT])
-    return marts.refresh_marts(warehouse)
+    return marts.refresh_marts(_loaded(spark, data_dir, work_dir, [*DIMENSIONS, FACT]))
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def shop_clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_issue_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every removal and correction of the cleaning, stored as table `quality_issues`."""
-    return Warehouse.under(spark, work_dir).replace(ISSUES, _issues(spark, data_dir))
+    with staging_area(spark):
+        return Warehouse.under(spark, work_dir).replace(ISSUES, _issues(spark, data_dir))
 
 
 def shop_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +134,8 @@ def shop_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with surrogate keys and revenue segments."""
     clean = _clean(spark, data_dir)
-    customers = number_by_own_id(clean["shop_customers"], "shop_customers")
-    return dimensions.dim_customer(customers, clean["shop_order_items"])
+    customers = with_segment(clean["shop_customers"].select(*cleaning.CUSTOMER_COLUMNS), clean["shop_order_items"])
+    return dimensions.dim_customer(number_by_own_id(customers, "shop_customers"))
 
 
 def shop_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def shop_dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_fact_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order-line fact with dimension keys, shared payments and returns, stored as `fact_sales`."""
-    return store_table(Warehouse.under(spark, work_dir), FACT, _star(spark, data_dir)[FACT])
+    return _loaded(spark, data_dir, work_dir, [FACT])[FACT].select(*STAR_SCHEMAS[FACT])
 
 
 def shop_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,13 +182,12 @@ def shop_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the warehouse and measure it: sizes, bad measures, orphan keys, unknown places, rates."""
-    return quality.quality_checks(load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir)))
+    return quality.quality_checks(_loaded(spark, data_dir, work_dir, list(STAR_SCHEMAS)))
 
 
 def shop_quality_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the fact, customers and issues, and give the four indicators of the data quality page."""
-    warehouse = load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir), ["dim_customer", ISSUES, FACT])
-    return quality.quality_summary(warehouse)
+    return quality.quality_summary(_loaded(spark, data_dir, work_dir, ["dim_customer", ISSUES, FACT]))
 
 
 def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +197,7 @@ def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_warehouse_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the star and count how often it breaks each constraint of the warehouse schema."""
-    warehouse = load_star(_star(spark, data_dir), Warehouse.under(spark, work_dir), [*DIMENSIONS, FACT])
-    return quality.audit_warehouse(warehouse)
+    return quality.audit_warehouse(_loaded(spark, data_dir, work_dir, [*DIMENSIONS, FACT]))
 
 
 def shop_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +227,7 @@ def shop_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_measures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard measures by period, place, category, payment method, carrier and status."""
-    return reports.measures_by_dimension(_sales(spark, data_dir))
+    return cuts.measures_by_cut(_sales(spark, data_dir))
 
 
 def shop_measure_explorer(

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_label, quarter_label
+from starloom.functions.dates import month_label
 from starloom.functions.labels import SEGMENTS, alert_level
 from starloom.functions.numbers import growth_percent, money, percent, ratio
 from starloom.functions.sql import literal
@@ -36,40 +36,6 @@ KPIS = (
 # The attributes that the printed report ranks by revenue, each with the length of its list.
 LEADER_PLACES = {"region": 8, "city": 10, "full_name": 10}
 
-# The standard cuts, each with the one or two attributes that it groups by.
-CUTS = {
-    "region": ("region",),
-    "city": ("city",),
-    "category": ("category",),
-    "payment_method": ("payment_method",),
-    "shipping_company": ("shipping_company",),
-    "delivery_status": ("delivery_status",),
-    "order_status": ("order_status",),
-    "return_reason": ("return_reason",),
-    "month": ("month",),
-    "quarter_category": ("quarter", "category"),
-    "city_region": ("city", "region"),
-    "category_region": ("category", "region"),
-}
-CUT_MEASURES = (
-    *("line_count", "order_count", "revenue", "quantity_sold", "paid", "refunds", "basket"),
-    *("returned_lines", "return_pct", "failed_lines", "failure_pct", "avg_delay_days"),
-)
-_SHARED_BY_ORDER = (
-    "order_date",
-    "order_status",
-    "city",
-    "region",
-    "payment_method",
-    "shipping_company",
-    "delivery_status",
-)
-_VARYING_IN_ORDER = ("category", "return_reason")
-_CUT_TOTALS = (
-    *("line_count", "revenue", "quantity_sold", "paid", "refunds"),
-    *("returned_lines", "failed_lines", "timed_lines", "waiting_days"),
-)
-
 
 def kpis(sales: Sales) -> DataFrame:
     """The headline measures over all lines, in one row. Customers are counted whether they buy or not."""
@@ -77,35 +43,6 @@ def kpis(sales: Sales) -> DataFrame:
     return figures.withColumn("customer_count", aggregate(sales.customers(), n="count(*)").scalar()).select(*KPIS)
 
 
-def measures_by_dimension(sales: Sales) -> DataFrame:
-    """All standard measures for every group of every cut in `CUTS`.
-
-    Counting distinct orders per cut would shuffle each line twelve times. But an order's lines differ
-    only in category and return reason, so they are summed into three kinds of order parts instead.
-    Within a cut an order then has at most one part per group, and every measure simply adds up.
-    """
-    totals = {name: sales.catalog.measure(name) for name in _CUT_TOTALS}
-    shared = ["order_id", *_SHARED_BY_ORDER]
-    measured = [name for name in sales.catalog.columns_in(totals.values()) if name not in shared]
-    grains = [
-        {"grain": literal(grain), **{name: name if name == grain else "''" for name in _VARYING_IN_ORDER}}
-        for grain in ("order", *_VARYING_IN_ORDER)
-    ]
-    lines = fan_out(sales.rows(*shared, *_VARYING_IN_ORDER, *measured), grains, [*shared, *measured])
-    parts = aggregate(lines.where("return_reason IS NOT NULL"), ["grain", *shared, *_VARYING_IN_ORDER], **totals)
-    parts = derive(parts, month=month_label("order_date"), quarter=quarter_label("order_date"))
-
-    def cut(name: str, by: tuple[str, ...]) -> dict[str, str]:
-        grain = next((attribute for attribute in by if attribute in _VARYING_IN_ORDER), "order")
-        first, second = (*by, "''")[:2]
-        return {"cut_name": literal(name), "member_1": first, "member_2": second, "counts": f"grain = {literal(grain)}"}
-
-    members = fan_out(parts, [cut(name, by) for name, by in CUTS.items()], _CUT_TOTALS).where("counts")
-    by_part = {"order_count": "count(*)", "basket": ratio("sum(revenue)", "count(*)")}
-    figures = {name: by_part.get(name) or sales.catalog.measure(name, from_summary=True) for name in CUT_MEASURES}
-    return aggregate(members, ["cut_name", "member_1", "member_2"], **figures)
-
-
 def top_customers_latest_quarter(sales: Sales, city: str = HOME_CITY, k: int = 10) -> DataFrame:
     """The best customers living in the city, in the quarter of the latest order."""
     quarter_start = project(sales.last_order_day(), start="trunc(last_day, 'QUARTER')").scalar()

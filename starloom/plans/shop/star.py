@@ -22,10 +22,11 @@ from starloom.plans.shop.lines import (
     share_payment,
     with_delivery,
     with_payment,
+    with_segment,
 )
 from starloom.plans.shop.schema import FACT, FACT_PARTITION, STAR_SCHEMAS
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
-from starloom.sources.scratch import stage
+from starloom.sources.scratch import stage, staging_area
 from starloom.sources.warehouse import Warehouse
 
 _SURROGATE_KEYS = {"shop_customers": "customer_key", "shop_products": "product_key", "shop_order_items": "sales_key"}
@@ -37,7 +38,7 @@ _NOT_IN_STAR = ("email", "phone", "birth_date", "price", "created_at", "payment_
 
 def number_by_own_id(rows: DataFrame, table: str) -> DataFrame:
     """Give clean customers, products or order lines their surrogate key."""
-    return number_in_order(rows, [own_id(table)], _SURROGATE_KEYS[table])
+    return number_in_order(rows.drop(*_NOT_IN_STAR), [own_id(table)], _SURROGATE_KEYS[table])
 
 
 def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,7 +72,7 @@ class ShopStar(LazyTables):
     def _table(self, table: str) -> DataFrame:
         match table:
             case "dim_customer":
-                return dimensions.dim_customer(self["shop_customers"], self["shop_order_items"])
+                return dimensions.dim_customer(with_segment(self["shop_customers"], self["shop_order_items"]))
             case "dim_product":
                 return dimensions.dim_product(self["shop_products"])
             case "dim_date":
@@ -89,25 +90,21 @@ class ShopStar(LazyTables):
         return self._clean[table]
 
 
-def store_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Replace one star table and return it as stored."""
-    if table != FACT:
-        return warehouse.replace(table, rows)
-    dated = derive(rows, **{FACT_PARTITION: "int(date_key DIV 10000)"})
-    in_order = dated.sortWithinPartitions(FACT_PARTITION, "date_key")
-    return warehouse.replace(FACT, in_order, FACT_PARTITION).drop(FACT_PARTITION)
+def load_star(feed: Feed, warehouse: Warehouse, names: Iterable[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
+    """Build the named star tables straight from a feed and replace them in the warehouse."""
+    with staging_area(feed.spark):
+        store_tables(warehouse, ShopStar(feed).several(names))
+    return warehouse
 
 
-def load_star(tables: LazyTables, warehouse: Warehouse, names: Iterable[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
-    """Replace the named tables of the warehouse, the fact after everything that it points to."""
-    ready = tables.several(names)
-    others = [table for table in ready if table != FACT]
-    run_for_each(warehouse.spark, others, lambda table: store_table(warehouse, table, ready[table]))
-    if FACT in ready:
-        store_table(warehouse, FACT, ready[FACT])
-    return warehouse
+def store_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Replace star tables, the fact after everything that it points to."""
+    others = [table for table in tables if table != FACT]
+    run_for_each(warehouse.spark, others, lambda table: warehouse.replace(table, tables[table]))
+    if FACT in tables:
+        dated = derive(tables[FACT], **{FACT_PARTITION: "int(date_key DIV 10000)"})
+        warehouse.replace(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION)
 
 
 def _settle(rows: DataFrame, table: str) -> DataFrame:
-    rows = rows.drop(*_NOT_IN_STAR)
-    return number_by_own_id(rows, table) if table in _SURROGATE_KEYS else stage(rows, table)
+    return number_by_own_id(rows, table) if table in _SURROGATE_KEYS else stage(rows.drop(*_NOT_IN_STAR), table)

@@ -1,4 +1,4 @@
-"""The members of the order star's dimensions. `star` gives them their surrogate keys."""
+"""The dimensions of the order star. Surrogate keys count from 1 in the order of the natural keys."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -13,6 +13,7 @@ from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import aggregate, derive, literal_table, project
 from starloom.operators.history import OPEN_END
 from starloom.operators.joins import lookup
+from starloom.operators.numbering import number_in_order
 from starloom.plans.policy import AS_OF, COUNTRY, HOLIDAYS, RAMADAN
 from starloom.plans.ventes.cleaning import NO_COURIER, SIGN_UP_ORDER
 
@@ -69,10 +70,10 @@ def with_segment(clients: DataFrame, orders: DataFrame) -> DataFrame:
     return rated.drop("spending")
 
 
-def clients(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def dim_client(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The latest sign-up of each client id, with its full name, region and revenue segment."""
     latest = last_per_key(clean_clients.where("id_client IS NOT NULL"), ["id_client"], SIGN_UP_ORDER)
-    return project(
+    members = project(
         lookup(with_segment(latest, orders), cities(city_list), "ville"),
         id_client_nk="id_client",
         nom_complet=full_name("prenom", "nom"),
@@ -86,6 +87,7 @@ def clients(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, a
         date_fin=literal(OPEN_END),
         est_actif="true",
     )
+    return number_in_order(members, ["id_client_nk"], "id_client_sk")
 
 
 def products(clean_products: DataFrame) -> DataFrame:
@@ -103,16 +105,27 @@ def products(clean_products: DataFrame) -> DataFrame:
     )
 
 
+def dim_produit(clean_products: DataFrame) -> DataFrame:
+    """The `products`, numbered."""
+    return number_in_order(products(clean_products), ["id_produit_nk"], "id_produit_sk")
+
+
 def cities(city_list: DataFrame) -> DataFrame:
     """The first listing of each city name."""
     listings = first_per_key(city_list.withColumnRenamed("nom_ville_standard", "ville").coalesce(1), ["ville"])
     return project(listings, "ville", "province", "region_admin", "zone_geo", pays=literal(COUNTRY))
 
 
-def courier_ids(orders: DataFrame) -> DataFrame:
-    """The couriers seen in clean orders, and the one that stands for none."""
+def dim_region(city_list: DataFrame) -> DataFrame:
+    """The `cities`, numbered. There is no member for unlisted ones."""
+    return number_in_order(cities(city_list), ["ville"], "id_region")
+
+
+def courier_keys(orders: DataFrame) -> DataFrame:
+    """The couriers seen in clean orders and the one that stands for none, numbered."""
     nobody = literal_table(orders.sparkSession, {"id_livreur_nk": "string"}, [[NO_COURIER]])
-    return project(orders, id_livreur_nk="id_livreur").unionByName(nobody).distinct()
+    seen = project(orders, id_livreur_nk="id_livreur").unionByName(nobody).distinct()
+    return number_in_order(seen, ["id_livreur_nk"], "id_livreur")
 
 
 def describe_couriers(rows: DataFrame, courier_list: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starloom.plans.ventes.quality import rule_metrics
 from starloom.plans.ventes.star import DIMENSIONS, FACT, OrderStar
 from starloom.sources.feed import Feed
 from starloom.sources.run_log import RunLog
+from starloom.sources.scratch import staging_area
 from starloom.sources.warehouse import Warehouse
 
 # The summary's input items, each with the feed and rule metric that counts it.
@@ -39,9 +40,10 @@ def run(feed: Feed, work_dir: str, as_of: date = AS_OF) -> DataFrame:
     log = RunLog(spark, f"{work_dir}/logs", "run")
     log.note(f"reading {feed.origin}")
     star, warehouse = OrderStar(feed, as_of), Warehouse.under(spark, work_dir)
-    cleaned = star.several(["latest_orders", "clients", "entries"]).values()
-    steps = {"metrics": lambda: rule_metrics(feed, *cleaned).collect(), "load": lambda: star.load(warehouse)}
-    metrics = {(source, rule): count for source, rule, count in sorted(run_together(spark, steps)["metrics"])}
+    with staging_area(spark):
+        cleaned = star.several(["latest_orders", "clients", "entries"]).values()
+        steps = {"metrics": lambda: rule_metrics(feed, *cleaned).collect(), "load": lambda: star.load(warehouse)}
+        metrics = {(source, rule): count for source, rule, count in sorted(run_together(spark, steps)["metrics"])}
     for (source, rule), count in metrics.items():
         log.note(f"{source}, {rule}: {count} rows")
 

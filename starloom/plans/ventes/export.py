@@ -12,6 +12,7 @@ from starloom.operators.frames import literal_table
 from starloom.plans.ventes import marts, reports
 from starloom.plans.ventes.orders import WarehouseOrders
 from starloom.sources.csv_files import write_ordered_csv
+from starloom.sources.scratch import staging_area
 from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,12 +43,13 @@ def export_dashboard(warehouse: Warehouse, folder: str) -> DataFrame:
         report, order = EXPORTS[name]
         try:
             count = write_ordered_csv(report(orders), f"{folder}/{name}", [by(column) for column, by in order.items()])
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError, OSError):
             logger.exception("Export %s failed", name)
             return name, 0, False
         logger.info("Exported %d rows to %s/%s", count, folder, name)
         return name, count, True
 
-    outcomes = run_for_each(warehouse.spark, EXPORTS, export).values()
+    with staging_area(warehouse.spark):
+        outcomes = run_for_each(warehouse.spark, EXPORTS, export).values()
     logger.info("Exported %d rows in total", sum(count for _, count, _ in outcomes))
     return literal_table(warehouse.spark, _SUMMARY_SCHEMA, outcomes)

@@ -8,6 +8,7 @@ from starloom.concurrency import run_for_each
 from starloom.operators.frames import counted, derive
 from starloom.sources.csv_files import read_csv, write_csv
 from starloom.sources.feed import CLIENT_CELLS, ORDER_CELLS, SCHEMAS, Feed, ddl
+from starloom.sources.files import claim_output
 from starloom.sources.plain_files import read_documents, read_text_table
 
 CATALOG = "raw_produits"
@@ -25,7 +26,7 @@ def write_files(feed: Feed, folder: str, tables: Iterable[str] = FILE_TABLES) ->
         if table != CATALOG:
             return write_csv(derive(rows, **{name: f"to_json({name})" for name in _lists(table)}), f"{folder}/{table}")
         rows, count = counted(rows)
-        rows.write.json(f"{folder}/{table}", mode="overwrite")
+        rows.write.json(claim_output(feed.spark, f"{folder}/{table}"), mode="overwrite")
         return count()
 
     return run_for_each(feed.spark, tables, write)

@@ -20,7 +20,7 @@ from starloom.plans.ventes.orders import FeedOrders
 from starloom.plans.ventes.star import OrderStar
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.feed import ORDER_CELLS, Feed
-from starloom.sources.scratch import scratch_path
+from starloom.sources.scratch import scratch_path, staging_area
 from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ def _orders(spark: SparkSession, data_dir: str) -> FeedOrders:
 
 
 def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
-    return _star(spark, data_dir).load(Warehouse.under(spark, work_dir))
+    with staging_area(spark):
+        return _star(spark, data_dir).load(Warehouse.under(spark, work_dir))
 
 
 def ventes_etl_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -102,7 +103,9 @@ def ventes_dim_temps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ventes_dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, with full names, regions and revenue segments."""
-    return _star(spark, data_dir)["dim_client"]
+    feed = Feed.from_parquet(spark, data_dir)
+    orders = cleaning.clean_orders(feed["raw_commandes"], city_list=None)
+    return dimensions.dim_client(cleaning.clean_clients(feed["raw_clients"]), orders, feed["ref_regions"])
 
 
 def ventes_dim_produit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +120,15 @@ def ventes_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ventes_dim_livreur(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courier dimension: the couriers seen in orders, and the unknown one."""
-    return _star(spark, data_dir)["dim_livreur"]
+    feed = Feed.from_parquet(spark, data_dir)
+    orders = cleaning.clean_orders(feed["raw_commandes"], city_list=None)
+    return dimensions.describe_couriers(dimensions.courier_keys(orders), feed["ref_livreurs"])
 
 
 def ventes_fact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order fact with dimension keys, amounts and delays, stored as `fait_ventes`."""
-    return _star(spark, data_dir).store_fact(Warehouse.under(spark, work_dir))
+    with staging_area(spark):
+        return _star(spark, data_dir).store_fact(Warehouse.under(spark, work_dir))
 
 
 def ventes_integrity_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,12 @@
 """Building the order star from a feed, and loading it into a warehouse."""
 
 import logging
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import LazyTables, run_for_each
 from starloom.operators.frames import derive
-from starloom.operators.numbering import number_in_order
 from starloom.plans.policy import AS_OF
 from starloom.plans.ventes import cleaning, dimensions
 from starloom.plans.ventes.fact import FACT_COLUMNS, FACT_PARTITION, order_fact
@@ -26,10 +24,7 @@ _KEYED = ("dim_client", "dim_produit", "dim_region", "courier_keys")
 
 
 class OrderStar(LazyTables):
-    """The dimensions, and the cleaned tables behind them, by name. Each file is parsed once.
-
-    Surrogate keys count from 1 in the order of the natural keys.
-    """
+    """The dimensions, and the cleaned tables behind them, by name. Each file is parsed once."""
 
     def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
         super().__init__(feed.spark, self._table)
@@ -49,9 +44,9 @@ class OrderStar(LazyTables):
         logger.info("Clean orders left out of %s: %s", FACT, dropped.get)
         return stored.select(*FACT_COLUMNS)
 
-    def load(self, warehouse: Warehouse, tables: Iterable[str] = DIMENSIONS) -> Warehouse:
+    def load(self, warehouse: Warehouse) -> Warehouse:
         """Replace the dimension tables, then the fact."""
-        run_for_each(self.spark, tables, lambda table: warehouse.replace(table, self[table]))
+        run_for_each(self.spark, DIMENSIONS, lambda table: warehouse.replace(table, self[table]))
         self.store_fact(warehouse)
         return warehouse
 
@@ -67,17 +62,15 @@ class OrderStar(LazyTables):
             case "entries":
                 return read_catalog(feed["raw_produits"].select("row_no", "body"))
             case "courier_keys":
-                return number_in_order(dimensions.courier_ids(self["orders"]), ["id_livreur_nk"], "id_livreur")
+                return dimensions.courier_keys(self["orders"])
             case "dim_temps":
                 return dimensions.calendar(self.spark)
             case "dim_client":
-                members = dimensions.clients(self["clients"], self["orders"], feed["ref_regions"], self._as_of)
-                return number_in_order(members, ["id_client_nk"], "id_client_sk")
+                return dimensions.dim_client(self["clients"], self["orders"], feed["ref_regions"], self._as_of)
             case "dim_produit":
-                members = dimensions.products(cleaning.clean_products(self["entries"]))
-                return number_in_order(members, ["id_produit_nk"], "id_produit_sk")
+                return dimensions.dim_produit(cleaning.clean_products(self["entries"]))
             case "dim_region":
-                return number_in_order(dimensions.cities(feed["ref_regions"]), ["ville"], "id_region")
+                return dimensions.dim_region(feed["ref_regions"])
             case "dim_livreur":
                 return dimensions.describe_couriers(self["courier_keys"], feed["ref_livreurs"])
         raise KeyError(table)

@@ -8,7 +8,8 @@ from starloom.functions.numbers import parse_number
 from starloom.functions.sql import literal
 from starloom.operators.frames import derive, observed, project
 from starloom.sources.feed import ddl, texts
-from starloom.sources.scratch import scratch_path
+from starloom.sources.files import claim_output
+from starloom.sources.scratch import staging_path
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def read_catalog(documents: DataFrame, path: str | None = None) -> DataFrame:
     subfolder `is_readable=false`.
     """
     spark = documents.sparkSession
-    path = path or scratch_path(spark, "catalog")
+    path = claim_output(spark, path) if path else staging_path(spark, "catalog")
     rows, counts = observed(
         flatten_documents(documents),
         entries="count(entry_no)",

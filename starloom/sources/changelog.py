@@ -22,7 +22,8 @@ class UpsertTable:
     Batch n writes only the rows that it makes win, to `<table>/batch-n`, each with the row that it
     displaces in the struct column `replaced`. The table is all those rows minus the displaced ones.
     A batch counts once its commit record is there: a stopped batch is invisible and can be run
-    again, and a committed one is never applied twice. Batch numbers must ascend.
+    again, and a committed one is never applied twice. Batch numbers must ascend, and the table
+    has one writer at a time.
     """
 
     def __init__(
@@ -33,9 +34,12 @@ class UpsertTable:
         self._precedence = precedence
         self._winners, self._beats = (last_per_key, ">") if highest_wins else (first_per_key, "<")
         self._folder = Folder(warehouse.spark, warehouse.folder_of(table))
+        self._last_written: int | None = None
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch, or None while there is none."""
+        if self._last_written is not None:
+            return self._last_written
         started = [int(name.removeprefix("batch-")) for name in self._folder.names() if name.startswith("batch-")]
         return next((batch for batch in sorted(started, reverse=True) if self._commit(batch)), None)
 
@@ -59,7 +63,7 @@ class UpsertTable:
         segment = f"batch-{batch:d}"
         commit = self._commit(batch)
         if commit is None:
-            previous = self._commit(batch - 1) or self._commit(self.last_batch())
+            previous = self._commit(self.last_batch())
             if previous and previous["batch"] > batch:
                 raise ValueError(f"Batch {batch} comes after batch {previous['batch']} of {self._folder.path}")
             segments = self._compacted(previous) if previous else []
@@ -73,13 +77,14 @@ class UpsertTable:
                 "notes": {**(notes or {}), **measured.get},
             }
             self._folder.publish_json(f"{segment}/{COMMIT_FILE}", commit)
+            self._last_written = batch
         return self._read(commit, [segment])
 
-    def read(self, last_batch: int | None = None) -> DataFrame:
-        """The current rows; filters on them reach the files. Naming the latest batch saves a listing."""
-        commit = self._commit(self.last_batch() if last_batch is None else last_batch)
+    def read(self) -> DataFrame:
+        """The current rows; filters on them reach the files."""
+        commit = self._commit(self.last_batch())
         if commit is None:
-            raise MissingTableError(f"{self._folder.path} has no such committed batch")
+            raise MissingTableError(f"{self._folder.path} has no committed batch")
         log = self._read(commit, commit["segments"])
         displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
         return log.join(displaced, displaced.columns, "left_anti").selectExpr(*log.columns[:-1])
@@ -99,7 +104,7 @@ class UpsertTable:
         if len(commit["segments"]) < MAX_SEGMENTS:
             return commit["segments"]
         snapshot = "snapshot-green" if "snapshot-blue" in commit["segments"] else "snapshot-blue"
-        self.read(commit["batch"]).write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
+        self.read().write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
         return [snapshot]
 
     def _read(self, commit: Mapping[str, Any], segments: list[str]) -> DataFrame:

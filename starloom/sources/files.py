@@ -30,14 +30,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._root))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        created = self._child(name)
-        self._file_system.mkdirs(created)
-        self._file_system.deleteOnExit(created)
-        return f"{self.path}/{name}"
-
     def write_text(self, name: str, text: str) -> None:
         """Write a UTF-8 file, replacing its earlier contents."""
         stream = self._file_system.create(self._child(name), True)
@@ -70,3 +62,30 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(self._root)
+        self._file_system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._file_system.delete(self._root, True)
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Return `path` if a job may fill it and later replace it: it is new, empty or was claimed before.
+
+    The claim is a marker beside the folder, so it also covers a write that was stopped halfway.
+    """
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    beside, marker = Folder(spark, parent or "."), f"_{name}.starloom"
+    if not beside.holds(marker):
+        if Folder(spark, path).names():
+            raise FileExistsError(f"{path} holds files that no job wrote; choose another folder")
+        beside.write_text(marker, "")
+    return path

@@ -1,24 +1,29 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import Folder
+from starloom.sources.files import TemporaryFolder
 
 _roots: dict[str, str] = {}
 _roots_lock = Lock()
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach and that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    with _roots_lock:
-        if application not in _roots:
-            _roots[application] = Folder(spark, _shared_folder(spark)).create_temporary("starloom")
-    return f"{_roots[application]}/{label}-{uuid4().hex}"
+    return f"{_root(spark)}/{label}-{uuid4().hex}"
+
+
+def staging_path(spark: SparkSession, label: str) -> str:
+    """Like `scratch_path`, but inside a `staging_area` the path lasts only as long as that."""
+    return f"{_staging_folder.get() or _root(spark)}/{label}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -28,11 +33,31 @@ def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataF
     executors, cuts the lineage and gives the planner a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = staging_path(spark, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Free the tables staged inside the block when it ends. For jobs that have stored their results by then."""
+    folder = TemporaryFolder(spark, _root(spark), "staging")
+    token = _staging_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(token)
+        folder.remove()
+
+
+def _root(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _roots_lock:
+        if application not in _roots:
+            _roots[application] = TemporaryFolder(spark, _shared_folder(spark), "starloom").path
+    return _roots[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -32,7 +32,7 @@ class Inbox:
         """Put a stored table's rows in, unless that was done before, to be read in about that many batches."""
         folder = Folder(rows.sparkSession, self.folder)
         if not folder.holds("_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(self.folder, "overwrite")
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(self.folder, "append")
         files = sum(name.endswith(".parquet") for name in folder.names())
         return replace(self, files_per_batch=ceil(files / batches))
 

@@ -28,11 +28,11 @@ class OrderIntake:
         self._quarantine = UpsertTable(warehouse, "quarantined_orders", "row_no", "judged_in")
 
     def apply_batch(self, raw_orders: DataFrame, batch: int) -> None:
-        """Judge a batch of order rows, numbered from 0, and judge again the stored rows that it affects."""
+        """Judge a batch of order rows, and judge again the stored rows that it affects."""
         rows = project(screen_orders(raw_orders, self._customers), *_STORED, reason=ORDER_RULES.first_defect).persist()
         try:
             changes = self._accepted.merge(batch, rows.where("reason IS NULL").drop("reason"))
-            self._quarantine.merge(batch, derive(self._rejected(rows, changes, batch), judged_in=f"{batch:d}L"))
+            self._quarantine.merge(batch, derive(self._rejected(rows, changes), judged_in=f"{batch:d}L"))
         finally:
             rows.unpersist()
 
@@ -54,13 +54,13 @@ class OrderIntake:
             amount=money("sum(source_total_amount)"),
         )
 
-    def _rejected(self, rows: DataFrame, changes: DataFrame, batch: int) -> DataFrame:
-        holders = self._accepted.read(batch).join(distinct_keys(rows, "order_id"), "order_id", "left_semi")
+    def _rejected(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        holders = self._accepted.read().join(distinct_keys(rows, "order_id"), "order_id", "left_semi")
         judged = ORDER_RULES.judge(rows, holders, defect="reason").where("removal IS NOT NULL")
         rejected = project(judged, *_STORED, reason="removal")
         overtaken = changes.where("replaced IS NOT NULL").select("replaced.*")
-        if batch > 0:
-            waiting = self._quarantine.read(batch - 1).where(f"reason != {_REPEAT}")
+        if self._quarantine.last_batch() is not None:
+            waiting = self.quarantined().where(f"reason != {_REPEAT}")
             behind = lookup(waiting, project(changes, "order_id", accepted_row_no="row_no"), "order_id", "inner")
             overtaken = overtaken.unionByName(behind.where("row_no > accepted_row_no").select(*_STORED))
         return rejected.unionByName(derive(overtaken, reason=_REPEAT))

@@ -46,16 +46,16 @@ class PaymentMatch:
         }
         changes = run_together(events.sparkSession, merges).values()
         touched = union_all(changed.select("order_id") for changed in changes).distinct()
-        self._matches.merge(batch, derive(self._match(touched, batch), matched_in=f"{batch:d}L"))
+        self._matches.merge(batch, derive(self._match(touched), matched_in=f"{batch:d}L"))
 
     def matches(self) -> DataFrame:
         """Every order seen so far, with its payment and the seconds that it took, if it has one."""
         return self._matches.read().drop("matched_in")
 
-    def _match(self, order_ids: DataFrame, batch: int) -> DataFrame:
-        arrivals = project(self._orders.read(batch), "order_id", ordered_at="landed_at")
+    def _match(self, order_ids: DataFrame) -> DataFrame:
+        arrivals = project(self._orders.read(), "order_id", ordered_at="landed_at")
         orders = arrivals.join(order_ids, "order_id", "left_semi")
-        timed = derive(lookup(self._payments.read(batch), orders, "order_id", "inner"), wait="landed_at - ordered_at")
+        timed = derive(lookup(self._payments.read(), orders, "order_id", "inner"), wait="landed_at - ordered_at")
         in_time = timed.where(f"abs(wait) <= INTERVAL '{self._hours:d}' HOUR")
         earliest = aggregate(in_time, ["order_id"], payment="min(struct(wait, row_no, amount_paid))")
         return project(

@@ -4,12 +4,15 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from starloom.concurrency import run_for_each
 from starloom.operators.frames import derive, literal_table
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.changelog import UpsertTable, signed_rows
@@ -17,7 +20,7 @@ from starloom.sources.csv_files import read_csv, write_csv, write_ordered_csv
 from starloom.sources.feed import SHOP_SCHEMAS, texts
 from starloom.sources.jdbc import Database
 from starloom.sources.plain_files import read_text_table
-from starloom.sources.scratch import stage
+from starloom.sources.scratch import stage, staging_area
 from starloom.sources.warehouse import MissingTableError, Warehouse
 from tests.support import bag, keyed, make_feed
 
@@ -95,6 +98,24 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert all(f"{shared}/starloom-" in file for file in stage(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_staging_area_frees_only_the_tables_staged_inside_it(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    outside = folder_of(stage(spark.range(3), "outside"))
+    with staging_area(spark):
+        inside = run_for_each(spark, "ab", lambda label: folder_of(stage(spark.range(3), label))).values()
+        assert all(folder.exists() for folder in inside)
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_a_stopped_load_leaves_the_earlier_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(SPARK_ERRORS):

@@ -14,11 +14,12 @@ from starloom.sources.feed import Feed
 from starloom.sources.files import Folder
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.daily_revenue import DailyRevenue
-from starloom.streaming.inbox import Inbox, catch_up
+from starloom.streaming.inbox import Inbox, catch_up, start
 from starloom.streaming.order_intake import OrderIntake
 from starloom.streaming.payment_match import PaymentMatch, interleave
+from starloom.streaming.queries import stream_return_windows
 from starloom.streaming.return_windows import ReturnWindows
-from tests.support import assert_as_specified, bag, keyed, make_feed, write_table
+from tests.support import assert_as_specified, bag, keyed, make_feed, write_table, write_tables
 
 
 @pytest.fixture
@@ -121,3 +122,28 @@ def test_a_late_earlier_order_row_moves_the_payment_window(spark, warehouse, tmp
     for row_no, match in {1: (1, 168 * 3600), 2: (None, None), 3: (3, -1)}.items():
         job.apply_batch(events.where(f"row_no = {row_no}"), row_no)
         assert bag(job.matches(), "payment_row_no", "wait_seconds") == {match: 1}
+
+
+def test_a_running_stream_drops_a_group_whose_last_order_is_cancelled(spark, feed, warehouse, tmp_path):
+    job, inbox = DailyRevenue(warehouse, feed["ref_regions"]), tmp_path / "inbox"
+    write_table(inbox / "first.parquet", "raw_commandes", [{}])
+    write_table(tmp_path / "second.parquet", "raw_commandes", [dict(row_no=2, statut="KO")])
+    stream = Inbox("raw_commandes", str(inbox)).stream(spark)
+    query = start(stream, job.apply_batch, f"{tmp_path}/checkpoint", every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert bag(job.totals(), "nb_commandes", "ca_ttc") == {(1, 120): 1}
+        (inbox / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert job.totals().count() == 0
+    finally:
+        query.stop()
+
+
+def test_a_backfill_keeps_files_that_have_arrived_and_happens_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    for return_id in (2, 3):
+        arrived = [dict(row_no=return_id, return_id=return_id)]
+        write_table(tmp_path / f"inbox/shop_returns/{return_id}.parquet", "shop_returns", arrived)
+        assert bag(stream_return_windows(spark, data_dir, str(tmp_path)), "return_count") == {(return_id,): 7}
