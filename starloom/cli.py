@@ -22,7 +22,8 @@ from starloom.plans.ventes.orders import WarehouseOrders
 from starloom.plans.ventes.quality import integrity_checks
 from starloom.session import build_session
 from starloom.sources.feed import Feed
-from starloom.sources.warehouse import MissingTableError, Warehouse
+from starloom.sources.files import MissingTableError
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming import queries as streaming_queries
 
 Arguments = argparse.Namespace
@@ -50,7 +51,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = arguments.run(build_session(arguments.master), arguments)
-    except (MissingTableError, ValueError) as error:
+    except (MissingTableError, FileExistsError, ValueError) as error:
         parser.exit(1, f"starloom: {error}\n")
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)

@@ -25,6 +25,10 @@ class LazyTables:
         self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def table(self, name: str) -> DataFrame:
+        """The named table."""
         with self._locks.setdefault(name, Lock()):
             if name not in self._tables:
                 self._tables[name] = self._build(name)
@@ -32,7 +36,7 @@ class LazyTables:
 
     def several(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named tables, built side by side."""
-        return run_for_each(self.spark, names, self.__getitem__)
+        return run_for_each(self.spark, names, self.table)
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

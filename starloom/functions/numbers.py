@@ -46,6 +46,15 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"IF(({denominator}) = 0, NULL, {money(f'({thousandths}) * 0.001')})"
 
 
+def pro_rata(amount: str, part: str, whole: str) -> str:
+    """`amount` times `part` over `whole`, all in cents, rounded like `ratio`; 0 if `whole` is 0.
+
+    Most amounts equal their whole or are 0, and need no long division.
+    """
+    plain = {f"{whole} = 0 OR {amount} = 0": money("0"), f"{amount} = {whole}": money(part)}
+    return case(plain, ratio(f"{amount} * {part}", whole))
+
+
 def percent(part: str, whole: str) -> str:
     """`part` as a percentage of `whole`, rounded like `ratio`."""
     return ratio(f"({part}) * 100", whole)

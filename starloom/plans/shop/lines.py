@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.labels import revenue_segment
-from starloom.functions.numbers import ratio
+from starloom.functions.numbers import pro_rata
 from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.joins import lookup
@@ -49,8 +49,8 @@ def share_payment(lines: DataFrame) -> DataFrame:
 
     Each share is rounded on its own, and the cents that this leaves over aren't spread.
     """
-    share = ratio("order_paid * total_amount", "order_total")
-    return derive(lines, amount_paid=f"CAST(coalesce({share}, 0BD) AS DECIMAL(12,2))")
+    share = pro_rata("order_paid", "total_amount", "order_total")
+    return derive(lines, amount_paid=f"CAST({share} AS DECIMAL(12,2))")
 
 
 def attach_returns(lines: DataFrame, all_lines: DataFrame, returns: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building the shop star from a feed, and loading it into a warehouse."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -66,10 +66,10 @@ class ShopStar(LazyTables):
     """The star's tables and the cleaned source tables by name. Each source table is cleaned once."""
 
     def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
-        super().__init__(feed.spark, self._table)
+        super().__init__(feed.spark, self._build_table)
         self._clean = CleanShop(feed, _settle, as_of)
 
-    def _table(self, table: str) -> DataFrame:
+    def _build_table(self, table: str) -> DataFrame:
         match table:
             case "dim_customer":
                 return dimensions.dim_customer(with_segment(self["shop_customers"], self["shop_order_items"]))
@@ -90,20 +90,25 @@ class ShopStar(LazyTables):
         return self._clean[table]
 
 
-def load_star(feed: Feed, warehouse: Warehouse, names: Iterable[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
+def load_star(feed: Feed, warehouse: Warehouse, names: Collection[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
     """Build the named star tables straight from a feed and replace them in the warehouse."""
     with staging_area(feed.spark):
-        store_tables(warehouse, ShopStar(feed).several(names))
+        store_tables(warehouse, ShopStar(feed).table, names)
     return warehouse
 
 
-def store_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Replace star tables, the fact after everything that it points to."""
-    others = [table for table in tables if table != FACT]
-    run_for_each(warehouse.spark, others, lambda table: warehouse.replace(table, tables[table]))
-    if FACT in tables:
-        dated = derive(tables[FACT], **{FACT_PARTITION: "int(date_key DIV 10000)"})
-        warehouse.replace(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION)
+def store_tables(warehouse: Warehouse, rows_of: Callable[[str], DataFrame], names: Collection[str]) -> None:
+    """Replace star tables. None changes before all are written, and the fact changes last."""
+
+    def draft(table: str) -> Callable[[], None]:
+        if table != FACT:
+            return warehouse.draft(table, rows_of(table))
+        dated = derive(rows_of(FACT), **{FACT_PARTITION: "int(date_key DIV 10000)"})
+        return warehouse.draft(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION)
+
+    in_load_order = [table for table in STAR_SCHEMAS if table in names]
+    for publish in run_for_each(warehouse.spark, in_load_order, draft).values():
+        publish()
 
 
 def _settle(rows: DataFrame, table: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from starloom.functions.dates import date_key, in_periods
 from starloom.functions.numbers import money, whole_part
 from starloom.functions.sql import label, literal
-from starloom.operators.frames import derive, observed, project
+from starloom.operators.frames import derive, project
 from starloom.operators.joins import lookup
 from starloom.plans.policy import VAT_FACTOR
 from starloom.plans.ventes.cleaning import UNKNOWN_STATUS
@@ -59,10 +59,10 @@ def measure_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> tuple[DataFrame, Observation]:
-    """The fact, laid out for writing, and the number of orders dropped per reason once it is written.
+def keyed_orders(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """All clean orders with `FACT_COLUMNS`; those without a `drop_reason` are the fact.
 
-    An order to an unlisted city keeps its row, with a null `id_region`.
+    An order to an unlisted city stays in the fact, with a null `id_region`.
     """
     keys = {
         "ville": project(dimensions["dim_region"], "ville", "id_region"),
@@ -73,10 +73,4 @@ def order_fact(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> tuple[
     facts = measure_orders(orders)
     for natural_key, numbers in keys.items():
         facts = lookup(facts, numbers, natural_key)
-    facts = derive(facts, id_date=date_key("date_commande"), drop_reason=label(DROP_REASONS))
-    # Gathering each day's orders keeps files few and their date statistics narrow; a heavy day is split.
-    facts, dropped = observed(
-        facts.hint("rebalance", "id_date"), **{reason: f"count_if(drop_reason = '{reason}')" for reason in DROP_REASONS}
-    )
-    kept = project(facts.where("drop_reason IS NULL"), *FACT_COLUMNS, **{FACT_PARTITION: "year(date_commande)"})
-    return kept.sortWithinPartitions(FACT_PARTITION, "id_date"), dropped
+    return derive(facts, id_date=date_key("date_commande"), drop_reason=label(DROP_REASONS))

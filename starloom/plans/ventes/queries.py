@@ -15,9 +15,10 @@ from starloom.operators.frames import derive, project
 from starloom.plans.policy import HISTORY_CUTOVER, HOME_CITY
 from starloom.plans.ventes import cleaning, dimensions, etl, files, history, incremental, marts, quality, reports
 from starloom.plans.ventes.export import export_dashboard
+from starloom.plans.ventes.fact import FACT_COLUMNS
 from starloom.plans.ventes.measures import HAS_REGION
 from starloom.plans.ventes.orders import FeedOrders
-from starloom.plans.ventes.star import OrderStar
+from starloom.plans.ventes.star import FACT, OrderStar
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.feed import ORDER_CELLS, Feed
 from starloom.sources.scratch import scratch_path, staging_area
@@ -128,7 +129,8 @@ def ventes_dim_livreur(spark: SparkSession, data_dir: str) -> DataFrame:
 def ventes_fact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order fact with dimension keys, amounts and delays, stored as `fait_ventes`."""
     with staging_area(spark):
-        return _star(spark, data_dir).store_fact(Warehouse.under(spark, work_dir))
+        warehouse = _star(spark, data_dir).load(Warehouse.under(spark, work_dir), [FACT])
+    return warehouse[FACT].select(*FACT_COLUMNS)
 
 
 def ventes_integrity_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

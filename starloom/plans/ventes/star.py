@@ -1,15 +1,16 @@
 """Building the order star from a feed, and loading it into a warehouse."""
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import LazyTables, run_for_each
-from starloom.operators.frames import derive
+from starloom.operators.frames import observed, project
 from starloom.plans.policy import AS_OF
 from starloom.plans.ventes import cleaning, dimensions
-from starloom.plans.ventes.fact import FACT_COLUMNS, FACT_PARTITION, order_fact
+from starloom.plans.ventes.fact import DROP_REASONS, FACT_COLUMNS, FACT_PARTITION, keyed_orders
 from starloom.sources.catalog import read_catalog
 from starloom.sources.feed import Feed
 from starloom.sources.scratch import stage
@@ -27,30 +28,38 @@ class OrderStar(LazyTables):
     """The dimensions, and the cleaned tables behind them, by name. Each file is parsed once."""
 
     def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
-        super().__init__(feed.spark, self._table)
+        super().__init__(feed.spark, self._build_table)
         self.feed = feed
         self._as_of = as_of
 
     def fact(self) -> DataFrame:
         """The fact's rows, without storing them."""
         keyed = self.several(_KEYED)
-        return order_fact(self["orders"], keyed)[0].select(*FACT_COLUMNS)
+        return keyed_orders(self["orders"], keyed).where("drop_reason IS NULL").select(*FACT_COLUMNS)
 
-    def store_fact(self, warehouse: Warehouse) -> DataFrame:
-        """Replace the fact table, stamped with its load time, and return it as stored."""
-        keyed = self.several(_KEYED)
-        facts, dropped = order_fact(self["orders"], keyed)
-        stored = warehouse.replace(FACT, derive(facts, date_chargement="current_timestamp()"), FACT_PARTITION)
-        logger.info("Clean orders left out of %s: %s", FACT, dropped.get)
-        return stored.select(*FACT_COLUMNS)
+    def load(self, warehouse: Warehouse, tables: Sequence[str] = (*DIMENSIONS, FACT)) -> Warehouse:
+        """Replace the tables in the given order. None changes before all are written."""
+
+        def draft(table: str) -> Callable[[], None]:
+            return self._draft_fact(warehouse) if table == FACT else warehouse.draft(table, self[table])
 
-    def load(self, warehouse: Warehouse) -> Warehouse:
-        """Replace the dimension tables, then the fact."""
-        run_for_each(self.spark, DIMENSIONS, lambda table: warehouse.replace(table, self[table]))
-        self.store_fact(warehouse)
+        for publish in run_for_each(self.spark, tables, draft).values():
+            publish()
         return warehouse
 
-    def _table(self, table: str) -> DataFrame:
+    def _draft_fact(self, warehouse: Warehouse) -> Callable[[], None]:
+        """Write the facts with their load time, and log how many clean orders stay out for each reason."""
+        keyed = self.several(_KEYED)
+        # Gathering each day's orders keeps files few and their date statistics narrow; a heavy day is split.
+        by_day = keyed_orders(self["orders"], keyed).hint("rebalance", "id_date")
+        by_day, dropped = observed(by_day, **{why: f"count_if(drop_reason = '{why}')" for why in DROP_REASONS})
+        stamps = {"date_chargement": "current_timestamp()", FACT_PARTITION: "year(date_commande)"}
+        facts = project(by_day.where("drop_reason IS NULL"), *FACT_COLUMNS, **stamps)
+        publish = warehouse.draft(FACT, facts.sortWithinPartitions(FACT_PARTITION, "id_date"), FACT_PARTITION)
+        logger.info("Clean orders left out of %s: %s", FACT, dropped.get)
+        return publish
+
+    def _build_table(self, table: str) -> DataFrame:
         feed = self.feed
         match table:
             case "latest_orders":

@@ -11,8 +11,10 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Stages with the same code, such as those of successive batches, share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
-    # HotSpot never compiles a longer method, and wide cleaning stages would run interpreted.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # HotSpot optimizes long methods poorly or not at all, so wide cleaning stages run faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
+    # Loading ICU's case tables costs every JVM seconds, and Java lowers text the same way.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -31,8 +33,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `JOB_DEFAULTS` to a session, leaving alone whatever its owner has set."""
-    for name, value in JOB_DEFAULTS.items():
+    """Apply `JOB_DEFAULTS` to a session, leaving alone whatever its owner has set.
+
+    On a single machine the number of shuffle partitions also follows the number of cores.
+    """
+    local = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for name, value in (JOB_DEFAULTS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import observed, project
-from starloom.operators.joins import distinct_keys
-from starloom.sources.files import Folder
-from starloom.sources.warehouse import COMMIT_FILE, MissingTableError, Warehouse
+from starloom.operators.joins import distinct_keys, lookup
+from starloom.sources.files import Folder, MissingTableError
+from starloom.sources.warehouse import COMMIT_FILE, Warehouse
 
 # A table that is spread over this many folders is folded into one snapshot before the next batch.
 MAX_SEGMENTS = 64
@@ -67,7 +67,7 @@ class UpsertTable:
             if previous and previous["batch"] > batch:
                 raise ValueError(f"Batch {batch} comes after batch {previous['batch']} of {self._folder.path}")
             segments = self._compacted(previous) if previous else []
-            changes = self._changes_by(rows, self._read(previous, segments) if previous else rows.limit(0))
+            changes = self._changes_by(rows, self._read(previous, segments) if previous else None)
             changes, measured = observed(changes, changed_keys="count(*)", **figures or {})
             changes.write.parquet(f"{self._folder.path}/{segment}", "overwrite")
             commit = {
@@ -81,20 +81,31 @@ class UpsertTable:
         return self._read(commit, [segment])
 
     def read(self) -> DataFrame:
-        """The current rows; filters on them reach the files."""
+        """The current rows. Filters on them reach the files."""
+        log = self._log()
+        displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
+        return log.join(displaced, displaced.columns, "left_anti").selectExpr(*log.columns[:-1])
+
+    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The current rows that share their `column`, which a key never changes, with one of a few `rows`."""
+        return self._matching(self._log(), rows, column)
+
+    def _log(self) -> DataFrame:
         commit = self._commit(self.last_batch())
         if commit is None:
             raise MissingTableError(f"{self._folder.path} has no committed batch")
-        log = self._read(commit, commit["segments"])
-        displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
-        return log.join(displaced, displaced.columns, "left_anti").selectExpr(*log.columns[:-1])
+        return self._read(commit, commit["segments"])
+
+    def _matching(self, log: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        return self._best(lookup(log.drop("replaced"), distinct_keys(rows, column), column, "left_semi"))
 
-    def _changes_by(self, rows: DataFrame, log: DataFrame) -> DataFrame:
-        touched = log.drop("replaced").join(distinct_keys(rows, self.key), self.key, "left_semi")
-        holders = project(self._best(touched), self.key, replaced=f"struct({', '.join(rows.columns)})")
-        contests = self._best(rows.where(f"{self.key} IS NOT NULL")).join(holders, self.key, "left")
+    def _changes_by(self, rows: DataFrame, log: DataFrame | None) -> DataFrame:
+        challengers, whole_row = self._best(rows.where(f"{self.key} IS NOT NULL")), f"struct({', '.join(rows.columns)})"
+        if log is None:
+            return project(challengers, "*", replaced=f"IF(false, {whole_row}, NULL)")
+        holders = project(self._matching(log, rows, self.key), self.key, replaced=whole_row)
         wins = f"replaced IS NULL OR {self._precedence} {self._beats} replaced.{self._precedence}"
-        return contests.where(wins).selectExpr(*rows.columns, "replaced")
+        return challengers.join(holders, self.key, "left").where(wins).selectExpr(*rows.columns, "replaced")
 
     def _best(self, rows: DataFrame) -> DataFrame:
         return self._winners(rows, [self.key], [self._precedence])

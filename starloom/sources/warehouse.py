@@ -1,7 +1,7 @@
 """A folder of named Parquet tables, each replaced whole or not at all."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from starloom.concurrency import run_for_each
 from starloom.session import prepare
-from starloom.sources.files import Folder
+from starloom.sources.files import Folder, MissingTableError
 from starloom.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
@@ -18,10 +18,6 @@ COMMIT_FILE = "_commit.json"
 _SLOTS = ("blue", "green")
 
 
-class MissingTableError(FileNotFoundError):
-    """A table or stage folder that a job needs was never written, or not completely."""
-
-
 class Warehouse:
     """Tables under `<root>/<table>/`, with one writer per table at a time.
 
@@ -76,6 +72,17 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Make the rows the table's contents, together with `notes`, and return the stored table."""
+        publish = self.draft(table, rows, partition_by, notes)
+        publish()
+        return self[table]
+
+    def draft(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
+    ) -> Callable[[], None]:
+        """Write a table's next contents, and return the function that makes readers see them.
+
+        Tables that only make sense together are all drafted first and then published in a moment.
+        """
         previous = self._latest_commit(table)
         commit = {
             "version": previous["version"] + 1 if previous else 0,
@@ -85,9 +92,12 @@ class Warehouse:
         }
         path = self._path(table, commit)
         rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
-        Folder(self.spark, path).publish_json(COMMIT_FILE, commit)
-        logger.info("Replaced table %s in %s", table, self.root)
-        return self.spark.read.schema(rows.schema).parquet(path)
+
+        def publish() -> None:
+            Folder(self.spark, path).publish_json(COMMIT_FILE, commit)
+            logger.info("Replaced table %s in %s", table, self.root)
+
+        return publish
 
     def replace_partitions(self, table: str, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Make the rows the contents of the listed partitions, and leave all other files alone.

@@ -12,6 +12,9 @@ from starloom.sources.files import Folder
 
 REPLAY_BATCHES = 3
 
+# A batch is cut into one file per core, as long as the files keep this many rows.
+MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -32,7 +35,9 @@ class Inbox:
         """Put a stored table's rows in, unless that was done before, to be read in about that many batches."""
         folder = Folder(rows.sparkSession, self.folder)
         if not folder.holds("_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(self.folder, "append")
+            rows_per_batch = ceil(rows.count() / batches)
+            tasks = min(rows_per_batch // MIN_ROWS_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism) or 1
+            rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / tasks)).parquet(self.folder, "append")
         files = sum(name.endswith(".parquet") for name in folder.names())
         return replace(self, files_per_batch=ceil(files / batches))
 

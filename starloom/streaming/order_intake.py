@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.numbers import money
 from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, project
-from starloom.operators.joins import distinct_keys, lookup
+from starloom.operators.joins import lookup
 from starloom.plans.shop.cleaning import ORDER_COLUMNS, screen_orders
 from starloom.plans.shop.rules import ORDER_RULES
 from starloom.sources.changelog import UpsertTable
@@ -55,12 +55,13 @@ class OrderIntake:
         )
 
     def _rejected(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        holders = self._accepted.read().join(distinct_keys(rows, "order_id"), "order_id", "left_semi")
+        """The batch's rejected rows, and the stored rows that its newly accepted ones make duplicates."""
+        holders = self._accepted.read_matching(rows, "order_id")
         judged = ORDER_RULES.judge(rows, holders, defect="reason").where("removal IS NOT NULL")
         rejected = project(judged, *_STORED, reason="removal")
         overtaken = changes.where("replaced IS NOT NULL").select("replaced.*")
         if self._quarantine.last_batch() is not None:
-            waiting = self.quarantined().where(f"reason != {_REPEAT}")
+            waiting = self._quarantine.read_matching(changes, "order_id").where(f"reason != {_REPEAT}")
             behind = lookup(waiting, project(changes, "order_id", accepted_row_no="row_no"), "order_id", "inner")
             overtaken = overtaken.unionByName(behind.where("row_no > accepted_row_no").select(*_STORED))
         return rejected.unionByName(derive(overtaken, reason=_REPEAT))

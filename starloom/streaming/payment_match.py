@@ -45,7 +45,7 @@ class PaymentMatch:
             "payments": lambda: self._payments.merge(batch, payments),
         }
         changes = run_together(events.sparkSession, merges).values()
-        touched = union_all(changed.select("order_id") for changed in changes).distinct()
+        touched = union_all(changed.select("order_id") for changed in changes)
         self._matches.merge(batch, derive(self._match(touched), matched_in=f"{batch:d}L"))
 
     def matches(self) -> DataFrame:
@@ -53,9 +53,9 @@ class PaymentMatch:
         return self._matches.read().drop("matched_in")
 
     def _match(self, order_ids: DataFrame) -> DataFrame:
-        arrivals = project(self._orders.read(), "order_id", ordered_at="landed_at")
-        orders = arrivals.join(order_ids, "order_id", "left_semi")
-        timed = derive(lookup(self._payments.read(), orders, "order_id", "inner"), wait="landed_at - ordered_at")
+        orders = project(self._orders.read_matching(order_ids, "order_id"), "order_id", ordered_at="landed_at")
+        payments = self._payments.read_matching(order_ids, "order_id")
+        timed = derive(lookup(payments, orders, "order_id", "inner"), wait="landed_at - ordered_at")
         in_time = timed.where(f"abs(wait) <= INTERVAL '{self._hours:d}' HOUR")
         earliest = aggregate(in_time, ["order_id"], payment="min(struct(wait, row_no, amount_paid))")
         return project(

@@ -11,8 +11,10 @@ from starloom.plans.shop.quality import audit_warehouse, quality_checks
 from starloom.plans.shop.sales import WarehouseSales
 from starloom.plans.shop.schema import DIMENSIONS, FACT, STAR_SCHEMAS
 from starloom.plans.shop.source_load import load_source_tables
+from starloom.plans.shop.star import store_tables
 from starloom.sources.feed import Feed
-from starloom.sources.warehouse import MissingTableError, Warehouse
+from starloom.sources.files import MissingTableError
+from starloom.sources.warehouse import Warehouse
 from tests.support import assert_as_specified, bag, executed_plan, keyed, make_feed
 
 
@@ -46,7 +48,7 @@ def test_every_stage_leaves_a_summary_and_a_log(job, small_data):
     logs = Path(job.log_dir)
     for stage in ("extract", "transform", "load", "run"):
         assert json.loads((logs / f"{stage}_summary.json").read_text())["duration_seconds"] > 0
-    assert f"from {small_data} to {job.raw_dir}/shop_orders" in (logs / "extract.log").read_text()
+    assert f"from {small_data} to {job.raw.path}/shop_orders" in (logs / "extract.log").read_text()
 
 
 def test_stages_run_again_alone_and_add_nothing(job, small_data, work_dir, capsys):
@@ -77,6 +79,18 @@ def test_a_stage_without_its_input_says_what_to_run(spark, tmp_path):
         ShopEtl(spark, str(tmp_path)).transform(city_list=None)
 
 
+def test_no_table_of_the_star_changes_if_the_fact_cannot_be_written(job):
+    def rows_of(table):
+        if table == FACT:
+            raise InterruptedError
+        return job.warehouse[table].limit(1)
+
+    before = job.warehouse.row_counts(STAR_SCHEMAS)
+    with pytest.raises(InterruptedError):
+        store_tables(job.warehouse, rows_of, STAR_SCHEMAS)
+    assert job.warehouse.row_counts(STAR_SCHEMAS) == before
+
+
 def test_checks_notice_a_damaged_warehouse(job, spark, tmp_path):
     damaged = Warehouse(spark, tmp_path)
     for table in STAR_SCHEMAS:

@@ -16,12 +16,13 @@ from starloom.concurrency import run_for_each
 from starloom.operators.frames import derive, literal_table
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.changelog import UpsertTable, signed_rows
-from starloom.sources.csv_files import read_csv, write_csv, write_ordered_csv
+from starloom.sources.csv_files import CsvTables, read_csv, write_csv, write_ordered_csv
 from starloom.sources.feed import SHOP_SCHEMAS, texts
+from starloom.sources.files import MissingTableError
 from starloom.sources.jdbc import Database
 from starloom.sources.plain_files import read_text_table
 from starloom.sources.scratch import stage, staging_area
-from starloom.sources.warehouse import MissingTableError, Warehouse
+from starloom.sources.warehouse import Warehouse
 from tests.support import bag, keyed, make_feed
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -58,6 +59,16 @@ def test_a_wrong_header_or_record_stops_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), texts("a", "b")).collect()
 
 
+def test_a_mix_of_old_and_new_tables_is_not_handed_on(spark, tmp_path):
+    tables = CsvTables(spark, str(tmp_path), dict.fromkeys(["parent", "child"], {"id": "bigint"}), producer="export")
+    assert tables.write(lambda table: spark.range(2)) == {"parent": 2, "child": 2}
+    assert tables.read()["child"].count() == 2
+    with pytest.raises(KeyError):
+        tables.write(lambda table: {"parent": spark.range(3)}[table])
+    with pytest.raises(MissingTableError, match="run export again"):
+        tables.read()
+
+
 def test_plain_files_are_numbered_by_name_and_then_by_record(spark, tmp_path):
     for name, values in {"b.csv": ["z", "y"] * 50, "a.csv": ["x", "two\nlines"]}.items():
         with open(tmp_path / name, "w", newline="") as file:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from starloom.plans.policy import AS_OF
 from starloom.plans.ventes import cleaning, history, reports
 from starloom.plans.ventes.orders import FeedOrders
-from starloom.plans.ventes.star import OrderStar
+from starloom.plans.ventes.star import FACT, OrderStar
 from starloom.sources.catalog import catalog_entries
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, keyed, make_feed
@@ -68,7 +68,7 @@ def test_the_fact_taxes_the_rounded_amount_and_logs_what_it_leaves_out(spark, tm
     ]
     star = OrderStar(make_feed(spark, tmp_path, raw_commandes=orders))
     with caplog.at_level("INFO", "starloom"):
-        fact = star.store_fact(Warehouse.under(spark, str(tmp_path)))
+        fact = star.load(Warehouse.under(spark, str(tmp_path)), [FACT])[FACT]
     measures = bag(fact, "quantite_vendue", "montant_ht", "montant_ttc", "delai_livraison_jours", "id_region")
     assert measures == {(0, Decimal("0.13"), Decimal("0.16"), 0, None): 1}
     assert "'outside_calendar': 1, 'unknown_client': 1, 'unknown_product': 0" in caplog.text

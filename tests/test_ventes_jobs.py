@@ -13,7 +13,8 @@ from starloom.plans.ventes.orders import FeedOrders, WarehouseOrders
 from starloom.plans.ventes.quality import integrity_checks
 from starloom.plans.ventes.star import DIMENSIONS, FACT
 from starloom.sources.feed import CLIENT_CELLS, ORDER_CELLS, SCHEMAS, Feed
-from starloom.sources.warehouse import MissingTableError, Warehouse
+from starloom.sources.files import MissingTableError
+from starloom.sources.warehouse import Warehouse
 from tests.support import SOUND_ROWS, assert_as_specified, bag, keyed, make_feed
 
 
