@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +25,14 @@ from starloom.plans.ventes.quality import integrity_checks
 from starloom.session import build_session
 from starloom.sources.feed import Feed
 from starloom.sources.files import MissingTableError
+from starloom.sources.jdbc import Database
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import queries as streaming_queries
 
 Arguments = argparse.Namespace
 
+_DATABASE_FILE = 'JSON file with the JDBC "url" and any "options", which keeps passwords off the command line'
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of a session and a folder of raw tables, by its name."""
@@ -44,8 +49,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(command_line)
     if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        print("\n".join(f"{name}: {inspect.getdoc(query)}" for name, query in named_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
@@ -69,7 +73,7 @@ def _run_shop_step(spark: SparkSession, arguments: Arguments) -> DataFrame | Non
     job = ShopEtl(spark, arguments.work_dir)
     match arguments.step:
         case "extract":
-            job.extract(_feed(spark, arguments))
+            job.extract(_database(arguments).shop_feed(spark) if arguments.database else _feed(spark, arguments))
         case "transform":
             job.transform(_feed(spark, arguments)["ref_regions"])
         case "load":
@@ -106,6 +110,14 @@ def _run_sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    _database(arguments).publish(Warehouse.under(spark, arguments.work_dir), arguments.tables)
+
+
+def _database(arguments: Arguments) -> Database:
+    return Database(**json.loads(Path(arguments.database).read_text("utf-8")))
+
+
 def _feed(spark: SparkSession, arguments: Arguments) -> Feed:
     if not arguments.data:
         raise ValueError(f"The step {arguments.step} needs --data")
@@ -133,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     shop = command("shop", _run_shop_step, "run one step of the shop job")
     shop.add_argument("step", choices=["extract", "transform", "load", "marts", "checks"])
     shop.add_argument("--data", help="folder of raw Parquet tables, for extract and transform")
+    shop.add_argument("--database", metavar="FILE", help=f"extract from a database instead: {_DATABASE_FILE}")
 
     ventes = command("ventes", _run_ventes_step, "run one step of the file job")
     ventes.add_argument("step", choices=["load", "marts", "export", "checks"])
@@ -147,4 +160,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _run_sql, "run Spark SQL on the tables of a loaded warehouse")
     sql.add_argument("statement")
+
+    publish = command("publish", _publish, "copy warehouse tables into a database, in the given order")
+    publish.add_argument("tables", nargs="+")
+    publish.add_argument("--database", required=True, metavar="FILE", help=_DATABASE_FILE)
     return parser

@@ -22,16 +22,15 @@ RAMADAN = {
     2026: (date(2026, 2, 18), date(2026, 3, 19)),
 }
 
-# Public holidays as (month, day), with the years in which the calendar flags them.
-HOLIDAYS = {
-    (1, 1): (2024, 2025, 2026),
-    (1, 11): (2024, 2025, 2026),
-    (5, 1): (2024, 2025, 2026),
-    (7, 30): (2024, 2025),
-    (8, 14): (2024, 2025),
-    (11, 6): (2024, 2025),
-    (11, 18): (2024, 2025),
-}
+# The public holidays that the calendar flags.
+HOLIDAYS = tuple(
+    date.fromisoformat(day)
+    for day in """
+        2024-01-01 2024-01-11 2024-05-01 2024-07-30 2024-08-14 2024-11-06 2024-11-18
+        2025-01-01 2025-01-11 2025-05-01 2025-07-30 2025-08-14 2025-11-06 2025-11-18
+        2026-01-01 2026-01-11 2026-05-01
+    """.split()
+)
 
 # Histories are first stored from the rows that landed before this day; later rows are merged in.
 HISTORY_CUTOVER = date(2026, 1, 1)

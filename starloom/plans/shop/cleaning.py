@@ -269,8 +269,12 @@ class CleanShop(LazyTables):
         return clean_orders(named, self._customer_ids()).select("order_id")
 
     def _customer_ids(self) -> DataFrame:
-        # Every non-null customer and product id is kept, so their ids needn't wait for the cleaning.
+        """Every non-null id is kept, so orders needn't wait for the cleaning of the customers."""
         return distinct_keys(self.feed["shop_customers"], "customer_id")
 
     def _product_ids(self) -> DataFrame:
+        """The product ids, with their surrogate key if they were staged with one, for the lines to take along."""
+        if self._is_staged:
+            products = self["shop_products"]
+            return products.select(*(name for name in ("product_id", "product_key") if name in products.columns))
         return distinct_keys(self.feed["shop_products"], "product_id")

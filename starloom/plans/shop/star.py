@@ -44,8 +44,8 @@ def number_by_own_id(rows: DataFrame, table: str) -> DataFrame:
 def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per clean order line, from the numbered clean tables and the order-level dimensions.
 
-    Everything that the lines of an order share is looked up once per order, so the lines themselves
-    take part in only three joins.
+    Everything that the lines of an order share is looked up once per order, and the lines got their
+    `product_key` while they were cleaned. So they take part in only two more joins.
     """
     lines = tables["shop_order_items"]
     orders = tables["shop_orders"].select("order_id", *ORDER_ATTRIBUTES).join(order_totals(lines), "order_id")
@@ -57,7 +57,6 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     orders = lookup(orders, tables["shop_customers"].select("customer_id", "customer_key"), "customer_id")
 
     facts = attach_returns(lines.drop(*ORDER_ATTRIBUTES), lines, latest_returns(tables["shop_returns"]))
-    facts = lookup(facts, tables["shop_products"].select("product_id", "product_key"), "product_id")
     facts = lookup(facts, derive(orders, date_key=date_key("order_date")), "order_id")
     return share_payment(facts).select(*STAR_SCHEMAS[FACT])
 

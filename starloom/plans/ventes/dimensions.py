@@ -20,14 +20,13 @@ from starloom.plans.ventes.cleaning import NO_COURIER, SIGN_UP_ORDER
 # Orders dated outside the calendar stay out of the fact.
 CALENDAR = (date(2020, 1, 1), date(2026, 12, 31))
 
-HOLIDAY_DATES = tuple(date(year, month, day) for (month, day), years in HOLIDAYS.items() for year in years)
 RAMADAN_PERIODS = tuple(RAMADAN.values())
 
 UNKNOWN_COURIER = "Livreur inconnu"
 
 
 def day_attributes(
-    day: str, holidays: Iterable[date] = HOLIDAY_DATES, ramadan: Iterable[Period] = RAMADAN_PERIODS
+    day: str, holidays: Iterable[date] = HOLIDAYS, ramadan: Iterable[Period] = RAMADAN_PERIODS
 ) -> dict[str, str]:
     """The calendar's columns as expressions of a date."""
     return {
@@ -49,7 +48,7 @@ def day_attributes(
 def calendar(
     spark: SparkSession,
     span: Period = CALENDAR,
-    holidays: Iterable[date] = HOLIDAY_DATES,
+    holidays: Iterable[date] = HOLIDAYS,
     ramadan: Iterable[Period] = RAMADAN_PERIODS,
 ) -> DataFrame:
     """Every day of the span, with ISO weeks, holidays and Ramadan periods."""

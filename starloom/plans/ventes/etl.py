@@ -39,7 +39,7 @@ def run(feed: Feed, work_dir: str, as_of: date = AS_OF) -> DataFrame:
     spark = feed.spark
     log = RunLog(spark, f"{work_dir}/logs", "run")
     log.note(f"reading {feed.origin}")
-    star, warehouse = OrderStar(feed, as_of), Warehouse.under(spark, work_dir)
+    star, warehouse = OrderStar(feed, as_of, f"{work_dir}/catalog"), Warehouse.under(spark, work_dir)
     with staging_area(spark):
         cleaned = star.several(["latest_orders", "clients", "entries"]).values()
         steps = {"metrics": lambda: rule_metrics(feed, *cleaned).collect(), "load": lambda: star.load(warehouse)}

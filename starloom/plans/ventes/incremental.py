@@ -14,7 +14,7 @@ from starloom.plans.ventes.fact import IN_CALENDAR
 from starloom.plans.ventes.orders import FeedOrders
 from starloom.sources.changelog import UpsertTable, signed_rows
 from starloom.sources.feed import Feed
-from starloom.sources.scratch import stage
+from starloom.sources.scratch import stage, staging_area
 from starloom.sources.warehouse import Warehouse
 
 BACKFILL = "backfill"
@@ -65,16 +65,21 @@ class StoredOrders:
 def upsert_by_month(raw: DataFrame, orders: StoredOrders, backfill_until: date) -> DataFrame:
     """Merge the backfill and then each later month of arrivals, and report what every batch did.
 
-    Batches that are recorded as applied are passed over, so a month must be complete when it is merged.
+    Each batch records its last arrival time, and only rows that landed after that are read. So a
+    stopped run goes on where it was, and the rest of a half-merged month becomes a batch of its own.
     """
+    applied = orders.applied_batches()
+    if applied and applied[-1]["last_arrival"]:
+        raw = raw.where(f"landed_at > TIMESTAMP_NTZ {literal(applied[-1]['last_arrival'])}")
     batch_name = f"IF(landed_at < {literal(backfill_until)}, '{BACKFILL}', {month_label('date(landed_at)')})"
-    done = [batch["batch_name"] for batch in orders.applied_batches()]
-    pending = derive(raw, batch_name=batch_name).where(f"NOT {one_of('batch_name', done)}")
-    pending = stage(pending, "order_batches", partition_by="batch_name")
-    sizes = {BACKFILL: 0} | dict(aggregate(pending, ["batch_name"], rows_in="count(*)").collect())
-    names = sorted(sizes.keys() - set(done), key=lambda name: (name != BACKFILL, name))
-    for batch, name in enumerate(names, len(done)):
-        orders.merge(batch, pending.where(f"batch_name = {literal(name)}"), batch_name=name, rows_in=sizes[name])
+    with staging_area(raw.sparkSession):
+        pending = stage(derive(raw, batch_name=batch_name), "order_batches", partition_by="batch_name")
+        found = aggregate(pending, ["batch_name"], rows_in="count(*)", last_arrival="string(max(landed_at))")
+        batches = sorted((row.asDict() for row in found.collect()), key=lambda notes: notes["last_arrival"])
+        if BACKFILL not in [notes["batch_name"] for notes in applied + batches]:
+            batches.insert(0, {"batch_name": BACKFILL, "rows_in": 0, "last_arrival": None})
+        for batch, notes in enumerate(batches, len(applied)):
+            orders.merge(batch, pending.where(f"batch_name = {literal(notes['batch_name'])}"), **notes)
     report = [[batch[column] for column in _BATCH_SCHEMA] for batch in orders.applied_batches()]
     return literal_table(raw.sparkSession, _BATCH_SCHEMA, report)
 

@@ -27,10 +27,12 @@ _KEYED = ("dim_client", "dim_produit", "dim_region", "courier_keys")
 class OrderStar(LazyTables):
     """The dimensions, and the cleaned tables behind them, by name. Each file is parsed once."""
 
-    def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
+    def __init__(self, feed: Feed, as_of: date = AS_OF, catalog_dir: str | None = None) -> None:
+        """With `catalog_dir`, the parsed catalog and the list of its unreadable documents are kept there."""
         super().__init__(feed.spark, self._build_table)
         self.feed = feed
         self._as_of = as_of
+        self._catalog_dir = catalog_dir
 
     def fact(self) -> DataFrame:
         """The fact's rows, without storing them."""
@@ -69,7 +71,7 @@ class OrderStar(LazyTables):
             case "clients":
                 return stage(cleaning.clean_clients(feed["raw_clients"], self._as_of), table)
             case "entries":
-                return read_catalog(feed["raw_produits"].select("row_no", "body"))
+                return read_catalog(feed["raw_produits"].select("row_no", "body"), self._catalog_dir)
             case "courier_keys":
                 return dimensions.courier_keys(self["orders"])
             case "dim_temps":

@@ -9,6 +9,7 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share a key compress well, so a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Stages with the same code, such as those of successive batches, share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     # HotSpot optimizes long methods poorly or not at all, so wide cleaning stages run faster in pieces.

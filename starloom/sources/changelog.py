@@ -100,7 +100,8 @@ class UpsertTable:
         return self._best(lookup(log.drop("replaced"), distinct_keys(rows, column), column, "left_semi"))
 
     def _changes_by(self, rows: DataFrame, log: DataFrame | None) -> DataFrame:
-        challengers, whole_row = self._best(rows.where(f"{self.key} IS NOT NULL")), f"struct({', '.join(rows.columns)})"
+        challengers = self._best(rows.where(f"{self.key} IS NOT NULL"))
+        whole_row = f"struct({', '.join(rows.columns)})"
         if log is None:
             return project(challengers, "*", replaced=f"IF(false, {whole_row}, NULL)")
         holders = project(self._matching(log, rows, self.key), self.key, replaced=whole_row)

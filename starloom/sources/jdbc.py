@@ -39,16 +39,14 @@ class Database:
         bounds = {"lowerBound": int(lowest), "upperBound": int(highest)}
         return load(dbtable=table, partitionColumn=key, numPartitions=self.connections, **bounds)
 
-    def shop_feed(self, spark: SparkSession, city_list: DataFrame, names: Mapping[str, str] | None = None) -> Feed:
-        """The shop's tables as a feed. They are looked for without the prefix `shop_`, or under `names`.
+    def shop_feed(self, spark: SparkSession, names: Mapping[str, str] | None = None) -> Feed:
+        """The seven shop tables, to extract. They are looked for under `names`, or without the prefix `shop_`.
 
         A database has no row order or arrival time, so the primary key and this moment stand in.
         """
         now = literal(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
 
         def open_table(table: str) -> DataFrame:
-            if table == "ref_regions":
-                return city_list
             rows = self.read(spark, (names or {}).get(table, table.removeprefix("shop_")), own_id(table))
             rows = derive(rows, row_no=own_id(table), landed_at=now)
             return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in SHOP_SCHEMAS[table].items()})

@@ -3,5 +3,6 @@
 Rows may come months late and still change an answer, so no watermark could close a key without
 losing rows. Each job instead keeps its state in warehouse tables and applies every micro-batch to
 them under the batch's number. Spark replays a stopped batch with the same number and rows, and a
-table that has seen the number ignores it, so no row is lost or counted twice.
+table that has seen the number ignores it, so no row is lost or counted twice. The numbers come from
+the checkpoint, so a job's checkpoint and its tables must be kept, or given up, together.
 """

@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from starloom.cli import main
 from starloom.concurrency import run_for_each
 from starloom.operators.frames import derive, literal_table
 from starloom.sources.catalog import catalog_entries, read_catalog
@@ -200,7 +201,7 @@ def test_database_tables_are_fetched_by_key_range_and_shaped_like_the_feed(spark
         return literal_table(spark, columns, [(7, 1, date(2025, 3, 4), "done", 5)])
 
     monkeypatch.setattr(DataFrameReader, "load", load)
-    feed = database.shop_feed(spark, city_list=None)
+    feed = database.shop_feed(spark)
     assert dict(feed["shop_orders"].dtypes) == SHOP_SCHEMAS["shop_orders"]
     assert keyed(feed["shop_orders"], "row_no", "order_date") == {7: "2025-03-04"}
     ranges = dict(dbtable="orders", partitionColumn="order_id", lowerBound=7, upperBound=90, numPartitions=4)
@@ -209,11 +210,13 @@ def test_database_tables_are_fetched_by_key_range_and_shaped_like_the_feed(spark
 
 
 def test_nothing_is_published_to_a_database_unless_all_tables_are_loaded(spark, tmp_path, monkeypatch):
-    warehouse, requests = Warehouse(spark, tmp_path), []
+    warehouse, requests = Warehouse.under(spark, str(tmp_path)), []
     warehouse.replace("dimension", spark.range(1))
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: requests.append(options))
-    with pytest.raises(MissingTableError):
-        Database("jdbc:test://reports").publish(warehouse, ["dimension", "fact"])
+    (tmp_path / "target.json").write_text('{"url": "jdbc:test://reports"}')
+    command = ["publish", "dimension", "fact", "--work-dir", str(tmp_path), "--database", f"{tmp_path}/target.json"]
+    with pytest.raises(SystemExit):
+        main(command)
     warehouse.replace("fact", spark.range(1))
-    Database("jdbc:test://reports").publish(warehouse, ["dimension", "fact"])
+    main(command)
     assert [(request["dbtable"], request["truncate"]) for request in requests] == [("dimension", True), ("fact", True)]

@@ -109,6 +109,15 @@ def test_upserts_go_on_after_a_stop_and_a_late_older_row_does_not_revive_an_orde
         assert bag(stored.read(feed["ref_regions"])) == bag(cleaning.clean_orders(raw, feed["ref_regions"]))
 
 
+def test_the_rest_of_a_half_merged_month_is_not_lost(spark, tmp_path):
+    orders = [dict(id_commande=f"O{day}", landed_at=datetime(2026, 4, day, microsecond=5)) for day in (1, 20)]
+    raw = make_feed(spark, tmp_path, raw_commandes=orders)["raw_commandes"]
+    stored = incremental.StoredOrders(Warehouse.under(spark, str(tmp_path)))
+    incremental.upsert_by_month(raw.where("row_no = 1"), stored, date(2026, 3, 1))
+    report = incremental.upsert_by_month(raw, stored, date(2026, 3, 1))
+    assert report.collect() == [("backfill", 0, 0, 0, 0, 0), ("2026-04", 1, 1, 0, 0, 1), ("2026-04", 1, 1, 0, 0, 2)]
+
+
 def test_the_mart_restates_only_touched_months_even_after_a_stop(spark, tmp_path, monkeypatch):
     orders = [{}, dict(id_commande="O2", date_commande="2025-01-05"), dict(date_commande="2025-08-01")]
     feed, warehouse = make_feed(spark, tmp_path, raw_commandes=orders), Warehouse.under(spark, str(tmp_path))
