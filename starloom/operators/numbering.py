@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate, project
+from starloom.operators.frames import aggregate, observed, project
 from starloom.sources.scratch import stage
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
@@ -26,8 +26,10 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
         range_no="spark_partition_id()",
         place_in_range=f"monotonically_increasing_id() % {_PLACES_PER_PARTITION}",
     )
+    placed, extent = observed(placed, last_range="coalesce(max(range_no), 0)")
     placed = stage(placed, name)
-    sizes = dict(aggregate(placed, ["range_no"], size="count(*)").collect())
-    starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=1)
+    last_range = extent.get["last_range"]
+    sizes = dict(aggregate(placed, ["range_no"], size="count(*)").collect()) if last_range else {}
+    starts = accumulate((sizes.get(range_no, 0) for range_no in range(last_range)), initial=1)
     number = f"array({', '.join(f'{start}L' for start in starts)})[range_no] + place_in_range"
     return placed.selectExpr(f"{number} AS {name}", "* EXCEPT (range_no, place_in_range)")

@@ -108,8 +108,13 @@ def evaluate(spark, expression: str, **columns) -> list:
 
 
 def executed_plan(frame) -> str:
-    """The physical plan that ran, after adaptive execution."""
+    """Run the frame and give the physical plan that ran."""
     frame.collect()
+    return plan_of(frame)
+
+
+def plan_of(frame) -> str:
+    """The physical plan, as adaptive execution left it if the frame has run."""
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 

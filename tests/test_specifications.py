@@ -1,6 +1,7 @@
 """Every query against its SQL statement: on a roughened copy of the given tables and on empty feeds."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from starloom.cli import named_queries
 from starloom.sources.feed import SCHEMAS
 from starloom.specification import statements
-from tests.support import assert_as_specified, write_tables
+from tests.support import assert_as_specified, plan_of, write_tables
 
 QUERIES = named_queries()
 FEED_TABLES = [table for table in SCHEMAS if not table.startswith("ref_")]
@@ -63,11 +64,12 @@ def data_dir(request, small_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries' results, computed a few at a time while the tests go through them."""
+    """The selected queries' results and plans, computed a few at a time while the tests go through them."""
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
 
     def compute(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        frame = QUERIES[name](spark, data_dir)
+        return frame.toArrow(), plan_of(frame)
 
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compute, name) for name in dict.fromkeys(selected)}
@@ -76,7 +78,8 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_statement_says(results, data_dir, name):
-    result = results[name].result()
+    result, plan = results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     if name == "shop_issue_log":
         assert all(result["details"].to_pylist())
         assert_as_specified(result.drop_columns("details"), "shop_issues", data_dir)
@@ -85,3 +88,20 @@ def test_query_returns_what_its_statement_says(results, data_dir, name):
         assert bool(result.num_rows) == bool(pq.read_metadata(f"{data_dir}/shop_orders.parquet").num_rows)
     else:
         assert_as_specified(result, name, data_dir)
+
+
+@pytest.mark.parametrize("year", ["0001", "1582", "9998"])
+@pytest.mark.parametrize("name", ["shop_dim_date", "shop_segment_history", "stream_return_windows"])
+def test_days_far_from_today_follow_the_gregorian_calendar(spark, tmp_path, name, year):
+    orders, returns = [dict(order_date=f"10/10/{year}")], [dict(return_date=f"Oct 16 {year}")]
+    folder = write_tables(tmp_path, shop_orders=orders, shop_returns=returns)
+    assert_as_specified(QUERIES[name](spark, folder).toArrow(), name, folder)
+
+
+@pytest.mark.parametrize("name", ["shop_order_reconciliation", "shop_kpis", "ventes_constraint_audit", "ventes_kpis"])
+def test_very_large_amounts_stay_exact(spark, tmp_path, name):
+    lines = [dict(order_item_id=no, quantity=2**31 - no, unit_price="49999.99") for no in (1, 2, 3)]
+    orders = [dict(quantite="99999999.9999", prix_unitaire="7777777.7777")]
+    payments = [dict(amount_paid="9999999999.99")]
+    folder = write_tables(tmp_path, shop_order_items=lines, shop_payments=payments, raw_commandes=orders)
+    assert_as_specified(QUERIES[name](spark, folder).toArrow(), name, folder)
