@@ -18,6 +18,9 @@ INPUT_COLUMNS = (*ATTRIBUTES, "discount_rate")
 # The precision of a normal prior on each coefficient, which holds rare values near the overall rate.
 PRIOR_PRECISION = 2.0
 
+# The training lines are blended with this many average ones, so that few lines never give certainty.
+AVERAGE_LINES = 10
+
 # Newton steps end once no coefficient moves by more than this.
 TOLERANCE = 0.01
 
@@ -47,11 +50,12 @@ class ReturnRisk:
         described = derive(lines, levels=levels_of(ATTRIBUTES), discount=_DISCOUNT)
         cells = aggregate(described, ["levels", "discount"], lines="count(*)", returned="sum(is_returned)")
         cells, totals = observed(cells, lines="coalesce(sum(lines), 0)", returned="coalesce(sum(returned), 0)")
-        cells = derive(stage(cells, "return_cells"), label="returned / lines")
+        cells = stage(cells, "return_cells")
         count, returned = totals.get["lines"], totals.get["returned"]
         if returned in (0, count):
             return cls((returned + 1) / (count + 2), math.log((returned + 1) / (count - returned + 1)))
-        cells, levels = with_indicators(cells, "lines", "indicators")
+        rate = f"(returned / lines * {count} + {literal(AVERAGE_LINES * returned / count)}) / {count + AVERAGE_LINES}"
+        cells, levels = with_indicators(derive(cells, label=rate), "lines", "indicators")
         # Spark weighs the penalty against the summed variance of the outcomes.
         penalty = PRIOR_PRECISION / (returned * (1 - returned / count))
         regression = GeneralizedLinearRegression(family="binomial", weightCol="lines", regParam=penalty, tol=TOLERANCE)

@@ -26,7 +26,10 @@ def table_issues(clean: CleanShop, table: str) -> DataFrame:
 
 
 def issue_log(clean: CleanShop) -> DataFrame:
-    """The issues of all seven tables. The cleaned tables are read repeatedly and should be staged."""
+    """The issues of all seven tables. The cleaned tables are read repeatedly and should be staged.
+
+    Each table's issues are staged on their own: seven small plans adapt much faster than one large one.
+    """
     logs = run_for_each(clean.spark, SHOP_SCHEMAS, lambda table: stage(table_issues(clean, table), "issues"))
     return union_all(logs.values())
 

@@ -88,10 +88,20 @@ def test_return_risk_beats_the_base_rate_on_later_lines_and_is_repeatable(spark,
     assert bag(queries.return_risk_model(spark, data_dir)) == bag(scored)
 
 
-def test_return_risk_is_a_proper_constant_without_any_returns(spark):
+@pytest.mark.parametrize(
+    "outcomes, risks",
+    [
+        ({"Tea": [0], "Rugs": [0]}, {"Tea": 0.25, "Rugs": 0.25}),
+        ({"Tea": [0, 0, 0, 1]}, {"Tea": 0.25}),
+        ({"Tea": [0] * 300, "Rugs": [1] * 300}, {"Tea": 0.02, "Rugs": 0.98}),
+    ],
+)
+def test_return_risk_stays_a_proper_probability_on_degenerate_training_lines(spark, outcomes, risks):
     schema = texts("category", "sub_category", "payment_method") | dict(discount_rate="decimal(5,4)", is_returned="int")
-    lines = literal_table(spark, schema, [("Food", "Tea", "Wallet", 0, 0), ("Home", "Rugs", "Wallet", 0, 0)])
-    assert bag(ReturnRisk.fit(lines).score(lines), "return_probability") == {(0.25,): 2}
+    rows = [("Home", kind, "Wallet", 0, label) for kind, labels in outcomes.items() for label in labels]
+    lines = literal_table(spark, schema, rows)
+    scores = ReturnRisk.fit(lines).score(lines).select("sub_category", "return_probability")
+    assert dict(scores.collect()) == pytest.approx(risks, abs=0.019)
 
 
 def test_predicted_delays_beat_the_median_on_later_orders(spark, data_dir, tmp_path):
@@ -116,6 +126,8 @@ def test_the_delay_model_shrugs_off_an_outlier_and_scores_unseen_carriers(spark)
     model = DeliveryDelay.fit(deliveries([("Swift", 2), ("Slow", 6)] * 100 + [("Swift", 300)]))
     scored = model.score(deliveries([("Swift", 0), ("Slow", 0), ("New", 0)]))
     assert keyed(scored, "shipping_company", "predicted_days") == {"Swift": 2, "Slow": 6, "New": 4}
+    alike = deliveries([("Swift", 1), ("Swift", 3), ("Swift", 9)])
+    assert bag(DeliveryDelay.fit(alike).score(alike), "predicted_days") == {(3,): 3}
 
 
 def test_demand_coefficients_agree_with_numpy(spark, data_dir):
