@@ -64,15 +64,13 @@ def row_content(table: str) -> dict[str, str]:
     }
 
 
-def describe_customers(raw: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Each customer's first row with standard texts, places, dates and an age group."""
-    return standardize_places(customer_profiles(raw, as_of), city_list)
-
-
-def customer_profiles(raw: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Like `describe_customers`, with the places left as written."""
+def describe_customers(raw: DataFrame, city_list: DataFrame | None, as_of: date = AS_OF) -> DataFrame:
+    """Each customer's first row, typed and with an age group. Without a city list, places stay as written."""
+    customers = rules.CUSTOMER_RULES.survivors(raw.drop("landed_at"))
+    if city_list is not None:
+        customers = standardize_places(customers, city_list)
     typed = derive(
-        rules.CUSTOMER_RULES.survivors(raw.drop("landed_at")),
+        customers,
         full_name=trimmed_or("full_name"),
         email=fold("email"),
         phone=trimmed_or("phone"),

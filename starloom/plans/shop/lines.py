@@ -7,7 +7,6 @@ from starloom.functions.numbers import pro_rata
 from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.joins import lookup
-from starloom.plans.shop.cleaning import time_deliveries
 
 # The lines that count as sold. A returned order was a sale first.
 SOLD = "order_status IN ('completed', 'returned')"
@@ -28,11 +27,10 @@ def with_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return derive(paid, order_paid="coalesce(order_paid, 0BD)", **_defaulted(NO_PAYMENT))
 
 
-def with_delivery(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Orders with their shipment's status, carrier, place and `delivery_delay_days`."""
-    shipments = deliveries.select("order_id", *NO_DELIVERY, "shipped_date", "delivered_date")
-    shipped = time_deliveries(orders.join(shipments, "order_id", "left"))
-    return project(shipped, *orders.columns, "delivery_delay_days", **_defaulted(NO_DELIVERY))
+def with_delivery(orders: DataFrame, deliveries: DataFrame, *further: str) -> DataFrame:
+    """Orders with their shipment's status, carrier and place, and its `further` columns, which may be null."""
+    shipped = orders.join(deliveries.selectExpr("order_id", *NO_DELIVERY, *further), "order_id", "left")
+    return derive(shipped, **_defaulted(NO_DELIVERY))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

@@ -71,11 +71,8 @@ class FeedSales(Sales):
         return derive(lines, is_ramadan=ramadan_flag("order_date")).select(*columns)
 
     def customers(self, *columns: str) -> DataFrame:
-        raw = self._feed["shop_customers"]
-        if _PLACE & set(columns):
-            customers = cleaning.describe_customers(raw, self._feed["ref_regions"])
-        else:
-            customers = cleaning.customer_profiles(raw)
+        city_list = self._feed["ref_regions"] if _PLACE & set(columns) else None
+        customers = cleaning.describe_customers(self._feed["shop_customers"], city_list)
         if "segment_client" in columns:
             customers = with_segment(customers, self.rows("customer_id", "order_status", "total_amount"))
         return customers.select("customer_id", *columns)
@@ -89,8 +86,11 @@ class FeedSales(Sales):
             orders = with_payment(orders, cleaning.first_payments(self._feed["shop_payments"]))
         if wanted & _DELIVERY:
             city_list = self._feed["ref_regions"] if wanted & _PLACE else None
-            orders = with_delivery(orders, cleaning.first_deliveries(self._feed["shop_deliveries"], city_list))
+            deliveries = cleaning.first_deliveries(self._feed["shop_deliveries"], city_list)
+            orders = with_delivery(orders, deliveries, "shipped_date", "delivered_date")
             orders = orders.withColumnsRenamed({"delivery_city": "city", "delivery_region": "region"})
+        if "delivery_delay_days" in wanted:
+            orders = cleaning.time_deliveries(orders)
         if profile := {name: source for name, source in _CUSTOMER.items() if name in wanted}:
             orders = lookup(orders, project(self.customers(*profile.values()), "customer_id", **profile), "customer_id")
         return orders

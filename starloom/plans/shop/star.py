@@ -49,7 +49,8 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     lines = tables["shop_order_items"]
     orders = tables["shop_orders"].select("order_id", *ORDER_ATTRIBUTES).join(order_totals(lines), "order_id")
-    orders = with_delivery(with_payment(orders, tables["shop_payments"]), tables["shop_deliveries"])
+    orders = with_payment(orders, tables["shop_payments"])
+    orders = with_delivery(orders, tables["shop_deliveries"], "delivery_delay_days")
     places = project(tables["dim_region"], "region_key", delivery_city="city", delivery_region="region")
     orders = lookup(orders, places, ["delivery_city", "delivery_region"])
     orders = lookup(orders, tables["dim_payment"], list(NO_PAYMENT))

@@ -10,7 +10,7 @@ from starloom.operators.history import OPEN_END
 from starloom.plans.shop import history, reports
 from starloom.plans.shop.cleaning import CleanShop, latest_returns
 from starloom.plans.shop.issues import table_issues
-from starloom.plans.shop.measures import SHOP_CATALOG
+from starloom.plans.shop.measures import LINE_COLUMNS, SHOP_CATALOG
 from starloom.plans.shop.sales import FeedSales
 from tests.support import bag, executed_plan, keyed, make_feed
 
@@ -164,6 +164,13 @@ def test_questions_may_filter_on_computed_dimensions_and_must_use_known_names(sh
         sales.summarize(["revenue"], ["colour"])
 
 
+def test_a_column_is_the_same_whether_asked_alone_or_with_all_others(shop):
+    sales = FeedSales(shop())
+    (line,) = sales.rows(*LINE_COLUMNS).collect()
+    for column in ("customer_region", "gender", "delivery_delay_days", "shipping_company", "segment_client"):
+        assert sales.rows(column).collect() == [(line[column],)]
+
+
 def test_a_question_reads_only_the_tables_and_columns_that_it_needs(shop):
     answer = FeedSales(shop()).summarize(["revenue"], ["category"])
     tables = {file.rpartition("/shop_")[2].removesuffix(".parquet") for file in answer.inputFiles()}
