@@ -1,15 +1,25 @@
 """Spark session settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-JOB_DEFAULTS = {
+# What the jobs need from any session to survive hot keys. None of it changes a result.
+SKEW_DEFAULTS = {
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share a key compress well, so a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# Only for sessions that the library starts itself.
+OWN_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Stages with the same code, such as those of successive batches, share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     # HotSpot optimizes long methods poorly or not at all, so wide cleaning stages run faster in pieces.
@@ -24,27 +34,37 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("starloom")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return prepare(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
+    return prepare(builder.config(map={**OWN_SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `JOB_DEFAULTS` to a session, leaving alone whatever its owner has set.
+    """Apply `SKEW_DEFAULTS` to a session, leaving alone whatever its owner has set.
 
     On a single machine the number of shuffle partitions also follows the number of cores.
     """
     local = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    for name, value in (JOB_DEFAULTS | local).items():
+    for name, value in (SKEW_DEFAULTS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session options for the length of a block, then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

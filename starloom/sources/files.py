@@ -20,10 +20,19 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._root).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._file_system.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path leads to a single file rather than to a folder."""
+        return self._file_system.isFile(self._root)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that relative path."""
         return self._file_system.exists(self._child(name))
@@ -36,9 +45,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a UTF-8 file, replacing its earlier contents."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file, replacing its earlier contents."""
         stream = self._file_system.create(self._child(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

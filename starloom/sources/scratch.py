@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,7 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.session import is_local
 from starloom.sources.files import TemporaryFolder
 
 _roots: dict[str, str] = {}
@@ -60,9 +58,6 @@ def _root(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_local(spark):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    return f"file://{tempfile.gettempdir()}"
+    """The checkpoint folder, or else a place in the SQL warehouse, which executors must share as well."""
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or f"{spark.conf.get('spark.sql.warehouse.dir')}/starloom-scratch"
