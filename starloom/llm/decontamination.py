@@ -19,6 +19,7 @@ from starloom.sources.scratch import stage
 WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 17: 4, 25: 6, 37: 9}
 
 _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
+_SHORT_WORD_BYTES = 4
 # Only within one generated stage do a document's windows share its words instead of copying them.
 _FUSED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.hugeMethodLimit": "65535"}
 
@@ -71,13 +72,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return derive(rows, hashes="transform(words, word -> xxhash64(word))")
+    """Short words are so frequent that they would make unrelated windows alike, so each is hashed with the next."""
+    partner = f"IF(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, place + 1), NULL)"
+    return derive(rows, hashes=f"transform(words, (word, place) -> xxhash64(word, {partner}))")
+
+
+def _fingerprinted(windows: DataFrame, widest: int) -> DataFrame:
+    """A window's last word is hashed alone, so nothing outside the window counts."""
+    return with_simhash(derive(windows, last_hash="xxhash64(get(words, start + size - 1))"), widest)
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     size = case({f"size(words) >= {size + step - 1}": str(size) for size, step in reversed(WINDOW_STEPS.items())})
-    sized = project(_hashed(items), "item", "hashes", item_words="size(words)", size=size)
-    windows = with_simhash(derive(sized, start="explode(sequence(0, item_words - size))"), max(WINDOW_STEPS))
+    sized = project(_hashed(items), "item", "words", "hashes", item_words="size(words)", size=size)
+    windows = _fingerprinted(derive(sized, start="explode(sequence(0, item_words - size))"), max(WINDOW_STEPS))
     return project(windows, "item", "item_words", "size", item_start="start", indexed_simhash="simhash")
 
 
@@ -88,7 +96,8 @@ def _passages(docs: DataFrame, item_windows: DataFrame, index: HammingIndex) ->
     worded = _hashed(project(docs, "doc_id", row_key=ROW_KEY, words=_WORDS))
     starts = "explode(IF(size(hashes) >= size, sequence(0, size(hashes) - size, step), NULL))"
     windows = derive(worded.selectExpr("*", f"inline(array({layouts}))"), start=starts)
-    found = index.search(with_simhash(windows, sizes[-1]), F.broadcast(index.entries(item_windows.drop("window_no"))))
+    entries = F.broadcast(index.entries(item_windows.drop("window_no")))
+    found = index.search(_fingerprinted(windows, sizes[-1]), entries)
     margin = "int(item_words DIV 4)"
     found = derive(found, passage_start=f"greatest(start - item_start - {margin}, 0)")
     around = f"slice(words, passage_start + 1, item_words + 2 * {margin})"

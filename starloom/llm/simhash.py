@@ -13,18 +13,16 @@ BITS = 64
 
 
 def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
-    """Add `simhash`: the bitwise majority of `size` elements of the array `hashes`, from the place `start`.
+    """Add `simhash`: the bitwise majority of `last_hash` and `size` - 1 elements of `hashes`, from place `start`.
 
     `size` must be odd and at most `widest`. The votes of all 64 bits are counted at once, by a tree
     of adders that works on whole words; each layer of the tree is a projection. A narrower window
     fills the spare inputs with as many ones as zeros.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
+    kept = [name for name in windows.columns if name not in ("hashes", "last_hash")]
     names = (f"wire{number}" for number in count())
-    layer = {
-        next(names): f"IF(size > {place}, coalesce(get(hashes, start + {place}), 0), {-(place % 2)})"
-        for place in range(widest)
-    }
+    votes = [f"IF(size > {no + 1}, coalesce(get(hashes, start + {no}), 0), {-(no % 2)})" for no in range(widest - 1)]
+    layer = {next(names): vote for vote in (*votes, "coalesce(last_hash, 0)")}
     wires = {0: list(layer)}
     windows = project(windows, *kept, **layer)
     while any(len(same_weight) > 1 for same_weight in wires.values()):

@@ -23,7 +23,8 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark, widest):
     chance = random.Random(widest)
     hashes = [signed(chance.getrandbits(64)) for _ in range(45)]
     sizes = list(range(1, widest + 1, 2))
-    windows = spark.createDataFrame(pa.table({"size": sizes, "hashes": [hashes] * len(sizes)})).selectExpr("*", "3 AS start")
+    columns = {"size": sizes, "hashes": [hashes] * len(sizes), "last_hash": [hashes[size + 2] for size in sizes]}
+    windows = spark.createDataFrame(pa.table(columns)).selectExpr("*", "3 AS start")
     expected = {
         size: signed(sum((2 * sum(one >> bit & 1 for one in hashes[3 : 3 + size]) > size) << bit for bit in range(64)))
         for size in sizes
