@@ -1,7 +1,7 @@
 """SimHash fingerprints of word windows and their search by Hamming distance, in plain SQL expressions."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count, pairwise
 
@@ -10,21 +10,34 @@ from pyspark.sql import DataFrame
 from starloom.operators.frames import project
 
 BITS = 64
+_VOTES_PER_STEP = 13
 
 
 def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
     """Add `simhash`: the bitwise majority of `last_hash` and `size` - 1 elements of `hashes`, from place `start`.
 
-    `size` must be odd and at most `widest`. The votes of all 64 bits are counted at once, by a tree
-    of adders that works on whole words; each layer of the tree is a projection. A narrower window
-    fills the spare inputs with as many ones as zeros.
+    `size` must be odd and at most `widest`. The votes of all 64 bits are counted at once, by adders
+    that work on whole words. A narrower window fills the spare inputs with as many ones as zeros.
     """
-    kept = [name for name in windows.columns if name not in ("hashes", "last_hash")]
+    kept = windows.columns
     names = (f"wire{number}" for number in count())
     votes = [f"IF(size > {no + 1}, coalesce(get(hashes, start + {no}), 0), {-(no % 2)})" for no in range(widest - 1)]
-    layer = {next(names): vote for vote in (*votes, "coalesce(last_hash, 0)")}
-    wires = {0: list(layer)}
-    windows = project(windows, *kept, **layer)
+    votes.append("coalesce(last_hash, 0)")
+    digits: list[str] = []
+    for first in range(0, widest, _VOTES_PER_STEP):
+        cast = {next(names): vote for vote in votes[first : first + _VOTES_PER_STEP]}
+        wires = {weight: [digit] for weight, digit in enumerate(digits)} | {0: [*digits[:1], *cast]}
+        windows, digits = _add_up(project(windows, "*", **cast), kept, wires, names)
+        digits = digits[: (first + len(cast)).bit_length()]
+        # Spark gives a generator that reads all columns a method of its own; one long method would never be compiled.
+        windows = windows.selectExpr(f"inline(array(struct({', '.join([*kept, *digits])})))")
+    return project(windows, *kept, simhash=_at_least(digits, widest // 2 + 1)).drop("hashes", "last_hash")
+
+
+def _add_up(
+    rows: DataFrame, kept: Sequence[str], wires: Mapping[int, list[str]], names: Iterator[str]
+) -> tuple[DataFrame, list[str]]:
+    """Reduce columns of bits, listed by their binary weight, to the digits of their sum; one projection per layer."""
     while any(len(same_weight) > 1 for same_weight in wires.values()):
         layer, outputs = {}, defaultdict(list)
         for weight, inputs in wires.items():
@@ -32,9 +45,8 @@ def with_simhash(windows: DataFrame, widest: int) -> DataFrame:
                 for carried, expression in enumerate(_add(inputs[first : first + 3])):
                     outputs[weight + carried].append(name := next(names))
                     layer[name] = expression
-        windows, wires = project(windows, *kept, **layer), outputs
-    digits = [wires[weight][0] for weight in range(widest.bit_length())]
-    return project(windows, *kept, simhash=_at_least(digits, widest // 2 + 1))
+        rows, wires = project(rows, *kept, **layer), outputs
+    return rows, [wires[weight][0] for weight in sorted(wires)]
 
 
 def _add(inputs: Sequence[str]) -> list[str]:
