@@ -9,38 +9,43 @@ Texts are UTF-8 bytes, read whole, and a null text is empty. Documents are order
 ids last, and different texts under one id by a hash. Repeated rows are the same document.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import byte_view, is_repeated, mix, numbers, offsets_of, owners_of, ranges
+from starloom.llm.arrays import byte_view, is_repeated, mix, numbers, offsets_of, owners_of, ranges, runs
 from starloom.llm.documents import DOCUMENT_ORDER
 from starloom.llm.segments import cut_segments, substring_hashes
 from starloom.llm.suffix_array import NO_BYTE, maximal_repeats, sort_suffixes
 from starloom.llm.tasks import Columns, map_sorted_groups, map_texts
 from starloom.llm.workspace import workspace
 from starloom.operators.dedup import first_per_key
-from starloom.operators.frames import aggregate, counted, derive, project
+from starloom.operators.frames import aggregate, counted, derive, project, union_all
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import stage
 
 ANCHOR_BYTES = 32
 # Hashing makes several passes over a slice, which should therefore stay in the processor's cache.
 _SLICE_BYTES = 48 << 10
+_MEMBERS_AT_ONCE = 500_000
 _DOCUMENT = list(DOCUMENT_ORDER)
 _SEGMENT = ["key", "digest"]
 _PLACE = "struct(doc, variant, start)"
+_SEGMENT_SCHEMA = "key long, digest long, doc long, variant long, start int, length int"
 
 
-@dataclass(frozen=True)
-class _Index:
-    """`occurrences` places every segment that may repeat. `members` lists the maximal repeats in the distinct ones."""
+class _Members(NamedTuple):
+    """Occurrences of maximal repeats as parallel arrays: in which segment and how far into it each lies."""
 
-    occurrences: DataFrame
-    members: DataFrame
+    owner: np.ndarray
+    shift: np.ndarray
+    length: np.ndarray
+    group_id: np.ndarray
+    is_first: np.ndarray
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, *, segments_per_key: int = 5_000) -> DataFrame:
@@ -55,7 +60,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, *, segments_per_key:
     """
     texts = _texts(docs)
     with workspace(docs.sparkSession, "repeated-spans") as keep:
-        spans = keep(_merge(_later_occurrences(_index(texts, min_length, segments_per_key))))
+        occurrences, distinct = _segments(texts, min_length, segments_per_key)
+        spans = keep(_merge(_later_occurrences(occurrences, distinct, min_length)))
     judged = derive(lookup(texts, spans, _DOCUMENT), spans="coalesce(spans, array())")
     gaps = (
         "zip_with(concat(array(0), spans.end), concat(spans.start, array(length(text))),"
@@ -72,8 +78,10 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, *, segments_per_key: i
     is one group, and a part of it that occurs more often is another.
     """
     with workspace(docs.sparkSession, "repeat-groups") as keep:
-        index = _index(_texts(docs), min_length, segments_per_key)
-        inside = lookup(index.occurrences.drop("length"), index.members.drop(*_DOCUMENT, "start"), _SEGMENT, "inner")
+        occurrences, distinct = _segments(_texts(docs), min_length, segments_per_key)
+        schema = "key long, digest long, shift int, length int, group_id long"
+        members = map_sorted_groups(distinct, "key", partial(_list_members, min_length), schema)
+        inside = lookup(occurrences.drop("length"), members, _SEGMENT, "inner")
         places = stage(project(inside, "group_id", "length", *_DOCUMENT, start="start + shift").distinct(), "places")
         found = lookup(places.drop("length"), _joined_groups(places), "group_id", "inner")
         shown = ("group_id", "length", "occurrences", f"nullif(doc, {2**63 - 1}) AS doc_id", "start")
@@ -84,7 +92,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return project(docs, "doc_id", **DOCUMENT_ORDER, text="binary(coalesce(text, ''))")
 
 
-def _index(texts: DataFrame, min_length: int, segments_per_key: int) -> _Index:
+def _segments(texts: DataFrame, min_length: int, segments_per_key: int) -> tuple[DataFrame, DataFrame]:
+    """The places of all segments that may hold a repeat, and the first of each distinct one with its bytes."""
     if min_length < 1:
         raise ValueError("A repeat has at least one byte")
     whole = project(texts, *_DOCUMENT, "text", start="0")
@@ -98,12 +107,7 @@ def _index(texts: DataFrame, min_length: int, segments_per_key: int) -> _Index:
         windows = _repeated_segments(stretches, min_length, min_length)
         occurrences = lookup(occurrences, crowded, "key", "left_anti").unionByName(windows)
         distinct = lookup(distinct, crowded, "key", "left_anti").unionByName(_distinct_segments(windows))
-    schema = (
-        "group_id long, length int, key long, digest long, shift int,"
-        " doc long, variant long, start int, is_first boolean, is_whole boolean"
-    )
-    members = map_sorted_groups(_with_bytes(distinct, texts), "key", partial(_find_repeats, min_length), schema)
-    return _Index(occurrences, stage(members, "members"))
+    return occurrences, _with_bytes(distinct, texts)
 
 
 def _repeated_segments(stretches: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -116,8 +120,8 @@ def _repeated_segments(stretches: DataFrame, window: int, anchor: int) -> DataFr
 
     keys = map_texts(stretches, cut, "key long, is_periodic boolean", _SLICE_BYTES)
     repeated = aggregate(keys, ["key"], size="sum(IF(is_periodic, 2, 1))").where("size > 1")
-    schema = "key long, digest long, doc long, variant long, start int, length int"
-    return stage(lookup(map_texts(stretches, cut, schema, _SLICE_BYTES), repeated, "key", "left_semi"), "occurrences")
+    segments = map_texts(stretches, cut, _SEGMENT_SCHEMA, _SLICE_BYTES)
+    return stage(lookup(segments, repeated, "key", "left_semi"), "occurrences")
 
 
 def _distinct_segments(occurrences: DataFrame) -> DataFrame:
@@ -134,16 +138,15 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return cut.select(*_DOCUMENT, "segment.*", "text")
 
 
-def _find_repeats(min_length: int, segments: pa.RecordBatch) -> Columns:
-    """One row for each maximal repeat and each place where a distinct segment holds it."""
-    # In this order, an earlier position in the data is an earlier place in the corpus.
-    segments = segments.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+def _find_repeats(segments: pa.RecordBatch, min_length: int) -> Iterator[_Members]:
+    """Every maximal repeat of the segments with all its occurrences in them, some groups at a time."""
     data, offsets = byte_view(segments["text"])
-    sizes = np.diff(offsets)
-    # A segment's copies enter the suffix array as one twin of its longest suffix.
-    twins = np.flatnonzero(numbers(segments["is_copied"]))
-    owner = np.concatenate((owners_of(sizes - min_length + 1), twins))
-    shift = np.concatenate((ranges(0, sizes - min_length + 1), np.zeros_like(twins)))
+    sizes, digests = np.diff(offsets), numbers(segments["digest"])
+    # Suffixes are numbered in the order of the corpus. A segment's copies come last, as one twin of its longest.
+    in_order = np.lexsort([numbers(segments[name]) for name in ("start", *reversed(_DOCUMENT))])
+    windows, twins = sizes[in_order] - min_length + 1, np.flatnonzero(numbers(segments["is_copied"]))
+    owner = np.concatenate((np.repeat(in_order, windows), twins))
+    shift = np.concatenate((ranges(0, windows), np.zeros_like(twins)))
     position = offsets[owner] + shift
 
     # The first step of the sort: a suffix that is alone with its first bytes is in no interval.
@@ -151,34 +154,56 @@ def _find_repeats(min_length: int, segments: pa.RecordBatch) -> Columns:
     order, common = sort_suffixes(data, position[suffixes], (sizes[owner] - shift)[suffixes])
     suffixes = suffixes[order]
     before = np.where(shift[suffixes] > 0, data[position[suffixes] - 1].astype(np.int16), NO_BYTE)
-    first_rank, count, length = maximal_repeats(common, before, min_length).T
-
-    member, group = suffixes[ranges(first_rank, count)], owners_of(count)
-    earliest = np.minimum.reduceat(member, offsets_of(count)[:-1])
-    is_real = member < len(owner) - len(twins)
-    member, group = member[is_real], group[is_real]
-    columns = {name: numbers(segments[name]) for name in (*_SEGMENT, *_DOCUMENT, "start")}
-    group_id = mix(mix(columns["digest"][owner[earliest]] + shift[earliest]) + length)
-    return {name: values[owner[member]] for name, values in columns.items()} | {
-        "group_id": group_id[group],
-        "length": length[group],
-        "shift": shift[member],
-        "is_first": member == earliest[group],
-        "is_whole": length[group] == sizes[owner[member]],
+    intervals = maximal_repeats(common, before, min_length)
+
+    for first_interval, n_intervals in zip(*runs(np.cumsum(intervals[:, 1]) // _MEMBERS_AT_ONCE)):
+        first_rank, count, length = intervals[first_interval : first_interval + n_intervals].T
+        member, group = suffixes[ranges(first_rank, count)], owners_of(count)
+        earliest = np.minimum.reduceat(member, offsets_of(count)[:-1])
+        group_id = mix(mix(digests[owner[earliest]] + shift[earliest]) + length)
+        is_real = member < len(owner) - len(twins)
+        member, group = member[is_real], group[is_real]
+        yield _Members(owner[member], shift[member], length[group], group_id[group], member == earliest[group])
+
+
+def _list_members(min_length: int, segments: pa.RecordBatch) -> Iterator[Columns]:
+    for members in _find_repeats(segments, min_length):
+        yield members._asdict() | {name: segments[name].take(members.owner) for name in _SEGMENT}
+
+
+def _cover_repeats(min_length: int, segments: pa.RecordBatch) -> Iterator[Columns]:
+    """The stretches of the segments that later occurrences cover, and the segments that repeat whole."""
+    columns = {name: numbers(segments[name]) for name in (*_SEGMENT, *_DOCUMENT, "start", "length")}
+    offsets = offsets_of(columns["length"])
+    ends, is_whole = np.zeros(offsets[-1], np.int64), np.zeros(len(segments), bool)
+    for owner, shift, length, _, is_first in _find_repeats(segments, min_length):
+        later = (offsets[owner] + shift)[~is_first]
+        np.maximum.at(ends, later, later + length[~is_first])
+        is_whole[owner[length == columns["length"][owner]]] = True
+    yield {name: values[is_whole] for name, values in columns.items()} | {"is_whole": is_whole[is_whole]}
+
+    starts = np.flatnonzero(ends)
+    reached = np.concatenate(([0], np.maximum.accumulate(ends[starts])))
+    first, count = runs(np.cumsum(starts >= reached[:-1]))
+    owner = np.searchsorted(offsets, starts[first], "right") - 1
+    yield {name: values[owner] for name, values in columns.items()} | {
+        "start": columns["start"][owner] + starts[first] - offsets[owner],
+        "length": reached[first + count] - starts[first],
+        "is_whole": np.zeros(len(first), bool),
     }
 
 
-def _later_occurrences(index: _Index) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, distinct: DataFrame, min_length: int) -> DataFrame:
     """Ranges that cover all occurrences but each group's first.
 
     In a later copy of a segment, the repeat that spans the whole segment covers all others.
     """
-    in_originals = project(
-        index.members.where("NOT is_first"), *_DOCUMENT, "start + shift AS start", end="start + shift + length"
-    )
-    originals = project(index.members.where("is_whole"), *_SEGMENT, original=_PLACE)
-    copies = lookup(index.occurrences, originals, _SEGMENT, "inner").where(f"{_PLACE} != original")
-    return in_originals.unionByName(project(copies, *_DOCUMENT, "start", end="start + length"))
+    schema = f"{_SEGMENT_SCHEMA}, is_whole boolean"
+    covered = stage(map_sorted_groups(distinct, "key", partial(_cover_repeats, min_length), schema), "covered")
+    originals = project(covered.where("is_whole"), *_SEGMENT, original=_PLACE)
+    copies = lookup(occurrences, originals, _SEGMENT, "inner").where(f"{_PLACE} != original")
+    removed = union_all([covered.where("NOT is_whole"), copies])
+    return project(removed, *_DOCUMENT, "start", end="start + length")
 
 
 def _islands(stretches: DataFrame, within: list[str]) -> DataFrame:

@@ -54,11 +54,15 @@ def map_texts(
 
 
 def map_sorted_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply `compute` to batches of many small groups, none of which is split. `key` is a number, never null."""
-    ordered = rows.repartition(key).sortWithinPartitions(key)
-    return map_partitions(ordered, lambda batches: map(compute, _whole_groups(batches, key)), schema)
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for groups in _whole_groups(batches, key):
+            yield from compute(groups)
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
