@@ -1,6 +1,6 @@
 """Packing token pieces into as few fixed-length training sequences as possible, by minimum bin slack."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
@@ -17,7 +17,7 @@ from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.numbering import number_in_order
 from starloom.sources.scratch import stage
 
-_RUNS = "length long, runs array<struct<first_number long, first_sequence long, per_sequence long, offset long>>"
+_RUN = pa.schema(dict.fromkeys(("length", "first_number", "first_sequence", "per_sequence", "offset"), pa.int64()))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -41,8 +41,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         histogram = dict(aggregate(project(drawn, length=usable), ["length"], pieces="count(*)").collect())
         if None in histogram:
             raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
-        plan = F.broadcast(spark.createDataFrame(list(_runs_by_length(histogram, capacity).items()), _RUNS))
-        numbered = number_in_order(drawn, ["length", "draw"], "number").join(plan, "length")
+        runs = spark.createDataFrame(pa.Table.from_pylist(list(_runs(histogram, capacity)), _RUN))
+        plan = aggregate(runs, ["length"], runs=f"sort_array(collect_list(struct({', '.join(_RUN.names)})))")
+        numbered = number_in_order(drawn, ["length", "draw"], "number").join(F.broadcast(plan), "length")
         placed = derive(numbered, run="element_at(filter(runs, run -> run.first_number <= number), -1)")
         return keep(
             project(
@@ -71,15 +72,21 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
-    """Fill bin after bin with the fullest combination of the lengths that are left.
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter[int], int]]:
+    """Combinations of lengths, each with the number of bins that it fills.
 
-    A combination stays the fullest for as long as its lengths last, so it is given once, with the
-    number of bins that it fills.
+    Pure minimum slack can spend the short pieces early and strand long ones. Starting each bin with
+    the longest piece left (Fleszar and Hindi, 2002) often avoids that, so the better plan is taken.
     """
-    left = Counter(histogram)
+    plans = [list(_fill_bins(Counter(histogram), capacity, longest_first)) for longest_first in (False, True)]
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def _fill_bins(left: Counter[int], capacity: int, longest_first: bool) -> Iterator[tuple[Counter[int], int]]:
+    """Remove the fullest combination again and again. One stays the fullest for as long as its lengths last."""
     while left:
-        combination = fullest_combination(left, capacity)
+        seed = Counter([max(left)] if longest_first else [])
+        combination = seed + fullest_combination(left - seed, capacity - sum(seed))
         bins = min(left[length] // uses for length, uses in combination.items())
         yield combination, bins
         left -= Counter({length: uses * bins for length, uses in combination.items()})
@@ -91,7 +98,7 @@ def fullest_combination(available: Mapping[int, int], capacity: int) -> Counter[
     Bit s of a bitset says that some of the lengths seen so far sum to s. Short pieces are spent
     last because only they can fill the gaps of later bins.
     """
-    lengths = sorted(available)
+    lengths = sorted(length for length in available if length <= capacity)
     fitting = (2 << capacity) - 1
     reachable = [1]
     for length in lengths:
@@ -113,7 +120,7 @@ def fullest_combination(available: Mapping[int, int], capacity: int) -> Counter[
     return combination
 
 
-def _runs_by_length(histogram: Mapping[int, int], capacity: int) -> dict[int, list[tuple[int, int, int, int]]]:
+def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
     """For each length, which consecutive piece numbers go to which consecutive sequences.
 
     Every combination at least halves the stock of some length and leaves under `capacity` of it,
@@ -121,12 +128,11 @@ def _runs_by_length(histogram: Mapping[int, int], capacity: int) -> dict[int, li
     """
     lengths = sorted(histogram)
     next_number = dict(zip(lengths, accumulate((histogram[length] for length in lengths), initial=1)))
-    runs, next_sequence = defaultdict(list), 0
+    next_sequence = 0
     for combination, bins in plan_bins(histogram, capacity):
         offset = 0
         for length, uses in combination.items():
-            runs[length].append((next_number[length], next_sequence, uses, offset))
+            yield dict(zip(_RUN.names, (length, next_number[length], next_sequence, uses, offset)))
             next_number[length] += uses * bins
             offset += uses * length
         next_sequence += bins
-    return runs
