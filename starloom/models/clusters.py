@@ -20,7 +20,6 @@ from starloom.sources.scratch import stage
 Point = Sequence[float]
 
 CLUSTERS = 3
-MAX_STEPS = 20
 
 # The iterations stop once a step lowers the squared distances by less than this share.
 TOLERANCE = 0.005
@@ -48,14 +47,14 @@ def cluster_customers(profiles: DataFrame) -> DataFrame:
     clusters = _summarize(derive(points, cluster=revenue_segment("revenue"), distance="0D"))
     if not clusters:
         return derive(profiles, cluster_no="1")
-    cost, steps = math.inf, 0
+    cost = math.inf
     centres = [cluster["centre"] for cluster in clusters]
     while True:
         assigned = _assigned(points, centres)
-        clusters, steps = _summarize(assigned), steps + 1
+        clusters = _summarize(assigned)
         previous_cost, cost = cost, sum(cluster["cost"] for cluster in clusters)
         further = _further_centre(assigned, clusters) if len(clusters) < CLUSTERS else []
-        if not further and (cost >= previous_cost * (1 - TOLERANCE) or steps >= MAX_STEPS):
+        if not further and cost >= previous_cost * (1 - TOLERANCE):
             break
         centres = [cluster["centre"] for cluster in clusters] + further
     by_revenue = sorted(clusters, key=lambda cluster: -cluster["revenue"] / cluster["size"])

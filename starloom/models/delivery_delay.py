@@ -1,62 +1,58 @@
-"""The delivery delay to expect, as a sum of effects of carrier, destination and weekday."""
+"""The delivery delay to expect: the median delay of the most similar earlier deliveries."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from starloom.functions.sql import literal
-from starloom.models.levels import DIGITS, levels_of, sum_of_effects, with_indicators
-from starloom.operators.frames import aggregate, derive
+from starloom.functions.sql import literal, record
+from starloom.operators.frames import aggregate, derive, fan_out, observed, project
+from starloom.operators.joins import lookup
 from starloom.sources.scratch import stage
 
 INPUT_COLUMNS = ("shipping_company", "delivery_region", "order_date")
 ATTRIBUTES = {"carrier": "shipping_company", "region": "delivery_region", "weekday": "weekday(order_date)"}
-_CELL_ATTRIBUTES = {name: name for name in ATTRIBUTES}
 
-# Misread dates give delays of months. In the fit, no delay counts for more than this percentile.
-CAP_PERCENTILE = 0.97
+# Groups of deliveries from the most to the least specific, each with the orders that it needs to be trusted.
+PEER_GROUPS = {("carrier", "region", "weekday"): 40, ("carrier", "region"): 8, ("carrier",): 5, ("region",): 5}
 
-# The ridge penalty, worth this many average orders, holds rare carriers and regions near the average.
-RIDGE = 5.0
+_PEERS = {f"to_json({record({name: ATTRIBUTES[name] for name in by})})": least for by, least in PEER_GROUPS.items()}
 
 
 @dataclass(frozen=True)
 class DeliveryDelay:
-    """A fitted model: a typical delay in days, and what each attribute value adds to it."""
+    """A fitted model: the overall median delay in days, and a table with that of every trusted peer group."""
 
     median: float
-    intercept: float
-    effects: dict[str, float] = field(default_factory=dict)
+    medians: DataFrame
 
     @classmethod
     def fit(cls, deliveries: DataFrame) -> "DeliveryDelay":
         """Learn from deliveries with `INPUT_COLUMNS` and `delivery_delay_days`, reading them once.
 
-        Least squares gives a mean, but a target should be the typical delay, so the intercept is the
-        median of what the effects leave unexplained.
+        Misread dates give delays of months; they stay as they are, since medians aren't moved by them.
+        Equal delays are counted first, so a group's median needs one row per distinct delay.
         """
-        cells = aggregate(derive(deliveries, **ATTRIBUTES), [*ATTRIBUTES, "delivery_delay_days"], orders="count(*)")
-        cells = derive(stage(cells, "delay_cells"), levels=levels_of(_CELL_ATTRIBUTES))
-        spread = f"percentile(delivery_delay_days, array(0, 0.5, {CAP_PERCENTILE}), orders)"
-        count, percentiles = aggregate(cells, orders="sum(orders)", spread=spread).first()
-        shortest, median, cap = percentiles or (0.0, 0.0, 0.0)
-        if shortest == cap:
-            return cls(median, median)
-        training, levels = with_indicators(cells, "orders", "features")
-        regression = LinearRegression(
-            weightCol="orders", regParam=RIDGE / count, standardization=False, solver="normal"
-        )
-        fitted = regression.fit(derive(training, label=f"least(delivery_delay_days, {literal(cap)})"))
-        effects = {level: round(float(effect), DIGITS) for level, effect in zip(levels, fitted.coefficients)}
-        residual = f"round(delivery_delay_days - ({sum_of_effects(_CELL_ATTRIBUTES, effects)}), 2)"
-        (intercept,) = aggregate(cells, intercept=f"percentile({residual}, 0.5, orders)").first()
-        return cls(median, intercept, effects)
+        groups = [{"peers": peers, "least": str(least)} for peers, least in (_PEERS | {"'all'": 1}).items()]
+        spread = fan_out(deliveries, groups, ["delivery_delay_days"])
+        counts = aggregate(spread, spread.columns, orders="count(*)")
+        middle = "percentile(delivery_delay_days, array(0.45, 0.5, 0.55), orders)"
+        trusted = aggregate(counts, ["peers", "least"], middle=middle, orders="sum(orders)").where("orders >= least")
+        trusted, overall = observed(trusted, median="coalesce(max(IF(peers = 'all', middle[1], NULL)), 0D)")
+        # Taken a little broadly, so that one order doesn't tip a group that is evenly split between two delays.
+        medians = stage(project(trusted, "peers", days="round((middle[0] + middle[2]) / 2, 2)"), "delay_medians")
+        return cls(overall.get["median"], medians)
+
+    def summary(self) -> dict[str, float]:
+        """What the run log records of the model."""
+        return {"median": self.median}
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """The orders with `predicted_days`: whole days, at least 0, also for unseen carriers and places."""
-        days = f"round({literal(self.intercept)} + {sum_of_effects(ATTRIBUTES, self.effects)})"
-        return derive(orders, predicted_days=f"greatest({days}, 0D)")
+        """The orders with `predicted_days`, at least 0, also for unseen carriers and places."""
+        scored = derive(orders, predicted_days="double(NULL)")
+        for peers in _PEERS:
+            scored = lookup(derive(scored, peers=peers), self.medians, "peers")
+            scored = project(scored, *orders.columns, predicted_days="coalesce(predicted_days, days)")
+        return derive(scored, predicted_days=f"greatest(coalesce(predicted_days, {literal(self.median)}), 0D)")
 
     def evaluate(self, scored: DataFrame) -> dict[str, float | None]:
         """The mean absolute error of scored orders, and that of always predicting the training median."""

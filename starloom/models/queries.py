@@ -3,7 +3,6 @@
 Those that store something take `work_dir`. Without it they write to the shared scratch folder.
 """
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def _backtest(
     stored = Warehouse.under(spark, work_dir).replace(name, scores)
     quality = model.evaluate(stored)
     log.note(f"quality from {scored_from} on: {quality}")
-    log.finish(scored_from=scored_from, **quality, model=asdict(model))
+    log.finish(scored_from=scored_from, **quality, model=model.summary())
     return stored
 
 

@@ -1,76 +1,76 @@
-"""The probability that a sold order line comes back, by logistic regression."""
+"""The probability that a sold order line comes back, by a logistic model fitted one attribute at a time."""
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import literal
-from starloom.models.levels import DIGITS, levels_of, sum_of_effects, with_indicators
-from starloom.operators.frames import aggregate, derive, observed
+from starloom.operators.frames import aggregate, derive, observed, project
+from starloom.operators.joins import lookup
 from starloom.sources.scratch import stage
 
-ATTRIBUTES = {name: name for name in ("category", "sub_category", "payment_method")}
-INPUT_COLUMNS = (*ATTRIBUTES, "discount_rate")
+INPUT_COLUMNS = ("category", "sub_category", "payment_method", "discount_rate")
 
-# The precision of a normal prior on each coefficient, which holds rare values near the overall rate.
-PRIOR_PRECISION = 2.0
-
-# The training lines are blended with this many average ones, so that few lines never give certainty.
-AVERAGE_LINES = 10
+# Each attribute explains what those before it leave over, so broad ones come first.
+ATTRIBUTES = {
+    "category": "category",
+    "sub_category": "sub_category",
+    "discount_band": "int(round(discount_rate * 20))",
+    "payment_method": "payment_method",
+}
 
-# Newton steps end once no coefficient moves by more than this.
-TOLERANCE = 0.01
+# The precision of a normal prior on each effect, which holds rare values near what was expected of them.
+PRIOR_PRECISION = 2.0
 
 # Scores have this many decimals, which bounds the number of steps in the ROC curve.
 SCORE_DIGITS = 5
 
-# Discounts are taken in whole percents, in units of a tenth.
-_DISCOUNT = "double(round(discount_rate * 10, 1))"
-
 
 @dataclass(frozen=True)
 class ReturnRisk:
-    """A fitted model: log odds made of an intercept, one effect per attribute value and a discount slope."""
+    """A fitted model: a base rate, and per attribute a table with what each value adds to the log odds.
+
+    The tables stay in Spark, so an attribute may have any number of values.
+    """
 
     base_rate: float
-    intercept: float
-    discount_slope: float = 0.0
-    effects: dict[str, float] = field(default_factory=dict)
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, lines: DataFrame) -> "ReturnRisk":
         """Learn from lines with `INPUT_COLUMNS` and `is_returned`; without both outcomes, a constant.
 
-        Lines that look alike are counted first, so the lines are read once and the iterations run
-        over weighted cells.
+        Lines that look alike are counted first, so the lines are read only once.
         """
-        described = derive(lines, levels=levels_of(ATTRIBUTES), discount=_DISCOUNT)
-        cells = aggregate(described, ["levels", "discount"], lines="count(*)", returned="sum(is_returned)")
+        cells = aggregate(derive(lines, **ATTRIBUTES), list(ATTRIBUTES), lines="count(*)", returned="sum(is_returned)")
         cells, totals = observed(cells, lines="coalesce(sum(lines), 0)", returned="coalesce(sum(returned), 0)")
         cells = stage(cells, "return_cells")
         count, returned = totals.get["lines"], totals.get["returned"]
         if returned in (0, count):
-            return cls((returned + 1) / (count + 2), math.log((returned + 1) / (count - returned + 1)))
-        rate = f"(returned / lines * {count} + {literal(AVERAGE_LINES * returned / count)}) / {count + AVERAGE_LINES}"
-        cells, levels = with_indicators(derive(cells, label=rate), "lines", "indicators")
-        # Spark weighs the penalty against the summed variance of the outcomes.
-        penalty = PRIOR_PRECISION / (returned * (1 - returned / count))
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="lines", regParam=penalty, tol=TOLERANCE)
-        features = VectorAssembler(inputCols=["indicators", "discount"], outputCol="features")
-        fitted = regression.fit(features.transform(cells))
-        intercept, *effects, slope = (round(float(value), DIGITS) for value in (fitted.intercept, *fitted.coefficients))
-        return cls(returned / count, intercept, slope, dict(zip(levels, effects)))
+            return cls((returned + 1) / (count + 2), {})
+        model = cls(returned / count, {})
+        for attribute in ATTRIBUTES:
+            effects = stage(_effects(model._with_probability(cells), attribute), "return_effects")
+            model = replace(model, effects={**model.effects, attribute: effects})
+        return model
+
+    def summary(self) -> dict[str, float]:
+        """What the run log records of the model."""
+        return {"base_rate": self.base_rate}
 
     def score(self, lines: DataFrame) -> DataFrame:
         """The lines with their `return_probability`, strictly between 0 and 1."""
-        by_discount = f"{literal(self.discount_slope)} * {_DISCOUNT}"
-        log_odds = f"{literal(self.intercept)} + {by_discount} + {sum_of_effects(ATTRIBUTES, self.effects)}"
-        risk, margin = f"1 / (1 + exp(-({log_odds})))", 10**-SCORE_DIGITS
-        bounded = f"greatest({literal(margin)}, least({risk}, {literal(1 - margin)}))"
-        return derive(lines, return_probability=f"round({bounded}, {SCORE_DIGITS})")
+        return self._with_probability(derive(lines, **ATTRIBUTES)).select(*lines.columns, "return_probability")
+
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
+        rows = derive(rows, log_odds=literal(math.log(self.base_rate / (1 - self.base_rate))))
+        for attribute, effects in self.effects.items():
+            rows = derive(lookup(rows, effects, attribute), log_odds="log_odds + coalesce(effect, 0D)").drop("effect")
+        margin = 10**-SCORE_DIGITS
+        bounded = f"greatest({literal(margin)}, least(1 / (1 + exp(-log_odds)), {literal(1 - margin)}))"
+        return derive(rows, return_probability=f"round({bounded}, {SCORE_DIGITS})")
 
     def evaluate(self, scored: DataFrame) -> dict[str, float | None]:
         """The area under the ROC curve and the log loss of scored lines, and the base rate's log loss."""
@@ -89,3 +89,13 @@ class ReturnRisk:
             base_rate_log_loss=log_loss(literal(self.base_rate)),
         )
         return figures.first().asDict()
+
+
+def _effects(scored_cells: DataFrame, attribute: str) -> DataFrame:
+    """For each value, how far its smoothed return rate lies from the predicted one, in log odds."""
+    # A sum of decimals doesn't depend on the order of its terms, which keeps the fit repeatable.
+    expected = f"double(sum(lines * CAST(return_probability AS DECIMAL(6,{SCORE_DIGITS})))) / sum(lines)"
+    values = aggregate(scored_cells, [attribute], expected=expected, n_lines="sum(lines)", returned="sum(returned)")
+    weighed = derive(values, prior_lines=f"{literal(PRIOR_PRECISION)} / (expected * (1 - expected))")
+    smoothed = derive(weighed, rate="(returned + prior_lines * expected) / (n_lines + prior_lines)")
+    return project(smoothed, attribute, effect="ln(rate / (1 - rate)) - ln(expected / (1 - expected))")

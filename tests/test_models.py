@@ -177,3 +177,17 @@ def test_there_are_as_many_clusters_as_distinct_points_up_to_three(spark, revenu
     profiles = literal_table(spark, schema, [(no, 0, 1, Decimal(revenue)) for no, revenue in enumerate(revenues)])
     expected = {no: revenues.index(revenue) + 1 for no, revenue in enumerate(revenues)}
     assert keyed(cluster_customers(profiles), "customer_id", "cluster_no") == expected
+
+
+def test_a_rare_value_among_thousands_keeps_its_effect(spark):
+    columns = ("string(id DIV 20) AS name", "int(id % 20 = 0) AS is_returned", "2 AS days")
+    common = spark.range(120_000).selectExpr(*columns)
+    rows = common.union(spark.range(12).selectExpr("'rare'", "1", "300")).selectExpr(
+        *("name", "is_returned", "days AS delivery_delay_days", "name AS sub_category", "name AS shipping_company"),
+        *("'Home' AS category", "'Wallet' AS payment_method", "0BD AS discount_rate"),
+        *("'Nord' AS delivery_region", "DATE '2025-01-06' AS order_date"),
+    )
+    asked = rows.where("name IN ('rare', '5999') AND is_returned = 1").distinct()
+    risks = keyed(ReturnRisk.fit(rows).score(asked), "name", "return_probability")
+    assert risks["5999"] == pytest.approx(0.05, abs=0.001) and risks["rare"] > 0.25
+    assert keyed(DeliveryDelay.fit(rows).score(asked), "name", "predicted_days") == {"5999": 2, "rare": 300}
