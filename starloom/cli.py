@@ -89,7 +89,8 @@ def _run_ventes_step(spark: SparkSession, arguments: Arguments) -> DataFrame:
     warehouse = Warehouse.under(spark, arguments.work_dir)
     match arguments.step:
         case "load":
-            feed = plain_feed(spark, arguments.files) if arguments.files else _feed(spark, arguments)
+            multiline = not arguments.single_line
+            feed = plain_feed(spark, arguments.files, multiline) if arguments.files else _feed(spark, arguments)
             return ventes_etl.run(feed, arguments.work_dir)
         case "marts":
             return ventes_marts.refresh_marts(warehouse)
@@ -151,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     ventes.add_argument("step", choices=["load", "marts", "export", "checks"])
     ventes.add_argument("--data", help="folder of raw Parquet tables to load")
     ventes.add_argument("--files", help="folder of plain CSV and JSON files to load instead")
+    ventes.add_argument("--single-line", action="store_true", help="no CSV cell has a line break; split large files")
 
     ask = command("ask", _ask, "ask a loaded warehouse for measures by dimensions")
     ask.add_argument("star", choices=["shop", "ventes"])

@@ -41,19 +41,20 @@ def read_file(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _with_lists(cells, table)
 
 
-def plain_feed(spark: SparkSession, folder: str) -> Feed:
+def plain_feed(spark: SparkSession, folder: str, multiline: bool = True) -> Feed:
     """The feed as other tools write it, without row numbers; several files of a kind count in name order.
 
     The folder holds `commandes*.csv`, `clients*.csv`, `regions*.csv`, `livreurs*.csv` and one
-    `produits*.json` per catalog export. The regions may lack their two alias columns.
+    `produits*.json` per catalog export. The regions may lack their two alias columns. If no
+    order or client cell holds a line break, turn `multiline` off so that large files are read in parallel.
     """
 
     def open_table(table: str) -> DataFrame:
         match table:
             case "raw_commandes":
-                return read_text_table(spark, f"{folder}/commandes*.csv", ORDER_CELLS)
+                return read_text_table(spark, f"{folder}/commandes*.csv", ORDER_CELLS, multiline)
             case "raw_clients":
-                return read_text_table(spark, f"{folder}/clients*.csv", CLIENT_CELLS)
+                return read_text_table(spark, f"{folder}/clients*.csv", CLIENT_CELLS, multiline)
             case "raw_produits":
                 return read_documents(spark, f"{folder}/produits*.json")
             case "ref_livreurs":

@@ -1,11 +1,13 @@
 """A keyed table that takes batches of upserts without rewriting what it already holds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.sql import literal
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import observed, project
 from starloom.operators.joins import distinct_keys, lookup
@@ -15,6 +17,9 @@ from starloom.sources.warehouse import COMMIT_FILE, Warehouse
 # A table that is spread over this many folders is folded into one snapshot before the next batch.
 MAX_SEGMENTS = 64
 
+# A lookup names its lowest keys one by one in the scan's filter, and bounds all others from below.
+LISTED_KEYS = 32
+
 
 class UpsertTable:
     """Keeps, per non-null `key`, the row with the highest or lowest `precedence` among all batches.
@@ -24,14 +29,24 @@ class UpsertTable:
     A batch counts once its commit record is there: a stopped batch is invisible and can be run
     again, and a committed one is never applied twice. Batch numbers must ascend, and the table
     has one writer at a time.
+
+    Files are sorted by the SQL expressions `sorted_by`, by default the key. A lookup hands its keys
+    to the scan, which then skips the files and pages of the history that can't hold them.
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, key: str, precedence: str = "row_no", highest_wins: bool = True
+        self,
+        warehouse: Warehouse,
+        table: str,
+        key: str,
+        precedence: str = "row_no",
+        highest_wins: bool = True,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = warehouse.spark
         self.key = key
         self._precedence = precedence
+        self._order = [F.expr(sql) for sql in sorted_by or [key]]
         self._winners, self._beats = (last_per_key, ">") if highest_wins else (first_per_key, "<")
         self._folder = Folder(warehouse.spark, warehouse.folder_of(table))
         self._last_written: int | None = None
@@ -69,7 +84,7 @@ class UpsertTable:
             segments = self._compacted(previous) if previous else []
             changes = self._changes_by(rows, self._read(previous, segments) if previous else None)
             changes, measured = observed(changes, changed_keys="count(*)", **figures or {})
-            changes.write.parquet(f"{self._folder.path}/{segment}", "overwrite")
+            self._write(changes, segment)
             commit = {
                 "batch": batch,
                 "segments": [*segments, segment],
@@ -80,10 +95,14 @@ class UpsertTable:
             self._last_written = batch
         return self._read(commit, [segment])
 
+    def changes(self, batch: int) -> DataFrame:
+        """What `merge` returned for a committed batch."""
+        return self._read(self._commit(batch), [f"batch-{batch:d}"])
+
     def read(self) -> DataFrame:
         """The current rows. Filters on them reach the files."""
         log = self._log()
-        displaced = log.where("replaced IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
+        displaced = log.where(f"replaced.{self.key} IS NOT NULL").select(self.key, f"replaced.{self._precedence}")
         return log.join(displaced, displaced.columns, "left_anti").selectExpr(*log.columns[:-1])
 
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
@@ -97,7 +116,13 @@ class UpsertTable:
         return self._read(commit, commit["segments"])
 
     def _matching(self, log: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        return self._best(lookup(log.drop("replaced"), distinct_keys(rows, column), column, "left_semi"))
+        keys = distinct_keys(rows, column)
+        lowest = [literal(key) for (key,) in keys.orderBy(column).limit(LISTED_KEYS + 1).collect()]
+        tests = [f"{column} {'=' if place < LISTED_KEYS else '>='} {key}" for place, key in enumerate(lowest)]
+        return self._best(lookup(log.drop("replaced").where(" OR ".join(tests) or "false"), keys, column, "left_semi"))
+
+    def _write(self, rows: DataFrame, segment: str) -> None:
+        rows.sortWithinPartitions(*self._order).write.parquet(f"{self._folder.path}/{segment}", "overwrite")
 
     def _changes_by(self, rows: DataFrame, log: DataFrame | None) -> DataFrame:
         challengers = self._best(rows.where(f"{self.key} IS NOT NULL"))
@@ -116,7 +141,7 @@ class UpsertTable:
         if len(commit["segments"]) < MAX_SEGMENTS:
             return commit["segments"]
         snapshot = "snapshot-green" if "snapshot-blue" in commit["segments"] else "snapshot-blue"
-        self.read().write.parquet(f"{self._folder.path}/{snapshot}", "overwrite")
+        self._write(self.read(), snapshot)
         return [snapshot]
 
     def _read(self, commit: Mapping[str, Any], segments: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """A relational database as the shop's source, or as a target for warehouse tables."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -53,13 +54,27 @@ class Database:
 
         return Feed(spark, open_table, origin=self.name)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition and indexes, and insert the rows in batches."""
-        options = {"truncate": True, "batchsize": ROWS_PER_TRIP, "numPartitions": self.connections, **self.options}
-        rows.write.save(format="jdbc", mode="overwrite", url=self.url, dbtable=table, **options)
-
     def publish(self, warehouse: Warehouse, tables: Iterable[str]) -> None:
-        """Copy warehouse tables in the given order, which should have dimensions before their fact."""
+        """Replace the contents of tables that are listed with dimensions before their fact.
+
+        Foreign keys in the target hold throughout: the tables are emptied from last to first and then
+        filled from first to last. Their definitions stay, and missing ones are created. After a stop,
+        publish again.
+        """
         stored = {table: warehouse[table] for table in tables}
+        for table in reversed(stored):
+            self.empty(warehouse.spark, table)
+        options = {"batchsize": ROWS_PER_TRIP, "numPartitions": self.connections, **self.options}
         for table, rows in stored.items():
-            self.replace(table, rows)
+            rows.write.save(format="jdbc", mode="append", url=self.url, dbtable=table, **options)
+
+    def empty(self, spark: SparkSession, table: str) -> None:
+        """Delete the rows of the table, if it exists. Databases refuse to truncate one that a foreign key refers to."""
+        jvm = spark._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        settings = {name: str(value) for name, value in {**self.options, "url": self.url, "dbtable": table}.items()}
+        target = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(settings))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(target).apply(-1)
+        with closing(connection):
+            if jdbc.JdbcUtils.tableExists(connection, target):
+                connection.createStatement().executeUpdate(f"DELETE FROM {table}")

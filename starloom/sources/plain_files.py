@@ -10,9 +10,9 @@ from starloom.sources.csv_files import read_csv
 from starloom.sources.feed import texts
 
 
-def read_text_table(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
-    """CSV files with a header and any line ending, every cell as text."""
-    return _in_file_order(read_csv(spark, path, texts(*cells), lineSep=None))
+def read_text_table(spark: SparkSession, path: str, cells: Sequence[str], multiline: bool = True) -> DataFrame:
+    """CSV files with a header and any line ending, every cell as text. For `multiline`, see `read_csv`."""
+    return _in_file_order(read_csv(spark, path, texts(*cells), multiline, lineSep=None))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -21,6 +21,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _in_file_order(records: DataFrame) -> DataFrame:
-    # These files are never split, so the ids ascend within each of them.
-    placed = project(records, "*", file_path="_metadata.file_path", place_in_file="monotonically_increasing_id()")
-    return number_in_order(placed, ["file_path", "place_in_file"], "row_no").drop("file_path", "place_in_file")
+    # One task reads a block, so the ids ascend within it.
+    order = {
+        "file_path": "_metadata.file_path",
+        "block_start": "_metadata.file_block_start",
+        "place_in_block": "monotonically_increasing_id()",
+    }
+    return number_in_order(project(records, "*", **order), list(order), "row_no").drop(*order)

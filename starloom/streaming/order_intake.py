@@ -25,7 +25,7 @@ class OrderIntake:
     def __init__(self, warehouse: Warehouse, customers: DataFrame) -> None:
         self._customers = customers
         self._accepted = UpsertTable(warehouse, "accepted_orders", "order_id", highest_wins=False)
-        self._quarantine = UpsertTable(warehouse, "quarantined_orders", "row_no", "judged_in")
+        self._quarantine = UpsertTable(warehouse, "quarantined_orders", "row_no", "judged_in", sorted_by=["order_id"])
 
     def apply_batch(self, raw_orders: DataFrame, batch: int) -> None:
         """Judge a batch of order rows, and judge again the stored rows that it affects."""

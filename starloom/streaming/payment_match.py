@@ -31,7 +31,7 @@ class PaymentMatch:
     def __init__(self, warehouse: Warehouse, hours: int = 168) -> None:
         self._hours = hours
         self._orders = UpsertTable(warehouse, "order_arrivals", "order_id", "landed_at", highest_wins=False)
-        self._payments = UpsertTable(warehouse, "successful_payments", "row_no", "landed_at")
+        self._payments = UpsertTable(warehouse, "successful_payments", "row_no", "landed_at", sorted_by=["order_id"])
         self._matches = UpsertTable(warehouse, "payment_matches", "order_id", "matched_in")
 
     def apply_batch(self, events: DataFrame, batch: int) -> None:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starloom.session import configured
 from starloom.sources.feed import SCHEMAS, Feed
 from starloom.specification import duckdb_sql
 
@@ -113,6 +114,16 @@ def executed_plan(frame) -> str:
     return plan_of(frame)
 
 
+def rows_scanned(frame) -> int:
+    """Run the frame and count the rows that it reads from files."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def plan_of(frame) -> str:
     """The physical plan, as adaptive execution left it if the frame has run."""
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

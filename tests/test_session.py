@@ -3,16 +3,24 @@ from threading import Event
 import pytest
 
 from starloom.concurrency import LazyTables, run_for_each, run_together
-from starloom.session import JOB_DEFAULTS, prepare
+from starloom.session import SKEW_DEFAULTS, prepare
 
 
 def test_job_defaults_leave_the_owners_settings_alone(spark):
-    session, (own, *others) = spark.newSession(), JOB_DEFAULTS
+    session, (own, *others) = spark.newSession(), SKEW_DEFAULTS
     session.conf.set(own, "false")
     prepare(session)
     assert session.conf.get(own) == "false"
     assert session.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert all(session.conf.get(name) == JOB_DEFAULTS[name] for name in others)
+    assert all(session.conf.get(name) == SKEW_DEFAULTS[name] for name in others)
+
+
+def test_jobs_leave_code_generation_and_case_mapping_to_the_sessions_owner(spark):
+    session = spark.newSession()
+    names = ["spark.sql.codegen.hugeMethodLimit", "spark.sql.icu.caseMappings.enabled"]
+    for name in names:
+        session.conf.unset(name)
+    assert [prepare(session).conf.get(name, None) for name in names] == [None, None]
 
 
 def test_a_table_is_built_once_however_many_threads_ask(spark):

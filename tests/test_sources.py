@@ -24,7 +24,7 @@ from starloom.sources.jdbc import Database
 from starloom.sources.plain_files import read_text_table
 from starloom.sources.scratch import stage, staging_area
 from starloom.sources.warehouse import Warehouse
-from tests.support import bag, keyed, make_feed
+from tests.support import bag, keyed, make_feed, rows_scanned
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -209,14 +209,36 @@ def test_database_tables_are_fetched_by_key_range_and_shaped_like_the_feed(spark
     assert "made-up" not in json.dumps([repr(database), feed.origin])
 
 
-def test_nothing_is_published_to_a_database_unless_all_tables_are_loaded(spark, tmp_path, monkeypatch):
+def test_a_database_is_emptied_children_first_and_only_if_all_tables_are_loaded(spark, tmp_path, monkeypatch):
     warehouse, requests = Warehouse.under(spark, str(tmp_path)), []
     warehouse.replace("dimension", spark.range(1))
-    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: requests.append(options))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, mode, dbtable, **options: requests.append((mode, dbtable)))
+    monkeypatch.setattr(Database, "empty", lambda _, spark, table: requests.append(("empty", table)))
     (tmp_path / "target.json").write_text('{"url": "jdbc:test://reports"}')
     command = ["publish", "dimension", "fact", "--work-dir", str(tmp_path), "--database", f"{tmp_path}/target.json"]
     with pytest.raises(SystemExit):
         main(command)
     warehouse.replace("fact", spark.range(1))
     main(command)
-    assert [(request["dbtable"], request["truncate"]) for request in requests] == [("dimension", True), ("fact", True)]
+    assert requests == [("empty", "fact"), ("empty", "dimension"), ("append", "dimension"), ("append", "fact")]
+
+
+def test_emptying_a_table_asks_spark_for_a_connection(spark):
+    with pytest.raises(SPARK_ERRORS, match="No suitable driver"):
+        Database("jdbc:test://reports").empty(spark, "fact")
+
+
+def test_a_lookup_skips_most_of_a_long_history(spark, tmp_path):
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
+    table.merge(0, derive(spark.range(1_000_000).coalesce(1), row_no="1"))
+    found = table.read_matching(spark.range(1).union(spark.range(999_000, 1_001_000)), "id")
+    assert rows_scanned(found) < 100_000
+    assert found.count() == 1001
+
+
+def test_a_large_csv_file_without_line_breaks_in_cells_is_split_and_keeps_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    (tmp_path / "large.csv").write_text("cell\n" + "".join(f"{number}\n" for number in range(1, 3001)))
+    assert read_csv(spark, str(tmp_path), texts("cell"), multiline=False).rdd.getNumPartitions() > 5
+    numbered = read_text_table(spark, str(tmp_path), ["cell"], multiline=False)
+    assert keyed(numbered, "row_no", "cell") == {number: str(number) for number in range(1, 3001)}
