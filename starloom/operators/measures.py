@@ -58,14 +58,23 @@ class MeasureCatalog:
             raise ValueError(f"Measure {name!r} doesn't add up; compute it from the fact rows")
         return f"CAST({f'sum({name})' if from_summary else measure.sql} AS {measure.kind})"
 
+    def dimensions_in(self, condition: str) -> dict[str, str]:
+        """The computed dimensions that a SQL condition tests, with their expressions."""
+        return {name: self.dimension(name) for name in _mentioned(self.dimensions, [condition])}
+
     def columns_in(self, expressions: Iterable[str]) -> list[str]:
         """The fact's columns that the expressions read."""
         return _mentioned(self.columns, expressions)
 
+    def columns_for(self, measures: Names, by: Names, where: str) -> set[str]:
+        """The fact's columns that a question reads."""
+        asked = [*map(self.measure, aliased(measures).values()), *map(self.dimension, aliased(by).values())]
+        return set(self.columns_in([where, *self.dimensions_in(where).values(), *asked]))
+
     def summarize(self, rows: DataFrame, measures: Names, by: Names = ()) -> DataFrame:
         """The measures per occurring group of the given fact rows."""
-        groups = {alias: self.dimension(name) for alias, name in _aliased(by).items()}
-        figures = {alias: self.measure(name) for alias, name in _aliased(measures).items()}
+        groups = {alias: self.dimension(name) for alias, name in aliased(by).items()}
+        figures = {alias: self.measure(name) for alias, name in aliased(measures).items()}
         return aggregate(derive(rows, **groups), list(groups), **figures)
 
     def roll_up(self, summary: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -84,14 +93,12 @@ class FactView(ABC):
 
     def summarize(self, measures: Names, by: Names = (), where: str = "true") -> DataFrame:
         """The measures per occurring group, over the rows that meet the SQL condition `where`."""
-        catalog = self.catalog
-        tested = {name: catalog.dimension(name) for name in _mentioned(catalog.dimensions, [where])}
-        asked = [*map(catalog.measure, _aliased(measures).values()), *map(catalog.dimension, _aliased(by).values())]
-        rows = self.rows(*catalog.columns_in([where, *tested.values(), *asked]))
-        return catalog.summarize(derive(rows, **tested).where(where), measures, by)
+        rows = self.rows(*sorted(self.catalog.columns_for(measures, by, where)))
+        return self.catalog.summarize(derive(rows, **self.catalog.dimensions_in(where)).where(where), measures, by)
 
 
-def _aliased(names: Names) -> Mapping[str, str]:
+def aliased(names: Names) -> Mapping[str, str]:
+    """Each output column with the known name that it stands for."""
     return names if isinstance(names, Mapping) else {name: name for name in names}
 
 

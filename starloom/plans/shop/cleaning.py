@@ -21,6 +21,7 @@ from starloom.operators.places import standardize_places
 from starloom.operators.ranking import exact_median
 from starloom.plans.policy import AS_OF
 from starloom.plans.shop import rules
+from starloom.plans.shop.lines import flag_returned
 from starloom.sources.feed import SHOP_SCHEMAS, Feed
 
 CUSTOMER_COLUMNS = (
@@ -214,16 +215,21 @@ class CleanShop(LazyTables):
     """The rows that each shop table keeps, by the table's name; for returns, all accepted ones.
 
     `settle(rows, table)` is applied to each cleaned table before anything reads it. Jobs that read
-    the tables several times pass a function that stages them.
+    the tables several times pass a function that stages them. With `flag_returns`, order lines get `has_return`.
     """
 
     def __init__(
-        self, feed: Feed, settle: Callable[[DataFrame, str], DataFrame] | None = None, as_of: date = AS_OF
+        self,
+        feed: Feed,
+        settle: Callable[[DataFrame, str], DataFrame] | None = None,
+        as_of: date = AS_OF,
+        flag_returns: bool = False,
     ) -> None:
         super().__init__(feed.spark, lambda table: settle(self._clean(table), table) if settle else self._clean(table))
         self.feed = feed
         self._is_staged = settle is not None
         self._as_of = as_of
+        self._flag_returns = flag_returns
 
     def screen(self, table: str, raw: DataFrame) -> DataFrame:
         """Raw rows of the table with the columns that its removal rules test."""
@@ -247,6 +253,8 @@ class CleanShop(LazyTables):
                 return clean_orders(raw, self._customer_ids())
             case "shop_order_items":
                 orders = self["shop_orders"].select("order_id", *ORDER_ATTRIBUTES)
+                if self._flag_returns:
+                    orders = flag_returned(orders, self.feed["shop_returns"])
                 return clean_order_items(raw, orders, self._product_ids())
             case "shop_payments":
                 return clean_payments(raw, self._order_ids())

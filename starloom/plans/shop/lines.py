@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from starloom.functions.labels import revenue_segment
 from starloom.functions.numbers import pro_rata
 from starloom.functions.sql import literal
-from starloom.operators.frames import aggregate, derive, project
-from starloom.operators.joins import lookup
+from starloom.operators.frames import aggregate, derive, project, union_all
+from starloom.operators.joins import distinct_keys, lookup, mark_known
 
 # The lines that count as sold. A returned order was a sale first.
 SOLD = "order_status IN ('completed', 'returned')"
@@ -51,17 +51,23 @@ def share_payment(lines: DataFrame) -> DataFrame:
     return derive(lines, amount_paid=f"CAST({share} AS DECIMAL(12,2))")
 
 
-def attach_returns(lines: DataFrame, all_lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add `is_returned`, `refund_amount` and `return_reason`.
+def flag_returned(orders: DataFrame, raw_returns: DataFrame) -> DataFrame:
+    """Orders with `has_return`, true if any return names them, for their lines to take along."""
+    return mark_known(orders, distinct_keys(raw_returns, "order_id"), "order_id", "has_return")
 
-    A return is refunded once, so it goes to the first of `all_lines` with its order and product.
+
+def attach_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add `is_returned`, `refund_amount` and `return_reason` to staged lines. Only those with `has_return` are joined.
+
+    A return is refunded once, so it goes to the first line with its order and product.
     """
     pair = ["order_id", "product_id"]
+    flagged, others = lines.where("has_return"), lines.where("has_return IS NULL")
     returns = returns.select(*pair, "refund_amount", "return_reason")
-    candidates = lookup(all_lines.select(*pair, "order_item_id"), returns, pair, "inner")
+    candidates = lookup(flagged.select(*pair, "order_item_id"), returns, pair, "inner")
     matched = aggregate(candidates, returns.columns, order_item_id="min(order_item_id)").drop(*pair)
     return derive(
-        lines.join(matched, "order_item_id", "left"),
+        union_all([flagged.join(matched, "order_item_id", "left"), others]),
         is_returned="int(return_reason IS NOT NULL)",
         refund_amount="coalesce(refund_amount, 0BD)",
     )

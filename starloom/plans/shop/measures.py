@@ -1,6 +1,6 @@
 """The columns, dimensions and measures that can be asked of the shop's order lines."""
 
-from starloom.functions.dates import month_label, month_name, quarter_label
+from starloom.functions.dates import is_weekend, month_label, month_name, quarter_label
 from starloom.functions.numbers import MONEY, ratio
 from starloom.functions.sql import literal
 from starloom.operators.measures import MeasureCatalog, Quotient, Total
@@ -26,6 +26,7 @@ SHOP_CATALOG = MeasureCatalog(
         "month_name": month_name("order_date"),
         "month_label": month_label("order_date"),
         "quarter_label": quarter_label("order_date"),
+        "is_weekend": f"int({is_weekend('order_date')})",
         "periode": "IF(is_ramadan = 1, 'Ramadan', 'Hors Ramadan')",
         "country": literal(COUNTRY),
     },
@@ -45,6 +46,7 @@ SHOP_CATALOG = MeasureCatalog(
         "waiting_days": Total("sum(delivery_delay_days)"),
         "order_count": Total("count(DISTINCT order_id)", additive=False),
         "buyer_count": Total("count(DISTINCT customer_id)", additive=False),
+        "customer_count": Total("count(DISTINCT customer_id)", additive=False),
         "day_count": Total("count(DISTINCT order_date)", additive=False),
         "revenue_before_tax": Total(ratio("sum(total_amount)", literal(VAT_FACTOR)), MONEY, additive=False),
         "basket": Quotient("revenue", "order_count"),

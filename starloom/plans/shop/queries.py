@@ -1,6 +1,8 @@
 """The shop's jobs and reports, each as a function of a session and a folder of raw Parquet tables.
 
 Those that store something take `work_dir`. Without it they write to the shared scratch folder.
+Reports and checks that are given a `work_dir` read the star stored there, and load it only if there
+is none. Without one, a report is computed straight from the raw tables.
 """
 
 from collections.abc import Sequence
@@ -18,8 +20,8 @@ from starloom.plans.shop.cleaning import CleanShop
 from starloom.plans.shop.etl import ShopEtl
 from starloom.plans.shop.lines import SOLD, with_segment
 from starloom.plans.shop.measures import LINE_COLUMNS
-from starloom.plans.shop.sales import FeedSales
-from starloom.plans.shop.schema import DIMENSIONS, FACT, ISSUES, STAR_SCHEMAS
+from starloom.plans.shop.sales import FeedSales, Sales, WarehouseSales
+from starloom.plans.shop.schema import FACT, ISSUES, STAR_SCHEMAS
 from starloom.plans.shop.source_load import load_source_tables
 from starloom.plans.shop.star import load_star, number_by_own_id
 from starloom.sources.feed import Feed
@@ -31,11 +33,22 @@ def _clean(spark: SparkSession, data_dir: str) -> CleanShop:
     return CleanShop(Feed.from_parquet(spark, data_dir))
 
 
-def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None, tables: Sequence[str]) -> Warehouse:
-    return load_star(Feed.from_parquet(spark, data_dir), Warehouse.under(spark, work_dir), tables)
+def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
+    return load_star(Feed.from_parquet(spark, data_dir), Warehouse.under(spark, work_dir))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> FeedSales:
+def _stored(spark: SparkSession, data_dir: str, work_dir: str | None, with_issues: bool = False) -> Warehouse:
+    warehouse = Warehouse.under(spark, work_dir)
+    if FACT not in warehouse:
+        return load_star(Feed.from_parquet(spark, data_dir), warehouse, with_issues)
+    if with_issues and ISSUES not in warehouse:
+        shop_issue_log(spark, data_dir, work_dir)
+    return warehouse
+
+
+def _sales(spark: SparkSession, data_dir: str, work_dir: str | None) -> Sales:
+    if work_dir:
+        return WarehouseSales(_stored(spark, data_dir, work_dir))
     return FeedSales(Feed.from_parquet(spark, data_dir))
 
 
@@ -69,7 +82,7 @@ def shop_warehouse_load(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def shop_marts_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the star and rebuild the reporting tables from it; returns their sizes and totals."""
-    return marts.refresh_marts(_loaded(spark, data_dir, work_dir, [*DIMENSIONS, FACT]))
+    return marts.refresh_marts(_loaded(spark, data_dir, work_dir))
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,23 +184,23 @@ def shop_dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_fact_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The order-line fact with dimension keys, shared payments and returns, stored as `fact_sales`."""
-    return _loaded(spark, data_dir, work_dir, [FACT])[FACT].select(*STAR_SCHEMAS[FACT])
+    """The order-line fact with shared payments and returns, stored as `fact_sales` beside its dimensions."""
+    return _loaded(spark, data_dir, work_dir)[FACT].select(*STAR_SCHEMAS[FACT])
 
 
-def shop_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_sales_wide(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every order line with the values of all its dimensions."""
-    return _sales(spark, data_dir).rows(*LINE_COLUMNS)
+    return _sales(spark, data_dir, work_dir).rows(*LINE_COLUMNS)
 
 
 def shop_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the warehouse and measure it: sizes, bad measures, orphan keys, unknown places, rates."""
-    return quality.quality_checks(_loaded(spark, data_dir, work_dir, list(STAR_SCHEMAS)))
+    """Measure the stored warehouse: sizes, bad measures, orphan keys, unknown places, rates."""
+    return quality.quality_checks(_stored(spark, data_dir, work_dir, with_issues=True))
 
 
 def shop_quality_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the fact, customers and issues, and give the four indicators of the data quality page."""
-    return quality.quality_summary(_loaded(spark, data_dir, work_dir, ["dim_customer", ISSUES, FACT]))
+    """The four indicators of the data quality page, measured on the stored warehouse."""
+    return quality.quality_summary(_stored(spark, data_dir, work_dir, with_issues=True))
 
 
 def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +209,8 @@ def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_warehouse_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the star and count how often it breaks each constraint of the warehouse schema."""
-    return quality.audit_warehouse(_loaded(spark, data_dir, work_dir, [*DIMENSIONS, FACT]))
+    """How often the stored star breaks each constraint of the warehouse schema."""
+    return quality.audit_warehouse(_stored(spark, data_dir, work_dir))
 
 
 def shop_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,29 +218,29 @@ def shop_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_orders(Feed.from_parquet(spark, data_dir))
 
 
-def shop_mart_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_mart_monthly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly revenue, buyers, volume and basket by delivery region and category."""
-    return marts.monthly(_sales(spark, data_dir))
+    return marts.monthly(_sales(spark, data_dir, work_dir))
 
 
-def shop_mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_mart_top_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Products ranked by revenue within each quarter, delivery city and category."""
-    return marts.top_products(_sales(spark, data_dir))
+    return marts.top_products(_sales(spark, data_dir, work_dir))
 
 
-def shop_mart_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_mart_carriers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly delay and lateness of each shipping company by delivery region."""
-    return marts.carriers(_sales(spark, data_dir))
+    return marts.carriers(_sales(spark, data_dir, work_dir))
 
 
-def shop_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The dashboard's headline measures in one row."""
-    return reports.kpis(_sales(spark, data_dir))
+    return reports.kpis(_sales(spark, data_dir, work_dir))
 
 
-def shop_measures_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_measures_by_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The standard measures by period, place, category, payment method, carrier and status."""
-    return cuts.measures_by_cut(_sales(spark, data_dir))
+    return cuts.measures_by_cut(_sales(spark, data_dir, work_dir))
 
 
 def shop_measure_explorer(
@@ -236,79 +249,88 @@ def shop_measure_explorer(
     measures: Sequence[str] = ("revenue", "order_count", "basket", "return_pct", "avg_delay_days"),
     by: Sequence[str] = ("quarter_label", "region", "category", "payment_method"),
     where: str = SOLD,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Any named measures by any dimensions under any filter; rates and means are recomputed."""
-    return _sales(spark, data_dir).summarize(measures, by, where)
+    return _sales(spark, data_dir, work_dir).summarize(measures, by, where)
 
 
-def shop_top_customers_latest_quarter(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
+def shop_top_customers_latest_quarter(
+    spark: SparkSession, data_dir: str, city: str = HOME_CITY, work_dir: str | None = None
+) -> DataFrame:
     """The ten best customers living in the city, in the latest quarter."""
-    return reports.top_customers_latest_quarter(_sales(spark, data_dir), city)
+    return reports.top_customers_latest_quarter(_sales(spark, data_dir, work_dir), city)
 
 
-def shop_top_customers(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
+def shop_top_customers(
+    spark: SparkSession, data_dir: str, city: str = HOME_CITY, work_dir: str | None = None
+) -> DataFrame:
     """The ten biggest spenders by name and home city, overall and in one city."""
-    return reports.top_customers(_sales(spark, data_dir), city)
+    return reports.top_customers(_sales(spark, data_dir, work_dir), city)
 
 
-def shop_revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_revenue_leaders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The eight delivery regions, ten delivery cities and ten customer names with the most revenue."""
-    return reports.revenue_leaders(_sales(spark, data_dir))
+    return reports.revenue_leaders(_sales(spark, data_dir, work_dir))
 
 
-def shop_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_top_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten most sold and the ten most returned products."""
-    return reports.top_products(_sales(spark, data_dir))
+    return reports.top_products(_sales(spark, data_dir, work_dir))
 
 
-def shop_top_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_top_product_names(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten most sold and most returned product names; products sharing name and category merge."""
-    return reports.top_products(_sales(spark, data_dir), merge_namesakes=True)
+    return reports.top_products(_sales(spark, data_dir, work_dir), merge_namesakes=True)
 
 
-def shop_top_products_per_quarter(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
+def shop_top_products_per_quarter(
+    spark: SparkSession, data_dir: str, city: str = HOME_CITY, work_dir: str | None = None
+) -> DataFrame:
     """The ten best products of every quarter among orders delivered to the city."""
-    return reports.top_products_per_quarter(_sales(spark, data_dir), city)
+    return reports.top_products_per_quarter(_sales(spark, data_dir, work_dir), city)
 
 
-def shop_recent_top_products(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
+def shop_recent_top_products(
+    spark: SparkSession, data_dir: str, city: str = HOME_CITY, work_dir: str | None = None
+) -> DataFrame:
     """The city's ten best products of its latest quarter, filled up from earlier ones."""
-    return reports.recent_top_products(_sales(spark, data_dir), city)
+    return reports.recent_top_products(_sales(spark, data_dir, work_dir), city)
 
 
-def shop_region_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_region_month_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each delivery region's monthly revenue over the whole history."""
-    return reports.region_month_revenue(_sales(spark, data_dir))
+    return reports.region_month_revenue(_sales(spark, data_dir, work_dir))
 
 
-def shop_region_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_region_month_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each delivery region's monthly revenue over the last twelve months, with rank and growth."""
-    return reports.region_month_growth(_sales(spark, data_dir))
+    return reports.region_month_growth(_sales(spark, data_dir, work_dir))
 
 
-def shop_basket_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_basket_by_segment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The mean basket of each customer segment, overall and by delivery region."""
-    return reports.basket_by_segment(_sales(spark, data_dir))
+    return reports.basket_by_segment(_sales(spark, data_dir, work_dir))
 
 
-def shop_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_return_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The return rate of each category, with a traffic light."""
-    return reports.return_alerts(_sales(spark, data_dir))
+    return reports.return_alerts(_sales(spark, data_dir, work_dir))
 
 
-def shop_ramadan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_ramadan_categories(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The categories ranked by their revenue during Ramadan."""
-    return reports.ramadan_categories(_sales(spark, data_dir))
+    return reports.ramadan_categories(_sales(spark, data_dir, work_dir))
 
 
-def shop_ramadan_food_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_ramadan_food_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily food revenue in Ramadan as an index, with base 100 outside it."""
-    return reports.ramadan_index(_sales(spark, data_dir))
+    return reports.ramadan_index(_sales(spark, data_dir, work_dir))
 
 
-def shop_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_customer_base(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Customers counted by home region and segment."""
-    return reports.customer_base(_sales(spark, data_dir))
+    return reports.customer_base(_sales(spark, data_dir, work_dir))
 
 
 def shop_customer_history(
@@ -322,11 +344,11 @@ def shop_customer_history(
     return history.CUSTOMER_HISTORY.read(warehouse)
 
 
-def shop_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_segment_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each customer's segment over time, as their twelve-month revenue rises and falls."""
-    return history.segment_history(_sales(spark, data_dir))
+    return history.segment_history(_sales(spark, data_dir, work_dir))
 
 
-def shop_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_segment_at_purchase(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The segment that the customer was in at each past purchase."""
-    return history.segment_at_purchase(_sales(spark, data_dir))
+    return history.segment_at_purchase(_sales(spark, data_dir, work_dir))

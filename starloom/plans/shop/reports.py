@@ -15,6 +15,7 @@ from starloom.functions.sql import literal
 from starloom.operators.frames import aggregate, derive, fan_out, project
 from starloom.operators.ranking import top_k
 from starloom.plans.policy import HOME_CITY
+from starloom.plans.shop.dimensions import ramadan_flag
 from starloom.plans.shop.lines import SOLD
 from starloom.plans.shop.sales import Sales
 from starloom.sources.scratch import stage
@@ -39,15 +40,14 @@ LEADER_PLACES = {"region": 8, "city": 10, "full_name": 10}
 
 def kpis(sales: Sales) -> DataFrame:
     """The headline measures over all lines, in one row. Customers are counted whether they buy or not."""
-    figures = sales.summarize([name for name in KPIS if name != "customer_count"])
-    return figures.withColumn("customer_count", aggregate(sales.customers(), n="count(*)").scalar()).select(*KPIS)
+    return sales.summarize(KPIS)
 
 
 def top_customers_latest_quarter(sales: Sales, city: str = HOME_CITY, k: int = 10) -> DataFrame:
     """The best customers living in the city, in the quarter of the latest order."""
-    quarter_start = project(sales.last_order_day(), start="trunc(last_day, 'QUARTER')").scalar()
-    lines = sales.rows("customer_id", "order_id", "order_date", "total_amount")
-    recent = lines.where(F.col("order_date") >= quarter_start)
+    (first_day,) = sales.last_order_day().selectExpr("string(trunc(last_day, 'QUARTER'))").first()
+    in_quarter = f"order_date >= date({literal(first_day)})"
+    recent = sales.rows_on(in_quarter, "customer_id", "order_id", "order_date", "total_amount")
     spending = sales.catalog.summarize(recent, ["order_count", "revenue"], ["customer_id", "year", "quarter"])
     residents = sales.customers("full_name", "city").where(f"city = {literal(city)}")
     best = top_k(spending.join(residents, "customer_id"), [], "revenue DESC, customer_id", k, "place_no")
@@ -82,14 +82,17 @@ def revenue_leaders(sales: Sales, places: Mapping[str, int] = LEADER_PLACES) ->
 
 
 def top_products(sales: Sales, k: int = 10, merge_namesakes: bool = False) -> DataFrame:
-    """The most sold and the most returned products, told apart by id or else by name and category."""
+    """The most sold and the most returned products, told apart by id or else by name and category.
+
+    Only the list of names is filled up with products that were never returned.
+    """
     identity = ["product_name", "category"] if merge_namesakes else ["product_id", "product_name", "category"]
     products = sales.summarize(["quantity_sold", "revenue", "returned_lines", "refunds"], identity)
     lists = [
         {"list_name": "'sold'", "times": "quantity_sold", "amount": "revenue"},
         {"list_name": "'returned'", "times": "returned_lines", "amount": "refunds"},
     ]
-    listed = fan_out(products, lists, products.columns).where("times > 0")
+    listed = fan_out(products, lists, products.columns).where("true" if merge_namesakes else "times > 0")
     best = top_k(listed, ["list_name"], ", ".join(["times DESC", "amount DESC", *identity]), k, "place_no")
     return best.select("list_name", "place_no", *products.columns)
 
@@ -150,7 +153,8 @@ def return_alerts(sales: Sales) -> DataFrame:
 
 def ramadan_categories(sales: Sales) -> DataFrame:
     """The categories ranked by their revenue during Ramadan."""
-    categories = sales.summarize(["revenue", "quantity_sold"], ["category"], "is_ramadan = 1")
+    lines = sales.rows_on(f"{ramadan_flag('order_date')} = 1", "category", "total_amount", "quantity")
+    categories = sales.catalog.summarize(lines, ["revenue", "quantity_sold"], ["category"])
     return derive(categories, category_rank="rank() OVER (ORDER BY revenue DESC)")
 
 

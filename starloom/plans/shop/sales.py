@@ -9,14 +9,15 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import run_together
-from starloom.operators.frames import aggregate, derive, project
+from starloom.operators.frames import aggregate, derive, project, union_all
 from starloom.operators.joins import distinct_keys, lookup
-from starloom.operators.measures import FactView
+from starloom.operators.measures import FactView, Names, aliased
 from starloom.plans.shop import cleaning
 from starloom.plans.shop.cleaning import ORDER_ATTRIBUTES, PRODUCT_ATTRIBUTES, CleanShop
 from starloom.plans.shop.dimensions import ramadan_flag
 from starloom.plans.shop.lines import (
     attach_returns,
+    flag_returned,
     order_totals,
     share_payment,
     with_delivery,
@@ -40,6 +41,13 @@ _PLACE = {"city", "region"}
 _PAYMENT = {"payment_method", "payment_status", "amount_paid"}
 _DELIVERY = {*_PLACE, "delivery_status", "shipping_company", "delivery_delay_days"}
 _RETURN = {"is_returned", "refund_amount", "return_reason"}
+# Line columns that depend on other lines of the same order or customer, and those that they are made from.
+_COMPARED = {*_RETURN, "amount_paid", "segment_client"}
+_COMPARED_BY = {
+    *("order_item_id", "order_id", "product_id", *ORDER_ATTRIBUTES),
+    *("total_amount", "order_paid", "has_return"),
+}
+_OF_CUSTOMER = {**_same("customer_id", "segment_client"), **_CUSTOMER}
 
 
 class Sales(FactView):
@@ -55,6 +63,36 @@ class Sales(FactView):
     def last_order_day(self) -> DataFrame:
         """One row with `last_day`, the latest date of any clean order, with or without lines."""
 
+    def rows_on(self, days: str, *columns: str) -> DataFrame:
+        """Like `rows`, for the lines whose `order_date` meets the SQL condition `days`."""
+        return self.rows(*dict.fromkeys(("order_date", *columns))).where(days).select(*columns)
+
+    def summarize(self, measures: Names, by: Names = (), where: str = "true") -> DataFrame:
+        """Where only customers' attributes group and filter, `customer_count` includes those who never bought."""
+        measures, groups = aliased(measures), list(aliased(by))
+        counts = {alias: name for alias, name in measures.items() if name == "customer_count"}
+        if not counts or not self.catalog.columns_for(counts, by, where) <= _OF_CUSTOMER.keys():
+            return super().summarize(measures, by, where)
+        everyone = _Customers(self).summarize(counts, by, where)
+        others = {alias: name for alias, name in measures.items() if alias not in counts}
+        if not others:
+            return everyone
+        both = union_all([everyone, super().summarize(others, by, where)])
+        return aggregate(both, groups, **{alias: f"max({alias})" for alias in measures})
+
+
+class _Customers(FactView):
+    """All customers, under the names that their attributes have on order lines."""
+
+    catalog = SHOP_CATALOG
+
+    def __init__(self, sales: Sales) -> None:
+        self._sales = sales
+
+    def rows(self, *columns: str) -> DataFrame:
+        taken = {name: _OF_CUSTOMER[name] for name in columns}
+        return project(self._sales.customers(*set(taken.values()) - {"customer_id"}), **taken)
+
 
 class FeedSales(Sales):
     """Sales computed from the raw tables."""
@@ -62,13 +100,19 @@ class FeedSales(Sales):
     def __init__(self, feed: Feed) -> None:
         self._feed = feed
         self._clean = CleanShop(feed)
+        self._staged_orders: DataFrame | None = None
 
     def rows(self, *columns: str) -> DataFrame:
-        wanted = set(columns)
-        lines = cleaning.clean_order_items(self._feed["shop_order_items"], self._orders(wanted), self._products(wanted))
-        if wanted & {*_RETURN, "amount_paid", "segment_client"}:
-            lines = self._compare_lines(lines, wanted)
-        return derive(lines, is_ramadan=ramadan_flag("order_date")).select(*columns)
+        return self._lines(self._feed["shop_order_items"], set(columns)).select(*columns)
+
+    def rows_on(self, days: str, *columns: str) -> DataFrame:
+        """Only line ids with a row in a wanted order are cleaned, but with all their rows: another may come first."""
+        if _COMPARED.intersection(columns):
+            return super().rows_on(days, *columns)
+        raw = self._feed["shop_order_items"]
+        in_wanted_orders = lookup(raw, self._stage_orders().where(days), "order_id", "left_semi")
+        narrowed = lookup(raw, distinct_keys(in_wanted_orders, "order_item_id"), "order_item_id", "left_semi")
+        return self._lines(narrowed, set(columns)).where(days).select(*columns)
 
     def customers(self, *columns: str) -> DataFrame:
         city_list = self._feed["ref_regions"] if _PLACE & set(columns) else None
@@ -78,10 +122,29 @@ class FeedSales(Sales):
         return customers.select("customer_id", *columns)
 
     def last_order_day(self) -> DataFrame:
-        return aggregate(self._clean["shop_orders"], last_day="max(order_date)")
+        return aggregate(self._stage_orders(), last_day="max(order_date)")
+
+    def _clean_orders(self) -> DataFrame:
+        if self._staged_orders is not None:
+            return self._staged_orders
+        return self._clean["shop_orders"].select("order_id", *ORDER_ATTRIBUTES)
+
+    def _stage_orders(self) -> DataFrame:
+        """Clean the orders once, for questions that read them more than once."""
+        if self._staged_orders is None:
+            self._staged_orders = stage(self._clean_orders(), "orders")
+        return self._staged_orders
+
+    def _lines(self, raw: DataFrame, wanted: set[str]) -> DataFrame:
+        lines = cleaning.clean_order_items(raw, self._orders(wanted), self._products(wanted))
+        if wanted & _COMPARED:
+            lines = self._compare_lines(lines, wanted)
+        return derive(lines, is_ramadan=ramadan_flag("order_date"))
 
     def _orders(self, wanted: set[str]) -> DataFrame:
-        orders = self._clean["shop_orders"].select("order_id", *ORDER_ATTRIBUTES)
+        orders = self._clean_orders()
+        if wanted & _RETURN:
+            orders = flag_returned(orders, self._feed["shop_returns"])
         if wanted & _PAYMENT:
             orders = with_payment(orders, cleaning.first_payments(self._feed["shop_payments"]))
         if wanted & _DELIVERY:
@@ -102,14 +165,14 @@ class FeedSales(Sales):
 
     def _compare_lines(self, lines: DataFrame, wanted: set[str]) -> DataFrame:
         """Add the wanted columns that depend on other lines of the same order or customer."""
-        needed = wanted | {"order_item_id", "order_id", "product_id", *ORDER_ATTRIBUTES, "total_amount", "order_paid"}
+        needed = wanted | _COMPARED_BY
         inputs = {"lines": lambda: stage(lines.drop(*set(lines.columns) - needed), "lines")}
         if wanted & _RETURN:
             inputs["returns"] = lambda: stage(cleaning.latest_returns(self._clean["shop_returns"]), "returns")
         staged = run_together(self._feed.spark, inputs)
         lines = all_lines = staged["lines"]
         if wanted & _RETURN:
-            lines = attach_returns(lines, all_lines, staged["returns"])
+            lines = attach_returns(lines, staged["returns"])
         if "segment_client" in wanted:
             lines = with_segment(lines, all_lines)
         if "amount_paid" in wanted:
@@ -126,11 +189,11 @@ class WarehouseSales(Sales):
         "dim_payment": ("payment_key", _same("payment_method", "payment_status")),
         "dim_delivery": ("delivery_key", _same("delivery_status", "shipping_company")),
         "dim_product": ("product_key", _same("product_id", *PRODUCT_ATTRIBUTES)),
-        "dim_customer": ("customer_key", {**_same("customer_id", "segment_client"), **_CUSTOMER}),
+        "dim_customer": ("customer_key", _OF_CUSTOMER),
     }
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = {table: warehouse[table] for table in (FACT, "dim_date", *self._DIMENSIONS)}
+        self._tables = warehouse.read_together((FACT, "dim_date", *self._DIMENSIONS))
 
     def rows(self, *columns: str) -> DataFrame:
         lines = self._tables[FACT]

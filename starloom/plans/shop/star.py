@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -24,10 +25,10 @@ from starloom.plans.shop.lines import (
     with_payment,
     with_segment,
 )
-from starloom.plans.shop.schema import FACT, FACT_PARTITION, STAR_SCHEMAS
+from starloom.plans.shop.schema import DIMENSIONS, FACT, FACT_PARTITION, STAR_SCHEMAS
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
 from starloom.sources.scratch import stage, staging_area
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import LOAD_ID, Warehouse
 
 _SURROGATE_KEYS = {"shop_customers": "customer_key", "shop_products": "product_key", "shop_order_items": "sales_key"}
 _ORDER_DIMENSIONS = ("dim_region", "dim_payment", "dim_delivery")
@@ -45,7 +46,7 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per clean order line, from the numbered clean tables and the order-level dimensions.
 
     Everything that the lines of an order share is looked up once per order, and the lines got their
-    `product_key` while they were cleaned. So they take part in only two more joins.
+    `product_key` while they were cleaned. So all but those of returned orders take only one more join.
     """
     lines = tables["shop_order_items"]
     orders = tables["shop_orders"].select("order_id", *ORDER_ATTRIBUTES).join(order_totals(lines), "order_id")
@@ -57,7 +58,7 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     orders = lookup(orders, tables["dim_delivery"], list(NO_DELIVERY))
     orders = lookup(orders, tables["shop_customers"].select("customer_id", "customer_key"), "customer_id")
 
-    facts = attach_returns(lines.drop(*ORDER_ATTRIBUTES), lines, latest_returns(tables["shop_returns"]))
+    facts = attach_returns(lines.drop(*ORDER_ATTRIBUTES), latest_returns(tables["shop_returns"]))
     facts = lookup(facts, derive(orders, date_key=date_key("order_date")), "order_id")
     return share_payment(facts).select(*STAR_SCHEMAS[FACT])
 
@@ -67,7 +68,7 @@ class ShopStar(LazyTables):
 
     def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
         super().__init__(feed.spark, self._build_table)
-        self._clean = CleanShop(feed, _settle, as_of)
+        self._clean = CleanShop(feed, _settle, as_of, flag_returns=True)
 
     def _build_table(self, table: str) -> DataFrame:
         match table:
@@ -90,21 +91,22 @@ class ShopStar(LazyTables):
         return self._clean[table]
 
 
-def load_star(feed: Feed, warehouse: Warehouse, names: Collection[str] = tuple(STAR_SCHEMAS)) -> Warehouse:
-    """Build the named star tables straight from a feed and replace them in the warehouse."""
+def load_star(feed: Feed, warehouse: Warehouse, with_issues: bool = False) -> Warehouse:
+    """Build the fact straight from a feed and replace it, along with the dimensions that numbered it."""
     with staging_area(feed.spark):
-        store_tables(warehouse, ShopStar(feed).table, names)
+        store_tables(warehouse, ShopStar(feed).table, STAR_SCHEMAS if with_issues else (*DIMENSIONS, FACT))
     return warehouse
 
 
 def store_tables(warehouse: Warehouse, rows_of: Callable[[str], DataFrame], names: Collection[str]) -> None:
-    """Replace star tables. None changes before all are written, and the fact changes last."""
+    """Replace star tables as one load. None changes before all are written, and the fact changes last."""
+    notes = {LOAD_ID: uuid4().hex}
 
     def draft(table: str) -> Callable[[], None]:
         if table != FACT:
-            return warehouse.draft(table, rows_of(table))
+            return warehouse.draft(table, rows_of(table), notes=notes)
         dated = derive(rows_of(FACT), **{FACT_PARTITION: "int(date_key DIV 10000)"})
-        return warehouse.draft(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION)
+        return warehouse.draft(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION, notes)
 
     in_load_order = [table for table in STAR_SCHEMAS if table in names]
     for publish in run_for_each(warehouse.spark, in_load_order, draft).values():

@@ -69,19 +69,23 @@ def with_segment(clients: DataFrame, orders: DataFrame) -> DataFrame:
     return rated.drop("spending")
 
 
-def dim_client(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """The latest sign-up of each client id, with its full name, region and revenue segment."""
+def client_profiles(clean_clients: DataFrame, city_list: DataFrame) -> DataFrame:
+    """The latest sign-up of each client id, with its full name and region."""
     latest = last_per_key(clean_clients.where("id_client IS NOT NULL"), ["id_client"], SIGN_UP_ORDER)
-    members = project(
-        lookup(with_segment(latest, orders), cities(city_list), "ville"),
-        id_client_nk="id_client",
+    return derive(
+        lookup(latest, cities(city_list), "ville"),
         nom_complet=full_name("prenom", "nom"),
-        tranche_age="tranche_age",
         sexe="IF(sexe = 'inconnu', '?', sexe)",
-        ville="ville",
         region_admin="coalesce(region_admin, 'Inconnue')",
-        segment_client="segment_client",
-        canal_acquisition="canal_acquisition",
+    )
+
+
+def dim_client(clean_clients: DataFrame, orders: DataFrame, city_list: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The client profiles with their revenue segments and surrogate keys."""
+    members = project(
+        with_segment(client_profiles(clean_clients, city_list), orders),
+        "id_client AS id_client_nk",
+        *("nom_complet", "tranche_age", "sexe", "ville", "region_admin", "segment_client", "canal_acquisition"),
         date_debut=literal(as_of),
         date_fin=literal(OPEN_END),
         est_actif="true",

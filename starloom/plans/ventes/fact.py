@@ -39,28 +39,33 @@ FACT_PARTITION = "annee_commande"
 
 
 def measure_orders(orders: DataFrame) -> DataFrame:
-    """Clean orders under the fact's names, with natural keys only. An order's `row_no` is its `id_vente`."""
+    """Clean orders under the fact's names, without surrogate keys or amounts. An order's `row_no` is its `id_vente`."""
     delay = "datediff(date_livraison, date_commande)"
     return project(
         orders,
         "id_commande",
         "date_commande",
+        "quantite",
+        "prix_unitaire",
         id_vente="row_no",
         id_client_nk="id_client",
         id_produit_nk="id_produit",
         ville="ville_livraison",
         id_livreur_nk="id_livreur",
         quantite_vendue=whole_part("quantite"),
-        montant_ht=AMOUNT_BEFORE_TAX,
-        montant_ttc=AMOUNT_WITH_TAX,
         remise_pct="CAST(0 AS DECIMAL(5,2))",
         delai_livraison_jours=f"IF({delay} < 0, 0, {delay})",
         statut_commande="statut",
     )
 
 
+def with_amounts(facts: DataFrame) -> DataFrame:
+    """Add the amounts. This comes last, so that an absurd order which stays out of the fact can't overflow them."""
+    return derive(facts, montant_ht=AMOUNT_BEFORE_TAX, montant_ttc=AMOUNT_WITH_TAX)
+
+
 def keyed_orders(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """All clean orders with `FACT_COLUMNS`; those without a `drop_reason` are the fact.
+    """All clean orders with their surrogate keys; those without a `drop_reason` are the fact.
 
     An order to an unlisted city stays in the fact, with a null `id_region`.
     """

@@ -1,14 +1,16 @@
 """Applying new rows of the order file to stored orders and to the stored monthly mart."""
 
 from calendar import monthrange
+from collections.abc import Iterable, Sequence
 from datetime import date
-from itertools import count
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from starloom.concurrency import run_for_each
 from starloom.functions.dates import Period, in_periods, month_key, month_label
 from starloom.functions.sql import label, literal, one_of
-from starloom.operators.frames import aggregate, derive, literal_table, project
+from starloom.operators.frames import aggregate, derive, literal_table, project, union_all
 from starloom.plans.ventes import cleaning, marts
 from starloom.plans.ventes.fact import IN_CALENDAR
 from starloom.plans.ventes.orders import FeedOrders
@@ -21,9 +23,13 @@ BACKFILL = "backfill"
 
 MART = "mart_monthly_by_month"
 RESTATEMENTS = "mart_monthly_restatements"
+PROGRESS = "mart_monthly_progress"
 _MART_KEY = ("annee", "mois", "periode_ramadan", "region_admin", "zone_geo", "categorie")
 _MART_PARTITION = "annee_mois"
 
+_BY_ORDER_MONTH = (month_key("date_commande"), "id_commande")
+_REFERENCE_TABLES = ("raw_clients", "raw_produits", "ref_regions")
+
 _WAS_VALID = "coalesce(replaced.is_valid, false)"
 _EFFECTS = {
     "inserted": f"count_if(is_valid AND NOT {_WAS_VALID})",
@@ -40,7 +46,7 @@ class StoredOrders:
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "orders") -> None:
-        self.latest = UpsertTable(warehouse, table, "id_commande")
+        self.latest = UpsertTable(warehouse, table, "id_commande", sorted_by=_BY_ORDER_MONTH)
 
     def merge(self, batch: int, raw: DataFrame, **notes: object) -> DataFrame:
         """Apply raw order rows as batch number `batch`, unless that is done already; return its changes."""
@@ -51,39 +57,74 @@ class StoredOrders:
         """The clean orders of all rows merged so far."""
         return cleaning.valid_orders(self.latest.read().drop("is_valid"), city_list)
 
-    def applied_batches(self) -> list[dict]:
-        """The notes of the committed batches, in order, each with the table's size after it."""
-        batches, size = [], 0
-        for batch in count():
-            if (notes := self.latest.notes(batch)) is None:
-                break
-            size += notes["inserted"] - notes["deleted"]
-            batches.append({**notes, "table_rows": size})
-        return batches
+    def batches(self, after: int = -1) -> dict[int, dict]:
+        """The notes of the committed batches by their numbers, in order."""
+        last = self.latest.last_batch()
+        numbers = range(after + 1, 0 if last is None else last + 1)
+        return {batch: notes for batch in numbers if (notes := self.latest.notes(batch)) is not None}
+
+    def net_effects(self, batches: Sequence[int]) -> dict[str, int]:
+        """The orders inserted, updated and deleted by some batches, as if they had been one."""
+        if len(batches) == 1:
+            return self.latest.notes(batches[0])
+        orders = aggregate(
+            union_all(map(self.latest.changes, batches)),
+            ["id_commande"],
+            gained=f"sum(int(is_valid) - int({_WAS_VALID}))",
+            was_valid=f"min_by({_WAS_VALID}, row_no)",
+        )
+        totals = aggregate(
+            orders,
+            inserted="coalesce(sum(greatest(gained, 0)), 0)",
+            updated="count_if(gained = 0 AND was_valid)",
+            deleted="coalesce(sum(greatest(-gained, 0)), 0)",
+        )
+        return totals.first().asDict()
 
 
 def upsert_by_month(raw: DataFrame, orders: StoredOrders, backfill_until: date) -> DataFrame:
-    """Merge the backfill and then each later month of arrivals, and report what every batch did.
+    """Merge the backfill and then each later month of arrivals, and report what each of them did.
 
-    Each batch records its last arrival time, and only rows that landed after that are read. So a
-    stopped run goes on where it was, and the rest of a half-merged month becomes a batch of its own.
+    The feed only grows, so a month is complete for as long as its number of rows stays the same, and
+    of such months only the arrival times are read. A month that has grown is merged again, which
+    changes nothing for the rows that it had before.
     """
-    applied = orders.applied_batches()
-    if applied and applied[-1]["last_arrival"]:
-        raw = raw.where(f"landed_at > TIMESTAMP_NTZ {literal(applied[-1]['last_arrival'])}")
-    batch_name = f"IF(landed_at < {literal(backfill_until)}, '{BACKFILL}', {month_label('date(landed_at)')})"
+    arrivals = _arrivals(raw, backfill_until)
+    merged = {notes["batch_name"]: notes["rows_in"] for notes in orders.batches().values()}
+    grown = [name for name, size in arrivals.items() if merged.get(name) != size]
     with staging_area(raw.sparkSession):
-        pending = stage(derive(raw, batch_name=batch_name), "order_batches", partition_by="batch_name")
-        found = aggregate(pending, ["batch_name"], rows_in="count(*)", last_arrival="string(max(landed_at))")
-        batches = sorted((row.asDict() for row in found.collect()), key=lambda notes: notes["last_arrival"])
-        if BACKFILL not in [notes["batch_name"] for notes in applied + batches]:
-            batches.insert(0, {"batch_name": BACKFILL, "rows_in": 0, "last_arrival": None})
-        for batch, notes in enumerate(batches, len(applied)):
-            orders.merge(batch, pending.where(f"batch_name = {literal(notes['batch_name'])}"), **notes)
-    report = [[batch[column] for column in _BATCH_SCHEMA] for batch in orders.applied_batches()]
+        pending = derive(raw.where(_landed_in(grown, backfill_until)), batch_name=_batch_name(backfill_until))
+        pending = stage(pending, "order_batches", partition_by="batch_name")
+        for batch, name in enumerate(grown, len(orders.batches())):
+            orders.merge(batch, pending.where(f"batch_name = {literal(name)}"), batch_name=name, rows_in=arrivals[name])
+    batches, report, size = orders.batches(), [], 0
+    for name in _in_order(merged | arrivals):
+        effects = orders.net_effects([batch for batch, notes in batches.items() if notes["batch_name"] == name])
+        size += effects["inserted"] - effects["deleted"]
+        report.append((name, (merged | arrivals)[name], *(effects[effect] for effect in _EFFECTS), size))
     return literal_table(raw.sparkSession, _BATCH_SCHEMA, report)
 
 
+def _batch_name(backfill_until: date) -> str:
+    return f"IF(landed_at < {literal(backfill_until)}, '{BACKFILL}', {month_label('date(landed_at)')})"
+
+
+def _in_order(names: Iterable[str]) -> list[str]:
+    return [BACKFILL, *sorted(set(names) - {BACKFILL})]
+
+
+def _arrivals(raw: DataFrame, backfill_until: date) -> dict[str, int]:
+    """The number of rows in the backfill and in each later month that has any, in order."""
+    sizes = dict(aggregate(project(raw, name=_batch_name(backfill_until)), ["name"], size="count(*)").collect())
+    return {name: sizes.get(name, 0) for name in _in_order(sizes)}
+
+
+def _landed_in(names: Sequence[str], backfill_until: date) -> str:
+    """A condition for the rows of batches named in order. Its bound lets the scan skip earlier files."""
+    bound = f"landed_at >= TIMESTAMP_NTZ '{names[0]}-01'" if names and names[0] != BACKFILL else "true"
+    return f"{bound} AND {one_of(_batch_name(backfill_until), names)}"
+
+
 class IncrementalMart:
     """The monthly mart, stored by month, of which a batch of order rows restates only its own months.
 
@@ -100,27 +141,65 @@ class IncrementalMart:
         """The stored mart."""
         return self._warehouse[MART].drop(_MART_PARTITION)
 
-    def initialize(self, raw: DataFrame) -> None:
+    def catch_up(self, cutover: date) -> DataFrame:
+        """Start from the rows landed before `cutover`, then apply the months of arrivals that have grown.
+
+        If nothing has changed since the last call, nothing is written and its answer is given again.
+        """
+        raw = self._feed["raw_commandes"]
+        arrivals = _arrivals(raw, cutover)
+        self.initialize(raw.where(f"landed_at < {literal(cutover)}"), arrivals={BACKFILL: arrivals[BACKFILL]})
+        last = self._orders.latest.last_batch()
+        merged = self._orders.latest.notes(last).get("arrivals", {})
+        grown = [name for name, size in arrivals.items() if merged.get(name) != size]
+        is_repeat = last > 0 and not grown and not self._references_changed()
+        return self.apply(last if is_repeat else last + 1, raw.where(_landed_in(grown, cutover)), arrivals=arrivals)
+
+    def initialize(self, raw: DataFrame, **notes: object) -> None:
         """Store the mart of the first rows, as batch 0, unless there is a mart already."""
         if MART not in self._warehouse:
-            first_orders = self._orders.merge(0, raw).drop("replaced")
+            first_orders = self._orders.merge(0, raw, **notes).drop("replaced")
+            self._record_progress(0, [])
             self._warehouse.replace(MART, self._mart_of(first_orders), _MART_PARTITION)
 
-    def apply(self, batch: int, raw: DataFrame) -> DataFrame:
+    def apply(self, batch: int, raw: DataFrame, **notes: object) -> DataFrame:
         """Apply further rows and return the mart rows that they add, change or remove.
 
         The restatements are stored before the mart is touched. Repeating the latest batch, after a
-        stop or not, therefore gives the same mart and the same answer.
+        stop or not, therefore gives the same mart and the same answer. A later batch also finishes
+        the months of a stopped one.
         """
-        changes = signed_rows(self._orders.merge(batch, raw)).where(f"is_valid AND {IN_CALENDAR}")
-        months = sorted(month for (month,) in changes.selectExpr(month_key("date_commande")).distinct().collect())
+        self._orders.merge(batch, raw, **notes)
+        if unfinished := self._orders.batches(after=self._warehouse.notes(PROGRESS).get("batch", 0)):
+            with staging_area(raw.sparkSession):
+                self._restate(batch, self._touched_months(unfinished))
+        return self._warehouse[RESTATEMENTS]
+
+    def _touched_months(self, batches: Iterable[int]) -> list[int]:
+        """New clients or products can change any month, so then all batches count."""
+        batches = self._orders.batches() if self._references_changed() else batches
+        changes = signed_rows(union_all(map(self._orders.latest.changes, batches))).where(f"is_valid AND {IN_CALENDAR}")
+        return sorted(month for (month,) in changes.selectExpr(month_key("date_commande")).distinct().collect())
+
+    def _restate(self, batch: int, months: list[int]) -> None:
         affected = self._orders.latest.read().where(in_periods("date_commande", map(_days_of, months)))
         fresh = stage(self._mart_of(affected), "restated_months")
         if self._warehouse.notes(RESTATEMENTS).get("batch", -1) < batch:
             stale = self._warehouse[MART].where(one_of(_MART_PARTITION, months))
-            self._warehouse.replace(RESTATEMENTS, _restatements(stale, fresh), notes={"batch": batch, "months": months})
+            self._warehouse.replace(RESTATEMENTS, _restatements(stale, fresh), notes={"batch": batch})
         self._warehouse.replace_partitions(MART, fresh, months)
-        return self._warehouse[RESTATEMENTS]
+        self._record_progress(batch, months)
+
+    def _record_progress(self, batch: int, months: list[int]) -> None:
+        restated = literal_table(self._feed.spark, {_MART_PARTITION: "int"}, [[month] for month in months])
+        self._warehouse.replace(PROGRESS, restated, notes={"batch": batch, "reference_rows": self._reference_rows})
+
+    def _references_changed(self) -> bool:
+        return self._warehouse.notes(PROGRESS).get("reference_rows") != self._reference_rows
+
+    @cached_property
+    def _reference_rows(self) -> dict[str, int]:
+        return run_for_each(self._feed.spark, _REFERENCE_TABLES, lambda table: self._feed[table].count())
 
     def _mart_of(self, latest_orders: DataFrame) -> DataFrame:
         mart = marts.monthly(FeedOrders(self._feed, latest_orders))

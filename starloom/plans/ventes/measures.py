@@ -20,7 +20,10 @@ DAY_ATTRIBUTES = (
     *("date_complete", "annee", "trimestre", "mois", "libelle_mois", "semaine", "libelle_jour"),
     *("est_weekend", "est_ferie", "periode_ramadan"),
 )
-CLIENT_ATTRIBUTES = ("segment_client", "est_actif")
+# The client's home place, with its names in the client dimension. `ville` and `region_admin` are the delivery place.
+CLIENT_HOME = {"ville_client": "ville", "region_client": "region_admin"}
+CLIENT_PROFILE = ("nom_complet", "tranche_age", "sexe", "canal_acquisition", *CLIENT_HOME)
+CLIENT_ATTRIBUTES = ("segment_client", "est_actif", *CLIENT_PROFILE)
 PRODUCT_ATTRIBUTES = ("nom_produit", "categorie", "sous_categorie", "marque", "fournisseur", "origine_pays")
 REGION_ATTRIBUTES = ("province", "region_admin", "zone_geo")
 COURIER_ATTRIBUTES = ("nom_livreur", "type_transport", "zone_couverture")

@@ -4,16 +4,19 @@ Both give the same answers. From the feed, only the attributes asked for are com
 surrogate keys are made.
 """
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import derive, project
 from starloom.operators.joins import distinct_keys, lookup
 from starloom.operators.measures import FactView
 from starloom.plans.ventes import cleaning, dimensions, measures
-from starloom.plans.ventes.fact import FACT_PARTITION, IS_FIT, measure_orders
+from starloom.plans.ventes.fact import FACT_PARTITION, IS_FIT, measure_orders, with_amounts
 from starloom.plans.ventes.star import FACT
 from starloom.sources.catalog import catalog_entries
 from starloom.sources.feed import Feed
+from starloom.sources.scratch import stage
 from starloom.sources.warehouse import Warehouse
 
 
@@ -34,6 +37,8 @@ class FeedOrders(Orders):
         wanted, feed = set(columns), self._feed
         has_region = bool(wanted.intersection(measures.REGION_ATTRIBUTES))
         orders = cleaning.valid_orders(self._latest, feed["ref_regions"] if has_region or "ville" in wanted else None)
+        if "segment_client" in wanted:
+            orders = stage(orders.drop("mode_paiement"), "orders")
         facts = measure_orders(orders).where(IS_FIT)
         facts = lookup(facts, self._products(wanted), "id_produit_nk", "inner")
         facts = lookup(facts, self._clients(wanted, orders), "id_client_nk", "inner")
@@ -42,7 +47,7 @@ class FeedOrders(Orders):
         if wanted.intersection(measures.COURIER_ATTRIBUTES):
             facts = dimensions.describe_couriers(facts, feed["ref_livreurs"])
         of_day = dimensions.day_attributes("date_commande")
-        return project(facts, **{name: of_day.get(name, name) for name in columns})
+        return project(with_amounts(facts), **{name: of_day.get(name, name) for name in columns})
 
     def _products(self, wanted: set[str]) -> DataFrame:
         entries = catalog_entries(self._feed["raw_produits"].select("row_no", "body"))
@@ -51,7 +56,11 @@ class FeedOrders(Orders):
         return distinct_keys(entries, "id_produit").toDF("id_produit_nk")
 
     def _clients(self, wanted: set[str], orders: DataFrame) -> DataFrame:
-        clients = distinct_keys(cleaning.clean_clients(self._feed["raw_clients"]), "id_client")
+        clients = cleaning.clean_clients(self._feed["raw_clients"])
+        if profile := _as_stored(measures.CLIENT_PROFILE, wanted):
+            clients = project(dimensions.client_profiles(clients, self._feed["ref_regions"]), "id_client", **profile)
+        else:
+            clients = distinct_keys(clients, "id_client")
         if "segment_client" in wanted:
             clients = dimensions.with_segment(clients, orders)
         return derive(clients, est_actif="true").withColumnRenamed("id_client", "id_client_nk")
@@ -69,7 +78,7 @@ class WarehouseOrders(Orders):
     }
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = {table: warehouse[table] for table in (FACT, "dim_temps", *self._DIMENSIONS)}
+        self._tables = warehouse.read_together((FACT, "dim_temps", *self._DIMENSIONS))
 
     def rows(self, *columns: str) -> DataFrame:
         facts = self._tables[FACT]
@@ -78,6 +87,11 @@ class WarehouseOrders(Orders):
             days = derive(self._tables["dim_temps"], **{FACT_PARTITION: "annee"})
             facts = lookup(facts, days, [FACT_PARTITION, "id_date"])
         for table, (key, own_key, offered) in self._DIMENSIONS.items():
-            if taken := [name for name in offered if name in columns]:
-                facts = lookup(facts, project(self._tables[table], *taken, **{key: own_key}), key)
+            if taken := _as_stored(offered, columns):
+                facts = lookup(facts, project(self._tables[table], **taken, **{key: own_key}), key)
         return facts.select(*columns)
+
+
+def _as_stored(offered: Iterable[str], wanted: Collection[str]) -> dict[str, str]:
+    """The wanted ones of a dimension's attributes, each with its column there."""
+    return {name: measures.CLIENT_HOME.get(name, name) for name in offered if name in wanted}

@@ -1,6 +1,8 @@
 """The order warehouse's jobs and reports, each as a function of a session and a folder of raw Parquet tables.
 
 Those that store something take `work_dir`. Without it they write to the shared scratch folder.
+Reports and checks that are given a `work_dir` read the star stored there, and load it only if there
+is none. Without one, a report is computed straight from the raw tables.
 """
 
 import logging
@@ -17,7 +19,7 @@ from starloom.plans.ventes import cleaning, dimensions, etl, files, history, inc
 from starloom.plans.ventes.export import export_dashboard
 from starloom.plans.ventes.fact import FACT_COLUMNS
 from starloom.plans.ventes.measures import HAS_REGION
-from starloom.plans.ventes.orders import FeedOrders
+from starloom.plans.ventes.orders import FeedOrders, Orders, WarehouseOrders
 from starloom.plans.ventes.star import FACT, OrderStar
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.feed import ORDER_CELLS, Feed
@@ -31,13 +33,22 @@ def _star(spark: SparkSession, data_dir: str) -> OrderStar:
     return OrderStar(Feed.from_parquet(spark, data_dir))
 
 
-def _orders(spark: SparkSession, data_dir: str) -> FeedOrders:
+def _orders(spark: SparkSession, data_dir: str, work_dir: str | None) -> Orders:
+    if work_dir:
+        return WarehouseOrders(_stored(spark, data_dir, work_dir))
     return FeedOrders(Feed.from_parquet(spark, data_dir))
 
 
 def _loaded(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
+    work_dir = work_dir or scratch_path(spark, "ventes")
+    star = OrderStar(Feed.from_parquet(spark, data_dir), catalog_dir=f"{work_dir}/catalog")
     with staging_area(spark):
-        return _star(spark, data_dir).load(Warehouse.under(spark, work_dir))
+        return star.load(Warehouse.under(spark, work_dir))
+
+
+def _stored(spark: SparkSession, data_dir: str, work_dir: str | None) -> Warehouse:
+    warehouse = Warehouse.under(spark, work_dir)
+    return warehouse if FACT in warehouse else _loaded(spark, data_dir, work_dir)
 
 
 def ventes_etl_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -127,15 +138,13 @@ def ventes_dim_livreur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ventes_fact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The order fact with dimension keys, amounts and delays, stored as `fait_ventes`."""
-    with staging_area(spark):
-        warehouse = _star(spark, data_dir).load(Warehouse.under(spark, work_dir), [FACT])
-    return warehouse[FACT].select(*FACT_COLUMNS)
+    """The order fact with dimension keys, amounts and delays, stored as `fait_ventes` beside its dimensions."""
+    return _loaded(spark, data_dir, work_dir)[FACT].select(*FACT_COLUMNS)
 
 
 def ventes_integrity_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the star and measure it: table sizes, orphan keys and bad measures."""
-    return quality.integrity_checks(_loaded(spark, data_dir, work_dir))
+    """Measure the stored star: table sizes, orphan keys and bad measures."""
+    return quality.integrity_checks(_stored(spark, data_dir, work_dir))
 
 
 def ventes_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,89 +160,98 @@ def ventes_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_metrics(feed, orders, clients, catalog_entries(feed["raw_produits"]))
 
 
-def ventes_mart_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_mart_monthly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly delivered revenue, active clients, volume and basket by region and category."""
-    return marts.monthly(_orders(spark, data_dir))
+    return marts.monthly(_orders(spark, data_dir, work_dir))
 
 
-def ventes_mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_mart_top_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Products ranked by delivered revenue within each quarter and category."""
-    return marts.top_products(_orders(spark, data_dir))
+    return marts.top_products(_orders(spark, data_dir, work_dir))
 
 
-def ventes_mart_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_mart_couriers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly delay and lateness of each courier."""
-    return marts.couriers(_orders(spark, data_dir))
+    return marts.couriers(_orders(spark, data_dir, work_dir))
 
 
-def ventes_mart_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_mart_rollups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The monthly mart rolled up to the dashboard's coarser views."""
-    return reports.mart_rollups(ventes_mart_monthly(spark, data_dir))
+    return reports.mart_rollups(ventes_mart_monthly(spark, data_dir, work_dir))
 
 
-def ventes_region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_region_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each region's monthly delivered revenue against its previous month."""
-    return reports.region_growth(ventes_mart_monthly(spark, data_dir))
+    return reports.region_growth(ventes_mart_monthly(spark, data_dir, work_dir))
 
 
-def ventes_ramadan_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_ramadan_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mean food revenue in and out of Ramadan, per month and per mart row, as an index."""
-    return reports.ramadan_index(_orders(spark, data_dir))
+    return reports.ramadan_index(_orders(spark, data_dir, work_dir))
 
 
-def ventes_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Revenue, orders, clients, basket, return rate and delay in one row."""
-    return reports.kpis(_orders(spark, data_dir))
+    return reports.kpis(_orders(spark, data_dir, work_dir))
 
 
-def ventes_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_revenue_by_city(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delivered revenue, orders, clients, basket and revenue share of each delivery city."""
-    return reports.revenue_by_city(_orders(spark, data_dir))
+    return reports.revenue_by_city(_orders(spark, data_dir, work_dir))
 
 
-def ventes_top_products_city(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:
-    """The twenty products with the highest delivered revenue in the city."""
-    return reports.top_products_in_city(_orders(spark, data_dir), city)
+def ventes_top_products_city(
+    spark: SparkSession,
+    data_dir: str,
+    city: str = HOME_CITY,
+    k: int = 20,
+    by_quantity: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The products with the highest delivered revenue in the city, or else the highest quantity."""
+    return reports.top_products_in_city(_orders(spark, data_dir, work_dir), city, k, by_quantity)
 
 
-def ventes_percentile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_percentile_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The weight of the Gold, Silver and Bronze clients when they are split at revenue percentiles."""
-    return reports.percentile_segments(_orders(spark, data_dir))
+    return reports.percentile_segments(_orders(spark, data_dir, work_dir))
 
 
-def ventes_return_rate_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_return_rate_category(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The share of returned orders in each category, with an alert badge."""
-    return reports.return_rates(_orders(spark, data_dir))
+    return reports.return_rates(_orders(spark, data_dir, work_dir))
 
 
-def ventes_return_rate_category_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_return_rate_category_region(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The share of returned orders in each category and region, with an alert badge."""
-    return reports.return_rates(_orders(spark, data_dir), ["categorie", "region_admin"], HAS_REGION)
+    return reports.return_rates(_orders(spark, data_dir, work_dir), ["categorie", "region_admin"], HAS_REGION)
 
 
-def ventes_ramadan_food(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_ramadan_food(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monthly food revenue and volume, split into days in and out of Ramadan."""
-    return reports.ramadan_months(_orders(spark, data_dir))
+    return reports.ramadan_months(_orders(spark, data_dir, work_dir))
 
 
-def ventes_courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_courier_scorecard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Deliveries, mean delay, lateness and returns of each courier, ranked by speed."""
-    return reports.courier_scorecard(_orders(spark, data_dir))
+    return reports.courier_scorecard(_orders(spark, data_dir, work_dir))
 
 
-def ventes_segment_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_segment_basket(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The mean basket and revenue share of each stored client segment."""
-    return reports.segment_basket(_orders(spark, data_dir))
+    return reports.segment_basket(_orders(spark, data_dir, work_dir))
 
 
-def ventes_segment_region_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventes_segment_region_basket(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The mean basket and revenue share of each stored client segment in each region."""
-    return reports.segment_basket(_orders(spark, data_dir), ["segment_client", "region_admin"], HAS_REGION)
+    return reports.segment_basket(_orders(spark, data_dir, work_dir), ["segment_client", "region_admin"], HAS_REGION)
 
 
-def ventes_product_month_segment(spark: SparkSession, data_dir: str, years: Sequence[int] = (2024, 2025)) -> DataFrame:
+def ventes_product_month_segment(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = (2024, 2025), work_dir: str | None = None
+) -> DataFrame:
     """Quantity and revenue of each product by month and client segment."""
-    return reports.product_month_segment(_orders(spark, data_dir), years)
+    return reports.product_month_segment(_orders(spark, data_dir, work_dir), years)
 
 
 def ventes_orders_upsert(
@@ -247,11 +265,9 @@ def ventes_orders_upsert(
 def ventes_mart_incremental(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutover: date = date(2026, 5, 1)
 ) -> DataFrame:
-    """Store the monthly mart as of `cutover`, apply the later order rows and return what they restate."""
-    feed = Feed.from_parquet(spark, data_dir)
-    mart = incremental.IncrementalMart(feed, Warehouse.under(spark, work_dir))
-    mart.initialize(feed["raw_commandes"].where(f"landed_at < {literal(cutover)}"))
-    return mart.apply(1, feed["raw_commandes"].where(f"landed_at >= {literal(cutover)}"))
+    """Store the monthly mart as of `cutover`, apply the order rows that it lacks and return what they restate."""
+    mart = incremental.IncrementalMart(Feed.from_parquet(spark, data_dir), Warehouse.under(spark, work_dir))
+    return mart.catch_up(cutover)
 
 
 def ventes_product_history(

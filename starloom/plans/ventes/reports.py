@@ -1,6 +1,6 @@
 """The questions that the order dashboard asks.
 
-Windows here run over finished aggregates with one row per month, listed city, segment or courier.
+Windows here run over finished aggregates with one row per month, listed city or segment.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from starloom.functions.labels import alert_badge, compact_amount, revenue_segme
 from starloom.functions.numbers import growth_percent, money, percent, ratio
 from starloom.functions.sql import literal, one_of
 from starloom.operators.frames import aggregate, derive, fan_out, project
-from starloom.operators.ranking import exact_percentiles, top_k
+from starloom.operators.ranking import exact_percentiles, rank_descending, top_k
 from starloom.plans.policy import HOME_CITY
 from starloom.plans.ventes.dimensions import UNKNOWN_COURIER
 from starloom.plans.ventes.measures import ARRIVED, DELIVERED, HAS_REGION, ORDER_CATALOG
@@ -125,15 +125,16 @@ def revenue_by_city(orders: Orders) -> DataFrame:
     return derive(cities, pct_ca=_share_of_total("ca_ttc"))
 
 
-def top_products_in_city(orders: Orders, city: str = HOME_CITY, k: int = 20) -> DataFrame:
-    """The products with the highest delivered revenue in the city."""
+def top_products_in_city(orders: Orders, city: str = HOME_CITY, k: int = 20, by_quantity: bool = False) -> DataFrame:
+    """The products with the highest delivered revenue in the city, or else the highest quantity."""
     products = orders.summarize(
         {"qte_totale": "volume_vendu", "ca_total": "ca_ttc"},
         ["nom_produit", "categorie", "marque"],
         f"{DELIVERED} AND ville = {literal(city)}",
     )
     order = "ca_total DESC, nom_produit NULLS LAST, categorie, marque NULLS LAST"
-    return top_k(products, [], order, k, "rang").select("rang", *products.columns)
+    best = top_k(products, [], f"qte_totale DESC, {order}" if by_quantity else order, k, "rang")
+    return best.select("rang", *products.columns)
 
 
 def percentile_segments(orders: Orders) -> DataFrame:
@@ -168,8 +169,9 @@ def courier_scorecard(orders: Orders) -> DataFrame:
         ["nom_livreur", "type_transport", "zone_couverture"],
         ARRIVED,
     )
-    is_known = f"nom_livreur != {literal(UNKNOWN_COURIER)}"
-    return derive(couriers, rang=f"IF({is_known}, rank() OVER (PARTITION BY {is_known} ORDER BY delai_moyen), NULL)")
+    timed = derive(couriers, is_known=f"nom_livreur != {literal(UNKNOWN_COURIER)}", speed="-delai_moyen")
+    ranked = rank_descending(timed, ["is_known"], "speed", "rang")
+    return project(ranked, *couriers.columns, rang="IF(is_known, rang, NULL)")
 
 
 def segment_basket(orders: Orders, by: Sequence[str] = ("segment_client",), where: str = "true") -> DataFrame:

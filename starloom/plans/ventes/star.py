@@ -1,8 +1,9 @@
 """Building the order star from a feed, and loading it into a warehouse."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from starloom.concurrency import LazyTables, run_for_each
 from starloom.operators.frames import observed, project
 from starloom.plans.policy import AS_OF
 from starloom.plans.ventes import cleaning, dimensions
-from starloom.plans.ventes.fact import DROP_REASONS, FACT_COLUMNS, FACT_PARTITION, keyed_orders
+from starloom.plans.ventes.fact import DROP_REASONS, FACT_COLUMNS, FACT_PARTITION, keyed_orders, with_amounts
 from starloom.sources.catalog import read_catalog
 from starloom.sources.feed import Feed
 from starloom.sources.scratch import stage
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import LOAD_ID, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -37,27 +38,30 @@ class OrderStar(LazyTables):
     def fact(self) -> DataFrame:
         """The fact's rows, without storing them."""
         keyed = self.several(_KEYED)
-        return keyed_orders(self["orders"], keyed).where("drop_reason IS NULL").select(*FACT_COLUMNS)
+        return with_amounts(keyed_orders(self["orders"], keyed).where("drop_reason IS NULL")).select(*FACT_COLUMNS)
 
-    def load(self, warehouse: Warehouse, tables: Sequence[str] = (*DIMENSIONS, FACT)) -> Warehouse:
-        """Replace the tables in the given order. None changes before all are written."""
+    def load(self, warehouse: Warehouse) -> Warehouse:
+        """Replace the fact and the dimensions that numbered it. None changes before all are written."""
+        notes = {LOAD_ID: uuid4().hex}
 
         def draft(table: str) -> Callable[[], None]:
-            return self._draft_fact(warehouse) if table == FACT else warehouse.draft(table, self[table])
+            if table == FACT:
+                return self._draft_fact(warehouse, notes)
+            return warehouse.draft(table, self[table], notes=notes)
 
-        for publish in run_for_each(self.spark, tables, draft).values():
+        for publish in run_for_each(self.spark, (*DIMENSIONS, FACT), draft).values():
             publish()
         return warehouse
 
-    def _draft_fact(self, warehouse: Warehouse) -> Callable[[], None]:
+    def _draft_fact(self, warehouse: Warehouse, notes: Mapping[str, str]) -> Callable[[], None]:
         """Write the facts with their load time, and log how many clean orders stay out for each reason."""
         keyed = self.several(_KEYED)
         # Gathering each day's orders keeps files few and their date statistics narrow; a heavy day is split.
         by_day = keyed_orders(self["orders"], keyed).hint("rebalance", "id_date")
         by_day, dropped = observed(by_day, **{why: f"count_if(drop_reason = '{why}')" for why in DROP_REASONS})
         stamps = {"date_chargement": "current_timestamp()", FACT_PARTITION: "year(date_commande)"}
-        facts = project(by_day.where("drop_reason IS NULL"), *FACT_COLUMNS, **stamps)
-        publish = warehouse.draft(FACT, facts.sortWithinPartitions(FACT_PARTITION, "id_date"), FACT_PARTITION)
+        facts = project(with_amounts(by_day.where("drop_reason IS NULL")), *FACT_COLUMNS, **stamps)
+        publish = warehouse.draft(FACT, facts.sortWithinPartitions(FACT_PARTITION, "id_date"), FACT_PARTITION, notes)
         logger.info("Clean orders left out of %s: %s", FACT, dropped.get)
         return publish
 

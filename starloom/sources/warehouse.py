@@ -15,6 +15,7 @@ from starloom.sources.scratch import scratch_path
 logger = logging.getLogger(__name__)
 
 COMMIT_FILE = "_commit.json"
+LOAD_ID = "load_id"
 _SLOTS = ("blue", "green")
 
 
@@ -40,8 +41,14 @@ class Warehouse:
         return self._latest_commit(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
-        commit = self._required_commit(table)
-        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(self._path(table, commit))
+        return self._read(table, self._required_commit(table))
+
+    def read_together(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Tables that refer to each other by surrogate keys. They must have the same `LOAD_ID` in their notes."""
+        commits = {table: self._required_commit(table) for table in tables}
+        if len({commit["notes"].get(LOAD_ID) for commit in commits.values()}) > 1:
+            raise MissingTableError(f"{', '.join(commits)} in {self.root} stem from different loads; load them again")
+        return {table: self._read(table, commit) for table, commit in commits.items()}
 
     def folder_of(self, table: str) -> str:
         """The folder that belongs to the table. Only plain names are taken, so it lies inside the root."""
@@ -115,6 +122,9 @@ class Warehouse:
         for emptied in partitions - filled:
             rows.drop(column).limit(0).write.parquet(f"{path}/{column}={emptied:d}", "overwrite")
 
+    def _read(self, table: str, commit: Mapping[str, Any]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(self._path(table, commit))
+
     def _path(self, table: str, commit: Mapping[str, Any]) -> str:
         return f"{self.folder_of(table)}/{_SLOTS[commit['version'] % len(_SLOTS)]}"
 

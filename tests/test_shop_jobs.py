@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starloom.cli import main
-from starloom.plans.shop import reports
+from starloom.plans.shop import queries, reports
 from starloom.plans.shop.etl import ShopEtl
 from starloom.plans.shop.measures import LINE_COLUMNS
 from starloom.plans.shop.quality import audit_warehouse, quality_checks
@@ -15,7 +15,7 @@ from starloom.plans.shop.star import store_tables
 from starloom.sources.feed import Feed
 from starloom.sources.files import MissingTableError
 from starloom.sources.warehouse import Warehouse
-from tests.support import assert_as_specified, bag, executed_plan, keyed, make_feed
+from tests.support import assert_as_specified, bag, executed_plan, keyed, make_feed, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +110,36 @@ def test_the_source_load_ignores_children_of_ignored_rows_and_can_be_repeated(sp
         counts = keyed(load_source_tables(feed, warehouse), "table_name", "rows_loaded", "rows_ignored", "null_dates")
         assert (counts["shop_orders"], counts["shop_order_items"]) == ((1, 1, 1), (0, 1, 0))
         assert bag(warehouse["shop_payments"], "payment_id", "order_id") == {(1, 2): 1}
+
+
+def test_a_new_fact_comes_with_its_dimensions_and_checks_rewrite_nothing(spark, tmp_path):
+    work, warehouse = str(tmp_path), Warehouse.under(spark, str(tmp_path))
+    queries.shop_quality_summary(spark, write_tables(tmp_path / "old"), work)
+    data = write_tables(tmp_path / "new", shop_products=[{}, dict(product_id=0, category="Home")])
+    queries.shop_fact_sales(spark, data, work)
+    revenue = queries.shop_measure_explorer(spark, data, ["revenue"], ["category"], work_dir=work)
+    assert keyed(revenue, "category", "revenue") == {"Food": 10}
+
+    warehouse.replace("dim_product", warehouse["dim_product"].limit(0))
+    queries.shop_quality_summary(spark, data, work).collect()
+    assert queries.shop_warehouse_audit(spark, data, work).where("violations > 0").count() == 1
+    assert keyed(queries.shop_quality_checks(spark, data, work), "check_name", "figure")["facts_without_product"] == 1
+    with pytest.raises(MissingTableError, match="different loads"):
+        queries.shop_kpis(spark, data, work)
+
+
+def test_customers_are_counted_alike_from_feed_and_warehouse_whether_they_buy_or_not(spark, tmp_path):
+    customers = [dict(gender="f"), dict(customer_id=2, gender="f"), dict(customer_id=3, gender="m")]
+    data = write_tables(tmp_path / "data", shop_customers=customers)
+    for work in (None, str(tmp_path)):
+        by_gender = queries.shop_measure_explorer(spark, data, ["revenue", "customer_count"], ["gender"], "true", work)
+        assert bag(by_gender) == {("Female", 10, 2): 1, ("Male", None, 1): 1}
+        by_day = queries.shop_measure_explorer(spark, data, ["customer_count"], ["is_weekend"], "true", work)
+        assert bag(by_day) == {(0, 1): 1}
+
+
+def test_narrowing_to_ramadan_keeps_the_first_row_of_a_line_that_was_sent_for_two_orders(spark, tmp_path):
+    orders = [{}, dict(order_id=2, order_date="2026-03-01")]
+    lines = [{}, dict(order_id=2), dict(order_item_id=2, order_id=2, quantity=4)]
+    data = write_tables(tmp_path, shop_orders=orders, shop_order_items=lines)
+    assert bag(queries.shop_ramadan_categories(spark, data)) == {("Food", 40, 4, 1): 1}

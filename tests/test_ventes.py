@@ -68,7 +68,7 @@ def test_the_fact_taxes_the_rounded_amount_and_logs_what_it_leaves_out(spark, tm
     ]
     star = OrderStar(make_feed(spark, tmp_path, raw_commandes=orders))
     with caplog.at_level("INFO", "starloom"):
-        fact = star.load(Warehouse.under(spark, str(tmp_path)), [FACT])[FACT]
+        fact = star.load(Warehouse.under(spark, str(tmp_path)))[FACT]
     measures = bag(fact, "quantite_vendue", "montant_ht", "montant_ttc", "delai_livraison_jours", "id_region")
     assert measures == {(0, Decimal("0.13"), Decimal("0.16"), 0, None): 1}
     assert "'outside_calendar': 1, 'unknown_client': 1, 'unknown_product': 0" in caplog.text

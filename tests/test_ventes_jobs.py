@@ -1,4 +1,5 @@
 import csv
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,7 @@ from starloom.plans.ventes.star import DIMENSIONS, FACT
 from starloom.sources.feed import CLIENT_CELLS, ORDER_CELLS, SCHEMAS, Feed
 from starloom.sources.files import MissingTableError
 from starloom.sources.warehouse import Warehouse
-from tests.support import SOUND_ROWS, assert_as_specified, bag, keyed, make_feed
+from tests.support import SOUND_ROWS, assert_as_specified, bag, keyed, make_feed, rows_scanned, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,13 +110,78 @@ def test_upserts_go_on_after_a_stop_and_a_late_older_row_does_not_revive_an_orde
         assert bag(stored.read(feed["ref_regions"])) == bag(cleaning.clean_orders(raw, feed["ref_regions"]))
 
 
-def test_the_rest_of_a_half_merged_month_is_not_lost(spark, tmp_path):
-    orders = [dict(id_commande=f"O{day}", landed_at=datetime(2026, 4, day, microsecond=5)) for day in (1, 20)]
-    raw = make_feed(spark, tmp_path, raw_commandes=orders)["raw_commandes"]
-    stored = incremental.StoredOrders(Warehouse.under(spark, str(tmp_path)))
-    incremental.upsert_by_month(raw.where("row_no = 1"), stored, date(2026, 3, 1))
-    report = incremental.upsert_by_month(raw, stored, date(2026, 3, 1))
-    assert report.collect() == [("backfill", 0, 0, 0, 0, 0), ("2026-04", 1, 1, 0, 0, 1), ("2026-04", 1, 1, 0, 0, 2)]
+def test_both_incremental_jobs_follow_a_growing_feed(spark, tmp_path):
+    april = dict(landed_at=datetime(2026, 4, 20))
+    orders = [april, april | dict(id_commande="O2"), april | dict(quantite="3"), dict(id_commande="O3")]
+    # The rows landed so far, the upsert's report, and the stored revenue before and after.
+    calls = [
+        (1, [("backfill", 0, 0, 0, 0, 0), ("2026-04", 1, 1, 0, 0, 1)], (None, 120)),
+        (3, [("backfill", 0, 0, 0, 0, 0), ("2026-04", 3, 2, 0, 0, 2)], (120, 480)),
+        (3, [("backfill", 0, 0, 0, 0, 0), ("2026-04", 3, 2, 0, 0, 2)], (120, 480)),
+        (4, [("backfill", 1, 1, 0, 0, 1), ("2026-04", 3, 2, 0, 0, 3)], (480, 600)),
+    ]
+    warehouse = Warehouse.under(spark, str(tmp_path))
+    for landed, report, revenues in calls:
+        data = write_tables(tmp_path / f"first-{landed}", raw_commandes=orders[:landed])
+        assert queries.ventes_orders_upsert(spark, data, str(tmp_path)).collect() == report
+        restated = queries.ventes_mart_incremental(spark, data, str(tmp_path), cutover=date(2026, 3, 1))
+        assert bag(restated, "old_ca_ttc", "new_ca_ttc") == {revenues: 1}
+        assert bag(warehouse[incremental.MART], "ca_ttc") == {revenues[1:]: 1}
+    assert incremental.StoredOrders(warehouse, "mart_orders").latest.last_batch() == 3
+
+    data = write_tables(tmp_path / "recatalogued", raw_commandes=orders, raw_produits=[{}, catalog(P1="mode")])
+    restated = queries.ventes_mart_incremental(spark, data, str(tmp_path), cutover=date(2026, 3, 1))
+    assert keyed(restated, "categorie", "change_kind") == {"Alimentation": "removed", "Mode": "added"}
+
+
+def test_reading_one_month_of_stored_orders_skips_the_others(spark, tmp_path):
+    stored = incremental.StoredOrders(Warehouse(spark, tmp_path)).latest
+    columns = ("string(id) AS id_commande", "id AS row_no", "make_date(2025, 1 + int(id % 12), 5) AS date_commande")
+    stored.merge(0, spark.range(360_000).coalesce(1).selectExpr(*columns))
+    assert 30_000 <= rows_scanned(stored.read().where("date_commande BETWEEN '2025-06-01' AND '2025-06-30'")) < 90_000
+
+
+def catalog(**categories):
+    entries = [dict(id_produit=product, categorie=category) for product, category in categories.items()]
+    return dict(body=json.dumps({"produits": entries}))
+
+
+def test_a_new_fact_comes_with_its_dimensions_and_a_mixed_star_is_refused(spark, tmp_path):
+    def revenue():
+        return keyed(WarehouseOrders(warehouse).summarize(["ca_ttc"], ["categorie"]), "categorie", "ca_ttc")
+
+    warehouse = Warehouse.under(spark, str(tmp_path))
+    queries.ventes_fact(spark, write_tables(tmp_path / "old"), str(tmp_path))
+    data = write_tables(tmp_path / "new", raw_produits=[catalog(P0="mode", P1="food"), dict(body="{cut off")])
+    queries.ventes_fact(spark, data, str(tmp_path))
+    assert revenue() == {"Alimentation": 120}
+    assert (tmp_path / "catalog/is_readable=false").exists()
+
+    warehouse.replace("dim_produit", warehouse["dim_produit"].limit(0))
+    with pytest.raises(MissingTableError, match="different loads"):
+        revenue()
+    checks = keyed(queries.ventes_integrity_checks(spark, data, str(tmp_path)), "check_name", "row_count")
+    assert checks["faits_sans_produit"] == 1
+
+
+def test_reports_read_a_stored_star_without_the_feed(spark, warehouse, small_data, work_dir):
+    assert_as_specified(queries.ventes_kpis(spark, "no such folder", work_dir).toArrow(), "ventes_kpis", small_data)
+    best = queries.ventes_top_products_city(spark, "no such folder", k=3, by_quantity=True, work_dir=work_dir)
+    quantities = [row.qte_totale for row in sorted(best.collect())]
+    assert len(quantities) == 3 and quantities == sorted(quantities, reverse=True)
+
+
+def test_huge_orders_that_stay_out_of_the_fact_stop_nothing(spark, tmp_path, like_a_cluster):
+    huge = dict(quantite="99999999", prix_unitaire="99999999")
+    unfit = [dict(statut="?"), dict(id_client="C9"), dict(id_produit="P9")]
+    orders = [{}, *(huge | why | dict(id_commande=f"X{no}") for no, why in enumerate(unfit))]
+    data = write_tables(tmp_path, raw_commandes=orders)
+    assert bag(queries.ventes_fact(spark, data), "montant_ttc") == {(120,): 1}
+    assert bag(queries.ventes_kpis(spark, data), "ca_total") == {(120,): 1}
+
+
+def test_segment_reports_do_not_parse_the_order_file_twice(spark, small_data, like_a_cluster):
+    assert not any("raw_commandes" in file for file in queries.ventes_segment_basket(spark, small_data).inputFiles())
 
 
 def test_the_mart_restates_only_touched_months_even_after_a_stop(spark, tmp_path, monkeypatch):
