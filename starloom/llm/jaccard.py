@@ -1,5 +1,6 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles."""
 
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
@@ -12,7 +13,7 @@ from starloom.llm.arrays import is_repeated, numbers, owners_of
 from starloom.llm.documents import keep_once
 from starloom.llm.prefixes import PrefixFilter
 from starloom.llm.shingles import shingle_sets
-from starloom.llm.tasks import Batches, Columns, map_groups, map_partitions
+from starloom.llm.tasks import Batches, Columns, at_most, map_groups, map_partitions
 from starloom.llm.tiles import TILE, along_columns, along_rows
 from starloom.llm.workspace import workspace
 from starloom.operators.components import connected_components
@@ -74,12 +75,10 @@ def _cells(sets: DataFrame, prefixes: PrefixFilter, block_tokens: int) -> DataFr
     group of similar sets so fall into few cells, and each set travels only a few times.
     """
 
-    def sign(batches: Batches):
-        for batch in batches:
-            for start in range(0, len(batch), _SETS_PER_SLICE):
-                part = batch.slice(start, _SETS_PER_SLICE)
-                found = prefixes.signatures(part)
-                yield found._asdict() | {name: part[name].take(found.owner) for name in ("set_id", "size")}
+    def sign(batches: Batches) -> Iterator[Columns]:
+        for batch in at_most(_SETS_PER_SLICE, batches):
+            found = prefixes.signatures(batch)
+            yield found._asdict() | {name: batch[name].take(found.owner) for name in ("set_id", "size")}
 
     signed = map_partitions(sets, sign, "signature long, set_id long, size int, reach long, indexed boolean")
     live = aggregate(
@@ -174,7 +173,7 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(map_partitions(shares, _contract, "child long, parent long"))
 
 
-def _contract(batches: Batches):
+def _contract(batches: Batches) -> Iterator[Columns]:
     """Replace a task's links by stars around the smallest node of each component that they form."""
     ends = [np.stack((numbers(batch["child"]), numbers(batch["parent"]))) for batch in batches]
     if not ends:

@@ -23,6 +23,7 @@ Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 2048
 
 _shipped_to: set[str] = set()
 _shipping_lock = Lock()
@@ -59,7 +60,7 @@ def map_sorted_groups(
     """Apply `compute` to batches of many small groups, none of which is split. `key` is a number, never null."""
 
     def run(batches: Batches) -> Iterator[Columns]:
-        for groups in _whole_groups(batches, key):
+        for groups in _whole_groups(at_most(SLICE_ROWS, batches), key):
             yield from compute(groups)
 
     return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
@@ -80,6 +81,11 @@ def map_group_pairs(
     return paired.applyInArrow(lambda one, other: pa.table(compute(one, other), arrow_schema), schema)
 
 
+def at_most(n_rows: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `n_rows`."""
+    return (batch.slice(start, n_rows) for batch in batches for start in range(0, len(batch), n_rows))
+
+
 def _slices(batches: Batches, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = numbers(pc.binary_length(batch["text"]).fill_null(0))
