@@ -33,6 +33,7 @@ ANCHOR_BYTES = 32
 _SLICE_BYTES = 48 << 10
 _MEMBERS_AT_ONCE = 500_000
 _DOCUMENT = list(DOCUMENT_ORDER)
+_STRETCH = [*_DOCUMENT, "origin"]
 _SEGMENT = ["key", "digest"]
 _PLACE = "struct(doc, variant, start)"
 _SEGMENT_SCHEMA = "key long, digest long, doc long, variant long, start int, length int"
@@ -96,44 +97,54 @@ def _segments(texts: DataFrame, min_length: int, segments_per_key: int) -> tuple
     """The places of all segments that may hold a repeat, and the first of each distinct one with its bytes."""
     if min_length < 1:
         raise ValueError("A repeat has at least one byte")
-    whole = project(texts, *_DOCUMENT, "text", start="0")
+    whole = project(texts, *_DOCUMENT, "text", origin="0")
     occurrences = _repeated_segments(whole, min_length, min(ANCHOR_BYTES, (min_length + 1) // 2))
     distinct = _distinct_segments(occurrences)
     crowded, count = counted(aggregate(distinct, ["key"], size="count(*)").where(f"size > {segments_per_key:d}"))
     crowded = stage(crowded, "crowded-keys")
-    if count():
-        # A common phrase in ever new surroundings. Keyed by whole windows, it has one distinct segment per key.
-        stretches = stage(_with_bytes(lookup(occurrences, crowded, "key", "left_semi"), texts), "stretches")
-        windows = _repeated_segments(stretches, min_length, min_length)
-        occurrences = lookup(occurrences, crowded, "key", "left_anti").unionByName(windows)
-        distinct = lookup(distinct, crowded, "key", "left_anti").unionByName(_distinct_segments(windows))
-    return occurrences, _with_bytes(distinct, texts)
+    if not count():
+        return occurrences, _with_bytes(distinct, whole)
+
+    # A common phrase in ever new surroundings. Keyed by whole windows, it has one distinct segment per key.
+    distinct = stage(_with_bytes(distinct, whole), "spelled")
+    to_split = lookup(distinct, crowded, "key", "left_semi").select(*_SEGMENT, "text")
+    stretches = lookup(lookup(occurrences, crowded, "key", "left_semi"), to_split, _SEGMENT, "inner")
+    stretches = stage(project(stretches, *_DOCUMENT, "text", origin="start"), "stretches")
+    windows = _repeated_segments(stretches, min_length, min_length)
+    return (
+        lookup(occurrences, crowded, "key", "left_anti").unionByName(windows),
+        lookup(distinct, crowded, "key", "left_anti").unionByName(_with_bytes(_distinct_segments(windows), stretches)),
+    )
 
 
 def _repeated_segments(stretches: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The segments whose key occurs more than once. Hashing twice is cheaper than storing all of them."""
+    """The segments whose key occurs more than once. Hashing twice is cheaper than storing all of them.
+
+    A stretch is a `text` that begins `origin` bytes into its document.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         found = cut_segments(*byte_view(batch["text"]), window, anchor)
-        owners = {name: numbers(batch[name])[found.owner] for name in (*_DOCUMENT, "start")}
-        return found._asdict() | owners | {"start": owners["start"] + found.start}
+        owners = {name: numbers(batch[name])[found.owner] for name in _STRETCH}
+        return found._asdict() | owners | {"start": owners["origin"] + found.start}
 
     keys = map_texts(stretches, cut, "key long, is_periodic boolean", _SLICE_BYTES)
     repeated = aggregate(keys, ["key"], size="sum(IF(is_periodic, 2, 1))").where("size > 1")
-    segments = map_texts(stretches, cut, _SEGMENT_SCHEMA, _SLICE_BYTES)
+    segments = map_texts(stretches, cut, f"{_SEGMENT_SCHEMA}, origin int", _SLICE_BYTES)
     return stage(lookup(segments, repeated, "key", "left_semi"), "occurrences")
 
 
 def _distinct_segments(occurrences: DataFrame) -> DataFrame:
-    firsts = aggregate(occurrences, [*_SEGMENT, "length"], first=f"min({_PLACE})", is_copied="count(*) > 1")
+    first = "min(struct(doc, variant, start, origin))"
+    firsts = aggregate(occurrences, [*_SEGMENT, "length"], first=first, is_copied="count(*) > 1")
     return stage(firsts.select(*_SEGMENT, "length", "is_copied", "first.*"), "segments")
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    fields = ", ".join(name for name in segments.columns if name not in _DOCUMENT)
-    wanted = aggregate(segments, _DOCUMENT, wanted=f"collect_list(struct({fields}))")
-    found = first_per_key(texts.drop("doc_id"), _DOCUMENT, _DOCUMENT).join(wanted, _DOCUMENT)
-    filled = "struct(one AS segment, substring(text, one.start + 1, one.length) AS text)"
+def _with_bytes(segments: DataFrame, stretches: DataFrame) -> DataFrame:
+    fields = ", ".join(name for name in segments.columns if name not in _STRETCH)
+    wanted = aggregate(segments, _STRETCH, wanted=f"collect_list(struct({fields}))")
+    found = first_per_key(stretches, _STRETCH, _DOCUMENT).join(wanted, _STRETCH)
+    filled = "struct(one AS segment, substring(text, one.start - origin + 1, one.length) AS text)"
     cut = found.selectExpr(*_DOCUMENT, f"inline(transform(wanted, one -> {filled}))")
     return cut.select(*_DOCUMENT, "segment.*", "text")
 
