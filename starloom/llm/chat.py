@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from starloom.llm import chatml
 from starloom.llm.chatml import Message
-from starloom.llm.tasks import Batches, Columns, map_partitions
-from starloom.operators.frames import aggregate, counted, derive, project
+from starloom.llm.tasks import Batches, Columns, map_partitions, value_function
+from starloom.operators.frames import aggregate, counted, derive, project, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_in_order
 from starloom.sources.scratch import stage
@@ -20,10 +20,10 @@ from starloom.sources.scratch import stage
 Template = Callable[[Sequence[Message]], str]
 
 _TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
+_WHOLE = {"part": "0L", "is_split": "false"}
 _FORMATTED = (
-    "conv_id long, part long, text string, rewrites_history boolean,"
-    " turns array<struct<role string, start int, end int, text_start int, text_end int>>,"
-    " loss_spans array<struct<start int, end int>>"
+    "text string, turns array<struct<role string, start int, end int, text_start int, text_end int>>,"
+    " rewrites_history boolean, loss_spans array<struct<start int, end int>>"
 )
 _AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _AUDITS_PER_BATCH = 4096
@@ -50,35 +50,35 @@ class Rendering(NamedTuple):
 def format_conversations(
     turns: DataFrame, template: Template = chatml.render, *, loss_role: str = "assistant", max_turns: int = 512
 ) -> DataFrame:
-    """One row per conversation: conv_id, part, text, rewrites_history, turns (see `Turn`) and loss_spans.
+    """One row per conversation: conv_id, part, text, turns (see `Turn`), rewrites_history and loss_spans.
 
     The input has conv_id, turn, role and text; other columns are ignored. The loss spans cover the
     texts of `loss_role` and no markup. A conversation of more than `max_turns` turns gives several
-    rows, numbered by `part`, so that no turn is lost and none of them has to fit into one task.
+    rows, marked `is_split` and numbered by `part`, so it loses no turn and needn't fit into one task.
 
     A null text or role is empty, and texts of any length are kept whole. Rows with a null `conv_id`
     form one conversation. Null turn numbers come last, and ties are ordered by role, then by text.
     A repeated row is a turn again. An empty table gives no rows.
     """
 
-    def format_batch(batch: pa.RecordBatch) -> Columns:
-        done = [render_turns(template, [Message(**turn) for turn in one.as_py()]) for one in batch["messages"]]
-        masks = [[(turn.text_start, turn.text_end) for turn in one.turns if turn.role == loss_role] for one in done]
-        return dict(zip(Rendering._fields, zip(*done)), conv_id=batch["conv_id"], part=batch["part"], loss_spans=masks)
+    def format_one(messages: pa.ListScalar) -> tuple:
+        rendering = render_turns(template, [Message(**turn) for turn in messages.as_py()])
+        return *rendering, [(turn.text_start, turn.text_end) for turn in rendering.turns if turn.role == loss_role]
 
     rows = project(
         turns,
         "turn",
         conversation="struct(bigint(conv_id) AS id)",
+        conv_id="bigint(conv_id)",
         is_unnumbered="turn IS NULL",
         role="coalesce(string(role), '')",
         text="coalesce(string(text), '')",
     )
     ordered = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)})))"
     messages = f"transform({ordered}, one -> struct(one.role, one.text))"
-    parts = derive(_with_parts(rows, max_turns), conv_id="conversation.id")
-    gathered = aggregate(parts, ["conv_id", "part"], messages=messages)
-    return map_partitions(gathered, lambda batches: map(format_batch, batches), _FORMATTED)
+    gathered = aggregate(_with_parts(rows, max_turns), ["conv_id", *_WHOLE], messages=messages)
+    formatted = value_function(turns.sparkSession, format_one, _FORMATTED)(gathered["messages"])
+    return gathered.withColumn("formatted", formatted).select("conv_id", *_WHOLE, "formatted.*")
 
 
 def render_turns(template: Template, messages: Sequence[Message]) -> Rendering:
@@ -111,8 +111,9 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
         while done := list(islice(audits, _AUDITS_PER_BATCH)):
             yield {name: [audit[name] for audit in done] for name in done[0]}
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans")
-    return map_partitions(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), audit_all, _AUDIT)
+    parts = formatted.select("conv_id", "part", "is_split", "text", "loss_spans")
+    rejoined = parts.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return union_all(map_partitions(rows, audit_all, _AUDIT) for rows in (parts.where("NOT is_split"), rejoined))
 
 
 def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -120,12 +121,12 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     long_ones, count = counted(sizes.where(f"size > {max_turns:d}").drop("size"))
     long_ones = stage(long_ones, "long-conversations")
     if not count():
-        return derive(rows, part="0L")
+        return derive(rows, **_WHOLE)
     of_long_ones = lookup(rows, long_ones, "conversation", "left_semi")
     numbered = number_in_order(of_long_ones, ["conversation", *_TURN_ORDER], "number")
     numbered = lookup(numbered, aggregate(numbered, ["conversation"], first="min(number)"), "conversation")
-    split = project(numbered, *rows.columns, part=f"(number - first) DIV {max_turns:d}")
-    return derive(lookup(rows, long_ones, "conversation", "left_anti"), part="0L").unionByName(split)
+    split = project(numbered, *rows.columns, part=f"(number - first) DIV {max_turns:d}", is_split="true")
+    return derive(lookup(rows, long_ones, "conversation", "left_anti"), **_WHOLE).unionByName(split)
 
 
 def _render_rewritten(template: Template, messages: Sequence[Message]) -> Rendering:

@@ -10,17 +10,14 @@ from dataclasses import dataclass
 from importlib.resources import files
 from typing import Any
 
-import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from starloom.functions.sql import case, literal, record
 from starloom.llm.html_blocks import Mark, text_blocks
-from starloom.llm.tasks import column_function
+from starloom.llm.tasks import value_function
 from starloom.operators.frames import aggregate, derive, literal_table, project
 
 _BLOCKS = "array<struct<text string, tag string, mark int, words int, linked_words int>>"
@@ -88,10 +85,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = Non
     """
     spark = pages.sparkSession
     classifier = classifier or fit_block_classifier(labelled_blocks(spark))
-    block_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
-    flatten = column_function(
-        spark, lambda column: pa.array((text_blocks(html.as_py()) for html in column), block_type), _BLOCKS
-    )
+    flatten = value_function(spark, lambda html: text_blocks(html.as_py()), _BLOCKS)
     others = [pages[f"`{name.replace('`', '``')}`"] for name in pages.columns if name.lower() not in ("html", "text")]
     flat = pages.select(F.struct(*others).alias("page"), flatten(F.make_valid_utf8("html")).alias("blocks"))
     # As a generator, the page-wide value is computed once rather than folded into each block's test.

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import numbers, offsets_of, runs
@@ -37,6 +37,14 @@ def column_function(
     return F.arrow_udf(lambda values: compute(values), result_type)
 
 
+def value_function(
+    spark: SparkSession, compute: Callable[[pa.Scalar], Any], result_type: str
+) -> Callable[[Column], Column]:
+    """Like `column_function`, for a function of one value that gives structs as tuples."""
+    arrow_type = to_arrow_type(StructType.fromDDL(result_type))
+    return column_function(spark, lambda values: pa.array(map(compute, values), arrow_type), result_type)
+
+
 def map_partitions(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn each partition's stream of batches into a stream of named columns of the given schema."""
     arrow_schema = _prepare(rows.sparkSession, schema)

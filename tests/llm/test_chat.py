@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from starloom.llm import chatml
 from starloom.llm.chat import audit_chatml, format_conversations, render_turns
 from starloom.llm.chatml import Message
-from tests.support import keyed
+from tests.support import executed_plan, keyed
 
 PARTS = st.sampled_from([*"ab\n\\n<|>😀 ", chatml.TURN_START, chatml.TURN_END, "assistant"])
 TEXTS = st.lists(PARTS, max_size=8).map("".join)
@@ -19,7 +19,8 @@ SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string
 
 def turns(spark, rows):
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
-    return spark.createDataFrame(table).selectExpr("*", "'x' AS part", "'x' AS messages", "'x' AS number").repartition(3)
+    clashing = ("'x' AS part", "'x' AS messages", "'x' AS number")
+    return spark.createDataFrame(table).selectExpr("*", *clashing).repartition(3)
 
 
 def digests(*messages):
@@ -41,7 +42,8 @@ def test_any_conversation_reads_back_and_its_turns_are_located(messages):
     rendering = render_turns(chatml.render, messages)
     assert chatml.parse(rendering.text) == messages
     assert rendering.text.count(chatml.TURN_START) == rendering.text.count(chatml.TURN_END) == len(messages)
-    assert [rendering.text[turn.start : turn.end] for turn in rendering.turns] == [chatml.render([one]) for one in messages]
+    spans = [rendering.text[turn.start : turn.end] for turn in rendering.turns]
+    assert spans == [chatml.render([one]) for one in messages]
     assert texts_of(rendering) == [chatml.escape(text) for _, text in messages]
     assert not rendering.rewrites_history
 
@@ -61,8 +63,10 @@ def test_a_template_that_rewrites_history_is_detected_and_masked_in_its_final_te
         earlier = [Message(role, text.rpartition("</think>")[2]) for role, text in messages[:-1]]
         return chatml.render([*earlier, messages[-1]])
 
-    said = [("user", "a?"), ("assistant", "<think>hm</think>one"), ("user", "b?"), ("assistant", "<think>so</think>two")]
-    rows = [(1, turn, *message) for turn, message in enumerate(said)] + [(2, 0, "user", "c?"), (2, 1, "assistant", "three")]
+    said = [("user", "a?"), ("assistant", "<think>hm</think>one")]
+    said += [("user", "b?"), ("assistant", "<think>so</think>two")]
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
+    rows += [(2, 0, "user", "c?"), (2, 1, "assistant", "three")]
     found = {
         row.conv_id: (row.rewrites_history, [row.text[start:end] for start, end in row.loss_spans])
         for row in format_conversations(turns(spark, rows), without_earlier_reasoning).collect()
@@ -85,9 +89,15 @@ def test_a_very_long_conversation_is_split_into_parts_and_loses_nothing(spark):
     said = [(("user", "assistant")[turn % 2], f"text {turn}") for turn in range(250)]
     rows = [(conv_id, 10 * turn, *message) for conv_id in (None, 3) for turn, message in enumerate(said)]
     formatted = format_conversations(turns(spark, [*rows, (2, 0, "user", "short")]), max_turns=100)
-    assert keyed(formatted.where("conv_id = 3").selectExpr("part", "size(turns) AS n"), "part", "n") == {0: 100, 1: 100, 2: 50}
+    parts = formatted.where("conv_id = 3").selectExpr("part", "size(turns) AS n")
+    assert keyed(parts, "part", "n") == {0: 100, 1: 100, 2: 50}
     assert audited(formatted) == {None: digests(*said), 3: digests(*said), 2: digests(("user", "short"))}
 
 
 def test_no_turns_give_no_conversations(spark):
     assert audited(format_conversations(turns(spark, []))) == {}
+
+
+def test_formatting_and_reading_back_share_one_shuffle(spark):
+    source = spark.range(9).selectExpr("id % 3 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    assert executed_plan(audit_chatml(format_conversations(source))).count("Exchange") == 1

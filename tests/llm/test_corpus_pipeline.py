@@ -10,12 +10,14 @@ ITEM, TEXT = prose(30, 1), prose(200, 2)
 ROWS = [
     *[(1, None), (2, ""), (3, "12 34")],
     *[(10, TEXT), (11, TEXT.capitalize()), (12, reworded(TEXT, 2, 0))],
-    *[(20, f"{prose(50, 3)} {ITEM}"), (21, prose(40, 4)), (21, prose(40, 4)), (None, prose(40, 5)), (22, prose(30_000, 6))],
+    *[(20, f"{prose(50, 3)} {ITEM}"), (21, prose(40, 4)), (21, prose(40, 4))],
+    *[(None, prose(40, 5)), (22, prose(30_000, 6))],
 ]
 
 
 def write_folder(folder, rows):
-    pq.write_table(table(rows, lang=[None if doc_id == 22 else "xx" for doc_id, _ in rows]), folder / "documents.parquet")
+    labels = [None if doc_id == 22 else "xx" for doc_id, _ in rows]
+    pq.write_table(table(rows, lang=labels), folder / "documents.parquet")
     pq.write_table(table([(1, ITEM)]).rename_columns({"doc_id": "item_id"}), folder / "benchmark.parquet")
     return str(folder)
 

@@ -36,8 +36,10 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark, widest):
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, index):
     chance = random.Random(0)
     stored = [chance.getrandbits(64) for _ in range(20)]
-    asked = {one ^ sum(1 << bit for bit in chance.sample(range(64), flips % 15)) for one in stored for flips in range(150)}
-    entries = index.entries(spark.createDataFrame(pa.table({"indexed_simhash": map(signed, stored)})).selectExpr("*", "5 AS size"))
+    noise = [sum(1 << bit for bit in chance.sample(range(64), flips % 15)) for flips in range(3000)]
+    asked = {chance.choice(stored) ^ flipped for flipped in noise}
+    indexed = spark.createDataFrame(pa.table({"indexed_simhash": map(signed, stored)}))
+    entries = index.entries(indexed.selectExpr("*", "5 AS size"))
     probes = spark.createDataFrame(pa.table({"simhash": map(signed, asked)})).selectExpr("*", "5 AS size")
     pairs = [(signed(one), signed(other), (one ^ other).bit_count()) for one in asked for other in stored]
     found = bag(index.search(probes, entries), "simhash", "indexed_simhash", "distance")
@@ -48,7 +50,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, index):
 def test_verbatim_items_of_every_length_are_found_at_every_place(spark, entries_per_pass):
     items = {length: " ".join(f"w{length}x{place}" for place in range(length)) for length in [*range(1, 50), 300]}
     cases = [(length, before) for length in items for before in range(10)]
-    texts = [f"{prose(before, length)} {items[length].upper().replace(' ', ', ')} {prose(before % 3, 0)}" for length, before in cases]
+    shouted = {length: item.upper().replace(" ", ", ") for length, item in items.items()}
+    texts = [f"{prose(before, length)} {shouted[length]} {prose(before % 3, 0)}" for length, before in cases]
     docs = documents(spark, enumerate([*texts, *(prose(300, seed) for seed in range(50))]))
     found = find_contamination(docs, benchmark(spark, items.items()), entries_per_pass=entries_per_pass)
     expected = {doc_id: (length, 1.0, 0, before) for doc_id, (length, before) in enumerate(cases)}

@@ -13,7 +13,8 @@ DECISION = ("doc_id", "keep_id", "group_size", "kept")
 @pytest.mark.parametrize("digest", [SHA256, "length(coalesce(text, '')) % 2"])
 def test_only_equal_bytes_make_a_group_whatever_the_digest(spark, tmp_path, digest):
     long = prose(100_000, 1)
-    rows = [(1, "Café"), (2, "cAFé"), (3, "CAFÉ"), (4, None), (5, ""), (6, f"{long}a"), (7, f"{long}b"), (8, f"{long}A")]
+    rows = [(1, "Café"), (2, "cAFé"), (3, "CAFÉ"), (4, None), (5, "")]
+    rows += [(6, f"{long}a"), (7, f"{long}b"), (8, f"{long}A")]
     rows += [(9, "twice"), (9, "twice"), (None, "twice"), (None, "alone"), (10, "café ")]
     pq.write_table(table(rows), tmp_path / "documents.parquet", row_group_size=4)
     registry = DigestRegistry(spark, str(tmp_path / "documents.parquet"), str(tmp_path / "state"), digest)

@@ -14,6 +14,7 @@ from tests.support import bag, keyed
 
 MENU = "".join(f'<li><a href="/{number}">{prose(2, number)}</a>' for number in range(5))
 ASIDE = prose(45, 50)
+FRAGMENTS = [*"<>/!&#;x9 '=[-?", "<p>", "</p>", "<a ", "<li>", "<body>", "</body>", "<script>"]
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>@</article>"
     f"<aside><p>{ASIDE}</aside><section id=comments><article><p>{ASIDE}</p></article></section></main><footer>{ASIDE}",
@@ -21,7 +22,8 @@ LAYOUTS = {
     f'<div class="post-body">@<div class="share-bar">Share this</div></div><div id="sidebar"><p>{ASIDE}</div></div>'
     f"<form><p>{ASIDE}</p><button>Send</button></form>",
     "meaningless classes": f'<div class="x1">{ASIDE}</div><article>@</article><div class="x2"><p>{ASIDE}</p></div>',
-    "no marks": f"<div><ul>{MENU}</ul></div><div>@</div><div><h4>More</h4><ul>{MENU}</ul></div><div>© 2020 Some Site</div>",
+    "no marks": f"<div><ul>{MENU}</ul></div><div>@</div><div><h4>More</h4><ul>{MENU}</ul></div>"
+    "<div>© 2020 Some Site</div>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>@<tr><td><a href=/a>About</a> | <a href=/b>Contact us</a></table>",
     "form around everything": f"<form id=aspnetForm><nav><ul>{MENU}</ul></nav><article>@</article><p>{ASIDE}</form>",
 }
@@ -33,14 +35,16 @@ def classifier(spark):
 
 
 def pages(spark, rows):
-    table = pa.table({name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(("url", "html"))})
+    schema = pa.schema({"url": pa.string(), "html": pa.string()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).selectExpr("*", "'x' AS text", "'x' AS blocks", "'x' AS page")
 
 
 def test_the_article_is_found_in_unseen_layouts(spark, classifier):
     paragraphs = [prose(count, count) for count in (40, 75, 3, 22, 130, 31)]
     article = f"<h1>{prose(6, 0)}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    found = extract_main_text(pages(spark, [(name, html.replace("@", article)) for name, html in LAYOUTS.items()]), classifier)
+    rows = [(name, html.replace("@", article)) for name, html in LAYOUTS.items()]
+    found = extract_main_text(pages(spark, rows), classifier)
     assert keyed(found, "url", "text") == dict.fromkeys(LAYOUTS, "\n\n".join([prose(6, 0), *paragraphs]))
 
 
@@ -61,10 +65,11 @@ def test_blocks_hold_the_visible_text(html, blocks):
 
 def test_links_and_marks_end_where_a_browser_would_end_them():
     blocks = text_blocks("<ul><li class=ad><a>one two<li>three <a>four</a></ul><p class=ad>five<p>six")
-    assert [(block.words, block.linked_words, block.mark) for block in blocks] == [(2, 2, -1), (2, 1, 0), (1, 0, -1), (1, 0, 0)]
+    described = [(block.words, block.linked_words, block.mark) for block in blocks]
+    assert described == [(2, 2, -1), (2, 1, 0), (1, 0, -1), (1, 0, 0)]
 
 
-@given(st.lists(st.sampled_from([*"<>/!&#;x9 '=[-?", "<p>", "</p>", "<a ", "<li>", "<body>", "</body>", "<script>"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_no_markup_breaks_the_flattening(html):
     assert all(0 <= block.linked_words <= block.words > 0 for block in text_blocks(html))
 
@@ -75,7 +80,8 @@ def test_nulls_repeated_rows_and_very_long_pages(spark, classifier):
     rows = [(None, None), ("a", ""), ("a", ""), ("b", f"<nav>{MENU}</nav>"), ("c", long)]
     found = extract_main_text(pages(spark, rows), classifier)
     assert found.columns == ["url", "blocks", "page", "text"]
-    assert bag(found, "url", "text") == Counter([(None, ""), ("a", ""), ("a", ""), ("b", ""), ("c", "\n\n".join(paragraphs))])
+    expected = [(None, ""), ("a", ""), ("a", ""), ("b", ""), ("c", "\n\n".join(paragraphs))]
+    assert bag(found, "url", "text") == Counter(expected)
     assert extract_main_text(pages(spark, []), classifier).isEmpty()
 
 

@@ -68,7 +68,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_mixed_and_letterless_texts_are_dropped(spark, model):
     clean = [(None, sentence("fwd", 9)), (1, sentence("mix", 9)), (1, sentence("mix", 9))]
-    docs = documents(spark, [*clean, (2, " ".join(sentence(language, 50) for language in SYLLABLES)), (3, "42"), (4, None)])
+    mixed = " ".join(sentence(language, 50) for language in SYLLABLES)
+    docs = documents(spark, [*clean, (2, mixed), (3, "42"), (4, None)])
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text", "score") == Counter((*row, "unrelated") for row in clean)

@@ -24,13 +24,15 @@ def by_all_pairs(texts, edits, min_length):
         # DuckDB counts edits in bytes, so every letter gets one.
         plain = [line.translate(str.maketrans("éü😀", "EUS")) for line in distinct]
         database.register("lines", pa.table({"place": range(len(plain)), "line": plain}))
-        later = f"SELECT a.place FROM lines a, lines b WHERE b.place < a.place AND levenshtein(a.line, b.line) <= {edits}"
+        is_near = f"levenshtein(a.line, b.line) <= {edits}"
+        later = f"SELECT a.place FROM lines a, lines b WHERE b.place < a.place AND {is_near}"
         near = {distinct[place] for (place,) in database.sql(later).fetchall()}
     seen, results = set(), {}
     for doc_id, text in enumerate(texts):
         fates = []
         for line in text.split("\n"):
-            fates.append("kept" if not line.strip() else "exact" if line in seen else "near" if line in near else "kept")
+            fate = "exact" if line in seen else "near" if line in near else "kept"
+            fates.append(fate if line.strip() else "kept")
             seen.add(line)
         kept = "\n".join(line for line, fate in zip(text.split("\n"), fates) if fate == "kept")
         results[doc_id] = (kept, len(fates), fates.count("exact"), fates.count("near"))
@@ -45,7 +47,8 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, like_a_cluster,
     lines += ["", "", "  ", "  ", "ok", "ok", "a" * 40, "a" * 42, "a" * 46]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
-    found = dedup_lines(documents(spark, enumerate(texts)), max_edits=edits, min_length=min_length, tile_lines=tile_lines)
+    docs = documents(spark, enumerate(texts))
+    found = dedup_lines(docs, max_edits=edits, min_length=min_length, tile_lines=tile_lines)
     assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(texts, edits, min_length)
 
 

@@ -74,7 +74,8 @@ def test_sequences_are_gapless_and_nearly_as_few_as_possible(spark):
 def test_training_sequences_give_back_every_row_even_with_null_or_repeated_ids(spark):
     rows = [(None, "no id"), (1, "twice"), (1, "twice"), (2, None), *((seed, prose(3, seed)) for seed in range(3, 30))]
     tokenizer, found = Tokenizer.from_file(tokenizer_file()), Counter()
-    for row in training_sequences(pack_pieces(token_pieces(documents(spark, rows), tokenizer_file(), 64, 2), 64)).collect():
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(), 64, 2)
+    for row in training_sequences(pack_pieces(pieces, 64)).collect():
         for doc_id, ids in zip(row.doc_ids, np.split(row.input_ids, row.offsets[1:]), strict=True):
             found[doc_id, tokenizer.decode(ids[:-1].tolist())] += 1
     assert found == Counter((doc_id, text or "") for doc_id, text in rows)

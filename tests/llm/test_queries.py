@@ -43,9 +43,9 @@ def test_held_out_languages_are_right(spark, data):
 
 
 def test_every_quoted_benchmark_item_is_reported(spark, data):
-    items = rows_of(data, "benchmark")
+    items = {row["item_id"]: row["text"].lower() for row in rows_of(data, "benchmark")}
     texts = {row["doc_id"]: row["text"].lower() for row in rows_of(data, "documents")}
-    quoted = {(doc_id, item["item_id"]) for doc_id, text in texts.items() for item in items if item["text"].lower() in text}
+    quoted = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
     assert set() < quoted <= set(bag(queries.contaminated_documents(spark, data), "doc_id", "item_id"))
 
 
