@@ -36,6 +36,11 @@ def money(amount: str) -> str:
     return f"CAST({amount} AS {MONEY})"
 
 
+def grand_total(amount: str) -> str:
+    """An amount in cents with room for sums over the whole history; 0 for null."""
+    return f"CAST(coalesce({amount}, 0) AS DECIMAL(28,2))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The exact quotient rounded to two places, halves away from zero; null if the denominator is 0.
 

@@ -15,8 +15,10 @@ from starloom.functions.sql import literal
 from starloom.operators import places
 from starloom.operators.frames import derive, project
 from starloom.plans.policy import HISTORY_CUTOVER, HOME_CITY
-from starloom.plans.shop import cleaning, cuts, dimensions, history, issues, marts, quality, reports
+from starloom.plans.shop import cleaning, cuts, dimensions, history, issues, loyalty, marts, quality, reports
+from starloom.plans.shop.backlog import delivery_backlog
 from starloom.plans.shop.cleaning import CleanShop
+from starloom.plans.shop.dashboard import refresh_dashboard
 from starloom.plans.shop.etl import ShopEtl
 from starloom.plans.shop.lines import SOLD, with_segment
 from starloom.plans.shop.measures import LINE_COLUMNS
@@ -352,3 +354,29 @@ def shop_segment_history(spark: SparkSession, data_dir: str, work_dir: str | Non
 def shop_segment_at_purchase(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The segment that the customer was in at each past purchase."""
     return history.segment_at_purchase(_sales(spark, data_dir, work_dir))
+
+
+def shop_cohort_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each month's new buyers followed through later months: who comes back and what they have spent."""
+    return loyalty.cohort_retention(_sales(spark, data_dir, work_dir))
+
+
+def shop_customer_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Customers and buyers under every combination of the place, period and category filters."""
+    return loyalty.customer_reach(_sales(spark, data_dir, work_dir))
+
+
+def shop_delivery_backlog(
+    spark: SparkSession, data_dir: str, until: date = date(2026, 5, 26), overdue_days: int = 7
+) -> DataFrame:
+    """Open and overdue orders on each day, by carrier and delivery region."""
+    clean = _clean(spark, data_dir)
+    return delivery_backlog(clean["shop_orders"], clean["shop_deliveries"], until, overdue_days)
+
+
+def shop_dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the dashboard's answers from the warehouse, which is loaded only if none of it is stored."""
+    warehouse = Warehouse.under(spark, work_dir)
+    if not any(table in warehouse for table in STAR_SCHEMAS):
+        load_star(Feed.from_parquet(spark, data_dir), warehouse, with_issues=True)
+    return refresh_dashboard(warehouse)

@@ -285,3 +285,10 @@ def ventes_revenue_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed.from_parquet(spark, data_dir)
     versions = history.PRODUCT_HISTORY.build(history.product_updates(feed["raw_produits"]))
     return history.revenue_as_sold(FeedOrders(feed), versions)
+
+
+def ventes_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients, buyers, revenue, basket and return rate by age band, sex, channel and home place."""
+    feed = Feed.from_parquet(spark, data_dir)
+    clients = dimensions.client_profiles(cleaning.clean_clients(feed["raw_clients"]), feed["ref_regions"])
+    return reports.client_profile(FeedOrders(feed), clients)

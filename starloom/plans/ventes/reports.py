@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.dates import month_label, quarter_label
 from starloom.functions.labels import alert_badge, compact_amount, revenue_segment
-from starloom.functions.numbers import growth_percent, money, percent, ratio
+from starloom.functions.numbers import grand_total, growth_percent, money, percent, ratio
 from starloom.functions.sql import literal, one_of
 from starloom.operators.frames import aggregate, derive, fan_out, project
 from starloom.operators.ranking import exact_percentiles, rank_descending, top_k
@@ -185,3 +185,26 @@ def product_month_segment(orders: Orders, years: Sequence[int] = (2024, 2025)) -
     """Quantity and revenue of each product by month and client segment, over orders of every status."""
     by = ["id_produit_nk", "nom_produit", "annee", "mois", "segment_client"]
     return orders.summarize({"qte_totale": "volume_vendu", "ca_ttc": "ca_ttc"}, by, one_of("annee", years))
+
+
+def client_profile(orders: Orders, clients: DataFrame) -> DataFrame:
+    """Clients, buyers or not, and their orders by each attribute of `dimensions.client_profiles`."""
+    totals = {
+        "nb_commandes": "count(*)",
+        "nb_livrees": f"count_if({DELIVERED})",
+        "nb_retours": ORDER_CATALOG.measure("nb_retours"),
+    }
+    facts = orders.rows("id_client_nk", "statut_commande", "montant_ttc").withColumnRenamed("id_client_nk", "id_client")
+    buyers = aggregate(facts, ["id_client"], **totals, spent=f"sum(IF({DELIVERED}, montant_ttc, NULL))")
+    attributes = ("tranche_age", "sexe", "canal_acquisition", "region_admin", "ville")
+    cuts = [{"cut_name": literal(name), "member": f"coalesce({name}, '')"} for name in attributes]
+    members = aggregate(
+        fan_out(clients.join(buyers, "id_client", "left"), cuts, [*totals, "spent"]),
+        ["cut_name", "member"],
+        nb_clients="count(*)",
+        nb_clients_actifs="count(spent)",
+        **{name: f"coalesce(sum({name}), 0)" for name in totals},
+        ca_ttc=grand_total("sum(spent)"),
+    )
+    basket = f"IF(nb_livrees = 0, NULL, {grand_total(ratio('ca_ttc', 'nb_livrees'))})"
+    return derive(members, panier_moyen=basket, taux_retour_pct=percent("nb_retours", "nb_commandes"))
