@@ -13,9 +13,9 @@ from starloom.plans.policy import VAT_FACTOR
 from starloom.plans.ventes.cleaning import UNKNOWN_STATUS
 from starloom.plans.ventes.dimensions import CALENDAR
 
-# Tax is added to the amount as invoiced, that is, after it was rounded to cents.
+# Tax is added to the amount as invoiced, that is, after it was rounded to cents. It can take one more digit.
 AMOUNT_BEFORE_TAX = money("quantite * prix_unitaire")
-AMOUNT_WITH_TAX = money(f"{AMOUNT_BEFORE_TAX} * {literal(VAT_FACTOR)}")
+AMOUNT_WITH_TAX = f"CAST({AMOUNT_BEFORE_TAX} * {literal(VAT_FACTOR)} AS DECIMAL(19,2))"
 
 IN_CALENDAR = in_periods("date_commande", [CALENDAR])
 
@@ -60,7 +60,7 @@ def measure_orders(orders: DataFrame) -> DataFrame:
 
 
 def with_amounts(facts: DataFrame) -> DataFrame:
-    """Add the amounts. This comes last, so that an absurd order which stays out of the fact can't overflow them."""
+    """Add the amounts, which are exact for even the largest quantity and price."""
     return derive(facts, montant_ht=AMOUNT_BEFORE_TAX, montant_ttc=AMOUNT_WITH_TAX)
 
 

@@ -180,6 +180,13 @@ def test_huge_orders_that_stay_out_of_the_fact_stop_nothing(spark, tmp_path, lik
     assert bag(queries.ventes_kpis(spark, data), "ca_total") == {(120,): 1}
 
 
+def test_the_largest_kept_orders_have_exact_amounts(spark, tmp_path):
+    huge = dict(quantite="99999999.9999", prix_unitaire="99999999.9999")
+    data = write_tables(tmp_path, raw_commandes=[huge, huge | dict(id_commande="O2")])
+    amounts = bag(queries.ventes_fact(spark, data), "montant_ht", "montant_ttc")
+    assert amounts == {(9_999_999_999_980_000, 11_999_999_999_976_000): 2}
+
+
 def test_segment_reports_do_not_parse_the_order_file_twice(spark, small_data, like_a_cluster):
     assert not any("raw_commandes" in file for file in queries.ventes_segment_basket(spark, small_data).inputFiles())
 
