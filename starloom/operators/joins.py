@@ -4,12 +4,16 @@ Nothing is broadcast by hint. Spark broadcasts a side whose size it finds to be
 threshold, and shuffles otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.sql import literal
 from starloom.operators.frames import project
 
+# A key filter names its lowest keys one by one to the scan, and bounds all others from below.
+LISTED_KEYS = 32
+
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -28,6 +32,17 @@ def distinct_keys(table: DataFrame, *keys: str) -> DataFrame:
     return table.select(*keys).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).distinct()
 
 
+def key_filter(few: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a large table whose `column` has one of its values in `few`.
+
+    The keys are handed to the scan, which skips the files and pages that can't hold them.
+    """
+    keys = distinct_keys(few, column)
+    lowest = [literal(key) for (key,) in keys.orderBy(column).limit(LISTED_KEYS + 1).collect()]
+    tests = [f"{column} {'=' if place < LISTED_KEYS else '>='} {key}" for place, key in enumerate(lowest)]
+    return lambda table: lookup(table.where(" OR ".join(tests) or "false"), keys, column, "left_semi")
+
+
 def mark_known(rows: DataFrame, table: DataFrame, key: str, marker: str) -> DataFrame:
     """Attach the table's columns, and `marker`: true where the key was found and null elsewhere."""
     return lookup(rows, project(table, "*", **{marker: "true"}), key)

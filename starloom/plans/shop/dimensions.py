@@ -59,21 +59,36 @@ def dim_date(orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_region(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
+def places(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The places where customers live or parcels go, and the unknown place."""
     destinations = project(deliveries, city="delivery_city", region="delivery_region")
-    places = customers.select("city", "region").unionByName(destinations)
-    return derive(_members(places, {"city": "Unknown", "region": "Unknown"}, "region_key"), country=literal(COUNTRY))
+    named = customers.select("city", "region").unionByName(destinations)
+    return derive(_with_member(named, {"city": "Unknown", "region": "Unknown"}), country=literal(COUNTRY))
 
 
-def dim_payment(payments: DataFrame) -> DataFrame:
+def payment_kinds(payments: DataFrame) -> DataFrame:
     """The pairs of method and status in use, and the member for orders without a payment."""
-    return _members(payments, NO_PAYMENT, "payment_key")
+    return _with_member(payments, NO_PAYMENT)
 
 
-def dim_delivery(deliveries: DataFrame) -> DataFrame:
+def delivery_kinds(deliveries: DataFrame) -> DataFrame:
     """The combinations of status, carrier and place in use, and the member for unshipped orders."""
-    return _members(deliveries, NO_DELIVERY, "delivery_key")
+    return _with_member(deliveries, NO_DELIVERY)
+
+
+def dim_region(customers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `places`, numbered."""
+    return number_in_order(places(customers, deliveries), ["city", "region"], "region_key")
+
+
+def dim_payment(payments: DataFrame) -> DataFrame:
+    """The `payment_kinds`, numbered."""
+    return number_in_order(payment_kinds(payments), list(NO_PAYMENT), "payment_key")
+
+
+def dim_delivery(deliveries: DataFrame) -> DataFrame:
+    """The `delivery_kinds`, numbered."""
+    return number_in_order(delivery_kinds(deliveries), list(NO_DELIVERY), "delivery_key")
 
 
 def dim_carrier(deliveries: DataFrame) -> DataFrame:
@@ -92,7 +107,3 @@ def _with_member(rows: DataFrame, member: dict[str, str]) -> DataFrame:
     """The distinct values of the member's columns, the member itself included."""
     unknown = literal_table(rows.sparkSession, texts(*member), [list(member.values())])
     return rows.select(*member).unionByName(unknown).distinct()
-
-
-def _members(rows: DataFrame, unknown: dict[str, str], key: str) -> DataFrame:
-    return number_in_order(_with_member(rows, unknown), list(unknown), key)

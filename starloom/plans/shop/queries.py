@@ -17,9 +17,11 @@ from starloom.operators.frames import derive, project
 from starloom.plans.policy import HISTORY_CUTOVER, HOME_CITY
 from starloom.plans.shop import cleaning, cuts, dimensions, history, issues, loyalty, marts, quality, reports
 from starloom.plans.shop.backlog import delivery_backlog
+from starloom.plans.shop.baskets import bought_together
 from starloom.plans.shop.cleaning import CleanShop
 from starloom.plans.shop.dashboard import refresh_dashboard
 from starloom.plans.shop.etl import ShopEtl
+from starloom.plans.shop.incremental import IncrementalStar
 from starloom.plans.shop.lines import SOLD, with_segment
 from starloom.plans.shop.measures import LINE_COLUMNS
 from starloom.plans.shop.sales import FeedSales, Sales, WarehouseSales
@@ -380,3 +382,18 @@ def shop_dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | N
     if not any(table in warehouse for table in STAR_SCHEMAS):
         load_star(Feed.from_parquet(spark, data_dir), warehouse, with_issues=True)
     return refresh_dashboard(warehouse)
+
+
+def shop_bought_together(
+    spark: SparkSession, data_dir: str, min_orders: int = 5, work_dir: str | None = None
+) -> DataFrame:
+    """The pairs of products that at least `min_orders` orders hold, with confidence and lift."""
+    return bought_together(_sales(spark, data_dir, work_dir), min_orders)
+
+
+def shop_star_incremental(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, backfill_until: date = date(2026, 4, 1)
+) -> DataFrame:
+    """Apply a backfill and each later month of arrivals to a star with stable keys; returns what each one did."""
+    star = IncrementalStar(Warehouse.under(spark, work_dir))
+    return star.catch_up(Feed.from_parquet(spark, data_dir), backfill_until)

@@ -181,7 +181,7 @@ class FeedSales(Sales):
 
 
 class WarehouseSales(Sales):
-    """Sales read from the stored star."""
+    """Sales read from the star that a warehouse holds, or from a star's tables by name."""
 
     # Each dimension's key, and the line columns that it gives with their names there.
     _DIMENSIONS = {
@@ -192,8 +192,8 @@ class WarehouseSales(Sales):
         "dim_customer": ("customer_key", _OF_CUSTOMER),
     }
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._tables = warehouse.read_together((FACT, "dim_date", *self._DIMENSIONS))
+    def __init__(self, star: Warehouse | dict[str, DataFrame]) -> None:
+        self._tables = star if isinstance(star, dict) else star.read_together((FACT, "dim_date", *self._DIMENSIONS))
 
     def rows(self, *columns: str) -> DataFrame:
         lines = self._tables[FACT]

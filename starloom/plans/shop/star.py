@@ -63,6 +63,11 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     return share_payment(facts).select(*STAR_SCHEMAS[FACT])
 
 
+def with_order_year(facts: DataFrame) -> DataFrame:
+    """Fact rows with the column that the stored fact is partitioned by."""
+    return derive(facts, **{FACT_PARTITION: "int(date_key DIV 10000)"})
+
+
 class ShopStar(LazyTables):
     """The star's tables and the cleaned source tables by name. Each source table is cleaned once."""
 
@@ -105,7 +110,7 @@ def store_tables(warehouse: Warehouse, rows_of: Callable[[str], DataFrame], name
     def draft(table: str) -> Callable[[], None]:
         if table != FACT:
             return warehouse.draft(table, rows_of(table), notes=notes)
-        dated = derive(rows_of(FACT), **{FACT_PARTITION: "int(date_key DIV 10000)"})
+        dated = with_order_year(rows_of(FACT))
         return warehouse.draft(FACT, dated.sortWithinPartitions(FACT_PARTITION, "date_key"), FACT_PARTITION, notes)
 
     in_load_order = [table for table in STAR_SCHEMAS if table in names]

@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import run_for_each
-from starloom.functions.dates import Period, in_periods, month_key, month_label
+from starloom.functions.dates import Period, in_periods, month_key
 from starloom.functions.sql import label, literal, one_of
 from starloom.operators.frames import aggregate, derive, literal_table, project, union_all
+from starloom.plans.arrivals import BACKFILL, batch_name, batch_sizes, in_batch_order, landed_in
 from starloom.plans.ventes import cleaning, marts
 from starloom.plans.ventes.fact import IN_CALENDAR
 from starloom.plans.ventes.orders import FeedOrders
@@ -19,8 +20,6 @@ from starloom.sources.feed import Feed
 from starloom.sources.scratch import stage, staging_area
 from starloom.sources.warehouse import Warehouse
 
-BACKFILL = "backfill"
-
 MART = "mart_monthly_by_month"
 RESTATEMENTS = "mart_monthly_restatements"
 PROGRESS = "mart_monthly_progress"
@@ -89,42 +88,22 @@ def upsert_by_month(raw: DataFrame, orders: StoredOrders, backfill_until: date)
     of such months only the arrival times are read. A month that has grown is merged again, which
     changes nothing for the rows that it had before.
     """
-    arrivals = _arrivals(raw, backfill_until)
+    arrivals = batch_sizes(raw, backfill_until)
     merged = {notes["batch_name"]: notes["rows_in"] for notes in orders.batches().values()}
     grown = [name for name, size in arrivals.items() if merged.get(name) != size]
     with staging_area(raw.sparkSession):
-        pending = derive(raw.where(_landed_in(grown, backfill_until)), batch_name=_batch_name(backfill_until))
+        pending = derive(raw.where(landed_in(grown, backfill_until)), batch_name=batch_name(backfill_until))
         pending = stage(pending, "order_batches", partition_by="batch_name")
         for batch, name in enumerate(grown, len(orders.batches())):
             orders.merge(batch, pending.where(f"batch_name = {literal(name)}"), batch_name=name, rows_in=arrivals[name])
     batches, report, size = orders.batches(), [], 0
-    for name in _in_order(merged | arrivals):
+    for name in in_batch_order(merged | arrivals):
         effects = orders.net_effects([batch for batch, notes in batches.items() if notes["batch_name"] == name])
         size += effects["inserted"] - effects["deleted"]
         report.append((name, (merged | arrivals)[name], *(effects[effect] for effect in _EFFECTS), size))
     return literal_table(raw.sparkSession, _BATCH_SCHEMA, report)
 
 
-def _batch_name(backfill_until: date) -> str:
-    return f"IF(landed_at < {literal(backfill_until)}, '{BACKFILL}', {month_label('date(landed_at)')})"
-
-
-def _in_order(names: Iterable[str]) -> list[str]:
-    return [BACKFILL, *sorted(set(names) - {BACKFILL})]
-
-
-def _arrivals(raw: DataFrame, backfill_until: date) -> dict[str, int]:
-    """The number of rows in the backfill and in each later month that has any, in order."""
-    sizes = dict(aggregate(project(raw, name=_batch_name(backfill_until)), ["name"], size="count(*)").collect())
-    return {name: sizes.get(name, 0) for name in _in_order(sizes)}
-
-
-def _landed_in(names: Sequence[str], backfill_until: date) -> str:
-    """A condition for the rows of batches named in order. Its bound lets the scan skip earlier files."""
-    bound = f"landed_at >= TIMESTAMP_NTZ '{names[0]}-01'" if names and names[0] != BACKFILL else "true"
-    return f"{bound} AND {one_of(_batch_name(backfill_until), names)}"
-
-
 class IncrementalMart:
     """The monthly mart, stored by month, of which a batch of order rows restates only its own months.
 
@@ -147,13 +126,13 @@ class IncrementalMart:
         If nothing has changed since the last call, nothing is written and its answer is given again.
         """
         raw = self._feed["raw_commandes"]
-        arrivals = _arrivals(raw, cutover)
+        arrivals = batch_sizes(raw, cutover)
         self.initialize(raw.where(f"landed_at < {literal(cutover)}"), arrivals={BACKFILL: arrivals[BACKFILL]})
         last = self._orders.latest.last_batch()
         merged = self._orders.latest.notes(last).get("arrivals", {})
         grown = [name for name, size in arrivals.items() if merged.get(name) != size]
         is_repeat = last > 0 and not grown and not self._references_changed()
-        return self.apply(last if is_repeat else last + 1, raw.where(_landed_in(grown, cutover)), arrivals=arrivals)
+        return self.apply(last if is_repeat else last + 1, raw.where(landed_in(grown, cutover)), arrivals=arrivals)
 
     def initialize(self, raw: DataFrame, **notes: object) -> None:
         """Store the mart of the first rows, as batch 0, unless there is a mart already."""

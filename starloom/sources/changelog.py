@@ -7,19 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.sql import literal
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import observed, project
-from starloom.operators.joins import distinct_keys, lookup
+from starloom.operators.joins import key_filter
 from starloom.sources.files import Folder, MissingTableError
 from starloom.sources.warehouse import COMMIT_FILE, Warehouse
 
 # A table that is spread over this many folders is folded into one snapshot before the next batch.
 MAX_SEGMENTS = 64
 
-# A lookup names its lowest keys one by one in the scan's filter, and bounds all others from below.
-LISTED_KEYS = 32
-
 
 class UpsertTable:
     """Keeps, per non-null `key`, the row with the highest or lowest `precedence` among all batches.
@@ -116,10 +112,7 @@ class UpsertTable:
         return self._read(commit, commit["segments"])
 
     def _matching(self, log: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        keys = distinct_keys(rows, column)
-        lowest = [literal(key) for (key,) in keys.orderBy(column).limit(LISTED_KEYS + 1).collect()]
-        tests = [f"{column} {'=' if place < LISTED_KEYS else '>='} {key}" for place, key in enumerate(lowest)]
-        return self._best(lookup(log.drop("replaced").where(" OR ".join(tests) or "false"), keys, column, "left_semi"))
+        return self._best(key_filter(rows, column)(log.drop("replaced")))
 
     def _write(self, rows: DataFrame, segment: str) -> None:
         rows.sortWithinPartitions(*self._order).write.parquet(f"{self._folder.path}/{segment}", "overwrite")

@@ -11,7 +11,7 @@ import pytest
 from starloom.cli import named_queries
 from starloom.sources.feed import SCHEMAS
 from starloom.specification import statements
-from tests.support import assert_as_specified, plan_of, write_tables
+from tests.support import assert_as_specified, plan_of, specified, write_tables
 
 QUERIES = named_queries()
 FEED_TABLES = [table for table in SCHEMAS if not table.startswith("ref_")]
@@ -83,6 +83,10 @@ def test_query_returns_what_its_statement_says(results, data_dir, name):
     if name == "shop_issue_log":
         assert all(result["details"].to_pylist())
         assert_as_specified(result.drop_columns("details"), "shop_issues", data_dir)
+    elif name == "shop_star_incremental":
+        last = max(result.to_pylist(), key=lambda batch: (batch["batch_name"] != "backfill", batch["batch_name"]))
+        shares = specified("shop_sales_wide", data_dir)["amount_paid"].to_pylist()
+        assert (last["line_count"], last["paid"]) == (len(shares), sum(shares))
     elif name in ESTIMATES:
         assert name not in statements()
         assert bool(result.num_rows) == bool(pq.read_metadata(f"{data_dir}/shop_orders.parquet").num_rows)
