@@ -5,14 +5,17 @@ threshold, and shuffles otherwise.
 """
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import literal
 from starloom.operators.frames import project
 
-# A key filter names its lowest keys one by one to the scan, and bounds all others from below.
-LISTED_KEYS = 32
+# A key filter covers its lowest keys with a few ranges, and bounds any further keys from below.
+INSPECTED_KEYS = 10_000
+KEY_RANGES = 32
 
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -35,14 +38,24 @@ def distinct_keys(table: DataFrame, *keys: str) -> DataFrame:
 def key_filter(few: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps those rows of a large table whose `column` has one of its values in `few`.
 
-    The keys are handed to the scan, which skips the files and pages that can't hold them.
+    The column holds whole numbers or texts. The scan is told ranges that leave out the widest gaps
+    between the keys, so it skips the files and pages there. A join then decides row by row.
     """
     keys = distinct_keys(few, column)
-    lowest = [literal(key) for (key,) in keys.orderBy(column).limit(LISTED_KEYS + 1).collect()]
-    tests = [f"{column} {'=' if place < LISTED_KEYS else '>='} {key}" for place, key in enumerate(lowest)]
+    lowest = [key for (key,) in keys.orderBy(column).limit(INSPECTED_KEYS).collect()]
+    tests = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in _covering_ranges(lowest)]
+    if len(lowest) == INSPECTED_KEYS:
+        tests.append(f"{column} > {literal(lowest[-1])}")
     return lambda table: lookup(table.where(" OR ".join(tests) or "false"), keys, column, "left_semi")
 
 
 def mark_known(rows: DataFrame, table: DataFrame, key: str, marker: str) -> DataFrame:
     """Attach the table's columns, and `marker`: true where the key was found and null elsewhere."""
     return lookup(rows, project(table, "*", **{marker: "true"}), key)
+
+
+def _covering_ranges(keys: Sequence[int | str]) -> list[tuple[int | str, int | str]]:
+    """Sorted keys, cut at their widest gaps. Texts are as far apart as the numbers that their first bytes spell."""
+    places = [int.from_bytes(key.encode()[:32].ljust(32, b"\0")) if isinstance(key, str) else key for key in keys]
+    cuts = sorted(nlargest(KEY_RANGES - 1, range(1, len(keys)), key=lambda cut: places[cut] - places[cut - 1]))
+    return [(keys[start], keys[end - 1]) for start, end in pairwise([0, *cuts, len(keys)]) if start < end]

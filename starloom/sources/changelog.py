@@ -13,7 +13,7 @@ from starloom.operators.joins import key_filter
 from starloom.sources.files import Folder, MissingTableError
 from starloom.sources.warehouse import COMMIT_FILE, Warehouse
 
-# A table that is spread over this many folders is folded into one snapshot before the next batch.
+# Once a table is spread over this many folders, its latest ones are folded into one before the next batch.
 MAX_SEGMENTS = 64
 
 
@@ -130,12 +130,20 @@ class UpsertTable:
         return self._winners(rows, [self.key], [self._precedence])
 
     def _compacted(self, commit: Mapping[str, Any]) -> list[str]:
-        """The commit's folders, or one snapshot of them if they are many. Two snapshots take turns."""
-        if len(commit["segments"]) < MAX_SEGMENTS:
-            return commit["segments"]
-        snapshot = "snapshot-green" if "snapshot-blue" in commit["segments"] else "snapshot-blue"
-        self._write(self.read(), snapshot)
-        return [snapshot]
+        """The commit's folders, the latest ones folded into a snapshot if they are many.
+
+        A folder stays for as long as it is larger than all later ones together, so small batches
+        never rewrite a large history. At each place in the list, two snapshots take turns.
+        """
+        segments = commit["segments"]
+        if len(segments) < MAX_SEGMENTS:
+            return segments
+        sizes = [self._folder.size_of(segment) for segment in segments]
+        kept = next((no for no, size in enumerate(sizes[:-2]) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
+        snapshot = f"snapshot-{kept}-green" if f"snapshot-{kept}-blue" in segments else f"snapshot-{kept}-blue"
+        folded = self._read(commit, segments[kept:]) if kept else self.read()
+        self._write(folded.repartitionByRange(*self._order, self._precedence), snapshot)
+        return [*segments[:kept], snapshot]
 
     def _read(self, commit: Mapping[str, Any], segments: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))

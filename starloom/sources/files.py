@@ -37,6 +37,10 @@ class Folder:
         """Whether the folder has an entry of that relative path."""
         return self._file_system.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry of the folder, with everything below it."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is missing."""
         if not self.exists():

@@ -236,6 +236,27 @@ def test_a_lookup_skips_most_of_a_long_history(spark, tmp_path):
     assert found.count() == 1001
 
 
+@pytest.mark.parametrize("key", ["id", "format_string('CMD%07d', id)"])
+def test_a_lookup_of_many_old_keys_skips_the_history_between_them(spark, tmp_path, key):
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
+    table.merge(0, derive(spark.range(1_000_000).coalesce(1), id=key, row_no="1"))
+    wanted = spark.range(500).union(spark.range(400_000, 400_500)).union(spark.range(985_000, 1_005_000))
+    found = table.read_matching(derive(wanted, id=key), "id")
+    assert rows_scanned(found) < 150_000
+    assert found.count() == 16_000
+
+
+def test_folding_small_batches_leaves_a_large_history_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.changelog.MAX_SEGMENTS", 3)
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
+    history = table.merge(0, derive(spark.range(50_000), row_no="0")).inputFiles()
+    for batch in range(1, 6):
+        table.merge(batch, derive(spark.range(batch, batch + 2), row_no=str(batch)))
+    assert set(history) <= set(table.read().inputFiles())
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+    assert keyed(table.read().where("id < 8"), "id", "row_no") == dict(enumerate([0, 1, 2, 3, 4, 5, 5, 0]))
+
+
 def test_a_large_csv_file_without_line_breaks_in_cells_is_split_and_keeps_its_order(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     (tmp_path / "large.csv").write_text("cell\n" + "".join(f"{number}\n" for number in range(1, 3001)))
