@@ -116,12 +116,27 @@ def executed_plan(frame) -> str:
 
 def rows_scanned(frame) -> int:
     """Run the frame and count the rows that it reads from files."""
+    return sum(_metric(step, "numOutputRows") for step in _steps_run(frame) if "parquet" in step.nodeName())
+
+
+def rows_shuffled(frame, column: str) -> int:
+    """Run the frame and count the rows that go through a shuffle with the named column."""
+    shuffles = [step for step in _steps_run(frame) if step.nodeName() == "Exchange"]
+    return sum(_metric(step, "shuffleRecordsWritten") for step in shuffles if column in step.schema().fieldNames())
+
+
+def _steps_run(frame) -> list:
     with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         frame = frame.select("*")
         frame.collect()
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(number) for number in range(leaves.size())]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+    steps = [frame._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+    return steps
+
+
+def _metric(step, name: str) -> int:
+    return step.metrics().apply(name).value()
 
 
 def plan_of(frame) -> str:

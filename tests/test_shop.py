@@ -9,10 +9,10 @@ import pytest
 from starloom.operators.history import OPEN_END
 from starloom.plans.shop import history, reports
 from starloom.plans.shop.cleaning import CleanShop, latest_returns
-from starloom.plans.shop.issues import table_issues
+from starloom.plans.shop.issues import stage_for_log, table_issues
 from starloom.plans.shop.measures import LINE_COLUMNS, SHOP_CATALOG
 from starloom.plans.shop.sales import FeedSales
-from tests.support import bag, executed_plan, keyed, make_feed
+from tests.support import bag, executed_plan, keyed, make_feed, rows_shuffled
 
 
 @pytest.fixture
@@ -177,3 +177,19 @@ def test_a_question_reads_only_the_tables_and_columns_that_it_needs(shop):
     assert tables == {"customers", "products", "orders", "order_items"}
     plan = executed_plan(answer)
     assert not any(word in plan for word in ("supplier", "email", "landed_at", "Python", "NestedLoop", "Cartesian"))
+
+
+def test_only_lines_of_returned_orders_are_shuffled_to_match_returns(spark, tmp_path, like_a_cluster):
+    orders = [dict(order_id=no) for no in range(300)]
+    lines = [dict(order_item_id=no, order_id=no) for no in range(300)]
+    sales = FeedSales(make_feed(spark, tmp_path, shop_orders=orders, shop_order_items=lines))
+    matched = sales.rows("order_item_id", "is_returned")
+    assert bag(matched, "is_returned") == {(0,): 299, (1,): 1}
+    assert 0 < rows_shuffled(matched, "order_item_id") < 10
+
+
+def test_the_search_for_copies_shuffles_whole_rows_only_once(spark, tmp_path, like_a_cluster):
+    feed = make_feed(spark, tmp_path, shop_order_items=[dict(order_item_id=no) for no in (*range(300), 7)])
+    issues = table_issues(CleanShop(feed, stage_for_log), "shop_order_items")
+    assert keyed(issues, "row_no", "issue_type") == {301: "exact_duplicate"}
+    assert 0 < rows_shuffled(issues, "unit_price") < 320
