@@ -11,8 +11,11 @@ from starloom.functions.sql import literal
 from starloom.llm import gru
 from starloom.llm.arrays import byte_view, numbers, owners_of, ranges
 from starloom.llm.tasks import column_function
-from starloom.operators.frames import derive, project
+from starloom.llm.workspace import workspace
+from starloom.operators.frames import aggregate, derive, project
+from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_k
+from starloom.sources.scratch import stage
 
 UNDETERMINED = "und"
 # The network reads a text in stretches of this many bytes, which lets it run on many at once.
@@ -68,8 +71,9 @@ def fit_language_model(
     )
     place = f"int(pmod(draw, greatest(length(text) - {STRETCH_BYTES // 2}, 1))) + 1"
     excerpts = derive(usable, text=f"lower(substring(text, {place}, {STRETCH_BYTES}))").distinct()
-    drawn = top_k(excerpts, ["lang"], "draw, text", rows_per_language, "place")
-    sample = drawn.orderBy("place", "lang").limit(max_rows).toArrow().combine_chunks()
+    with workspace(labelled.sparkSession, "language-sample"):
+        drawn = _lowest_draws(stage(excerpts, "excerpts"), rows_per_language)
+        sample = drawn.orderBy("place", "lang").limit(max_rows).toArrow().combine_chunks()
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(numbers(sample["lang"]), return_inverse=True)
@@ -101,6 +105,19 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return judged.where(F.expr(_HAS_LETTER) & (F.col("score") >= min_score)).select("document.*")
 
 
+def _lowest_draws(excerpts: DataFrame, per_language: int) -> DataFrame:
+    """Each language's rows with the lowest draws, and their `place` among them.
+
+    A histogram of the draws, in bands that each widen by a tenth, tells where those rows end. So the
+    task that ranks a language gets few more rows than it keeps, however common the language is.
+    """
+    banded = derive(excerpts, band="floor(log(1.1D, draw + pow(2, 63) + 1))")
+    bands = aggregate(banded, ["lang", "band"], size="count(*)")
+    bands = derive(bands, below="sum(size) OVER (PARTITION BY lang ORDER BY band) - size")
+    needed = stage(bands.where(f"below < {per_language:d}"), "bands")
+    return top_k(lookup(banded, needed, ["lang", "band"], "left_semi"), ["lang"], "draw, text", per_language, "place")
+
+
 def _stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of symbols from each start, padded where its text ends."""
     positions = starts[:, None] + np.arange(STRETCH_BYTES)

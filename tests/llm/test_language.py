@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 
 from starloom.llm.gru import PADDING, Network, Weights
-from starloom.llm.language import drop_unidentified, fit_language_model, identify_languages
+from starloom.llm.language import _lowest_draws, drop_unidentified, fit_language_model, identify_languages
 from tests.llm.corpus import documents
-from tests.support import bag, keyed
+from tests.support import bag, keyed, rows_shuffled
 
 # Made-up languages with the same letters in the same amounts, so only their order tells them apart.
 SYLLABLES = {"fwd": ["abc", "def"], "rev": ["cba", "fed"], "mix": ["aec", "dbf"]}
@@ -85,3 +85,13 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     model = fit_language_model(docs)
     assert bag(identify_languages(docs, model), "lang_pred", "score") == {("und", 0.0): 2}
     assert bag(drop_unidentified(docs, model), "doc_id") == {(1,): 1}
+
+
+def test_the_sample_has_the_lowest_draws_without_sending_a_language_to_one_task(spark):
+    rows = spark.range(20_000, numPartitions=40).selectExpr(
+        "IF(id < 30, 'rare', 'common') AS lang", "xxhash64(id) AS draw", "string(id) AS text"
+    )
+    in_order = sorted(map(tuple, rows.collect()))
+    drawn = _lowest_draws(rows, 100)
+    assert bag(drawn, *rows.columns) == Counter(in_order[:100] + in_order[-30:])
+    assert rows_shuffled(drawn, "text") < 200
