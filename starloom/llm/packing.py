@@ -17,6 +17,8 @@ from starloom.operators.frames import aggregate, derive, project
 from starloom.operators.numbering import number_in_order
 from starloom.sources.scratch import stage
 
+# How many of the longest pieces a bin starts with, in each of the plans that are compared.
+_SEED_PIECES = (0, 1, 2)
 _RUN = pa.schema(dict.fromkeys(("length", "first_number", "first_sequence", "per_sequence", "offset"), pa.int64()))
 
 
@@ -76,22 +78,34 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter
     """Combinations of lengths, each with the number of bins that it fills.
 
     Pure minimum slack can spend the short pieces early and strand long ones. Starting each bin with
-    the longest piece left (Fleszar and Hindi, 2002) often avoids that, so the better plan is taken.
+    the longest piece left (Fleszar and Hindi, 2002) often avoids that. Adding the longest that fits
+    beside it also uses up pieces of over a third of a bin, which would end in loose pairs. The plan
+    with the fewest bins is taken.
     """
-    plans = [list(_fill_bins(Counter(histogram), capacity, longest_first)) for longest_first in (False, True)]
+    plans = [list(_fill_bins(Counter(histogram), capacity, seed_pieces)) for seed_pieces in _SEED_PIECES]
     return min(plans, key=lambda plan: sum(bins for _, bins in plan))
 
 
-def _fill_bins(left: Counter[int], capacity: int, longest_first: bool) -> Iterator[tuple[Counter[int], int]]:
+def _fill_bins(left: Counter[int], capacity: int, seed_pieces: int) -> Iterator[tuple[Counter[int], int]]:
     """Remove the fullest combination again and again. One stays the fullest for as long as its lengths last."""
     while left:
-        seed = Counter([max(left)] if longest_first else [])
-        combination = seed + fullest_combination(left - seed, capacity - sum(seed))
+        seed = _longest_fitting(left, capacity, seed_pieces)
+        combination = seed + fullest_combination(left - seed, capacity - sum(seed.elements()))
         bins = min(left[length] // uses for length, uses in combination.items())
         yield combination, bins
         left -= Counter({length: uses * bins for length, uses in combination.items()})
 
 
+def _longest_fitting(available: Mapping[int, int], room: int, pieces: int) -> Counter[int]:
+    """Up to `pieces` lengths, each the longest that fits beside those before it."""
+    taken: Counter[int] = Counter()
+    for _ in range(pieces):
+        if fitting := [length for length, stock in available.items() if length <= room and stock > taken[length]]:
+            taken[longest := max(fitting)] += 1
+            room -= longest
+    return taken
+
+
 def fullest_combination(available: Mapping[int, int], capacity: int) -> Counter[int]:
     """The lengths that leave the least slack in one bin; among equals, those with the longest pieces.
 

@@ -57,6 +57,20 @@ def test_the_plan_beats_best_fit_decreasing_and_does_not_grow_with_the_corpus():
     assert list(plan_bins({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1)]
 
 
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9)))
+def test_a_plan_places_every_piece_once_and_overfills_no_bin(histogram):
+    placed = Counter()
+    for combination, bins in plan_bins(histogram, 40):
+        assert 0 < sum(combination.elements()) <= 40
+        placed.update({length: uses * bins for length, uses in combination.items()})
+    assert placed == Counter(histogram)
+
+
+def test_middling_pieces_are_not_stranded_for_the_sake_of_full_bins():
+    # The only full bin is 58 + 21 + 21. After it, the other 58 and the six 39s need four more.
+    assert plan_bins({58: 2, 39: 6, 21: 2}, 100) == [({58: 1, 39: 1}, 2), ({39: 2, 21: 1}, 2)]
+
+
 def test_sequences_are_gapless_and_nearly_as_few_as_possible(spark):
     chance = random.Random(0)
     lengths = [min(256, 1 + int(chance.expovariate(1 / 90))) for _ in range(4000)]
