@@ -7,13 +7,17 @@ threshold, and shuffles otherwise.
 from collections.abc import Callable, Sequence
 from heapq import nlargest
 from itertools import pairwise
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.sql import literal
-from starloom.operators.frames import project
+from starloom.operators.frames import aggregate, project
 
-# A key filter covers its lowest keys with a few ranges, and bounds any further keys from below.
+Key = int | str
+
+# A key filter looks for gaps among this many of its lowest keys, and in a sample of as many of the others.
 INSPECTED_KEYS = 10_000
 KEY_RANGES = 32
 
@@ -42,10 +46,8 @@ def key_filter(few: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     between the keys, so it skips the files and pages there. A join then decides row by row.
     """
     keys = distinct_keys(few, column)
-    lowest = [key for (key,) in keys.orderBy(column).limit(INSPECTED_KEYS).collect()]
-    tests = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in _covering_ranges(lowest)]
-    if len(lowest) == INSPECTED_KEYS:
-        tests.append(f"{column} > {literal(lowest[-1])}")
+    ranges = _key_ranges(project(keys, key=column))
+    tests = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in ranges]
     return lambda table: lookup(table.where(" OR ".join(tests) or "false"), keys, column, "left_semi")
 
 
@@ -54,7 +56,33 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str, marker: str) -> Data
     return lookup(rows, project(table, "*", **{marker: "true"}), key)
 
 
-def _covering_ranges(keys: Sequence[int | str]) -> list[tuple[int | str, int | str]]:
+def _key_ranges(keys: DataFrame) -> list[tuple[Key, Key]]:
+    """At most twice `KEY_RANGES` ranges that hold every `key`, however many there are.
+
+    A batch's few old keys tend to be its lowest, so those are cut exactly. For the others a sample
+    only suggests where to cut; the ends of their ranges are taken from all of them.
+    """
+    lowest = _inspect(keys, F.col("key"))
+    if len(lowest) < INSPECTED_KEYS:
+        return _covering_ranges(lowest)
+    others = keys.where(f"key > {literal(lowest[-1])}")
+    sampled = _covering_ranges(_inspect(others, F.xxhash64("key")))
+    passed = [f"int(key >= {literal(_between(low, high))})" for (_, low), (high, _) in pairwise(sampled)]
+    placed = project(others, "key", range_no=" + ".join(passed) or "0")
+    ends = aggregate(placed, ["range_no"], low="min(key)", high="max(key)").collect()
+    return _covering_ranges(lowest) + [(low, high) for _, low, high in sorted(ends)]
+
+
+def _inspect(keys: DataFrame, order: Column) -> list[Key]:
+    return sorted(key for (key,) in keys.orderBy(order).limit(INSPECTED_KEYS).collect())
+
+
+def _between(low: Key, high: Key) -> Key:
+    """A value above `low` and up to `high`: the middle of two numbers, or the shortest start of a text."""
+    return high[: len(commonprefix([low, high])) + 1] if isinstance(high, str) else (low + high + 1) // 2
+
+
+def _covering_ranges(keys: Sequence[Key]) -> list[tuple[Key, Key]]:
     """Sorted keys, cut at their widest gaps. Texts are as far apart as the numbers that their first bytes spell."""
     places = [int.from_bytes(key.encode()[:32].ljust(32, b"\0")) if isinstance(key, str) else key for key in keys]
     cuts = sorted(nlargest(KEY_RANGES - 1, range(1, len(keys)), key=lambda cut: places[cut] - places[cut - 1]))

@@ -26,8 +26,9 @@ class UpsertTable:
     again, and a committed one is never applied twice. Batch numbers must ascend, and the table
     has one writer at a time.
 
-    Files are sorted by the SQL expressions `sorted_by`, by default the key. A lookup hands its keys
-    to the scan, which then skips the files and pages of the history that can't hold them.
+    Files are sorted by the SQL expressions `sorted_by`, by default the key. The first batch and the
+    snapshots, which hold the history, are also cut into files by ranges of that order. A lookup hands
+    its keys to the scan, which then skips the files and pages that can't hold them.
     """
 
     def __init__(
@@ -114,6 +115,10 @@ class UpsertTable:
     def _matching(self, log: DataFrame, rows: DataFrame, column: str) -> DataFrame:
         return self._best(key_filter(rows, column)(log.drop("replaced")))
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The precedence splits a value of the sort order that many rows share."""
+        return rows.repartitionByRange(*self._order, self._precedence)
+
     def _write(self, rows: DataFrame, segment: str) -> None:
         rows.sortWithinPartitions(*self._order).write.parquet(f"{self._folder.path}/{segment}", "overwrite")
 
@@ -121,7 +126,7 @@ class UpsertTable:
         challengers = self._best(rows.where(f"{self.key} IS NOT NULL"))
         whole_row = f"struct({', '.join(rows.columns)})"
         if log is None:
-            return project(challengers, "*", replaced=f"IF(false, {whole_row}, NULL)")
+            return project(self._in_ranges(challengers), "*", replaced=f"IF(false, {whole_row}, NULL)")
         holders = project(self._matching(log, rows, self.key), self.key, replaced=whole_row)
         wins = f"replaced IS NULL OR {self._precedence} {self._beats} replaced.{self._precedence}"
         return challengers.join(holders, self.key, "left").where(wins).selectExpr(*rows.columns, "replaced")
@@ -142,7 +147,7 @@ class UpsertTable:
         kept = next((no for no, size in enumerate(sizes[:-2]) if size <= sum(sizes[no + 1 :])), len(sizes) - 2)
         snapshot = f"snapshot-{kept}-green" if f"snapshot-{kept}-blue" in segments else f"snapshot-{kept}-blue"
         folded = self._read(commit, segments[kept:]) if kept else self.read()
-        self._write(folded.repartitionByRange(*self._order, self._precedence), snapshot)
+        self._write(self._in_ranges(folded), snapshot)
         return [*segments[:kept], snapshot]
 
     def _read(self, commit: Mapping[str, Any], segments: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from starloom.cli import main
 from starloom.concurrency import run_for_each
 from starloom.operators.frames import derive, literal_table
+from starloom.operators.joins import key_filter
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.changelog import UpsertTable, signed_rows
 from starloom.sources.csv_files import CsvTables, read_csv, write_csv, write_ordered_csv
@@ -246,6 +247,33 @@ def test_a_lookup_of_many_old_keys_skips_the_history_between_them(spark, tmp_pat
     assert found.count() == 16_000
 
 
+@pytest.mark.parametrize("key", ["id", "format_string('CMD%07d', id)"])
+def test_a_lookup_skips_gaps_beyond_the_keys_that_it_inspects(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr("starloom.operators.joins.INSPECTED_KEYS", 100)
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
+    table.merge(0, derive(spark.range(600_000), id=key, row_no="1"))
+    wanted = spark.range(500).union(spark.range(250_000, 250_500)).union(spark.range(599_500, 600_500))
+    found = table.read_matching(derive(wanted, id=key), "id")
+    assert rows_scanned(found) < 130_000
+    assert found.count() == 1500
+
+
+@pytest.mark.parametrize("wanted", [50, 51, 900])
+def test_a_lookup_finds_scattered_keys_that_it_does_not_inspect(spark, monkeypatch, wanted):
+    monkeypatch.setattr("starloom.operators.joins.INSPECTED_KEYS", 50)
+    keys = ["xxhash64(id)", "concat(array('', ' ', 'é', '😀', chr(39), chr(92))[id % 6], id)"]
+    for key in keys:
+        keep = key_filter(derive(spark.range(wanted), key=key), "key")
+        assert sorted(row.id for row in keep(derive(spark.range(2000), key=key)).collect()) == list(range(wanted))
+
+
+def test_one_key_is_read_from_one_file_of_a_history_in_many_files(spark, tmp_path, like_a_cluster):
+    table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
+    history = table.merge(0, derive(spark.range(80_000), row_no="1"))
+    assert (len(history.inputFiles()), table.notes(0)["changed_keys"]) == (8, 80_000)
+    assert rows_scanned(table.read_matching(spark.range(41_000, 41_001), "id")) < 20_000
+
+
 def test_folding_small_batches_leaves_a_large_history_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.changelog.MAX_SEGMENTS", 3)
     table = UpsertTable(Warehouse(spark, tmp_path), "numbers", "id")
