@@ -1,11 +1,13 @@
 """Scratch space for operators that take several passes over a corpus."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import configured, prepare
+from starloom.sources.files import TemporaryFolder
 from starloom.sources.scratch import staging_area, staging_path
 
 # Every pass ends in a written table, so its shuffle files are of no use afterwards.
@@ -21,10 +23,27 @@ def workspace(
     The block gets a function that writes its one result to a table that outlasts it.
     """
     path = staging_path(prepare(spark), label)
+    with staging_area(spark), configured(spark, {**_FREE_SHUFFLES, **(settings or {})}):
+        yield partial(_written, path)
 
-    def keep(result: DataFrame) -> DataFrame:
-        result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
 
-    with staging_area(spark), configured(spark, {**_FREE_SHUFFLES, **(settings or {})}):
-        yield keep
+def apply_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Give each named step the Parquet table that the step before it wrote, and return the last one's.
+
+    A step's table is freed as soon as the next is complete, so at most two are stored at any time.
+    """
+    spark = prepare(rows.sparkSession)
+    parent, previous = staging_path(spark, "steps"), None
+    for name, step in steps:
+        folder = TemporaryFolder(spark, parent, name)
+        with staging_area(spark), configured(spark, _FREE_SHUFFLES):
+            rows = _written(f"{folder.path}/rows", step(rows))
+        if previous is not None:
+            previous.remove()
+        previous = folder
+    return rows
+
+
+def _written(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
