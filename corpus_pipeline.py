@@ -12,7 +12,7 @@ from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.jaccard import drop_near_duplicates
 from starloom.llm.language import drop_unidentified, fit_language_model
 from starloom.llm.queries import packing_layout, read_table
-from starloom.llm.workspace import workspace
+from starloom.llm.workspace import apply_in_turn
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    with workspace(spark, "corpus") as keep_last:
-        docs = read_table(spark, sf_dir, "documents")
-        for name, apply in STAGES:
-            with workspace(spark, name) as keep:
-                docs = keep(apply(spark, docs, sf_dir))
-        return keep_last(docs)
+    steps = [(name, lambda docs, apply=apply: apply(spark, docs, sf_dir)) for name, apply in STAGES]
+    return apply_in_turn(read_table(spark, sf_dir, "documents"), steps)
