@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
@@ -40,5 +42,19 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert bag(packed.where("piece = 0"), "doc_id") == Counter([(11,), (21,), (22,), (None,)])
 
 
+def test_a_result_is_freed_once_the_next_is_written_and_the_input_stays(spark, tmp_path, monkeypatch):
+    files, present = [], []
+
+    def pass_on(spark, docs, folder):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([file.exists() for file in files])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", pass_on)] * 4)
+    assert corpus_pipeline.run(spark, write_folder(tmp_path, ROWS)).count() == len(ROWS)
+    assert present[-1] == [True, False, False, True]
+    assert [file.exists() for file in files] == [True, False, False, False]
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).isEmpty()
