@@ -16,6 +16,7 @@ from starloom.cli import main
 from starloom.concurrency import run_for_each
 from starloom.operators.frames import derive, literal_table
 from starloom.operators.joins import key_filter
+from starloom.plans.shop.queries import shop_ramadan_categories
 from starloom.sources.catalog import catalog_entries, read_catalog
 from starloom.sources.changelog import UpsertTable, signed_rows
 from starloom.sources.csv_files import CsvTables, read_csv, write_csv, write_ordered_csv
@@ -111,6 +112,14 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert all(f"{shared}/starloom-" in file for file in stage(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_report_that_is_run_inside_a_staging_area_leaves_no_tables_behind(spark, small_data):
+    with staging_area(spark):
+        report = shop_ramadan_categories(spark, small_data)
+        staged = [Path(urlparse(file).path) for file in report.inputFiles() if "/starloom-" in file]
+        assert report.collect() and staged
+    assert not any(file.exists() for file in staged)
+
+
 def test_a_staging_area_frees_only_the_tables_staged_inside_it(spark):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent
