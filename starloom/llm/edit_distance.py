@@ -8,16 +8,38 @@ moves down by one row with every column.
 from starloom.functions.sql import record
 
 MAX_EDITS = 30
+_LONG_TEXT = 4096
 
 
 def within_edits(left: str, right: str, edits: int) -> str:
     """True where the texts differ by at most `edits` inserted, deleted or replaced code points."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"The band holds 0 to {MAX_EDITS} edits")
-    middles = _behind_common_start(_behind_common_start(record({"a": left, "b": right})))
+    return f"({_distance(left, right, edits)} <= {edits})"
+
+
+def within_budget(left: str, right: str, edits: str) -> str:
+    """Like `within_edits`, where `edits` is an expression and may be of any size.
+
+    Spark's own banded distance is the faster one for short texts, but its time grows with the square
+    of their length. Long ones try the bit-parallel band first, and then lose their common ends.
+    """
+    trimmed = _let("pair", _middles(left, right), f"levenshtein(pair.a, pair.b, int({edits})) >= 0")
+    verdict = f"IF(least(found, {edits}) <= {MAX_EDITS}, found <= {edits}, {trimmed})"
+    long = _let("found", _distance(left, right, MAX_EDITS), verdict)
+    return f"IF(length({left}) < {_LONG_TEXT}, levenshtein({left}, {right}, int({edits})) >= 0, {long})"
+
+
+def _distance(left: str, right: str, edits: int) -> str:
+    """The texts' distance, or any larger number if it is above `edits`."""
     letters = record({"a": "split(pair.a, '')", "b": "split(pair.b, '')", "m": "length(pair.a)", "n": "length(pair.b)"})
-    distance = _let("grid", _let("pair", middles, letters), f"IF(grid.n = 0, grid.m, {_banded_distance(edits)})")
-    return f"IF(abs(length({left}) - length({right})) > {edits}, false, {distance} <= {edits})"
+    grid = _let("pair", _middles(left, right), letters)
+    distance = _let("grid", grid, f"IF(grid.n = 0, grid.m, {_banded_distance(edits)})")
+    return f"IF(abs(length({left}) - length({right})) > {edits}, {edits + 1}, {distance})"
+
+
+def _middles(left: str, right: str) -> str:
+    return _behind_common_start(_behind_common_start(record({"a": left, "b": right})))
 
 
 def _let(name: str, value: str, body: str) -> str:

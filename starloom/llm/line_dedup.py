@@ -1,17 +1,21 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a budget of edits.
 
-The edit join is Pass-Join (Li et al., 2011). Only DataFrame functions run on the executors.
+The edit join partitions lines like Pass-Join (Li et al., 2011). Only DataFrame functions run on the executors.
 """
 
+from collections.abc import Iterator
+from math import ceil, isqrt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import DOCUMENT_ORDER
-from starloom.llm.edit_distance import within_edits
+from starloom.llm.edit_distance import within_budget
 from starloom.llm.tiles import TILE, along_columns, along_rows
 from starloom.llm.workspace import workspace
 from starloom.operators.dedup import first_per_key
-from starloom.operators.frames import aggregate, derive, observed, project
+from starloom.operators.frames import aggregate, derive, literal_table, observed, project, union_all
 from starloom.operators.joins import lookup, mark_known
 from starloom.sources.scratch import stage
 
@@ -20,102 +24,181 @@ _LINES = r"split(coalesce(text, ''), '\n')"
 _HAS_INK = r"RLIKE '\\S'"
 # Which characters a line has an odd number of, folded into 64 bits. One edit flips at most two.
 _PARITY = "aggregate(split(line, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter)))"
-
-
-def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 30, tile_lines: int = 1024) -> DataFrame:
+_LONGEST_LINE = 2**31 - 1
+_FEW_LINES = 32
+# The keys are several times as large as the text. So many passes bring each down to about its size.
+_MOST_PASSES = 8
+
+
+class _Band(NamedTuple):
+    """Line lengths that are keyed alike: by `width` characters, `step` apart, in zones of `zone` characters."""
+
+    shortest: int
+    longest: int
+    shortest_partner: int
+    width: int
+    step: int
+    zone: int
+
+
+class _Budget(NamedTuple):
+    """How many edits a line may be away from one that is no longer than it."""
+
+    max_edits: int
+    min_length: int
+    chars_per_edit: int
+
+    def edits(self, length: int) -> int:
+        return max(length // self.chars_per_edit, self.max_edits) if length >= self.min_length else 0
+
+    def edits_sql(self, length: str) -> str:
+        return f"IF({length} >= {self.min_length:d}, greatest({length} DIV {self.chars_per_edit:d}, {self.max_edits:d}), 0)"
+
+    def bands(self) -> Iterator[_Band]:
+        """All lengths that have edits to spend. Each of their segments holds `step` substrings of `width`."""
+        shortest = self.min_length
+        while shortest <= _LONGEST_LINE:
+            longest = min(shortest * 5 // 4, _LONGEST_LINE)
+            edits = self.edits(shortest)
+            # Segments are narrowest at the band's start or where the budget first rises.
+            rise = min((edits + 1) * self.chars_per_edit, longest)
+            segment = min(length // (self.edits(length) + 1) for length in (shortest, rise))
+            step = max(1, min(isqrt(segment), (segment - 7) // 3))
+            yield _Band(shortest, longest, shortest - edits, segment - step + 1, step, 4 * edits + 1)
+            shortest = longest + 1
+
+
+def dedup_lines(
+    docs: DataFrame,
+    *,
+    max_edits: int = 2,
+    min_length: int = 30,
+    chars_per_edit: int | None = None,
+    tile_lines: int = 1024,
+    chars_per_pass: int = 64_000_000,
+) -> DataFrame:
     """One row per input row: doc_id, the remaining text, n_lines, and the lines removed: n_exact and n_near.
 
     Lines end at line feeds and are ordered by `doc_id`, then by their place. A line goes if it equals
     an earlier one, or if an earlier one is within `max_edits` edits of it and both have `min_length`
-    characters; shorter lines differ by few edits without being related. Lines are judged against the
-    input, so the earlier line may itself be removed. Blank lines always stay.
+    characters; shorter lines differ by few edits without being related. With `chars_per_edit`, two
+    such lines are also near within one edit per so many characters of the longer: 20 means
+    at least 95% identical. Lines are judged against the input, so the earlier line may itself be
+    removed. Blank lines always stay.
 
-    A line is cut into `max_edits` + 1 segments, of which a near line must contain one unchanged and
-    nearly in place. No pairs are produced: a line's search ends at its first verified partner, and
-    lines that share a segment with more than `tile_lines` others are compared in tiles.
+    A line is cut into one segment more than it has edits, of which a near line must contain one unchanged
+    and nearly in place, so none is missed. Where many lines share a segment, a line's search ends at its
+    first verified partner, and more than `tile_lines` are compared in tiles. Distinct lines of more than
+    `chars_per_pass` characters in all are keyed in several passes, with the same result.
 
     A null text stays null and has no lines. Texts and lines of any length are read whole. Null ids
     come last and different texts under one id are ordered by a hash. Repeated rows are the same
     document and each get its result. An empty table gives no rows.
     """
-    if min_length <= max_edits:
+    if min_length <= max_edits or (chars_per_edit is not None and chars_per_edit < 2):
         raise ValueError("A line needs at least one character for each of its segments")
+    budget = _Budget(max_edits, min_length, chars_per_edit or _LONGEST_LINE + 1)
     texts = project(docs, "doc_id", "text", **DOCUMENT_ORDER)
     with workspace(docs.sparkSession, "line-verdicts") as keep:
-        lines = stage(_first_occurrences(texts, max_edits, min_length), "lines")
-        members = _sharing_a_segment(lines, max_edits + 1)
-        near = _near_an_earlier_line(members, _spell_out(members, lines, texts), max_edits, tile_lines)
-        judged = mark_known(lines.drop("keys"), near, "line_id", "is_near")
+        lines, extent = observed(_first_occurrences(texts), chars="coalesce(sum(n_chars), 0)")
+        lines = stage(lines, "lines")
+        bands, passes = list(budget.bands()), min(max(1, ceil(extent.get["chars"] / chars_per_pass)), _MOST_PASSES)
+        near = union_all(_near_in_bands(lines, bands[number::passes], budget, tile_lines) for number in range(passes))
+        judged = mark_known(lines.drop("line"), near.distinct(), "line_id", "is_near")
         kept = "collect_list(IF(is_near, NULL, line_no))"
         verdicts = keep(aggregate(judged, _DOCUMENT, kept=kept, n_near="count(is_near)"))
     return _rebuild(lookup(texts, verdicts, _DOCUMENT))
 
 
-def _keys(max_edits: int) -> list[str]:
-    """Hashes of a line's own segments, then of its substrings that could be a segment of a line no longer than it.
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Each distinct line once, with its first place."""
+    lines = texts.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)").where(f"line {_HAS_INK}")
+    distinct = first_per_key(derive(lines, digest="unhex(md5(line))"), ["digest"], [*_DOCUMENT, "line_no"])
+    return derive(distinct.drop("digest"), n_chars="length(line)", line_id="monotonically_increasing_id()")
 
-    A key includes the length of the segmented line and the segment's number. Some unchanged segment
-    always has no more edits before it than segments, nor after it, which bounds how far it moves.
-    """
-    parts = max_edits + 1
 
-    def key(shorter_by: int, segment: int, shift: int) -> str:
-        length = f"(n_chars - {shorter_by})"
-        start, end = (f"int({length} * {number}L DIV {parts})" for number in (segment, segment + 1))
-        return f"xxhash64({length}, {segment}, substring(line, {start} + {shift + 1}, {end} - {start}))"
+def _near_in_bands(lines: DataFrame, bands: list[_Band], budget: _Budget, tile_lines: int) -> DataFrame:
+    """One pass of the search. Bands share no keys, so its tables are freed before the next begins."""
+    with workspace(lines.sparkSession, "near-lines") as keep:
+        return keep(_near_an_earlier_line(_sharing_a_segment(lines, bands, budget), lines, budget, tile_lines))
 
-    probes = [
-        key(shorter_by, segment, shift)
-        for shorter_by in range(parts)
-        for segment in range(parts)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
-    return [key(0, segment, 0) for segment in range(parts)] + probes
 
+def _keys(lines: DataFrame, bands: list[_Band], budget: _Budget) -> tuple[DataFrame, DataFrame]:
+    """Hashes of the lines' own segments, and of their substrings that could lie in a segment of a line no shorter.
 
-def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each distinct line once, as its first place and its keys."""
-    lines = texts.selectExpr(*_DOCUMENT, f"posexplode({_LINES}) AS (line_no, line)").where(f"line {_HAS_INK}")
-    keys = f"IF(n_chars >= {min_length:d}, array({', '.join(_keys(max_edits))}), NULL)"
-    hashed = project(derive(lines, n_chars="length(line)"), *_DOCUMENT, "line_no", digest="unhex(md5(line))", keys=keys)
-    distinct = first_per_key(hashed, ["digest"], [*_DOCUMENT, "line_no"]).drop("digest")
-    return derive(distinct, line_id="monotonically_increasing_id()")
-
-
-def _sharing_a_segment(lines: DataFrame, parts: int) -> DataFrame:
-    """Rows of key, line_id and is_segment for the keys that are a segment of one line and occur in another."""
-    segments = project(lines, "line_id", key=f"explode(slice(keys, 1, {parts}))")
-    probes = project(lines, "line_id", key=f"explode(slice(keys, {parts + 1}, size(keys)))")
-    index = stage(aggregate(segments, ["key"], is_shared="count(*) > 1"), "segment-index")
-    hits = stage(lookup(probes, index, "key", "left_semi"), "hits")
-    live = index.where("is_shared").select("key").union(hits.select("key")).distinct()
-    members = derive(lookup(segments, live, "key", "left_semi"), is_segment="true")
-    return stage(members.unionByName(derive(hits, is_segment="false")), "members")
+    A segment is listed at `step` offsets, so a partner need only be probed at every `step`-th character.
+    Some unchanged segment always has no more edits before it than segments, which bounds how far it moves.
+    """
+    layouts = F.broadcast(literal_table(lines.sparkSession, dict.fromkeys(_Band._fields, "bigint"), bands))
+    banded = lines.join(layouts, F.expr("n_chars BETWEEN shortest_partner AND longest"))
+    # With four bytes to every character, a substring is found without walking the line.
+    banded = derive(banded, letters="encode(line, 'UTF-32')", edits=budget.edits_sql("n_chars"))
+    size = "(length(letters) DIV 4)"
+    letters = "xxhash64(shortest, substring(letters, int(4 * start + 1), int(4 * width)))"
+
+    segments = derive(banded.where("n_chars >= shortest"), segment=f"explode(sequence(0, {budget.edits_sql(size)}))")
+    first = "segment * n_chars DIV (edits + 1)"
+    segments = derive(derive(segments, start=f"explode(sequence({first}, {first} + step - 1))"), hashed=letters)
+    segments = derive(segments, zone_no="explode(sequence((start - segment) DIV zone, (start + segment) DIV zone))")
+    probes = derive(banded, start=f"explode(sequence(0, greatest({size} - width, 0), step))")
+    return (
+        project(segments, "line_id", key="xxhash64(hashed, zone_no)"),
+        project(probes, "line_id", key=f"xxhash64({letters}, start DIV zone)"),
+    )
 
 
-def _spell_out(members: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members' texts, places and character parities, by line_id."""
-    wanted = lookup(lines.drop("keys"), members.select("line_id").distinct(), "line_id", "left_semi")
-    by_document = aggregate(wanted, _DOCUMENT, wanted="collect_list(struct(line_id, line_no))")
-    found = derive(first_per_key(texts, _DOCUMENT, _DOCUMENT).join(by_document, _DOCUMENT), lines=_LINES)
-    spelled = found.selectExpr(*_DOCUMENT, "lines", "inline(wanted)")
-    spelled = project(spelled, "line_id", place="struct(doc, variant, line_no)", line="lines[line_no]")
-    return derive(spelled, parity=_PARITY)
+def _sharing_a_segment(lines: DataFrame, bands: list[_Band], budget: _Budget) -> DataFrame:
+    """Rows of key, line_id and is_segment for the keys that lie in a segment of one line and occur in another."""
+    segments, probes = _keys(lines, bands, budget)
+    index = aggregate(segments, ["key"], only_line="IF(min(line_id) = max(line_id), min(line_id), -1)")
+    hits = probes.join(index.hint("shuffle_hash"), "key").where("line_id != only_line")
+    hits = stage(hits.select("key", "line_id"), "hits")
+    live = stage(hits.select("key").distinct(), "live-keys")
+    members = derive(lookup(segments, live, "key", "left_semi"), is_segment="true")
+    members = members.unionByName(derive(hits, is_segment="false"))
+    return stage(aggregate(members, ["key", "line_id"], is_segment="max(is_segment)"), "members")
 
 
-def _near_an_earlier_line(members: DataFrame, spelled: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+def _near_an_earlier_line(members: DataFrame, lines: DataFrame, budget: _Budget, tile_lines: int) -> DataFrame:
     """The ids of the lines that have an earlier line within reach.
 
-    Lines first look within their own block of a key's lines. That settles small groups, and nearly
-    all of a huge group of mutually near lines. Only the rest go on to meet all other blocks.
+    Long lines share many keys, so the pairs of small groups are listed by id and verified once each.
+    So are the lines of a large group with its first one, which settles most of a group of near copies.
+    """
+    spelled = project(lines, "line_id", "line", "n_chars", place="struct(doc, variant, line_no)")
+    members = stage(lookup(members, spelled.drop("line"), "line_id", "inner"), "placed")
+    groups = aggregate(members, ["key"], first="min(place)", is_small=f"count(*) <= {min(_FEW_LINES, tile_lines):d}")
+    members = stage(derive(lookup(members, groups, "key", "inner"), is_first="place = first").drop("first"), "grouped")
+
+    meet = F.expr(f"later.key = earlier.key AND {_is_plausible(budget)}")
+    pairs = members.alias("later").join(members.where("is_small OR is_first").alias("earlier"), meet)
+    pairs = pairs.selectExpr("later.line_id AS later_id", "earlier.line_id AS earlier_id").distinct()
+    for side in ("later", "earlier"):
+        pairs = lookup(pairs, project(spelled, **{f"{side}_id": "line_id", side: "line"}), f"{side}_id", "inner")
+    near = stage(project(pairs.where(_is_near("later", "earlier", budget)), line_id="later_id").distinct(), "near")
+
+    large = members.where("NOT is_small")
+    unsettled = lookup(large.where("NOT is_first"), near, "line_id", "left_anti")
+    large = stage(lookup(large, unsettled.select("key").distinct(), "key", "left_semi"), "large-groups")
+    wanted = lookup(spelled, large.select("line_id").distinct(), "line_id", "left_semi")
+    wanted = stage(project(wanted, "line_id", "line", parity=_PARITY), "spelled")
+    return _search_large_groups(large, wanted, near, budget, tile_lines)
+
+
+def _search_large_groups(
+    members: DataFrame, spelled: DataFrame, near: DataFrame, budget: _Budget, tile_lines: int
+) -> DataFrame:
+    """The ids in `near`, and those of the other members that have an earlier line within reach.
+
+    Lines first look within their own block of a key's lines. That settles nearly all of a huge
+    group of mutually near lines. Only the rest go on to meet all other blocks.
     """
     blocks = aggregate(members, ["key"], blocks=f"ceil(count(*) / {tile_lines:d})")
-    members = lookup(lookup(members, blocks, "key", "inner"), stage(spelled, "spelled"), "line_id", "inner")
+    members = lookup(lookup(members, blocks, "key", "inner"), spelled, "line_id", "inner")
     members, extent = observed(members, most_blocks="coalesce(max(blocks), 0)")
     members = stage(members, "candidates")
     own_block = along_rows(members, "line_id", "blocks", "1")
-    near = stage(_with_partner(own_block, own_block, max_edits), "near")
+    near = stage(near.union(_with_partner(lookup(own_block, near, "line_id", "left_anti"), own_block, budget)), "near")
     if extent.get["most_blocks"] <= 1:
         return near
     crowded = members.where("blocks > 1")
@@ -123,20 +206,31 @@ def _near_an_earlier_line(members: DataFrame, spelled: DataFrame, max_edits: int
     grids = aggregate(unsettled, ["key"], open_blocks=f"ceil(count(*) / {tile_lines:d})")
     seeking = along_rows(lookup(unsettled, grids, "key", "inner"), "line_id", "open_blocks", "blocks")
     offered = along_columns(lookup(crowded, grids, "key", "inner"), "line_id", "open_blocks", "blocks")
-    return near.union(_with_partner(seeking, offered, max_edits))
+    return near.union(_with_partner(seeking, offered, budget))
 
 
-def _with_partner(seeking: DataFrame, offered: DataFrame, max_edits: int) -> DataFrame:
-    plausible = (
-        f"bit_count(later.parity ^ earlier.parity) <= {2 * max_edits}"
-        " AND (later.is_segment OR earlier.is_segment) AND earlier.place < later.place"
-    )
+def _with_partner(seeking: DataFrame, offered: DataFrame, budget: _Budget) -> DataFrame:
+    edits = budget.edits_sql("greatest(later.n_chars, earlier.n_chars)")
+    plausible = f"bit_count(later.parity ^ earlier.parity) <= 2 * {edits} AND {_is_plausible(budget)}"
     tests = [f"later.{name} = earlier.{name}" for name in ("key", *TILE)]
-    tests.append(f"IF({plausible}, {within_edits('later.line', 'earlier.line', max_edits)}, false)")
+    tests.append(f"IF({plausible}, {_is_near('later.line', 'earlier.line', budget)}, false)")
     matched = seeking.alias("later").join(offered.alias("earlier"), F.expr(" AND ".join(tests)), "left_semi")
     return matched.select("line_id").distinct()
 
 
+def _is_plausible(budget: _Budget) -> str:
+    return (
+        f"abs(later.n_chars - earlier.n_chars) <= {budget.edits_sql('greatest(later.n_chars, earlier.n_chars)')}"
+        " AND (later.is_segment OR earlier.is_segment) AND earlier.place < later.place"
+    )
+
+
+def _is_near(one: str, other: str, budget: _Budget) -> str:
+    lengths = f"length({one}), length({other})"
+    edits = f"IF(least({lengths}) >= {budget.min_length:d}, {budget.edits_sql(f'greatest({lengths})')}, 0)"
+    return within_budget(one, other, edits)
+
+
 def _rebuild(judged: DataFrame) -> DataFrame:
     split = derive(judged, lines=_LINES, kept="coalesce(kept, array())", n_near="coalesce(n_near, 0)")
     blank = f"array_compact(transform(lines, (line, line_no) -> IF(line {_HAS_INK}, NULL, line_no)))"

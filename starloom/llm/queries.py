@@ -26,6 +26,8 @@ from starloom.session import prepare
 SHARDS = 8
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+# Lines that are at least 95% identical count as repeats.
+LINE_CHARS_PER_EDIT = 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The third of the documents that the language model doesn't learn from. A null id isn't in it.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
@@ -81,7 +83,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat earlier ones, and how many went."""
-    return dedup_lines(read_table(spark, data_dir, "documents"))
+    return dedup_lines(read_table(spark, data_dir, "documents"), chars_per_edit=LINE_CHARS_PER_EDIT)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm.edit_distance import within_edits
 from starloom.llm.line_dedup import dedup_lines
-from tests.llm.corpus import documents, prose
+from starloom.llm.queries import documents_without_repeated_lines
+from tests.llm.corpus import documents, prose, reworded, table
 from tests.support import bag, evaluate, keyed
 
 
@@ -52,6 +54,39 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, like_a_cluster,
     assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(texts, edits, min_length)
 
 
+def test_the_report_removes_long_lines_with_changed_words(spark, tmp_path):
+    short, long = prose(40, 1), prose(700, 2)
+    texts = [short, reworded(short, 1, 1), reworded(short, 8, 2), long, reworded(long, 20, 3), reworded(long, 150, 4)]
+    pq.write_table(table(enumerate(texts)), tmp_path / "documents.parquet")
+    found = documents_without_repeated_lines(spark, str(tmp_path))
+    assert keyed(found, "doc_id", "n_near") == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1, 5: 0}
+
+
+def test_a_relative_budget_removes_the_lines_that_comparing_all_pairs_does(spark):
+    def spoiled(line, edits):
+        # One edit in each of as many segments as possible.
+        inserted, removed = chance.choice([("😀", 0), ("😀", 1), ("", 1)])
+        for segment in sorted(chance.sample(range(edits + 1), edits), reverse=True):
+            place = len(line) * (2 * segment + 1) // (2 * edits + 2)
+            line = line[:place] + inserted + line[place + removed :]
+        return line
+
+    chance = random.Random(0)
+    bases = [prose(150, length)[:length] for length in [*range(32, 130), *range(130, 900, 37)]]
+    lines = [*bases, *(spoiled(base, len(base) // 20 + extra) for base in bases for extra in (0, 1))]
+    lines += [mistyped(prose(12, 1), chance.randrange(9), chance) for _ in range(100)]
+    lines = list(dict.fromkeys(lines))
+    chance.shuffle(lines)
+    with duckdb.connect() as database:
+        plain = [line.translate(str.maketrans("éü😀", "EUS")) for line in lines]
+        database.register("lines", pa.table({"place": range(len(plain)), "line": plain, "n": map(len, plain)}))
+        edits = "greatest(a.n // 20, b.n // 20, IF(least(a.n, b.n) >= 30, 2, 0))"
+        is_near = f"IF(abs(a.n - b.n) <= {edits}, levenshtein(a.line, b.line) <= {edits}, false)"
+        near = database.sql(f"SELECT a.place FROM lines a, lines b WHERE b.place < a.place AND {is_near}").fetchall()
+    found = dedup_lines(documents(spark, enumerate(lines)), chars_per_edit=20, tile_lines=16, chars_per_pass=40_000)
+    assert keyed(found, "doc_id", "n_near") == {place: int((place,) in near) for place in range(len(lines))}
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2, 5])
 def test_the_banded_test_agrees_with_the_full_edit_distance(spark, edits):
     chance = random.Random(edits)
