@@ -49,16 +49,17 @@ class _Budget(NamedTuple):
     chars_per_edit: int
 
     def edits(self, length: int) -> int:
-        return max(length // self.chars_per_edit, self.max_edits) if length >= self.min_length else 0
+        return max(length // self.chars_per_edit, self.max_edits if length >= self.min_length else 0)
 
-    def edits_sql(self, length: str) -> str:
-        return f"IF({length} >= {self.min_length:d}, greatest({length} DIV {self.chars_per_edit:d}, {self.max_edits:d}), 0)"
+    def edits_sql(self, length: str, partner_length: str | None = None) -> str:
+        flat = f"IF({partner_length or length} >= {self.min_length:d}, {self.max_edits:d}, 0)"
+        return f"greatest({length} DIV {self.chars_per_edit:d}, {flat})"
 
     def bands(self) -> Iterator[_Band]:
         """All lengths that have edits to spend. Each of their segments holds `step` substrings of `width`."""
-        shortest = self.min_length
+        shortest = min(self.min_length, self.chars_per_edit)
         while shortest <= _LONGEST_LINE:
-            longest = min(shortest * 5 // 4, _LONGEST_LINE)
+            longest = min(shortest * 5 // 4, self.min_length - 1 if shortest < self.min_length else _LONGEST_LINE)
             edits = self.edits(shortest)
             # Segments are narrowest at the band's start or where the budget first rises.
             rise = min((edits + 1) * self.chars_per_edit, longest)
@@ -82,7 +83,7 @@ def dedup_lines(
     Lines end at line feeds and are ordered by `doc_id`, then by their place. A line goes if it equals
     an earlier one, or if an earlier one is within `max_edits` edits of it and both have `min_length`
     characters; shorter lines differ by few edits without being related. With `chars_per_edit`, two
-    such lines are also near within one edit per so many characters of the longer: 20 means
+    lines of any length are also near within one edit per so many characters of the longer: 20 means
     at least 95% identical. Lines are judged against the input, so the earlier line may itself be
     removed. Blank lines always stay.
 
@@ -227,8 +228,7 @@ def _is_plausible(budget: _Budget) -> str:
 
 def _is_near(one: str, other: str, budget: _Budget) -> str:
     lengths = f"length({one}), length({other})"
-    edits = f"IF(least({lengths}) >= {budget.min_length:d}, {budget.edits_sql(f'greatest({lengths})')}, 0)"
-    return within_budget(one, other, edits)
+    return within_budget(one, other, budget.edits_sql(f"greatest({lengths})", f"least({lengths})"))
 
 
 def _rebuild(judged: DataFrame) -> DataFrame:

@@ -62,9 +62,22 @@ def test_the_report_removes_long_lines_with_changed_words(spark, tmp_path):
     assert keyed(found, "doc_id", "n_near") == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1, 5: 0}
 
 
+def test_short_lines_have_the_same_relative_budget(spark):
+    # Lines and typos are made up for the test.
+    pairs = [
+        ("Ra, so nuti kalomiz.", "Ra. so nuti kalomiz.", 1),
+        ("kalo minu raso tize", "kalo minu raso tize!", 1),
+        ("Twenty letters apart", "twenty letters aparT", 0),
+        ("Chapter 11", "Chapter 12", 0),
+    ]
+    docs = documents(spark, enumerate(f"{earlier}\n{later}" for earlier, later, _ in pairs))
+    expected = {doc_id: n_near for doc_id, (_, _, n_near) in enumerate(pairs)}
+    assert keyed(dedup_lines(docs, chars_per_edit=20), "doc_id", "n_near") == expected
+
+
 def test_a_relative_budget_removes_the_lines_that_comparing_all_pairs_does(spark):
     def spoiled(line, edits):
-        # One edit in each of as many segments as possible.
+        # Damage made up for the test: one edit in each of as many segments as possible.
         inserted, removed = chance.choice([("😀", 0), ("😀", 1), ("", 1)])
         for segment in sorted(chance.sample(range(edits + 1), edits), reverse=True):
             place = len(line) * (2 * segment + 1) // (2 * edits + 2)
@@ -72,7 +85,7 @@ def test_a_relative_budget_removes_the_lines_that_comparing_all_pairs_does(spark
         return line
 
     chance = random.Random(0)
-    bases = [prose(150, length)[:length] for length in [*range(32, 130), *range(130, 900, 37)]]
+    bases = [prose(150, length)[:length] for length in [*range(12, 130), *range(130, 900, 37)]]
     lines = [*bases, *(spoiled(base, len(base) // 20 + extra) for base in bases for extra in (0, 1))]
     lines += [mistyped(prose(12, 1), chance.randrange(9), chance) for _ in range(100)]
     lines = list(dict.fromkeys(lines))
