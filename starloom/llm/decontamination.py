@@ -20,6 +20,7 @@ WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 17: 4, 25: 6, 37: 9}
 
 _WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0)"
 _SHORT_WORD_BYTES = 4
+_PASSAGE = ["row_key", "doc_id", "item", "passage_start", "passage"]
 # Only within one generated stage do a document's windows share its words instead of copying them.
 _FUSED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.hugeMethodLimit": "65535"}
 
@@ -37,14 +38,15 @@ def find_contamination(
 
     Words are runs of letters and digits, lowered; punctuation and spacing don't matter. Every
     document window whose SimHash is within the index's radius of a window of an item is a candidate.
+    So is every place where a document has `width` consecutive words of an item unchanged.
     The passage around it, as long as the item plus a quarter on each side, is then checked exactly:
     `similarity` is the share of the item's shingles of `width` words that the passage contains,
     each weighted by its count in the item and its rarity in the benchmark. So a question template
     that many items share can't convict a document. An item with fewer words is a single shingle.
 
     The best passage is reported, with its Hamming `distance` and the word at which the item starts;
-    ties go to the smaller distance, then the earlier place. A verbatim copy is always found. An
-    edited one is found unless all its windows fall outside the radius.
+    ties go to the smaller distance, then the earlier place. A copy, verbatim or edited, is always
+    checked if it keeps a single shingle. Its `distance` is null if no window is within the radius.
 
     At most `entries_per_pass` index entries are broadcast at once. A larger benchmark takes several
     passes over the documents, with the same result.
@@ -58,11 +60,10 @@ def find_contamination(
         items = stage(items, "items")
         windows = number_in_order(_item_windows(items), ["size", "item", "item_start"], "window_no")
         per_pass = max(1, entries_per_pass // index.entries_per_fingerprint)
-        passes = range(max(1, ceil(windows.count() / per_pass)))
-        candidates = union_all(
-            stage(_passages(docs, windows.where(f"(window_no - 1) DIV {per_pass} = {number}"), index), "passages")
-            for number in passes
-        )
+        shingles = number_in_order(_item_shingles(items, width), ["item", "item_start"], "window_no")
+        found = [stage(_passages(docs, some, index), "passages") for some in _in_passes(windows, per_pass)]
+        found += [stage(_quotations(docs, some, width), "quoted") for some in _in_passes(shingles, entries_per_pass)]
+        candidates = aggregate(union_all(found), _PASSAGE, distance="min(distance)")
         return keep(_verify(candidates, _weighted_shingles(items, count(), width), min_similarity))
 
 
@@ -71,6 +72,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return drop_all(docs, find_contamination(docs, benchmark, **options))
 
 
+def _in_passes(windows: DataFrame, per_pass: int) -> list[DataFrame]:
+    passes = range(max(1, ceil(windows.count() / per_pass)))
+    return [windows.where(f"(window_no - 1) DIV {per_pass:d} = {number}") for number in passes]
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     """Short words are so frequent that they would make unrelated windows alike, so each is hashed with the next."""
     partner = f"IF(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, place + 1), NULL)"
@@ -97,12 +103,31 @@ def _passages(docs: DataFrame, item_windows: DataFrame, index: HammingIndex) ->
     starts = "explode(IF(size(hashes) >= size, sequence(0, size(hashes) - size, step), NULL))"
     windows = derive(worded.selectExpr("*", f"inline(array({layouts}))"), start=starts)
     entries = F.broadcast(index.entries(item_windows.drop("window_no")))
-    found = index.search(_fingerprinted(windows, sizes[-1]), entries)
+    return _around(index.search(_fingerprinted(windows, sizes[-1]), entries))
+
+
+def _shingled(worded: DataFrame, width: int) -> DataFrame:
+    starts = f"explode(IF(size(words) >= {width:d}, sequence(0, size(words) - {width:d}), NULL))"
+    shingle = ", ".join(f"get(words, start + {place})" for place in range(width))
+    return derive(derive(worded, start=starts), key=f"xxhash64({shingle})")
+
+
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    return project(_shingled(items, width), "item", "key", item_words="size(words)", item_start="start")
+
+
+def _quotations(docs: DataFrame, item_shingles: DataFrame, width: int) -> DataFrame:
+    """The passages that hold a shingle of an item. Inserted words can move all wide windows out of the radius."""
+    shingles = _shingled(project(docs, "doc_id", row_key=ROW_KEY, words=_WORDS), width)
+    return _around(derive(shingles.join(F.broadcast(item_shingles.drop("window_no")), "key"), distance="int(NULL)"))
+
+
+def _around(found: DataFrame) -> DataFrame:
     margin = "int(item_words DIV 4)"
     found = derive(found, passage_start=f"greatest(start - item_start - {margin}, 0)")
     around = f"slice(words, passage_start + 1, item_words + 2 * {margin})"
     found = derive(found, passage=f"concat(' ', array_join({around}, ' '), ' ')")
-    return aggregate(found, ["row_key", "doc_id", "item", "passage_start", "passage"], distance="min(distance)")
+    return aggregate(found, _PASSAGE, distance="min(distance)")
 
 
 def _weighted_shingles(items: DataFrame, n_items: int, width: int) -> DataFrame:
@@ -129,5 +154,6 @@ def _verify(candidates: DataFrame, items: DataFrame, min_similarity: float) -> D
     word_no = "regexp_count(left(passage, instr(passage, first.shingle)), ' ')"
     placed = derive(scored, word_start=f"greatest(passage_start + {word_no} - first.place, 0)")
     pair = ["row_key", "doc_id", "item_id"]
-    best = aggregate(placed, pair, best="min(struct(-similarity AS lack, distance, word_start))")
+    rank = "struct(-similarity AS lack, distance IS NULL AS is_far, distance, word_start)"
+    best = aggregate(placed, pair, best=f"min({rank})")
     return best.selectExpr(*pair, "-best.lack AS similarity", "best.distance", "best.word_start")

@@ -73,6 +73,29 @@ def test_edited_copies_are_found_with_their_exact_similarity_and_others_are_not(
     assert len(found) >= 0.97 * len(expected) > 100
 
 
+def test_every_copy_with_inserted_words_is_found_among_many_short_words(spark):
+    def some_words(count):
+        return [chance.choice([f"s{chance.randrange(99)}", f"long{chance.randrange(5000)}"]) for _ in range(count)]
+
+    def shingles(words):
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    chance = random.Random(0)
+    items = [some_words(20 + number % 40) for number in range(120)]
+    texts, expected = [], set()
+    for item_id, item in enumerate(items):
+        for inserted in (1, len(item) // 8, len(item) // 4):
+            place = chance.randrange(1, len(item))
+            copy = item[:place] + some_words(inserted) + item[place:]
+            share = len(shingles(item) & shingles(copy)) / len(shingles(item))
+            expected.add((len(texts), item_id, round(share, 9)))
+            texts.append(" ".join(some_words(chance.randrange(30)) + copy + some_words(20)))
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    found = set(bag(found, "doc_id", "item_id", "similarity"))
+    assert len(found) == len(texts)
+    assert found == expected
+
+
 def test_a_template_that_many_items_share_convicts_nobody(spark):
     template = prose(50, 1)
     items = [f"{template} {prose(6, 100 + number)}" for number in range(40)]
