@@ -11,6 +11,9 @@ ids last, and different texts under one id by a hash. Repeated rows are the same
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
+from itertools import pairwise
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -74,19 +77,22 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, *, segments_per_key:
 def repeat_groups(docs: DataFrame, min_length: int = 100, *, segments_per_key: int = 5_000) -> DataFrame:
     """Every occurrence of every repeat: group_id, length, occurrences, doc_id, start and is_first.
 
-    A group is a byte string of at least `min_length`. The maximal repeats of neighbouring segments
-    are joined for as long as they occur at the same places, so a passage that some documents share
-    is one group, and a part of it that occurs more often is another.
+    A group is a maximal repeat: a byte string of at least `min_length` that would lose an occurrence
+    if it were extended on either side. So a passage that some documents share is one group, and a part
+    of it that occurs more often is another. A periodic run has a group for every number of periods,
+    so its rows grow with the square of its length.
     """
+    texts = _texts(docs)
     with workspace(docs.sparkSession, "repeat-groups") as keep:
-        occurrences, distinct = _segments(_texts(docs), min_length, segments_per_key)
-        schema = "key long, digest long, shift int, length int, group_id long"
+        occurrences, distinct = _segments(texts, min_length, segments_per_key)
+        schema = "key long, digest long, shift int, length int"
         members = map_sorted_groups(distinct, "key", partial(_list_members, min_length), schema)
-        inside = lookup(occurrences.drop("length"), members, _SEGMENT, "inner")
-        places = stage(project(inside, "group_id", "length", *_DOCUMENT, start="start + shift").distinct(), "places")
-        found = lookup(places.drop("length"), _joined_groups(places), "group_id", "inner")
+        inside = derive(lookup(occurrences.drop("length"), members, _SEGMENT, "inner"), start="start + shift")
+        pieces = stage(aggregate(inside, [*_DOCUMENT, "start"], end="max(start + length)"), "pieces")
+        places = stage(_whole_repeats(_opening_suffixes(pieces, texts, min_length), min_length), "places")
+        groups = aggregate(places, ["group_id"], occurrences="count(*)", first=f"min({_PLACE})")
         shown = ("group_id", "length", "occurrences", f"nullif(doc, {2**63 - 1}) AS doc_id", "start")
-        return keep(project(found, *shown, is_first=f"{_PLACE} = first"))
+        return keep(project(lookup(places, groups, "group_id", "inner"), *shown, is_first=f"{_PLACE} = first"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -233,14 +239,41 @@ def _merge(removed: DataFrame) -> DataFrame:
     return aggregate(_islands(removed, _DOCUMENT), _DOCUMENT, spans="sort_array(collect_list(struct(start, end)))")
 
 
-def _joined_groups(places: DataFrame) -> DataFrame:
-    """The leftmost of each chain of groups whose occurrences lie alike, with the length of the chain."""
-    firsts = aggregate(places, ["group_id"], first=f"min({_PLACE})")
-    groups = aggregate(
-        lookup(places, firsts, "group_id", "inner"),
-        ["group_id", "length", "first"],
-        occurrences="count(*)",
-        layout="bit_xor(xxhash64(doc, variant, start - first.start))",
-    ).where("occurrences > 1")
-    chains = _islands(derive(groups, start="first.start", end="first.start + length"), ["layout"])
-    return project(chains, "group_id", "occurrences", "first", length="end - start")
+def _opening_suffixes(pieces: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
+    """From each place where a maximal repeat can begin, the `text` for as far as its bytes are repeated.
+
+    Such a place starts a piece, and its first window doesn't always follow the same byte.
+    """
+    whole = project(texts, *_DOCUMENT, "text", origin="0")
+    with_byte_before = {"start": "greatest(start - 1, 0)", "length": f"{min_length:d} + least(start, 1)"}
+    heads = project(
+        _with_bytes(project(pieces, *_DOCUMENT, origin="0", opening="start", **with_byte_before), whole),
+        *_DOCUMENT,
+        start="opening",
+        key=f"xxhash64(substring(text, -{min_length:d}))",
+        before=f"IF(opening = 0, {NO_BYTE}, int(conv(hex(substring(text, 1, 1)), 16, 10)))",
+    )
+    heads = stage(heads, "heads")
+    keys = aggregate(heads, ["key"], is_diverse=f"min(before) < max(before) OR min(before) = {NO_BYTE}")
+    openings = lookup(lookup(heads, keys.where("is_diverse"), "key", "left_semi"), _merge(pieces), _DOCUMENT, "inner")
+    openings = derive(openings, origin="0", length="filter(spans, span -> span.end > start)[0].end - start")
+    return stage(derive(_with_bytes(openings.drop("spans"), whole), digest="xxhash64(before, text)"), "suffixes")
+
+
+def _whole_repeats(suffixes: DataFrame, min_length: int) -> DataFrame:
+    """The group_id, length and place of every maximal repeat that opens a suffix. Equal suffixes are sorted once."""
+    distinct = aggregate(suffixes, [*_SEGMENT, "before"], text="first(text)", is_copied="count(*) > 1")
+    schema = "key long, digest long, length int, group_id long"
+    members = map_sorted_groups(distinct, "key", partial(_list_prefixes, min_length), schema)
+    return lookup(suffixes.select(*_SEGMENT, *_DOCUMENT, "start"), members, _SEGMENT, "inner").drop(*_SEGMENT)
+
+
+def _list_prefixes(min_length: int, suffixes: pa.RecordBatch) -> Iterator[Columns]:
+    texts, twins = suffixes["text"].to_pylist(), np.flatnonzero(numbers(suffixes["is_copied"]))
+    order = np.array(sorted([*range(len(texts)), *twins], key=texts.__getitem__))
+    common = np.array([0, *(len(commonprefix([texts[one], texts[other]])) for one, other in pairwise(order))])
+    for first, count, length in maximal_repeats(common, numbers(suffixes["before"])[order], min_length):
+        members = np.unique(order[first : first + count])
+        group_id = int.from_bytes(blake2b(texts[members[0]][:length], digest_size=8).digest(), signed=True)
+        group = {"length": np.full(len(members), length), "group_id": np.full(len(members), group_id)}
+        yield group | {name: suffixes[name].take(members) for name in _SEGMENT}

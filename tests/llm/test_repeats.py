@@ -66,6 +66,22 @@ def test_a_shared_passage_is_one_group_with_all_its_occurrences(spark):
     assert bag(groups, "length", "occurrences", "doc_id", "start", "is_first") == expected
 
 
+def test_a_passage_stays_one_group_when_parts_of_it_occur_more_often(spark):
+    one, two = ("".join(random.Random(seed).choices("abcdefgh ", k=1000)) for seed in (1, 2))
+    texts = [f"A{one}A", f"B{one}B", f"C{one[300:700]}C", two, two, f"D{two[:600]}D", f"E{two[400:]}E"]
+    groups = defaultdict(set)
+    for row in repeat_groups(documents(spark, enumerate(texts))).collect():
+        groups[row.group_id, row.length, row.occurrences].add((row.doc_id, row.start))
+    assert sorted((length, count, sorted(places)) for (_, length, count), places in groups.items()) == [
+        (200, 4, [(3, 400), (4, 400), (5, 401), (6, 1)]),
+        (400, 3, [(0, 301), (1, 301), (2, 1)]),
+        (600, 3, [(3, 0), (4, 0), (5, 1)]),
+        (600, 3, [(3, 400), (4, 400), (6, 1)]),
+        (1000, 2, [(0, 1), (1, 1)]),
+        (1000, 2, [(3, 0), (4, 0)]),
+    ]
+
+
 @given(st.text("ab\0", min_size=1, max_size=30).map(str.encode))
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(text):
     data, starts = np.frombuffer(text, np.uint8), np.arange(len(text))
