@@ -42,6 +42,11 @@ def order_totals(lines: DataFrame) -> DataFrame:
     return aggregate(lines, ["order_id"], order_total="sum(total_amount)")
 
 
+def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders that have lines, each with its `order_total`."""
+    return orders.join(order_totals(lines), "order_id")
+
+
 def share_payment(lines: DataFrame) -> DataFrame:
     """Add `amount_paid`, the line's share of `order_paid` by its part of `order_total`.
 
@@ -73,9 +78,9 @@ def attach_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def with_segment(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the `segment_client` that each row's customer has earned with all their sold lines."""
-    spending = aggregate(lines.where(SOLD), ["customer_id"], spending="sum(total_amount)")
+def with_segment(rows: DataFrame, lines: DataFrame, amount: str = "total_amount") -> DataFrame:
+    """Add the `segment_client` that each row's customer has earned with the `amount` of all sold lines or orders."""
+    spending = aggregate(lines.where(SOLD), ["customer_id"], spending=f"sum({amount})")
     return derive(lookup(rows, spending, "customer_id"), segment_client=revenue_segment("spending")).drop("spending")
 
 

@@ -18,11 +18,11 @@ from starloom.plans.shop.dimensions import ramadan_flag
 from starloom.plans.shop.lines import (
     attach_returns,
     flag_returned,
-    order_totals,
     share_payment,
     with_delivery,
     with_payment,
     with_segment,
+    with_totals,
 )
 from starloom.plans.shop.measures import SHOP_CATALOG
 from starloom.plans.shop.schema import FACT, FACT_PARTITION
@@ -43,10 +43,7 @@ _DELIVERY = {*_PLACE, "delivery_status", "shipping_company", "delivery_delay_day
 _RETURN = {"is_returned", "refund_amount", "return_reason"}
 # Line columns that depend on other lines of the same order or customer, and those that they are made from.
 _COMPARED = {*_RETURN, "amount_paid", "segment_client"}
-_COMPARED_BY = {
-    *("order_item_id", "order_id", "product_id", *ORDER_ATTRIBUTES),
-    *("total_amount", "order_paid", "has_return"),
-}
+_COMPARED_BY = {"order_item_id", "order_id", "product_id", *ORDER_ATTRIBUTES, "total_amount", "has_return"}
 _OF_CUSTOMER = {**_same("customer_id", "segment_client"), **_CUSTOMER}
 
 
@@ -136,15 +133,34 @@ class FeedSales(Sales):
         return self._staged_orders
 
     def _lines(self, raw: DataFrame, wanted: set[str]) -> DataFrame:
-        lines = cleaning.clean_order_items(raw, self._orders(wanted), self._products(wanted))
-        if wanted & _COMPARED:
-            lines = self._compare_lines(lines, wanted)
+        if "amount_paid" in wanted:
+            lines = self._paid_lines(raw, wanted)
+        else:
+            orders = self._with_fulfilment(self._flagged(self._clean_orders(), wanted), wanted)
+            lines = cleaning.clean_order_items(raw, self._with_customer(orders, wanted), self._products(wanted))
+            if wanted & _COMPARED:
+                all_lines, lines = self._compare_lines(lines, wanted)
+                lines = with_segment(lines, all_lines) if "segment_client" in wanted else lines
         return derive(lines, is_ramadan=ramadan_flag("order_date"))
 
-    def _orders(self, wanted: set[str]) -> DataFrame:
-        orders = self._clean_orders()
-        if wanted & _RETURN:
-            orders = flag_returned(orders, self._feed["shop_returns"])
+    def _paid_lines(self, raw: DataFrame, wanted: set[str]) -> DataFrame:
+        """Lines meet their order again for their share of its payment, so until then they carry none of its values."""
+        orders = self._stage_orders()
+        order_ids = self._flagged(orders.select("order_id"), wanted)
+        bare, lines = self._compare_lines(cleaning.clean_order_items(raw, order_ids, self._products(set())), wanted)
+        if "segment_client" in wanted:
+            totalled = stage(with_totals(orders, bare), "order_totals")
+            orders = self._with_customer(with_segment(totalled, totalled, "order_total"), wanted)
+        else:
+            orders = with_totals(self._with_customer(orders, wanted), bare)
+        if wanted.intersection(PRODUCT_ATTRIBUTES):
+            lines = lookup(lines, self._products(wanted), "product_id")
+        return share_payment(lookup(lines, self._with_fulfilment(orders, wanted), "order_id"))
+
+    def _flagged(self, orders: DataFrame, wanted: set[str]) -> DataFrame:
+        return flag_returned(orders, self._feed["shop_returns"]) if wanted & _RETURN else orders
+
+    def _with_fulfilment(self, orders: DataFrame, wanted: set[str]) -> DataFrame:
         if wanted & _PAYMENT:
             orders = with_payment(orders, cleaning.first_payments(self._feed["shop_payments"]))
         if wanted & _DELIVERY:
@@ -154,6 +170,9 @@ class FeedSales(Sales):
             orders = orders.withColumnsRenamed({"delivery_city": "city", "delivery_region": "region"})
         if "delivery_delay_days" in wanted:
             orders = cleaning.time_deliveries(orders)
+        return orders
+
+    def _with_customer(self, orders: DataFrame, wanted: set[str]) -> DataFrame:
         if profile := {name: source for name, source in _CUSTOMER.items() if name in wanted}:
             orders = lookup(orders, project(self.customers(*profile.values()), "customer_id", **profile), "customer_id")
         return orders
@@ -163,21 +182,15 @@ class FeedSales(Sales):
             return cleaning.describe_products(self._feed["shop_products"]).select("product_id", *attributes)
         return distinct_keys(self._feed["shop_products"], "product_id")
 
-    def _compare_lines(self, lines: DataFrame, wanted: set[str]) -> DataFrame:
-        """Add the wanted columns that depend on other lines of the same order or customer."""
+    def _compare_lines(self, lines: DataFrame, wanted: set[str]) -> tuple[DataFrame, DataFrame]:
+        """The lines staged, to be compared within an order or customer, and the same with any wanted returns."""
         needed = wanted | _COMPARED_BY
         inputs = {"lines": lambda: stage(lines.drop(*set(lines.columns) - needed), "lines")}
         if wanted & _RETURN:
             inputs["returns"] = lambda: stage(cleaning.latest_returns(self._clean["shop_returns"]), "returns")
         staged = run_together(self._feed.spark, inputs)
-        lines = all_lines = staged["lines"]
-        if wanted & _RETURN:
-            lines = attach_returns(lines, staged["returns"])
-        if "segment_client" in wanted:
-            lines = with_segment(lines, all_lines)
-        if "amount_paid" in wanted:
-            lines = share_payment(lookup(lines, order_totals(all_lines), "order_id"))
-        return lines
+        lines = staged["lines"]
+        return lines, attach_returns(lines, staged["returns"]) if wanted & _RETURN else lines
 
 
 class WarehouseSales(Sales):

@@ -7,11 +7,14 @@ from decimal import Decimal
 import pytest
 
 from starloom.operators.history import OPEN_END
-from starloom.plans.shop import history, reports
+from starloom.plans.shop import cleaning, cuts, history, reports
 from starloom.plans.shop.cleaning import CleanShop, latest_returns
 from starloom.plans.shop.issues import stage_for_log, table_issues
 from starloom.plans.shop.measures import LINE_COLUMNS, SHOP_CATALOG
-from starloom.plans.shop.sales import FeedSales
+from starloom.plans.shop.sales import FeedSales, WarehouseSales
+from starloom.plans.shop.schema import DIMENSIONS, FACT
+from starloom.plans.shop.star import ShopStar, with_order_year
+from starloom.sources.scratch import stage
 from tests.support import bag, executed_plan, keyed, make_feed, rows_shuffled
 
 
@@ -193,3 +196,9 @@ def test_the_search_for_copies_shuffles_whole_rows_only_once(spark, tmp_path, li
     issues = table_issues(CleanShop(feed, stage_for_log), "shop_order_items")
     assert keyed(issues, "row_no", "issue_type") == {301: "exact_duplicate"}
     assert 0 < rows_shuffled(issues, "unit_price") < 320
+
+
+def test_wide_lines_carry_no_texts_of_their_order_through_a_shuffle(shop, like_a_cluster):
+    wide = FeedSales(shop(order_items=[dict(order_item_id=no) for no in range(300)])).rows(*LINE_COLUMNS)
+    assert bag(wide, "full_name", "shipping_company", "product_name") == {("Ana Vel", "Swift", "Tea"): 300}
+    assert 0 < rows_shuffled(wide, "full_name") < 10
