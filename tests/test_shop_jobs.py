@@ -1,6 +1,8 @@
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.cli import main
@@ -143,3 +145,11 @@ def test_narrowing_to_ramadan_keeps_the_first_row_of_a_line_that_was_sent_for_tw
     lines = [{}, dict(order_id=2), dict(order_item_id=2, order_id=2, quantity=4)]
     data = write_tables(tmp_path, shop_orders=orders, shop_order_items=lines)
     assert bag(queries.shop_ramadan_categories(spark, data)) == {("Food", 40, 4, 1): 1}
+
+
+def test_both_csv_stages_are_compressed_unless_that_is_turned_off(spark, job, tmp_path):
+    for stage in (job.raw, job.processed):
+        assert {file.suffix for file in Path(stage.path).glob("*/part-*")} == {".gz"}
+    plain = ShopEtl(spark, str(tmp_path / "work"), gzip=False)
+    plain.extract(make_feed(spark, tmp_path))
+    assert {file.suffix for file in Path(plain.raw.path).glob("*/part-*")} == {".csv"}
