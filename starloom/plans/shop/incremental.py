@@ -13,11 +13,15 @@ from starloom.operators.frames import aggregate, literal_table, union_all
 from starloom.plans.arrivals import batch_sizes, in_batch_order, landed_in
 from starloom.plans.shop.revision import LINE_CHANGES, STORED_SCHEMAS, Revision, star_after
 from starloom.plans.shop.sales import WarehouseSales
+from starloom.session import broadcasts_up_to, compact_parquet
 from starloom.sources.batches import BatchedTables
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
 from starloom.sources.scratch import staging_area
 from starloom.sources.warehouse import Warehouse
 
+# A batch joins its own tables dozens of times, and every broadcast passes through the Spark driver, unpacked.
+MAX_BROADCAST_BYTES = 256 * 1024
+
 _EFFECTS = {
     "inserted": "count_if(old_digest IS NULL AND new_digest IS NOT NULL)",
     "updated": "count_if(old_digest != new_digest)",
@@ -71,11 +75,16 @@ class IncrementalStar:
             sorted_by = "order_id" if "order_id" in SHOP_SCHEMAS[table] else own_id(table)
             return self._store.write(table, batch, unseen, sorted_by)
 
-        landed = run_for_each(self._spark, SHOP_SCHEMAS, land)
+        with compact_parquet(self._spark):
+            landed = run_for_each(self._spark, SHOP_SCHEMAS, land)
         rows_in = union_all(table.select("row_no") for table in landed.values()).count()
         if namesakes and not rows_in:
             return
-        with staging_area(self._spark):
+        with (
+            staging_area(self._spark),
+            compact_parquet(self._spark),
+            broadcasts_up_to(self._spark, MAX_BROADCAST_BYTES),
+        ):
             Revision(self._store, batch, city_list).write()
         measures = {"effects": lambda: self._effects([batch]), "totals": lambda: self._totals(batch)}
         self._store.commit(batch, {"batch_name": name, "rows_in": rows_in, **run_together(self._spark, measures)})

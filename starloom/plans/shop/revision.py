@@ -39,6 +39,8 @@ STORED_SCHEMAS = {
 _OF_ORDERS = [table for table, schema in SHOP_SCHEMAS.items() if "order_id" in schema]
 # Rows of these tables compete for their own id, even when they name different orders.
 _CONTESTED = ("shop_order_items", "shop_returns")
+# A batch looks into the history some twenty times, so its sieves are smaller than usual.
+_SIEVE_WORDS = 2**17
 
 
 def star_after(store: BatchedTables, batches: int) -> dict[str, DataFrame]:
@@ -72,7 +74,7 @@ class Revision:
         of_touched_orders, raw = self._reach(newcomers, products)
         named = union_all(rows.select("customer_id") for rows in (raw["shop_orders"], newcomers))
         old_customers, old_facts = self._together(
-            lambda: stage(key_filter(named, "customer_id")(self._before["dim_customer"]), "old_customers"),
+            lambda: stage(_key_filter(named, "customer_id")(self._before["dim_customer"]), "old_customers"),
             lambda: stage(of_touched_orders(self._before[FACT]), "old_facts"),
         )
         customers = stage(first_per_key(union_all([old_customers, newcomers]), ["customer_id"]), "customers")
@@ -92,7 +94,7 @@ class Revision:
 
     def _winners(self, table: str, natural_key: str, candidates: DataFrame) -> DataFrame:
         """The batch's customers or products that are new, or come before the stored row in the feed."""
-        key, stored = _key_of(table), key_filter(candidates, natural_key)(self._before[table])
+        key, stored = _key_of(table), _key_filter(candidates, natural_key)(self._before[table])
         held = project(stored, natural_key, key, held_row_no="row_no", replaces="batch_no")
         winners = candidates.join(held, natural_key, "left").where("held_row_no IS NULL OR row_no < held_row_no")
         winners = derive(winners, **{key: f"coalesce({key}, row_no)"}, **dimensions.OPEN_VERSION)
@@ -113,20 +115,20 @@ class Revision:
         def rivals(of_orders: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
             def sharing_an_id(table: str) -> DataFrame:
                 ids = stage(of_orders(raw[table]).select(own_id(table)), "contested_ids")
-                return stage(key_filter(ids, own_id(table))(raw[table]), "rivals")
+                return stage(_key_filter(ids, own_id(table))(raw[table]), "rivals")
 
             return run_for_each(self._store.spark, _CONTESTED, sharing_an_id)
 
-        of_products = key_filter(products, "product_id")
+        of_products = _key_filter(products, "product_id")
         named = _order_ids(
             *map(self._landed, _OF_ORDERS),
-            key_filter(customers, "customer_id")(raw["shop_orders"]),
+            _key_filter(customers, "customer_id")(raw["shop_orders"]),
             *(of_products(raw[table]) for table in _CONTESTED),
         )
-        touched = _order_ids(named, *rivals(key_filter(named, "order_id")).values())
-        of_touched = key_filter(touched, "order_id")
+        touched = _order_ids(named, *rivals(_key_filter(named, "order_id")).values())
+        of_touched = _key_filter(touched, "order_id")
         contested = rivals(of_touched)
-        headers = key_filter(_order_ids(touched, *contested.values()), "order_id")(raw["shop_orders"])
+        headers = _key_filter(_order_ids(touched, *contested.values()), "order_id")(raw["shop_orders"])
         own_rows = {table: of_touched(rows) for table, rows in raw.items()}
         return of_touched, own_rows | contested | {"shop_orders": stage(headers, "order_headers")}
 
@@ -187,6 +189,10 @@ class Revision:
         return list(run_together(self._store.spark, {str(no): action for no, action in enumerate(actions)}).values())
 
 
+def _key_filter(few: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    return key_filter(few, column, _SIEVE_WORDS)
+
+
 def _key_of(table: str) -> str:
     return next(iter(STAR_SCHEMAS[table]))
 

@@ -10,13 +10,13 @@ from starloom.operators.components import connected_components, link_by_shared_v
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import aggregate, literal_table, project
 from starloom.operators.history import OPEN_END, VersionedTable, version_at
-from starloom.operators.joins import lookup
+from starloom.operators.joins import key_filter, key_sieve, lookup
 from starloom.operators.numbering import number_in_order
 from starloom.operators.places import standardize_places
 from starloom.operators.ranking import exact_percentiles, rank_descending, top_k
 from starloom.sources.feed import texts
 from starloom.sources.warehouse import Warehouse
-from tests.support import bag, executed_plan, keyed, make_feed
+from tests.support import bag, executed_plan, keyed, make_feed, rows_shuffled
 
 
 @pytest.fixture
@@ -192,3 +192,19 @@ def test_repeated_and_orphan_keys_are_counted(spark):
     assert bag(counts) == Counter([("parent", "id", "unique", 2), ("child", "id", "foreign_key", 3)])
     assert bag(constraints.count_repeats("child", child, ["id"]), "violations") == {(1,): 1}
     assert keyed(constraints.orphan_keys(child, "id", parent, "id"), "id", "facts") == {3: 2, 4: 1, None: 1}
+
+
+@pytest.mark.parametrize("words, most_passing", [(1, 50_001), (256, 2_000)])
+def test_a_sieve_passes_all_of_its_keys_however_full_it_is(spark, words, most_passing):
+    table = spark.range(50_000).union(literal_table(spark, {"id": "bigint"}, [(None,)]))
+    few = table.where("id % 50 = 0 OR id IS NULL")
+    passed = bag(key_sieve(few, "id", words)(table))
+    assert bag(few) <= passed
+    assert passed.total() <= most_passing
+
+
+def test_scattered_keys_are_found_without_shuffling_the_whole_table(spark, like_a_cluster):
+    table = project(spark.range(240_000), "id", amount="rand()")
+    found = key_filter(spark.range(0, 240_000, 20), "id", sieve_words=4096)(table)
+    assert bag(found, "id") == Counter((key,) for key in range(0, 240_000, 20))
+    assert rows_shuffled(found, "amount") < 20_000

@@ -117,3 +117,16 @@ def test_a_stopped_batch_is_invisible_and_a_later_call_takes_new_rows_of_an_appl
 def test_an_empty_feed_still_has_a_backfill(spark, tmp_path):
     data = write_tables(tmp_path, **dict.fromkeys(SHOP_SCHEMAS, []))
     assert report_of(spark, data) == {"backfill": (0,) * 9}
+
+
+@pytest.mark.parametrize("own_limit, in_batch", [("10MB", "262144"), ("1k", "1024"), ("-1", "-1")])
+def test_a_batch_broadcasts_only_small_tables(spark, tmp_path, monkeypatch, configure, own_limit, in_batch):
+    def stop(_):
+        raise InterruptedError(spark.conf.get(option))
+
+    option = "spark.sql.autoBroadcastJoinThreshold"
+    configure({option: own_limit})
+    monkeypatch.setattr("starloom.plans.shop.revision.Revision.write", stop)
+    with pytest.raises(InterruptedError, match=f"^{in_batch}$"):
+        shop_star_incremental(spark, write_tables(tmp_path))
+    assert spark.conf.get(option) == own_limit
