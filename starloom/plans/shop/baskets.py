@@ -1,5 +1,7 @@
 """Which products are bought in the same order."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import aggregate, derive, fan_out, project
@@ -7,10 +9,13 @@ from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_in_order
 from starloom.plans.shop.lines import SOLD
 from starloom.plans.shop.sales import Sales
+from starloom.session import configured
 from starloom.sources.scratch import stage
 
 # An order with more products is cut into blocks of about this many, and each two blocks are a tile.
 PRODUCTS_PER_BLOCK = 128
+# About this many pairs are listed by one task, and counted by one.
+PAIRS_PER_TASK = 500_000
 
 _PAIR = ["product_id", "partner_id"]
 
@@ -36,7 +41,9 @@ def bought_together(sales: Sales, min_orders: int = 5) -> DataFrame:
     products = stage(products.where(f"orders >= {min_orders:d}"), "frequent_products")
 
     others = orders.where("products > 1").join(largest, "order_id", "left_anti")
-    pairs = _count_pairs(lookup(lookup(held, products, "product_id", "left_semi"), others, "order_id", "inner"))
+    frequent = lookup(held, project(products, "product_id", in_large="size(large_orders)"), "product_id", "inner")
+    pairs = _count_pairs(lookup(frequent, others, "order_id", "inner"))
+    pairs = pairs.where(f"pair_orders + most_in_large >= {min_orders:d}")
     for side in ("product", "partner"):
         figures = project(products, **{f"{side}_id": "product_id", side: "struct(orders, large_orders)"})
         pairs = lookup(pairs, figures, f"{side}_id", "inner")
@@ -47,24 +54,41 @@ def bought_together(sales: Sales, min_orders: int = 5) -> DataFrame:
         product_orders="product.orders",
         partner_orders="partner.orders",
     )
-    return _ranked_rules(stage(pairs.where(f"pair_orders >= {min_orders:d}"), "frequent_pairs"), orders.count())
+    with configured(held.sparkSession, _tasks_for_pairs(others)):
+        pairs = stage(pairs.where(f"pair_orders >= {min_orders:d}"), "frequent_pairs")
+    return _ranked_rules(pairs, orders.count())
+
+
+def _tasks_for_pairs(orders: DataFrame) -> dict[str, str]:
+    """Options that size tasks by the pairs to come. Spark would size them by the bytes of the unexpanded baskets."""
+    (pairs,) = aggregate(orders, pairs="coalesce(sum(products * (products + 1) / 2), 0)").first()
+    tasks = max(ceil(pairs / PAIRS_PER_TASK), orders.sparkSession.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def _count_pairs(held: DataFrame) -> DataFrame:
-    """How many orders hold each pair, lower id first. A bulk order is counted tile by tile, in many tasks."""
+    """How many orders hold each pair, lower id first, and how many of the largest could hold it too.
+
+    A bulk order is counted tile by tile, in many tasks.
+    """
     blocks = f"ceil(products / {PRODUCTS_PER_BLOCK})"
     block = f"pmod(xxhash64(product_id), {blocks})"
-    placed = project(held, "order_id", "product_id", block=block, other=f"explode(sequence(0L, {blocks} - 1))")
+    item = "struct(product_id, in_large)"
+    placed = project(held, "order_id", item=item, block=block, other=f"explode(sequence(0L, {blocks} - 1))")
     tiles = aggregate(
         derive(placed, low="least(block, other)", high="greatest(block, other)"),
         ["order_id", "low", "high"],
-        ones="collect_list(product_id) FILTER (WHERE block = low)",
-        others="collect_list(product_id) FILTER (WHERE block = high)",
+        ones="collect_list(item) FILTER (WHERE block = low)",
+        others="collect_list(item) FILTER (WHERE block = high)",
     )
     met = project(project(tiles, "*", one="explode(ones)"), "*", other="explode(others)")
-    met = met.where("low < high OR one < other")
-    pairs = project(met, product_id="least(one, other)", partner_id="greatest(one, other)")
-    return aggregate(pairs, _PAIR, pair_orders="count(*)")
+    pairs = project(
+        met.where("low < high OR one.product_id < other.product_id"),
+        product_id="least(one.product_id, other.product_id)",
+        partner_id="greatest(one.product_id, other.product_id)",
+        most_in_large="least(one.in_large, other.in_large)",
+    )
+    return aggregate(pairs, [*_PAIR, "most_in_large"], pair_orders="count(*)")
 
 
 def _ranked_rules(pairs: DataFrame, order_count: int) -> DataFrame:

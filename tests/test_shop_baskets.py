@@ -7,7 +7,8 @@ from itertools import permutations
 import pytest
 
 from starloom.plans.shop import baskets, queries
-from tests.support import bag, write_tables
+from starloom.sources.scratch import stage
+from tests.support import bag, rows_shuffled, write_tables
 
 
 def write_orders(folder, orders, cancelled=()):
@@ -42,3 +43,19 @@ def test_bulk_orders_are_counted_exactly(spark, tmp_path, monkeypatch, min_order
             expected.append((product, partner, places[product], count))
     found = queries.shop_bought_together(spark, write_orders(tmp_path, orders), min_orders)
     assert bag(found, "product_id", "partner_id", "partner_no", "pair_orders") == Counter(expected)
+
+
+def test_tasks_grow_with_the_pairs_and_rare_pairs_are_not_joined(spark, tmp_path, monkeypatch, configure):
+    def watched(rows, label):
+        if label == "frequent_pairs":
+            seen.update(tasks=rows.rdd.getNumPartitions(), joined=rows_shuffled(rows, "product"))
+        return stage(rows, label)
+
+    seen = {}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(baskets, "stage", watched)
+    across, down = [range(no * 10, no * 10 + 10) for no in range(10)], [range(no, 100, 10) for no in range(10)]
+    found = queries.shop_bought_together(spark, write_orders(tmp_path, [*across, *down, [0, 1]]), min_orders=2)
+    assert bag(found, "product_id", "partner_id", "pair_orders") == {(0, 1, 2): 1, (1, 0, 2): 1}
+    assert seen == {"tasks": max(11, spark.sparkContext.defaultParallelism), "joined": 100 + 1}
