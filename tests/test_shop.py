@@ -202,3 +202,12 @@ def test_wide_lines_carry_no_texts_of_their_order_through_a_shuffle(shop, like_a
     wide = FeedSales(shop(order_items=[dict(order_item_id=no) for no in range(300)])).rows(*LINE_COLUMNS)
     assert bag(wide, "full_name", "shipping_company", "product_name") == {("Ana Vel", "Swift", "Tea"): 300}
     assert 0 < rows_shuffled(wide, "full_name") < 10
+
+
+def test_the_search_for_copies_leaves_rows_with_other_keys_unshuffled(shop, like_a_cluster):
+    feed = shop(order_items=[dict(order_item_id=no) for no in (*range(300), 7, None, None)])
+    issues = table_issues(CleanShop(feed, stage_for_log), "shop_order_items")
+    expected = {301: "exact_duplicate", 302: "duplicate_order_item", 303: "exact_duplicate"}
+    assert keyed(issues, "row_no", "issue_type") == expected
+    assert rows_shuffled(issues, "unit_price") < 30
+    assert rows_shuffled(issues, "kept_row_no") < 10
