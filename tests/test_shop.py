@@ -211,3 +211,12 @@ def test_the_search_for_copies_leaves_rows_with_other_keys_unshuffled(shop, like
     assert keyed(issues, "row_no", "issue_type") == expected
     assert rows_shuffled(issues, "unit_price") < 30
     assert rows_shuffled(issues, "kept_row_no") < 10
+
+
+def test_cuts_hold_no_totals_per_order(shop, like_a_cluster):
+    orders = [dict(order_id=no) for no in range(300)]
+    star = ShopStar(shop(orders=orders, order_items=[dict(order_item_id=no, order_id=no // 2) for no in range(600)]))
+    tables = star.several(DIMENSIONS) | {FACT: stage(with_order_year(star[FACT]), FACT)}
+    measures = cuts.measures_by_cut(WarehouseSales(tables))
+    assert bag(measures.where("cut_name = 'category'"), "line_count", "order_count") == {(600, 300): 1}
+    assert rows_shuffled(measures, "sum") < 300
