@@ -153,3 +153,10 @@ def test_both_csv_stages_are_compressed_unless_that_is_turned_off(spark, job, tm
     plain = ShopEtl(spark, str(tmp_path / "work"), gzip=False)
     plain.extract(make_feed(spark, tmp_path))
     assert {file.suffix for file in Path(plain.raw.path).glob("*/part-*")} == {".csv"}
+
+
+def test_the_loaded_fact_is_stored_compactly_and_the_session_is_left_as_it_was(spark, job):
+    file = next(Path(urlparse(job.warehouse.location(FACT)).path).rglob("*.parquet"))
+    keys = pq.read_metadata(file).row_group(0).column(0)
+    assert (keys.compression, keys.encodings) == ("ZSTD", ("DELTA_BINARY_PACKED",))
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
