@@ -1,6 +1,6 @@
 """A keyed table that takes batches of upserts without rewriting what it already holds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -66,11 +66,13 @@ class UpsertTable:
         rows: DataFrame,
         notes: Mapping[str, Any] | None = None,
         figures: Mapping[str, str] | None = None,
+        among: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Apply the rows as batch number `batch`, unless that is done already, and return its changes.
 
         The changes are the rows that won, with `replaced`, which is null for a new key. `notes` are
-        recorded with the batch, along with the aggregates `figures` over its changes.
+        recorded with the batch, along with the aggregates `figures` over its changes. A caller who has
+        a `key_filter` that covers the rows' keys passes it as `among`; the rows are then computed only once.
         """
         segment = f"batch-{batch:d}"
         commit = self._commit(batch)
@@ -79,7 +81,7 @@ class UpsertTable:
             if previous and previous["batch"] > batch:
                 raise ValueError(f"Batch {batch} comes after batch {previous['batch']} of {self._folder.path}")
             segments = self._compacted(previous) if previous else []
-            changes = self._changes_by(rows, self._read(previous, segments) if previous else None)
+            changes = self._changes_by(rows, self._read(previous, segments) if previous else None, among)
             changes, measured = observed(changes, changed_keys="count(*)", **figures or {})
             self._write(changes, segment)
             commit = {
@@ -104,7 +106,11 @@ class UpsertTable:
 
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The current rows that share their `column`, which a key never changes, with one of a few `rows`."""
-        return self._matching(self._log(), rows, column)
+        return self.read_among(key_filter(rows, column))
+
+    def read_among(self, among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that pass a `key_filter` on a column that a key never changes."""
+        return self._matching(self._log(), among)
 
     def _log(self) -> DataFrame:
         commit = self._commit(self.last_batch())
@@ -112,8 +118,8 @@ class UpsertTable:
             raise MissingTableError(f"{self._folder.path} has no committed batch")
         return self._read(commit, commit["segments"])
 
-    def _matching(self, log: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        return self._best(key_filter(rows, column)(log.drop("replaced")))
+    def _matching(self, log: DataFrame, among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._best(among(log.drop("replaced")))
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """The precedence splits a value of the sort order that many rows share."""
@@ -122,12 +128,14 @@ class UpsertTable:
     def _write(self, rows: DataFrame, segment: str) -> None:
         rows.sortWithinPartitions(*self._order).write.parquet(f"{self._folder.path}/{segment}", "overwrite")
 
-    def _changes_by(self, rows: DataFrame, log: DataFrame | None) -> DataFrame:
+    def _changes_by(
+        self, rows: DataFrame, log: DataFrame | None, among: Callable[[DataFrame], DataFrame] | None
+    ) -> DataFrame:
         challengers = self._best(rows.where(f"{self.key} IS NOT NULL"))
         whole_row = f"struct({', '.join(rows.columns)})"
         if log is None:
             return project(self._in_ranges(challengers), "*", replaced=f"IF(false, {whole_row}, NULL)")
-        holders = project(self._matching(log, rows, self.key), self.key, replaced=whole_row)
+        holders = project(self._matching(log, among or key_filter(rows, self.key)), self.key, replaced=whole_row)
         wins = f"replaced IS NULL OR {self._precedence} {self._beats} replaced.{self._precedence}"
         return challengers.join(holders, self.key, "left").where(wins).selectExpr(*rows.columns, "replaced")
 

@@ -1,10 +1,12 @@
 """Arriving orders matched with arriving payments, to see which orders weren't paid in time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from starloom.concurrency import run_together
 from starloom.operators.frames import aggregate, derive, project, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import key_filter, lookup
 from starloom.plans.shop.cleaning import payment_status
 from starloom.sources.changelog import UpsertTable
 from starloom.sources.warehouse import Warehouse
@@ -45,16 +47,16 @@ class PaymentMatch:
             "payments": lambda: self._payments.merge(batch, payments),
         }
         changes = run_together(events.sparkSession, merges).values()
-        touched = union_all(changed.select("order_id") for changed in changes)
-        self._matches.merge(batch, derive(self._match(touched), matched_in=f"{batch:d}L"))
+        touched = key_filter(union_all(changed.select("order_id") for changed in changes), "order_id")
+        self._matches.merge(batch, derive(self._match(touched), matched_in=f"{batch:d}L"), among=touched)
 
     def matches(self) -> DataFrame:
         """Every order seen so far, with its payment and the seconds that it took, if it has one."""
         return self._matches.read().drop("matched_in")
 
-    def _match(self, order_ids: DataFrame) -> DataFrame:
-        orders = project(self._orders.read_matching(order_ids, "order_id"), "order_id", ordered_at="landed_at")
-        payments = self._payments.read_matching(order_ids, "order_id")
+    def _match(self, touched: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        orders = project(self._orders.read_among(touched), "order_id", ordered_at="landed_at")
+        payments = self._payments.read_among(touched)
         timed = derive(lookup(payments, orders, "order_id", "inner"), wait="landed_at - ordered_at")
         in_time = timed.where(f"abs(wait) <= INTERVAL '{self._hours:d}' HOUR")
         earliest = aggregate(in_time, ["order_id"], payment="min(struct(wait, row_no, amount_paid))")

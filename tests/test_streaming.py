@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.operators import joins
 from starloom.operators.joins import distinct_keys
 from starloom.plans.shop.cleaning import describe_products
 from starloom.sources.feed import Feed
@@ -19,7 +20,7 @@ from starloom.streaming.order_intake import OrderIntake
 from starloom.streaming.payment_match import PaymentMatch, interleave
 from starloom.streaming.queries import stream_return_windows
 from starloom.streaming.return_windows import ReturnWindows
-from tests.support import assert_as_specified, bag, keyed, make_feed, write_table, write_tables
+from tests.support import assert_as_specified, bag, keyed, make_feed, plan_of, write_table, write_tables
 
 
 @pytest.fixture
@@ -147,3 +148,14 @@ def test_a_backfill_keeps_files_that_have_arrived_and_happens_once(spark, tmp_pa
         arrived = [dict(row_no=return_id, return_id=return_id)]
         write_table(tmp_path / f"inbox/shop_returns/{return_id}.parquet", "shop_returns", arrived)
         assert bag(stream_return_windows(spark, data_dir, str(tmp_path)), "return_count") == {(return_id,): 7}
+
+
+def test_matches_are_not_computed_just_to_learn_their_keys(spark, warehouse, tmp_path, monkeypatch):
+    feed = make_feed(spark, tmp_path)
+    job, events = PaymentMatch(warehouse), interleave(feed["shop_orders"], feed["shop_payments"])
+    job.apply_batch(events.where("is_order"), 0)
+    plans, inspect = [], joins._inspect
+    monkeypatch.setattr(joins, "_inspect", lambda keys, order: plans.append(plan_of(keys)) or inspect(keys, order))
+    job.apply_batch(events.where("NOT is_order"), 1)
+    assert bag(job.matches(), "order_id", "is_paid") == {(1, True): 1}
+    assert ["Join" in plan for plan in plans] == [False] * 3
