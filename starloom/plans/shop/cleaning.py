@@ -16,7 +16,7 @@ from starloom.functions.sql import literal
 from starloom.functions.text import empty_to_null, fold, standard_term, trimmed_or
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.frames import aggregate, derive, project
-from starloom.operators.joins import distinct_keys, lookup, mark_known
+from starloom.operators.joins import distinct_keys, lookup, mark_known, mark_sieved
 from starloom.operators.places import standardize_places
 from starloom.operators.ranking import exact_median
 from starloom.plans.policy import AS_OF
@@ -144,9 +144,29 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
 
     Any other columns of `orders` and `products` come along, which saves joining to them again.
     """
-    lines = mark_parents(derive(raw.drop("landed_at"), discount_rate="coalesce(discount_rate, 0BD)"), orders, products)
-    lines = rules.ITEM_RULES.clean(lines).drop("known_order", "known_product")
-    return derive(lines, total_amount=money("quantity * unit_price * (1 - discount_rate)"))
+    return _priced(rules.ITEM_RULES.survivors(mark_parents(raw.drop("landed_at"), orders, products)))
+
+
+def sift_order_items(raw: DataFrame, order_ids: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of `clean_order_items`, for staged parents and orders that give nothing but their id.
+
+    Repeated line ids and unknown orders are found from the ids alone. Only rows that may have one
+    are shuffled to their order and to their rivals.
+    """
+    repeated = aggregate(raw, ["order_item_id"], copies="count(*)").where("copies > 1")
+    unknown = raw.select("order_id").distinct().join(order_ids, "order_id", "left_anti")
+    marked = mark_sieved(raw.drop("landed_at"), repeated, "order_item_id", "may_repeat")
+    marked = mark_sieved(marked, unknown, "order_id", "may_be_orphan")
+    in_doubt = "coalesce(may_repeat, may_be_orphan, false)"
+    decided = rules.ITEM_RULES.survivors(mark_parents(marked.where(in_doubt), order_ids, products))
+    others = mark_known(marked.where(f"NOT {in_doubt}"), products, "product_id", "known_product")
+    others = derive(others, known_order="true").where(rules.ITEM_RULES.is_valid)
+    return _priced(decided.unionByName(others).drop("may_repeat", "may_be_orphan"))
+
+
+def _priced(survivors: DataFrame) -> DataFrame:
+    lines = derive(survivors.drop("known_order", "known_product"), discount_rate="coalesce(discount_rate, 0BD)")
+    return derive(rules.ITEM_RULES.correct(lines), total_amount=money("quantity * unit_price * (1 - discount_rate)"))
 
 
 def payment_status(text: str) -> str:
@@ -216,6 +236,7 @@ class CleanShop(LazyTables):
 
     `settle(rows, table)` is applied to each cleaned table before anything reads it. Jobs that read
     the tables several times pass a function that stages them. With `flag_returns`, order lines get `has_return`.
+    With `bare_lines` they take no values of their order along, and a few more of them than need be may be flagged.
     """
 
     def __init__(
@@ -224,12 +245,14 @@ class CleanShop(LazyTables):
         settle: Callable[[DataFrame, str], DataFrame] | None = None,
         as_of: date = AS_OF,
         flag_returns: bool = False,
+        bare_lines: bool = False,
     ) -> None:
         super().__init__(feed.spark, lambda table: settle(self._clean(table), table) if settle else self._clean(table))
         self.feed = feed
         self._is_staged = settle is not None
         self._as_of = as_of
         self._flag_returns = flag_returns
+        self._bare_lines = bare_lines
 
     def screen(self, table: str, raw: DataFrame) -> DataFrame:
         """Raw rows of the table with the columns that its removal rules test."""
@@ -251,6 +274,11 @@ class CleanShop(LazyTables):
                 return clean_products(raw)
             case "shop_orders":
                 return clean_orders(raw, self._customer_ids())
+            case "shop_order_items" if self._bare_lines:
+                lines = sift_order_items(raw, self._order_ids(), self._product_ids())
+                if self._flag_returns:
+                    lines = mark_sieved(lines, self.feed["shop_returns"], "order_id", "has_return")
+                return lines
             case "shop_order_items":
                 orders = self["shop_orders"].select("order_id", *ORDER_ATTRIBUTES)
                 if self._flag_returns:

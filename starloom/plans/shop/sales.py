@@ -204,6 +204,7 @@ class WarehouseSales(Sales):
         "dim_product": ("product_key", _same("product_id", *PRODUCT_ATTRIBUTES)),
         "dim_customer": ("customer_key", _OF_CUSTOMER),
     }
+    _GROWING = ("dim_product", "dim_customer")
 
     def __init__(self, star: Warehouse | dict[str, DataFrame]) -> None:
         self._tables = star if isinstance(star, dict) else star.read_together((FACT, "dim_date", *self._DIMENSIONS))
@@ -214,9 +215,14 @@ class WarehouseSales(Sales):
             # Joining on the year as well lets a filter on the calendar skip the fact's other years.
             days = self._tables["dim_date"].withColumnsRenamed({"full_date": "order_date", "year": FACT_PARTITION})
             lines = lookup(lines, days, [FACT_PARTITION, "date_key"])
-        for table, (key, offered) in self._DIMENSIONS.items():
-            if taken := {name: source for name, source in offered.items() if name in columns}:
-                lines = lookup(lines, project(self._tables[table], key, **taken), key)
+        taken = {
+            table: {name: source for name, source in offered.items() if name in columns}
+            for table, (_, offered) in self._DIMENSIONS.items()
+        }
+        # A growing dimension is joined by a shuffle, so the one that widens the lines most comes last.
+        for table in sorted(filter(taken.get, taken), key=lambda name: (name in self._GROWING, len(taken[name]))):
+            key = self._DIMENSIONS[table][0]
+            lines = lookup(lines, project(self._tables[table], key, **taken[table]), key)
         return lines.select(*columns)
 
     def customers(self, *columns: str) -> DataFrame:

@@ -19,11 +19,11 @@ from starloom.plans.shop.lines import (
     NO_DELIVERY,
     NO_PAYMENT,
     attach_returns,
-    order_totals,
     share_payment,
     with_delivery,
     with_payment,
     with_segment,
+    with_totals,
 )
 from starloom.plans.shop.schema import DIMENSIONS, FACT, FACT_PARTITION, STAR_SCHEMAS
 from starloom.sources.feed import SHOP_SCHEMAS, Feed, own_id
@@ -47,16 +47,19 @@ def fact_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Everything that the lines of an order share is looked up once per order, and the lines got their
     `product_key` while they were cleaned. So all but those of returned orders take only one more join.
+    A table `totalled_orders`, if given, saves summing the lines again.
     """
     lines = tables["shop_order_items"]
-    orders = tables["shop_orders"].select("order_id", *ORDER_ATTRIBUTES).join(order_totals(lines), "order_id")
+    orders = tables["totalled_orders"] if "totalled_orders" in tables else _headers(tables["shop_orders"])
+    orders = lookup(orders, tables["shop_customers"].select("customer_id", "customer_key"), "customer_id")
+    if "totalled_orders" not in tables:
+        orders = with_totals(orders, lines)
     orders = with_payment(orders, tables["shop_payments"])
     orders = with_delivery(orders, tables["shop_deliveries"], "delivery_delay_days")
     places = project(tables["dim_region"], "region_key", delivery_city="city", delivery_region="region")
     orders = lookup(orders, places, ["delivery_city", "delivery_region"])
     orders = lookup(orders, tables["dim_payment"], list(NO_PAYMENT))
     orders = lookup(orders, tables["dim_delivery"], list(NO_DELIVERY))
-    orders = lookup(orders, tables["shop_customers"].select("customer_id", "customer_key"), "customer_id")
 
     facts = attach_returns(lines.drop(*ORDER_ATTRIBUTES), latest_returns(tables["shop_returns"]))
     facts = lookup(facts, derive(orders, date_key=date_key("order_date")), "order_id")
@@ -73,12 +76,15 @@ class ShopStar(LazyTables):
 
     def __init__(self, feed: Feed, as_of: date = AS_OF) -> None:
         super().__init__(feed.spark, self._build_table)
-        self._clean = CleanShop(feed, _settle, as_of, flag_returns=True)
+        self._clean = CleanShop(feed, _settle, as_of, flag_returns=True, bare_lines=True)
 
     def _build_table(self, table: str) -> DataFrame:
         match table:
+            case "totalled_orders":
+                return stage(with_totals(_headers(self["shop_orders"]), self["shop_order_items"]), table)
             case "dim_customer":
-                return dimensions.dim_customer(with_segment(self["shop_customers"], self["shop_order_items"]))
+                customers = with_segment(self["shop_customers"], self["totalled_orders"], "order_total")
+                return dimensions.dim_customer(customers)
             case "dim_product":
                 return dimensions.dim_product(self["shop_products"])
             case "dim_date":
@@ -92,7 +98,7 @@ class ShopStar(LazyTables):
             case "quality_issues":
                 return issue_log(self._clean)
             case "fact_sales":
-                return fact_sales(self.several([*_ORDER_DIMENSIONS, *SHOP_SCHEMAS]))
+                return fact_sales(self.several([*_ORDER_DIMENSIONS, *SHOP_SCHEMAS, "totalled_orders"]))
         return self._clean[table]
 
 
@@ -118,5 +124,9 @@ def store_tables(warehouse: Warehouse, rows_of: Callable[[str], DataFrame], name
         publish()
 
 
+def _headers(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", *ORDER_ATTRIBUTES)
+
+
 def _settle(rows: DataFrame, table: str) -> DataFrame:
     return number_by_own_id(rows, table) if table in _SURROGATE_KEYS else stage(rows.drop(*_NOT_IN_STAR), table)

@@ -220,3 +220,23 @@ def test_cuts_hold_no_totals_per_order(shop, like_a_cluster):
     measures = cuts.measures_by_cut(WarehouseSales(tables))
     assert bag(measures.where("cut_name = 'category'"), "line_count", "order_count") == {(600, 300): 1}
     assert rows_shuffled(measures, "sum") < 300
+
+
+def test_the_star_moves_lines_without_the_values_of_their_order_or_product(shop, like_a_cluster):
+    star = ShopStar(shop(order_items=[dict(order_item_id=no) for no in range(300)]))
+    assert not {"customer_id", "order_date", "order_status"} & set(star["shop_order_items"].columns)
+    sales = WarehouseSales(star.several(DIMENSIONS) | {FACT: with_order_year(star[FACT])})
+    lines = sales.rows("product_name", "category", "customer_id")
+    assert bag(lines) == {("Tea", "Food", 1): 300}
+    assert rows_shuffled(lines, "product_name") < 10
+
+
+def test_only_lines_in_doubt_are_shuffled_to_be_cleaned(shop, like_a_cluster):
+    sound = [dict(order_item_id=no) for no in range(300)]
+    defects = [dict(order_id=9), dict(order_id=None), dict(product_id=9), dict(quantity=0), dict(discount_rate="2")]
+    odd = [dict(defect, order_item_id=key) for no, defect in enumerate(defects) for key in (no, 1000 + no, None)]
+    feed = shop(order_items=[*odd, *sound, dict(order_item_id=77, quantity=5)])
+    tables = feed["shop_order_items"], feed["shop_orders"].select("order_id"), feed["shop_products"][["product_id"]]
+    sifted, plain = cleaning.sift_order_items(*tables), cleaning.clean_order_items(*tables)
+    assert (sifted.dtypes, bag(sifted)) == (plain.dtypes, bag(plain))
+    assert rows_shuffled(sifted, "unit_price") < 40
