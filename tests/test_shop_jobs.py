@@ -160,3 +160,10 @@ def test_the_loaded_fact_is_stored_compactly_and_the_session_is_left_as_it_was(s
     keys = pq.read_metadata(file).row_group(0).column(0)
     assert (keys.compression, keys.encodings) == ("ZSTD", ("DELTA_BINARY_PACKED",))
     assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+def test_a_star_that_is_loaded_for_its_checks_is_stored_compactly(spark, tmp_path):
+    checks = queries.shop_quality_checks(spark, write_tables(tmp_path / "data"), str(tmp_path / "work"))
+    assert keyed(checks, "check_name", "figure")["rows_fact_sales"] == 1
+    (file,) = (tmp_path / "work").rglob(f"{FACT}/*/*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
