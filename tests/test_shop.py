@@ -240,3 +240,11 @@ def test_only_lines_in_doubt_are_shuffled_to_be_cleaned(shop, like_a_cluster):
     sifted, plain = cleaning.sift_order_items(*tables), cleaning.clean_order_items(*tables)
     assert (sifted.dtypes, bag(sifted)) == (plain.dtypes, bag(plain))
     assert rows_shuffled(sifted, "unit_price") < 40
+
+
+def test_removed_payments_are_explained_without_shuffling_all_orders(shop, like_a_cluster):
+    payments = [dict(payment_id=no, order_id=order) for no, order in enumerate([1, 1, 999])]
+    feed = shop(orders=[dict(order_id=no) for no in range(300)], payments=payments)
+    issues = table_issues(CleanShop(feed, stage_for_log), "shop_payments").where("action = 'removed'")
+    assert keyed(issues, "row_no", "issue_type") == {2: "duplicate_payment_order", 3: "orphan_payment"}
+    assert rows_shuffled(issues, "order_id") < 50
