@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.llm.edit_distance import within_edits
+from starloom.llm.edit_distance import within_budget, within_edits
 from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.queries import documents_without_repeated_lines
 from tests.llm.corpus import documents, prose, reworded, table
@@ -123,3 +124,20 @@ def test_nulls_repeated_rows_and_very_long_lines(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert bag(dedup_lines(documents(spark, []))) == Counter()
+
+
+def test_lines_that_only_share_a_phrase_are_told_apart_without_their_distance(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.line_dedup.within_budget", lambda one, other, _: f"int({one} || {other}) = 0")
+    # A made-up phrase, followed by random letters.
+    lines = [prose(5, 0) + "".join(random.Random(seed).choices(ascii_lowercase, k=120)) for seed in range(60)]
+    found = dedup_lines(documents(spark, enumerate(lines)), chars_per_edit=20)
+    assert bag(found, "n_near") == {(0,): len(lines)}
+
+
+def test_the_screening_of_long_texts_agrees_with_the_full_edit_distance(spark):
+    # The typos are made up for the test.
+    chance = random.Random(1)
+    left = [prose(chance.randrange(90, 200), seed) for seed in range(60)]
+    right = [mistyped(text, chance.randrange(30, 70), chance) for text in left]
+    verdicts = f"({within_budget('one', 'other', '35')}, levenshtein(one, other) <= 35)"
+    assert set(map(tuple, evaluate(spark, verdicts, one=left, other=right))) == {(True, True), (False, False)}
