@@ -147,21 +147,22 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     return _priced(rules.ITEM_RULES.survivors(mark_parents(raw.drop("landed_at"), orders, products)))
 
 
-def sift_order_items(raw: DataFrame, order_ids: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows of `clean_order_items`, for staged parents and orders that give nothing but their id.
+def sift_order_items(raw: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The rows of `clean_order_items`, for staged parents that give nothing but their id.
 
-    Repeated line ids and unknown orders are found from the ids alone. Only rows that may have one
-    are shuffled to their order and to their rivals.
+    Repeated line ids and unknown parents are found from the ids alone. Only rows that may have one
+    are shuffled to their parents and to their rivals.
     """
-    repeated = aggregate(raw, ["order_item_id"], copies="count(*)").where("copies > 1")
-    unknown = raw.select("order_id").distinct().join(order_ids, "order_id", "left_anti")
-    marked = mark_sieved(raw.drop("landed_at"), repeated, "order_item_id", "may_repeat")
-    marked = mark_sieved(marked, unknown, "order_id", "may_be_orphan")
-    in_doubt = "coalesce(may_repeat, may_be_orphan, false)"
-    decided = rules.ITEM_RULES.survivors(mark_parents(marked.where(in_doubt), order_ids, products))
-    others = mark_known(marked.where(f"NOT {in_doubt}"), products, "product_id", "known_product")
-    others = derive(others, known_order="true").where(rules.ITEM_RULES.is_valid)
-    return _priced(decided.unionByName(others).drop("may_repeat", "may_be_orphan"))
+    doubtful = {"order_item_id": aggregate(raw, ["order_item_id"], copies="count(*)").where("copies > 1")}
+    for key, known in (("order_id", order_ids), ("product_id", product_ids)):
+        doubtful[key] = raw.select(key).distinct().join(known, key, "left_anti")
+    marked, markers = raw.drop("landed_at"), [f"doubtful_{key}" for key in doubtful]
+    for key, marker in zip(doubtful, markers):
+        marked = mark_sieved(marked, doubtful[key], key, marker)
+    in_doubt = f"coalesce({', '.join(markers)}, false)"
+    decided = rules.ITEM_RULES.survivors(mark_parents(marked.where(in_doubt), order_ids, product_ids))
+    others = derive(marked.where(f"NOT {in_doubt}"), known_order="true", known_product="true")
+    return _priced(decided.unionByName(others.where(rules.ITEM_RULES.is_valid)).drop(*markers))
 
 
 def _priced(survivors: DataFrame) -> DataFrame:
@@ -278,7 +279,9 @@ class CleanShop(LazyTables):
             case "shop_orders":
                 return clean_orders(raw, self._customer_ids())
             case "shop_order_items" if self._bare_lines:
-                lines = sift_order_items(raw, self._order_ids(), self._product_ids())
+                products = self._product_ids()
+                lines = sift_order_items(raw, self._order_ids(), products.select("product_id"))
+                lines = lookup(lines, products, "product_id")
                 if self._flag_returns:
                     lines = mark_sieved(lines, self.feed["shop_returns"], "order_id", "has_return")
                 return lines
