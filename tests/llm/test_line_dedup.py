@@ -1,6 +1,8 @@
 import random
 from collections import Counter
+from itertools import combinations_with_replacement
 from string import ascii_lowercase
+from time import monotonic
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 
 from starloom.llm.edit_distance import within_budget, within_edits
 from starloom.llm.line_dedup import dedup_lines
+from starloom.llm.postings import shared_keys
 from starloom.llm.queries import documents_without_repeated_lines
 from tests.llm.corpus import documents, prose, reworded, table
 from tests.support import bag, evaluate, keyed
@@ -141,3 +144,51 @@ def test_the_screening_of_long_texts_agrees_with_the_full_edit_distance(spark):
     right = [mistyped(text, chance.randrange(30, 70), chance) for text in left]
     verdicts = f"({within_budget('one', 'other', '35')}, levenshtein(one, other) <= 35)"
     assert set(map(tuple, evaluate(spark, verdicts, one=left, other=right))) == {(True, True), (False, False)}
+
+
+def test_any_budget_agrees_with_the_full_edit_distance_at_its_edge(spark):
+    # The texts and their typos are made up for the test.
+    chance = random.Random(2)
+    lengths = [*range(120, 420), 1000, 2047, 2048, 2500, 4095, 4096, 4200]
+    left = ["".join(chance.choices(letters, k=length)) for length in lengths for letters in ("a", "ab", "abé😀 cd")]
+    right = [mistyped(text, chance.randrange(90), chance)[chance.choice([0, 0, 7]) :] for text in left]
+    left, right = [*left, "a" * 130], [*right, ""]
+    distances = evaluate(spark, "string(levenshtein(one, other))", one=left, other=right)
+    verdicts = ", ".join(within_budget("one", "other", f"int(distance) + {spare}") for spare in (-1, 0, 5))
+    found = evaluate(spark, f"({verdicts})", one=left, other=right, distance=distances)
+    assert set(map(tuple, found)) == {(False, True, True)}
+
+
+def test_lines_near_their_budget_are_verified_without_walking_the_whole_grid(spark):
+    # Made-up damage: 60 letters replaced in 260,000. Their grid has over 60 billion cells.
+    line = prose(30_000, 3)[:260_000]
+    spoiled = "".join("X" if place % 4000 == 0 and place < 240_000 else letter for place, letter in enumerate(line))
+    verdicts = ", ".join(within_budget("one", "other", edits) for edits in ("59", "60"))
+    began = monotonic()
+    assert tuple(evaluate(spark, f"({verdicts})", one=[line], other=[spoiled])[0]) == (False, True)
+    assert monotonic() - began < 60
+
+
+def test_shared_keys_are_those_with_several_owners_and_both_flags(spark):
+    groups = [group for size in range(1, 6) for group in combinations_with_replacement(range(6), size)]
+    rows = [(number, member) for number, group in enumerate(groups) for member in group]
+    postings = spark.createDataFrame(rows, "number long, member long").selectExpr("xxhash64(number) AS key", "member")
+    shared = [group for group in groups if len({one // 2 for one in group}) > 1 < len({one % 2 for one in group})]
+    found = shared_keys(postings, owners=3, tasks=2).collect()
+    assert sorted(sorted(row.members) for row in found) == sorted(sorted(set(group)) for group in shared)
+
+
+def test_crowded_keys_stay_out_of_the_buckets_and_lose_no_line(spark, monkeypatch):
+    def measured(postings, owners, _):
+        largest.append(postings.groupBy("key").count().selectExpr("max(count)").first()[0])
+        return shared_keys(postings, owners, 4)
+
+    largest, chance = [], random.Random(4)
+    monkeypatch.setattr("starloom.llm.line_dedup.CHARS_PER_TASK", 1600)
+    monkeypatch.setattr("starloom.llm.line_dedup.shared_keys", measured)
+    # The notices and typos are made up for the test.
+    lines = [f"This notice is the same on every page, number {chance.randrange(10**6)}" for _ in range(300)]
+    lines += [mistyped(prose(6, seed % 30), chance.randrange(4), chance) for seed in range(90)]
+    found = dedup_lines(documents(spark, enumerate(lines)))
+    assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(lines, 2, 30)
+    assert max(largest) < 100
