@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.llm.edit_distance import within_budget, within_edits
-from starloom.llm.line_dedup import dedup_lines
+from starloom.llm.edit_distance import by_compiled_band, within_budget, within_edits
+from starloom.llm.line_dedup import _Budget, _of_like_length, dedup_lines
 from starloom.llm.postings import shared_keys
 from starloom.llm.queries import documents_without_repeated_lines
+from starloom.sources.scratch import stage
 from tests.llm.corpus import documents, prose, reworded, table
 from tests.support import bag, evaluate, keyed
 
@@ -192,3 +193,45 @@ def test_crowded_keys_stay_out_of_the_buckets_and_lose_no_line(spark, monkeypatc
     found = dedup_lines(documents(spark, enumerate(lines)))
     assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(lines, 2, 30)
     assert max(largest) < 100
+
+
+def test_a_group_of_lines_that_just_miss_each_other_is_not_listed_in_pairs(spark, monkeypatch):
+    def measured(rows, label):
+        staged = stage(rows, label)
+        sizes.append(staged.count())
+        return staged
+
+    sizes, chance = [], random.Random(5)
+    monkeypatch.setattr("starloom.llm.line_dedup.stage", measured)
+    # Made up for the test: one phrase, then the same letters in another order, and a few copies with typos.
+    lines = [prose(9, 0) + "".join(chance.sample(ascii_lowercase, 26)) for _ in range(200)]
+    lines += [mistyped(line, 2, chance) for line in lines[::10]]
+    found = dedup_lines(documents(spark, enumerate(lines)), tile_lines=64)
+    assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(lines, 2, 30)
+    assert max(sizes) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("budget", [_Budget(2, 30, 20), _Budget(0, 1, 2), _Budget(7, 8, 3), _Budget(3, 8, 2**31)])
+def test_no_length_within_the_budget_has_a_mark_too_far_away(spark, budget):
+    gaps = spark.range(1, 3000).selectExpr("id", f"explode(sequence(0, {budget.edits_sql('id')})) AS gap")
+    apart = f"pmod({budget.mark_sql('id')} - {budget.mark_sql('(id - gap)')}, 32)"
+    assert gaps.where(f"{apart} > {budget.marks_apart()}").isEmpty()
+
+
+def test_lines_of_unlike_length_that_share_a_key_make_no_pair(spark):
+    budget = _Budget(2, 30, 20)
+    ids = evaluate(spark, f"32 * int(n) + {budget.mark_sql('int(n)')}", n=["400", "380", "350", "420"])
+    groups = spark.createDataFrame([([2 * ids[0] + 1, *(2 * one for one in ids)],)], "members array<long>")
+    assert [tuple(row) for row in _of_like_length(groups, budget).collect()] == [(ids[0], [ids[1]])]
+
+
+def test_the_compiled_band_agrees_with_the_full_edit_distance_at_its_edge(spark):
+    # The texts and their typos are made up for the test.
+    chance = random.Random(6)
+    left = ["".join(chance.choices("abé語 cd", k=length)) for length in [*range(128, 400, 3), 2047]]
+    right = [mistyped(text, chance.randrange(90), chance, "abé語") + "!" for text in left]
+    distances = evaluate(spark, "string(levenshtein(one, other))", one=left, other=right)
+    verdicts = ", ".join(by_compiled_band("one", "other", f"int(distance) + {spare}") for spare in (-1, 0, 200))
+    found = evaluate(spark, f"({verdicts})", one=left, other=right, distance=distances)
+    assert set(map(tuple, found)) == {(False, True, True)}
+    assert evaluate(spark, by_compiled_band("one", "other", "1"), one=left[:1], other=[left[0] + "😀"]) == [None]
