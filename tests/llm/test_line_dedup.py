@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm.edit_distance import by_compiled_band, within_budget, within_edits
-from starloom.llm.line_dedup import _Budget, _of_like_length, dedup_lines
+from starloom.llm.line_dedup import _Budget, _circles, _of_like_length, dedup_lines
 from starloom.llm.postings import shared_keys
 from starloom.llm.queries import documents_without_repeated_lines
 from starloom.sources.scratch import stage
@@ -235,3 +235,55 @@ def test_the_compiled_band_agrees_with_the_full_edit_distance_at_its_edge(spark)
     found = evaluate(spark, f"({verdicts})", one=left, other=right, distance=distances)
     assert set(map(tuple, found)) == {(False, True, True)}
     assert evaluate(spark, by_compiled_band("one", "other", "1"), one=left[:1], other=[left[0] + "😀"]) == [None]
+
+
+def most_rows(plan):
+    made = plan.metrics().get("numOutputRows")
+    below = [most_rows(plan.children().apply(number)) for number in range(plan.children().size())]
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
+@pytest.mark.parametrize("n_lines, n_keys", [(100, 60), (6000, 200)])
+def test_lines_that_share_many_keys_do_not_get_a_row_for_each(spark, configure, n_lines, n_keys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    members = f"transform(sequence(0, {n_lines} - 1 - id), line -> 2 * line + id % 2)"
+    groups = spark.range(n_keys).selectExpr("id AS key", f"{members} AS members")
+    crowds = spark.range(2, 6).selectExpr("-1L AS key", "id AS member")
+    circles = _circles(groups, crowds)
+    expected = [(0, line, min(n_keys, n_lines - line)) for line in range(n_lines)] + [(1, 1, 2), (1, 2, 2)]
+    assert sorted(map(tuple, circles.collect())) == expected
+    assert most_rows(circles._jdf.queryExecution().executedPlan()) < 10 * n_lines
+
+
+def test_the_compiled_band_takes_long_texts_and_those_that_differ_only_at_an_end(spark):
+    # The texts and their typos are made up for the test.
+    chance, text = random.Random(7), prose(1500, 7)[:7000]
+    pairs = [(text[:length], mistyped(text[:length], length // 9, chance, "abé語")) for length in (2048, 4096, 7000)]
+    pairs += [(text, other) for other in (text, text[9:], text[:-9], text[:90] + text[60:], "")]
+    pairs += [("ab" * 90, "ab" * 93), ("ab" * 90, "ba" * 90)]
+    left, right = map(list, zip(*pairs))
+    distances = evaluate(spark, "string(levenshtein(one, other))", one=left, other=right)
+    budgets = ["greatest(int(distance) - 1, 0)", "int(distance)", "int(distance) + 5000"]
+    verdicts = ", ".join(by_compiled_band("one", "other", budget) for budget in budgets)
+    found = evaluate(spark, f"({verdicts})", one=left, other=right, distance=distances)
+    assert list(map(tuple, found)) == [(one == other, True, True) for one, other in pairs]
+
+
+def test_a_large_group_is_searched_with_the_compiled_band(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.edit_distance._along_diagonals", lambda one, *_: f"int({one}) = 0")
+    chance = random.Random(8)
+    # Made up for the test: one long phrase, then the same letters in another order, and a few copies with typos.
+    lines = [prose(30, 0)[:140] + "".join(chance.sample(ascii_lowercase, 26)) for _ in range(80)]
+    lines += [mistyped(line, 2, chance, "abé") for line in lines[::8]]
+    found = dedup_lines(documents(spark, enumerate(lines)), tile_lines=32)
+    assert keyed(found, "doc_id", "text", "n_lines", "n_exact", "n_near") == by_all_pairs(lines, 2, 30)
+
+
+def test_long_lines_that_the_compiled_band_leaves_are_verified_without_walking_the_whole_grid(spark):
+    # Made-up damage: 60 letters replaced in 260,000, by one that takes two UTF-16 units.
+    line = prose(30_000, 3)[:260_000]
+    spoiled = "".join("😀" if place % 4000 == 0 and place < 240_000 else letter for place, letter in enumerate(line))
+    verdicts = ", ".join(within_budget("one", "other", edits) for edits in ("59", "60"))
+    began = monotonic()
+    assert tuple(evaluate(spark, f"({verdicts})", one=[line], other=[spoiled])[0]) == (False, True)
+    assert monotonic() - began < 60
